@@ -1,0 +1,61 @@
+"""How clients spell their country, to show whom the exact filter misses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from audiencemill.functions.text import lookup_form
+from audiencemill.operators.skew import spread_join
+from audiencemill.sources.tables import read_table
+
+MAX_TYPOS = 2
+# Anything shorter is within two typos of some country code.
+SHORTEST_GUESSED = 4
+
+
+def spellings_report(clients: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each spelling with its rows, and its standard ``country`` or else a ``suggestion``."""
+    spellings = (
+        clients.where(F.col("country").isNotNull())
+        .groupBy(F.col("country").alias("raw_country"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("form", lookup_form("raw_country"))
+    )
+    # Only spellings of nearly the same length can be near, and each form meets its
+    # length's spellings as one list. That list is as short as the hand-kept lookup.
+    length = F.length("spelling")
+    nearby = (
+        aliases.withColumn("length", F.explode(F.sequence(length - MAX_TYPOS, length + MAX_TYPOS)))
+        .groupBy("length")
+        .agg(F.collect_list(F.struct("spelling", "country")).alias("known"))
+    )
+    scored = F.transform(
+        "known",
+        lambda known: F.struct(
+            F.levenshtein("form", known["spelling"], MAX_TYPOS).alias("typos"), known.alias("alias")
+        ),
+    )
+    nearest = F.array_min(F.filter(scored, lambda candidate: candidate["typos"] >= 0))
+
+    typos, country = F.col("nearest.typos"), F.col("nearest.alias.country")
+    return (
+        spread_join(spellings.withColumn("length", F.length("form")), nearby, ["length"], "left")
+        .withColumn("nearest", nearest)
+        .select(
+            "raw_country",
+            "row_count",
+            F.when(typos == 0, country).alias("country"),
+            F.when((typos > 0) & (F.col("length") >= SHORTEST_GUESSED), country).alias(
+                "suggestion"
+            ),
+        )
+    )
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every spelling of country with its standard name or a suggestion."""
+    return spellings_report(
+        read_table(spark, data_dir, "client_records"),
+        read_table(spark, data_dir, "country_aliases"),
+    )

@@ -1,0 +1,30 @@
+"""Looking at a dataflow: rows per stage and a preview."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from audiencemill.operators.columns import column
+
+
+def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """``stage`` and ``row_count`` for each named DataFrame, all in one action."""
+    counts = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
+        for stage, df in stages.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
+    """Any ``n`` rows, or with ``order_by`` the first ``n``, ascending with nulls last.
+
+    An ordered preview keeps the best ``n`` of each partition and sorts nothing else.
+    """
+    if order_by:
+        df = df.orderBy(*[column(name).asc_nulls_last() for name in order_by])
+    return df.limit(n)
