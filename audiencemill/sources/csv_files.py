@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -146,4 +148,10 @@ def _read_text_columns(
     reader = spark.read.options(**{**READ_OPTIONS, "recursiveFileLookup": True, **options})
     if header:
         reader = reader.schema(text_schema(header))
-    return keep_columns(reader.csv(path), columns, dataset=path)
+    try:
+        text = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"No CSV files in {path}") from error
+        raise
+    return keep_columns(text, columns, dataset=path)

@@ -20,6 +20,11 @@ FINANCIAL_HEADER = ("id", "btc_a", "cc_t", "cc_n", "amount", "added_on")
 PIECE_COLUMNS = ("source_file", "piece")
 
 _ARCHIVED_HEADERS = {"client_csv_lines": CLIENT_HEADER, "financial_csv_lines": FINANCIAL_HEADER}
+# Spark's listing of files, which opens none unless their content is asked for.
+_LISTING_SCHEMA = (
+    "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, "
+    "source_file STRING, piece BIGINT"
+)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -59,10 +64,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000)
     )
     pieces = placed.where(~is_header).unionByName(piece_headers)
     if holds_pieces(spark, folder):
-        listing = spark.read.format("binaryFile").schema(
-            "path STRING, source_file STRING, piece BIGINT"
-        )
-        pieces = pieces.join(listing.load(folder), list(PIECE_COLUMNS), "anti")
+        listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(folder)
+        pieces = pieces.join(listing, list(PIECE_COLUMNS), "anti")
     (
         pieces.repartition(*PIECE_COLUMNS)
         .sortWithinPartitions(*PIECE_COLUMNS, "line_no")
