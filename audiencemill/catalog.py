@@ -109,9 +109,13 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def takes(job: Job, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
 def stores_output(job: Job) -> bool:
     """Whether the job writes files or tables of its own, and so takes an ``output`` folder."""
-    return "output" in inspect.signature(job).parameters
+    return takes(job, "output")
 
 
 def equivalent_sql(job: Job) -> str | None:

@@ -10,17 +10,25 @@ from collections.abc import Sequence
 from logging.handlers import RotatingFileHandler
 from pathlib import Path
 
-from audiencemill.catalog import JOBS, purpose, stores_output
+from audiencemill.catalog import JOBS, purpose, stores_output, takes
 from audiencemill.jobs.extract.from_csv import run_extract
 from audiencemill.plans.spec import ExtractSpec
 from audiencemill.session import open_session
-from audiencemill.sources.files import check_apart
+from audiencemill.sources.files import check_apart, entries, is_folder
 from audiencemill.sources.tables import publish_table
+from audiencemill.streaming.runner import Pace
 
 log = logging.getLogger("audiencemill")
 
 _LOG_FILE_BYTES = 5_000_000
 _LOG_FILES_KEPT = 5
+# Parameters that only some jobs have, and the options that set them.
+_JOB_OPTIONS = {
+    "countries": "--countries",
+    "predicate": "--predicate",
+    "pace": "--every",
+    "secret": "--secret_file",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,13 +63,24 @@ def _extract(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = open_session(options.master), JOBS[options.job]
+    job = JOBS[options.job]
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS}
+    arguments = {name: value for name, value in given.items() if value is not None}
+    unfit = [_JOB_OPTIONS[name] for name in arguments if not takes(job, name)]
+    if unfit:
+        raise ValueError(f"{options.job} does not take {', '.join(unfit)}")
+
+    spark = open_session(options.master)
+    if not is_folder(spark, options.data):
+        raise FileNotFoundError(f"No folder of tables at {options.data}")
     if options.output:
-        check_apart(spark, options.output, [options.data])
+        tables = [name for name in entries(spark, options.data) if name.endswith(".parquet")]
+        check_apart(spark, options.output, [f"{options.data}/{name}" for name in tables])
+
     if stores_output(job):
-        result = job(spark, options.data, output=options.output)
+        result = job(spark, options.data, output=options.output, **arguments)
     else:
-        result = job(spark, options.data)
+        result = job(spark, options.data, **arguments)
         if options.output:
             result = publish_table(result, options.output)
     result.show(truncate=40)
@@ -92,6 +111,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="folder for the result and the job's own progress")
+    run.add_argument("--countries", nargs="*", help="in place of the campaign's countries")
+    run.add_argument("--predicate", help="SQL condition for filter_expression")
+    run.add_argument(
+        "--every",
+        dest="pace",
+        type=Pace,
+        metavar="INTERVAL",
+        help="keep a stream running, with a batch every INTERVAL such as '1 minute'",
+    )
+    run.add_argument(
+        "--secret_file",
+        dest="secret",
+        type=_read_secret,
+        metavar="FILE",
+        help="local file that holds the secret for pseudonymised_extract",
+    )
     run.set_defaults(command=_run)
 
     jobs = commands.add_parser("jobs", parents=[common], help="list the jobs")
@@ -99,6 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_secret(path: str) -> str:
+    """From a file, because a command line can be read by every user of the machine."""
+    try:
+        return Path(path).read_text(encoding="utf-8").strip()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _log_handlers(log_file: str | None) -> list[logging.Handler]:
     handlers: list[logging.Handler] = [logging.StreamHandler(sys.stderr)]
     if log_file:

@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions over single values: text, CSV lines, cards and wallets."""

@@ -48,15 +48,17 @@ def fitting_types(text: Column) -> Column:
     ``bit_and`` over a column leaves the types that hold all its values, and unlike a
     sample it merges across partitions without loss.
     """
-
-    def bit_if_cast(data_type: str) -> Column:
-        return F.when(text.try_cast(data_type).isNotNull(), _TYPE_BITS[data_type]).otherwise(0)
-
-    whole = bit_if_cast("int") + bit_if_cast("bigint") + _TYPE_BITS["double"]
+    # A cast that fails costs an exception, so the 32-bit range is tested and not tried.
+    number = text.try_cast("bigint")
+    as_double = _TYPE_BITS["double"]
+    as_bigint = as_double + _TYPE_BITS["bigint"]
+    whole = F.when(number.between(-(2**31), 2**31 - 1), as_bigint + _TYPE_BITS["int"])
+    whole = whole.when(number.isNotNull(), as_bigint).otherwise(as_double)
+    date = F.when(text.try_cast("date").isNotNull(), _TYPE_BITS["date"]).otherwise(0)
     return (
         F.when(fully_matches(text, _WHOLE_NUMBER), whole)
-        .when(fully_matches(text, _POINT_NUMBER), _TYPE_BITS["double"])
-        .when(fully_matches(text, _DATE), bit_if_cast("date"))
+        .when(fully_matches(text, _POINT_NUMBER), as_double)
+        .when(fully_matches(text, _DATE), date)
         .when(fully_matches(text, _BOOLEAN), _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )

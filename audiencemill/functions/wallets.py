@@ -1,15 +1,25 @@
-"""Form and checksum of bitcoin addresses: Base58Check, BIP 173 and BIP 350."""
+"""Form and checksum of bitcoin addresses: Base58Check, BIP 173 and BIP 350.
+
+The rules are Spark expressions. Two loops over an address's digits are not: Spark would
+interpret them digit by digit, so they run in NumPy on whole batches of addresses.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import xor
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
 
 from audiencemill.functions.text import as_column, fully_matches
 
+# The two loops travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BASE58_ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 BECH32_ALPHABET = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
 # The checksum generator of BIP 173, and the remainders that BIP 173 and BIP 350 require.
@@ -19,84 +29,78 @@ BECH32M_REMAINDER = 0x2BC830A3
 # The checksum's state after the prefix "bc".
 _AFTER_MAINNET_PREFIX = 0x2318043
 
-# A decoded address is held in limbs, lowest first, that can be multiplied by 58 in a long.
-_LIMBS = 4
-_LIMB_BITS = 56
-_LIMB_MASK = (1 << _LIMB_BITS) - 1
+_BASE58_FORM = f"[13][{BASE58_ALPHABET}]{{24,33}}"
+_BECH32_FORM = f"bc1[{BECH32_ALPHABET}]{{11,71}}|BC1[{BECH32_ALPHABET.upper()}]{{11,71}}"
+_DECODED_BYTES = 25
 
 
 def address_kind(address: Column | str) -> Column:
     """``p2pkh``, ``p2sh``, ``segwit`` or ``invalid``. Nothing is trimmed and case counts."""
     address = as_column(address)
-    base58_form = f"[13][{BASE58_ALPHABET}]{{24,33}}"
-    bech32_form = f"bc1[{BECH32_ALPHABET}]{{11,71}}|BC1[{BECH32_ALPHABET.upper()}]{{11,71}}"
-    kind = F.when(fully_matches(address, base58_form), _base58_kind(address)).when(
-        fully_matches(address, bech32_form), _segwit_kind(address)
-    )
-    return F.coalesce(kind, F.lit("invalid"))
+    return F.coalesce(_base58_kind(address), _segwit_kind(address), F.lit("invalid"))
 
 
 def _base58_kind(address: Column) -> Column:
-    def append_digit(limbs: Column, char: Column) -> Column:
-        # A limb's overflow is passed up one step late; _as_hex settles what remains.
-        scaled = [limbs[0].bitwiseAND(_LIMB_MASK) * 58 + _digit(char, BASE58_ALPHABET)]
-        for n in range(1, _LIMBS):
-            overflow = F.shiftright(limbs[n - 1], _LIMB_BITS)
-            scaled.append((limbs[n].bitwiseAND(_LIMB_MASK) + overflow) * 58)
-        return F.array(*scaled)
-
-    def classify(limbs: Column) -> Column:
-        decoded = F.right(_as_hex(limbs), F.lit(50))
-        digest = F.sha2(F.unhex(F.sha2(F.unhex(decoded.substr(1, 42)), 256)), 256)
-        # Each leading 1 stands for a zero byte, so their number fixes the decoded length.
-        has_25_bytes = _leading(address, "1") == F.floor(_leading(decoded, "0") / 2)
-        is_sound = has_25_bytes & (F.unhex(digest.substr(1, 8)) == F.unhex(decoded.substr(43, 8)))
-        version = decoded.substr(1, 2)
-        return F.when(is_sound, F.when(version == "00", "p2pkh").when(version == "05", "p2sh"))
-
-    zero = F.array_repeat(F.lit(0).cast("bigint"), _LIMBS)
-    return F.aggregate(F.split(address, ""), zero, append_digit, classify)
-
-
-def _as_hex(limbs: Column) -> Column:
-    parts, carry = [], F.lit(0)
-    for n in range(_LIMBS):
-        limb = limbs[n] + carry
-        parts.append(F.lpad(F.hex(limb.bitwiseAND(_LIMB_MASK)), _LIMB_BITS // 4, "0"))
-        carry = F.shiftright(limb, _LIMB_BITS)
-    return F.concat(*reversed(parts))
+    has_form = fully_matches(address, _BASE58_FORM)
+    decoded = _base58_bytes(F.when(has_form, address).otherwise(""))
+    digest = F.unhex(F.sha2(F.unhex(F.sha2(decoded.substr(1, 21), 256)), 256))
+    # Each leading 1 stands for a zero byte, so their number fixes the decoded length.
+    has_right_length = _leading(address, "1") == F.floor(_leading(F.hex(decoded), "0") / 2)
+    is_sound = has_form & has_right_length & (digest.substr(1, 4) == decoded.substr(22, 4))
+    version = F.hex(decoded.substr(1, 1))
+    return F.when(is_sound, F.when(version == "00", "p2pkh").when(version == "05", "p2sh"))
 
 
 def _segwit_kind(address: Column) -> Column:
-    # What the checksum's five top bits feed back, for each of their 32 values.
-    feedback = F.lit(
-        [
-            reduce(xor, [term for bit, term in enumerate(BECH32_GENERATOR) if top >> bit & 1], 0)
-            for top in range(32)
-        ]
-    )
-
-    def append_digit(checksum: Column, char: Column) -> Column:
-        shifted = F.shiftleft(checksum.bitwiseAND(0x1FFFFFF), 5) + _digit(char, BECH32_ALPHABET)
-        return shifted.bitwiseXOR(feedback[F.shiftright(checksum, 25)])
-
-    data = F.lower(F.substr(address, F.lit(4)))
-    remainder = F.aggregate(F.split(data, ""), F.lit(_AFTER_MAINNET_PREFIX), append_digit)
-
-    version = _digit(data.substr(1, 1), BECH32_ALPHABET)
-    program_bits = (F.length(address) - 10) * 5
+    def digit(place: int) -> Column:
+        return F.instr(F.lit(BECH32_ALPHABET), F.lower(address.substr(place, 1))) - 1
+
+    has_form = fully_matches(address, _BECH32_FORM)
+    remainder = _bech32_remainder(F.when(has_form, F.substr(address, F.lit(4))).otherwise(""))
+    # After the prefix come one digit of version, the program, and six digits of checksum.
+    version, program_bits = digit(4), (F.length(address) - 10) * 5
     spare_bits = program_bits % 8
-    last_digit = _digit(data.substr(-7, 1), BECH32_ALPHABET)
-    is_padded_right = (spare_bits < 5) & (last_digit % F.pow(F.lit(2), spare_bits) == 0)
+    is_padded_right = (spare_bits < 5) & (digit(-7) % F.pow(F.lit(2), spare_bits) == 0)
     is_sound = F.when(
         version == 0, (program_bits - spare_bits).isin(160, 256) & (remainder == BECH32_REMAINDER)
     ).otherwise((version <= 16) & (remainder == BECH32M_REMAINDER))
-    return F.when(is_padded_right & is_sound, "segwit")
-
-
-def _digit(char: Column, alphabet: str) -> Column:
-    return F.instr(F.lit(alphabet), char) - 1
+    return F.when(has_form & is_padded_right & is_sound, "segwit")
 
 
 def _leading(text: Column, char: str) -> Column:
     return F.length(text) - F.length(F.ltrim(text, F.lit(char)))
+
+
+def _digit_rows(texts: pd.Series, *alphabets: str) -> np.ndarray:
+    """One row per place and one column per text, with -1 after a text's end."""
+    values = np.full(256, -1)
+    for alphabet in alphabets:
+        values[list(alphabet.encode())] = range(len(alphabet))
+    letters = texts.to_numpy(dtype="S")
+    return values[letters.view(np.uint8).reshape(len(letters), letters.itemsize).T]
+
+
+@F.pandas_udf(BinaryType())
+def _base58_bytes(texts: pd.Series) -> pd.Series:
+    """The number that up to 34 digits spell, in 25 bytes."""
+    words = np.zeros((7, len(texts)), np.int64)
+    for digits in _digit_rows(texts, BASE58_ALPHABET):
+        factor, carry = np.where(digits < 0, 1, 58), np.maximum(digits, 0)
+        for word in words[::-1]:
+            product = word * factor + carry
+            word[:], carry = product & 0xFFFFFFFF, product >> 32
+    big_endian = np.ascontiguousarray(words.T, ">u4").view(np.uint8)[:, -_DECODED_BYTES:]
+    return pd.Series(np.ascontiguousarray(big_endian).view(f"V{_DECODED_BYTES}").ravel().tolist())
+
+
+@F.pandas_udf(LongType())
+def _bech32_remainder(texts: pd.Series) -> pd.Series:
+    """What the digits after the prefix leave when divided by the generator."""
+    feedback = np.zeros(32, np.int64)
+    for bit, term in enumerate(BECH32_GENERATOR):
+        feedback[np.arange(32) >> bit & 1 == 1] ^= term
+    state = np.full(len(texts), _AFTER_MAINNET_PREFIX)
+    for digits in _digit_rows(texts, BECH32_ALPHABET, BECH32_ALPHABET.upper()):
+        advanced = (state & 0x1FFFFFF) << 5 ^ digits ^ feedback[state >> 25]
+        state = np.where(digits < 0, state, advanced)
+    return pd.Series(state)

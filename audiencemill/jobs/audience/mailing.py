@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import is_well_formed_email, keyed_token, mailbox
@@ -14,6 +16,8 @@ from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
 
 BATCH_SIZE = 1000
+# Four hexadecimal digits make 65,536 buckets per country.
+_BUCKET_DIGITS = 4
 
 
 def usable_mailboxes(audience: DataFrame, opt_outs: DataFrame) -> DataFrame:
@@ -51,37 +55,61 @@ def assign_arms(audience: DataFrame, one_in: int = 10, salt: str = "control") ->
     """Hold back exactly one in ``one_in`` ids of each country, rounded up, as ``control``.
 
     The draw is the order of a hash of the id, so every run holds back the same clients.
+    The hash's first digits cut a country into even buckets, and counting those tells each
+    bucket's first place, so no country is sorted as a whole.
     """
-    ids = audience.groupBy(F.col("id").alias("client_identifier")).agg(
-        F.min("country").alias("country")
+    draws = (
+        audience.groupBy("id")
+        .agg(F.min("country").alias("country"))
+        .withColumn("draw", keyed_token("id", salt))
+        .withColumn("bucket", F.left("draw", F.lit(_BUCKET_DIGITS)))
+    )
+    country = Window.partitionBy("country")
+    buckets = draws.groupBy("country", "bucket").count()
+    buckets = buckets.select(
+        "country",
+        "bucket",
+        (F.sum("count").over(country.orderBy("bucket")) - F.col("count")).alias("ids_before"),
+        F.sum("count").over(country).alias("size"),
     )
-    drawn = number_rows(ids, [keyed_token("client_identifier", salt)], "place", within=["country"])
-    # One row for each country of the audience, whose list the caller wrote out.
-    sizes = F.broadcast(ids.groupBy("country").agg(F.count("*").alias("size")))
-    is_held_back = (F.col("place") - 1) * one_in < F.col("size")
-    return drawn.join(sizes, "country").select(
-        "client_identifier",
+    in_bucket = F.row_number().over(Window.partitionBy("country", "bucket").orderBy("draw"))
+    is_held_back = (F.col("ids_before") + in_bucket - 1) * one_in < F.col("size")
+    return draws.join(buckets, ["country", "bucket"]).select(
+        F.col("id").alias("client_identifier"),
         "country",
         F.when(is_held_back, "control").otherwise("mail").alias("arm"),
     )
 
 
-def _audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience_rows(*read_datasets(spark, data_dir), CAMPAIGN_COUNTRIES)
+def _audience(spark: SparkSession, data_dir: str, countries: Sequence[str]) -> DataFrame:
+    return audience_rows(*read_datasets(spark, data_dir), countries)
 
 
-def mailing_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mailing_list(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
+) -> DataFrame:
     """Write the mailing list: each usable mailbox once, without those who opted out."""
-    listed = usable_mailboxes(_audience(spark, data_dir), read_table(spark, data_dir, "opt_outs"))
+    opt_outs = read_table(spark, data_dir, "opt_outs")
+    listed = usable_mailboxes(_audience(spark, data_dir, countries), opt_outs)
     return publish_csv(listed, output_folder(spark, "mailing_list", output))
 
 
-def mail_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mail_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
+) -> DataFrame:
     """Number the audience's mailboxes and cut them into files of 1,000 for the mail sender."""
-    numbered = numbered_mailboxes(_audience(spark, data_dir))
+    numbered = numbered_mailboxes(_audience(spark, data_dir, countries))
     return write_batches(numbered, output_folder(spark, "mail_batches", output))
 
 
-def control_group_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_group_sample(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Hold back a repeatable tenth of each country's audience as the control group."""
-    return assign_arms(_audience(spark, data_dir))
+    return assign_arms(_audience(spark, data_dir, countries))

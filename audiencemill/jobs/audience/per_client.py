@@ -56,11 +56,15 @@ def _sorted_values(df: DataFrame, name: str, alias: str) -> DataFrame:
     return values.groupBy("id").agg(F.sort_array(F.collect_list(name)).alias(alias))
 
 
-def latest_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_payment_details(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Give the campaign each client's newest contact details with their newest payment details."""
-    return newest_details(*read_datasets(spark, data_dir), CAMPAIGN_COUNTRIES)
+    return newest_details(*read_datasets(spark, data_dir), countries)
 
 
-def client_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_payment_summary(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Fold the extract into one nested row per client."""
-    return payment_summary(*read_datasets(spark, data_dir), CAMPAIGN_COUNTRIES)
+    return payment_summary(*read_datasets(spark, data_dir), countries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audiencemill.functions.text import email_domain, is_well_formed_email, mailbox
 from audiencemill.operators.ordered import first_per_key, number_rows
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join, spread_join
 from audiencemill.plans.audience import funded
 from audiencemill.sources.tables import read_datasets, read_table
 
@@ -74,9 +74,10 @@ def overlap_of_requests(
     are counted per set first, so requests are paired for a few sets and not for each client.
     """
     listed = requests.select("request_id", F.explode("countries").alias("country")).distinct()
-    homes = spread_join(clients.select("id", "country"), listed, ["country"], "semi")
+    homes = lookup_join(clients.select("id", "country"), listed, ["country"], "semi")
     per_id = homes.groupBy("id").agg(F.sort_array(F.collect_set("country")).alias("countries"))
-    sets = per_id.join(financials.select("id").distinct(), "id", "semi").groupBy("countries").count()
+    with_records = per_id.join(financials.select("id").distinct(), "id", "semi")
+    sets = with_records.groupBy("countries").count()
 
     reached_sets = (
         sets.withColumn("country", F.explode("countries"))

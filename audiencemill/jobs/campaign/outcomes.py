@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from audiencemill.functions.text import mailbox
 from audiencemill.functions.times import days
 from audiencemill.operators.asof import asof_join
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.audience import country_of_id
 from audiencemill.sources.tables import read_table
 
@@ -22,7 +22,7 @@ ATTRIBUTION_DAYS = 7
 def response_rates(mails: DataFrame, clients: DataFrame) -> DataFrame:
     """Mails, known outcomes and responses for each request and client country."""
     sent = mails.select("mail_id", "request_id", "id", "responded").distinct()
-    located = spread_join(sent, country_of_id(clients), ["id"], "left", left_like=mails)
+    located = lookup_join(sent, country_of_id(clients), ["id"], "left", like=mails)
     counted = located.groupBy("request_id", "country").agg(
         F.count("*").alias("mail_count"),
         F.count("responded").alias("known_count"),
@@ -62,7 +62,7 @@ def unwanted_mails(mails: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """The mails that were sent after their mailbox's first opt-out."""
     sent = mails.select("mail_id", mailbox("email").alias("mailbox"), "sent_at")
     return (
-        spread_join(sent, first_opt_outs(opt_outs), ["mailbox"], "left")
+        lookup_join(sent, first_opt_outs(opt_outs), ["mailbox"])
         .where(F.col("sent_at") > F.col("opted_out_at"))
         .select("mail_id", "mailbox", "sent_at", "opted_out_at")
         .distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join, spread_join
 from audiencemill.plans.changes import client_rows_after, latest_changes
 from audiencemill.plans.extract import chosen_clients, kept_financials, with_output_names
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
@@ -24,7 +24,7 @@ def extract_difference(
     """
     spec = standard_spec(countries)
     old = chosen_clients(clients, spec).groupBy(*spec.clients_columns).count()
-    old = spread_join(old, updates, ["id"], "semi", left_like=clients)
+    old = lookup_join(old, updates, ["id"], "semi", like=clients)
     new = chosen_clients(client_rows_after(latest_changes(updates)), spec)
     differing = (
         old.withColumnRenamed("count", "old_rows")
@@ -40,7 +40,9 @@ def extract_difference(
     return with_output_names(counted, spec)
 
 
-def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_delta(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Compare the extract before and after the client changes, to send only the difference."""
     updates = read_table(spark, data_dir, "client_updates")
-    return extract_difference(*read_datasets(spark, data_dir), updates, CAMPAIGN_COUNTRIES)
+    return extract_difference(*read_datasets(spark, data_dir), updates, countries)

@@ -64,8 +64,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dominant_keys(read_table(spark, data_dir, "financial_records"), ["id", "btc_a"])
 
 
-def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_percentiles(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Estimate the median and upper percentiles of the audience's payments, by card type."""
     clients, financials = read_datasets(spark, data_dir)
     records = financials.select("id", "cc_t", "amount")
-    return amount_percentiles(records_of_chosen(records, clients, CAMPAIGN_COUNTRIES))
+    return amount_percentiles(records_of_chosen(records, clients, countries))

@@ -43,6 +43,7 @@ def predict_rows(clients: DataFrame, financials: DataFrame, buckets: int = BUCKE
     )
     estimate = F.greatest(F.sum(F.col("weight") * F.col("records")), F.lit(0))
     error = _STANDARD_ERRORS * F.sqrt(energy * (financial["energy"] or 0) / buckets)
+    is_beyond_own_tolerance = F.col("error") > OWN_TOLERANCE * F.col("estimated_rows")
     estimates, overall = materialize_measured(
         products.groupBy("country").agg(
             F.sum("rows").alias("client_rows"),
@@ -51,7 +52,7 @@ def predict_rows(clients: DataFrame, financials: DataFrame, buckets: int = BUCKE
         ),
         "estimates",
         rows=F.sum("estimated_rows"),
-        worst=F.max(F.when(F.col("error") > OWN_TOLERANCE * F.col("estimated_rows"), F.col("error"))),
+        worst=F.max(F.when(is_beyond_own_tolerance, F.col("error"))),
     )
     if overall["worst"] and overall["worst"] > TOTAL_TOLERANCE * overall["rows"]:
         log.warning("The sketches are too coarse for this data; counting rows per id instead")

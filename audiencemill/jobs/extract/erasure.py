@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import mailbox
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
+from audiencemill.session import run_together
 from audiencemill.sources.keyed_table import KeyedTable
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
@@ -25,6 +27,7 @@ class WorkingCopies:
     """Stored copies of both datasets and of the extract, from which people can be erased."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark = spark
         self.clients = KeyedTable(spark, f"{output}/clients", ["id"])
         self.financials = KeyedTable(spark, f"{output}/financials", ["id"])
         self.extract = KeyedTable(spark, f"{output}/extract", ["client_identifier"])
@@ -36,12 +39,10 @@ class WorkingCopies:
         countries: Sequence[str] = CAMPAIGN_COUNTRIES,
     ) -> None:
         """Store the copies that are missing. One that exists may hold erasures, and stays."""
-        if not self.clients.exists():
-            self.clients.replace(clients)
-        if not self.financials.exists():
-            self.financials.replace(financials)
-        if not self.extract.exists():
-            self.extract.replace(build_extract(clients, financials, standard_spec(countries)))
+        extract = build_extract(clients, financials, standard_spec(countries))
+        copies = {self.clients: clients, self.financials: financials, self.extract: extract}
+        missing = [partial(table.replace, copies[table]) for table in copies if not table.exists()]
+        run_together(self.spark, *missing)
 
     def erase(self, opt_outs: DataFrame) -> dict[str, int]:
         """Remove everyone who asked for it from all three, and count the rows removed.
@@ -53,16 +54,20 @@ class WorkingCopies:
             mailbox("email").alias("mailbox")
         )
         clients = self.clients.read().withColumn("mailbox", mailbox("email"))
-        ids = spread_join(clients.select("mailbox", "id"), requested, ["mailbox"], "semi")
+        ids = lookup_join(clients.select("mailbox", "id"), requested, ["mailbox"], "semi")
         # Cached, not written: a scratch table would be a lasting list of the erased.
         ids = ids.select("id").distinct().persist()
         try:
-            extract_ids = ids.toDF("client_identifier")
-            removed = {
-                "extract": _rewrite(self.extract, _mark(self.extract.read(), extract_ids)),
-                "financials": _rewrite(self.financials, _mark(self.financials.read(), ids)),
-                "clients": _rewrite(self.clients, _mark_clients(clients, ids, requested)),
-            }
+            # Counting fills the cache, from which Spark learns whether it can broadcast it.
+            log.info("Ids to erase: %d", ids.count())
+            extract = _mark(self.extract.read(), ids.toDF("client_identifier"))
+            removed = {}
+            removed["extract"], removed["financials"] = run_together(
+                self.spark,
+                partial(_rewrite, self.extract, extract),
+                partial(_rewrite, self.financials, _mark(self.financials.read(), ids)),
+            )
+            removed["clients"] = _rewrite(self.clients, _mark_clients(clients, ids, requested))
         finally:
             ids.unpersist()
         log.info("Rows erased: %s", removed)
@@ -71,7 +76,7 @@ class WorkingCopies:
 
 def _mark(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Flag the rows whose key is in ``keys``, a table of one column without repeats."""
-    marked = spread_join(rows, keys.withColumn(_ERASED, F.lit(True)), keys.columns, "left")
+    marked = lookup_join(rows, keys.withColumn(_ERASED, F.lit(True)), keys.columns, "left")
     return marked.select(*rows.columns, _ERASED)
 
 
@@ -91,9 +96,14 @@ def _rewrite(table: KeyedTable, marked: DataFrame) -> int:
     return counted.get["rows"]
 
 
-def client_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def client_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
+) -> DataFrame:
     """Erase those who asked for it from the working copies, and return the extract that is left."""
     copies = WorkingCopies(spark, output_folder(spark, "client_erasure", output))
-    copies.store(*read_datasets(spark, data_dir))
+    copies.store(*read_datasets(spark, data_dir), countries)
     copies.erase(read_table(spark, data_dir, "opt_outs"))
     return copies.extract.read()

@@ -7,18 +7,20 @@ import sys
 from collections.abc import Sequence
 from contextlib import redirect_stdout
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.operators.audit import preview
-from audiencemill.operators.filters import is_in
-from audiencemill.plans.extract import build_extract
+from audiencemill.operators.columns import column
+from audiencemill.operators.filters import is_in, preview
+from audiencemill.plans.extract import STAGES, check_fit, chosen_clients, pair_up
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
+from audiencemill.session import run_together
 from audiencemill.sources.csv_files import publish_csv, read_csv
 from audiencemill.sources.deliveries import restored_folder
 from audiencemill.sources.files import check_apart
-from audiencemill.sources.workspace import output_folder
+from audiencemill.sources.workspace import materialize_measured, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,25 +45,29 @@ def run_extract(
 ) -> ExtractRun:
     """Write the countries' clients with their payment details as CSV, replacing earlier output.
 
-    The join runs once: its rows are counted while they are written, and the preview reads
-    the written files. It goes to standard error, not to the log, which must not keep
-    personal data. A stopped run leaves no ``_SUCCESS`` marker and is replaced whole by the
-    next one.
+    The inputs are read twice: for their keys, which give the counts and the hot ids, and for
+    the join. That runs once. Its rows are counted while they are written, and the preview
+    reads the written files. The preview goes to standard error, not to the log, which must
+    not keep personal data. A stopped run leaves no ``_SUCCESS`` marker and is replaced
+    whole by the next one.
     """
     spec = (spec or standard_spec()).selecting(countries)
     check_apart(spark, output, [clients_path, financials_path])
-    clients = read_csv(spark, clients_path, spec.clients_columns, spec.csv_types())
-    financials = read_csv(spark, financials_path, spec.financials_columns, spec.csv_types())
-    extract = build_extract(clients, financials, spec)
-    counts = _count_inputs(clients, financials, spec)
+    clients, financials = run_together(
+        spark,
+        partial(read_csv, spark, clients_path, spec.clients_columns, spec.csv_types()),
+        partial(read_csv, spark, financials_path, spec.financials_columns, spec.csv_types()),
+    )
+    check_fit(clients, financials, spec)
+    counts, keys = _count_inputs(clients, financials, spec)
 
     written = Observation()
-    extract = extract.observe(written, F.count("*").alias("joined"))
-    rows = publish_csv(extract, output, single_file)
+    extract = pair_up(chosen_clients(clients, spec), financials, spec, like=keys)
+    rows = publish_csv(extract.observe(written, F.count("*").alias("joined")), output, single_file)
     counts.update(written.get)
 
-    for stage, count in counts.items():
-        log.info("Rows in stage %s: %d", stage, count)
+    for stage in STAGES:
+        log.info("Rows in stage %s: %d", stage, counts[stage])
     log.info("Extract written to %s", output)
     if preview_rows:
         with redirect_stdout(sys.stderr):
@@ -69,26 +75,40 @@ def run_extract(
     return ExtractRun(rows, counts)
 
 
-def _count_inputs(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> dict[str, int]:
-    """Count the stages before the join in one job, which parses only the filter column."""
+def _count_inputs(
+    clients: DataFrame, financials: DataFrame, spec: ExtractSpec
+) -> tuple[dict[str, int], tuple[DataFrame, DataFrame]]:
+    """The rows in the stages before the join, and a scratch table of each side's keys."""
+    key = spec.clients_key
     is_chosen = is_in(spec.filter_column, spec.filter_values)
-    flagged = clients.select(F.lit(True).alias("is_client"), is_chosen.alias("is_chosen")).union(
-        financials.select(F.lit(False), F.lit(False))
-    )
-    counts = flagged.agg(
-        F.count_if("is_client").alias("clients"),
-        F.count_if(~F.col("is_client")).alias("financials"),
-        F.count_if("is_chosen").alias("filtered"),
+    (client_keys, client_counts), (financial_keys, financial_counts) = run_together(
+        clients.sparkSession,
+        lambda: materialize_measured(
+            clients.select(column(key), is_chosen.alias("_chosen")),
+            "client_keys",
+            clients=F.count("*"),
+            filtered=F.count_if("_chosen"),
+        ),
+        lambda: materialize_measured(
+            financials.select(column(spec.financials_key).alias(key)),
+            "financial_keys",
+            financials=F.count("*"),
+        ),
     )
-    return counts.collect()[0].asDict()
+    return {**client_counts, **financial_counts}, (client_keys.where("_chosen"), financial_keys)
 
 
-def client_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def client_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
+) -> DataFrame:
     """Run the CSV extract for the campaign's countries on the archived deliveries."""
-    return run_extract(
+    clients_folder, financials_folder = run_together(
         spark,
-        restored_folder(spark, data_dir, "client_csv_lines"),
-        restored_folder(spark, data_dir, "financial_csv_lines"),
-        CAMPAIGN_COUNTRIES,
-        output_folder(spark, "client_extract", output),
-    ).rows
+        partial(restored_folder, spark, data_dir, "client_csv_lines"),
+        partial(restored_folder, spark, data_dir, "financial_csv_lines"),
+    )
+    output = output_folder(spark, "client_extract", output)
+    return run_extract(spark, clients_folder, financials_folder, countries, output).rows

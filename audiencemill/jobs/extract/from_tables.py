@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencemill.operators.audit import preview
+from audiencemill.operators.filters import preview
 from audiencemill.plans.extract import build_extract, count_stages
-from audiencemill.plans.spec import ExtractSpec, standard_spec
+from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.sources.files import check_apart
 from audiencemill.sources.tables import publish_table, read_datasets, read_table, table_path
 from audiencemill.sources.workspace import output_folder
@@ -33,17 +35,22 @@ def publish_extract(
 
 
 def client_extract_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Publish the campaign's extract as a table."""
     output = output_folder(spark, "client_extract_tables", output)
-    return publish_extract(spark, data_dir, standard_spec(), output)
+    return publish_extract(spark, data_dir, standard_spec(countries), output)
 
 
-def client_extract_custom_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_extract_custom_spec(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = EXAMPLE_COUNTRIES
+) -> DataFrame:
     """Build an extract under the example configuration: other columns, names and countries."""
     spec = ExtractSpec.shipped("example_columns.yaml", "example_renames.yaml")
-    return extract_from_tables(spark, data_dir, spec.selecting(EXAMPLE_COUNTRIES))
+    return extract_from_tables(spark, data_dir, spec.selecting(countries))
 
 
 def extract_other_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +58,16 @@ def extract_other_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_from_tables(spark, data_dir, ExtractSpec.shipped("customer_orders.yaml"))
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Count the extract's rows after each read, after the country filter and after the join."""
-    return count_stages(*read_datasets(spark, data_dir), standard_spec())
+    return count_stages(*read_datasets(spark, data_dir), standard_spec(countries))
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Show the extract's first 20 rows in a repeatable order, without writing it."""
-    extract = extract_from_tables(spark, data_dir, standard_spec())
+    extract = extract_from_tables(spark, data_dir, standard_spec(countries))
     return preview(extract, 20, order_by=extract.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from audiencemill.functions.times import timestamp_literal
 from audiencemill.plans.extract import build_extract
-from audiencemill.plans.spec import ExtractSpec, standard_spec
+from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.sources.files import Bookmark
 from audiencemill.sources.tables import publish_table, read_datasets
 from audiencemill.sources.workspace import output_folder
@@ -77,10 +77,11 @@ def client_extract_incremental(
     data_dir: str,
     output: str | None = None,
     cut_offs: Sequence[datetime | None] = CUT_OFFS,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Build the stored extract in several runs, each appending only the pairs that are new."""
     output = output_folder(spark, "client_extract_incremental", output)
     clients, financials = read_datasets(spark, data_dir)
     for cut_off in cut_offs:
-        top_up(clients, financials, standard_spec(), cut_off, output)
+        top_up(clients, financials, standard_spec(countries), cut_off, output)
     return read_topped_up(spark, output)

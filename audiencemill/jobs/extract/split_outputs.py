@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import non_empty
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.extract import kept_clients, kept_financials, pair_up
 from audiencemill.plans.spec import standard_spec
 from audiencemill.sources.csv_files import read_written_csv, write_csv
@@ -19,6 +19,10 @@ from audiencemill.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+_EXTRACT_SCHEMA = (
+    "client_identifier BIGINT, email STRING, country STRING, "
+    "bitcoin_address STRING, credit_card_type STRING"
+)
 _LEDGER_SCHEMA = "request_id BIGINT, row_count BIGINT, client_count BIGINT"
 
 
@@ -32,19 +36,14 @@ def country_folder(country: Column) -> Column:
     return F.when(country != "", name).otherwise("no_country")
 
 
-def write_by_country(clients: DataFrame, financials: DataFrame, output: str) -> DataFrame:
-    """Write every country's extract to a folder of its own, and return the manifest."""
+def write_by_country(clients: DataFrame, financials: DataFrame, output: str) -> None:
+    """Write every country's extract to a folder of its own, replacing all earlier ones."""
     spec = standard_spec()
     placed = kept_clients(clients, spec).withColumn("folder", country_folder(F.col("country")))
     pairs = pair_up(placed, kept_financials(financials, spec), spec)
     # Rebalancing gathers a small country into one file and still splits a large one.
     write_csv(pairs.hint("rebalance", "folder"), output, overwrite=True, partition_by=["folder"])
 
-    written = read_written_csv(
-        clients.sparkSession, output, pairs.drop("folder").schema, recursiveFileLookup=True
-    )
-    return _count_rows_and_clients(written, "country")
-
 
 def rewrite_country(
     clients: DataFrame, financials: DataFrame, country: str | None, output: str
@@ -58,6 +57,12 @@ def rewrite_country(
     write_csv(pairs, f"{output}/folder={folder}", overwrite=True)
 
 
+def country_manifest(spark: SparkSession, output: str) -> DataFrame:
+    """The rows and clients of each country, counted in the files that lie in ``output``."""
+    written = read_written_csv(spark, output, _EXTRACT_SCHEMA, recursiveFileLookup=True)
+    return _count_rows_and_clients(written, "country")
+
+
 def serve_requests(
     clients: DataFrame,
     financials: DataFrame,
@@ -99,7 +104,7 @@ def _write_requests(
     listed = requests.select(F.explode("countries").alias("country"), "request_id")
     wanted_by = listed.groupBy("country").agg(F.collect_set("request_id").alias("request_ids"))
     # A client row goes through the join once, however many requests list its country.
-    wanted = spread_join(kept_clients(clients, spec), wanted_by, ["country"])
+    wanted = lookup_join(kept_clients(clients, spec), wanted_by, ["country"])
     pairs = pair_up(
         wanted.select(*spec.clients_columns, "request_ids"), kept_financials(financials, spec), spec
     )
@@ -132,15 +137,27 @@ def _count_rows_and_clients(written: DataFrame, key: str) -> DataFrame:
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         return spark.createDataFrame([], _LEDGER_SCHEMA)
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(path)
+    # An append also commits what a stopped one left behind, so a request may stand twice.
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(path).dropDuplicates(["request_id"])
 
 
 def client_extract_by_country(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """Write one CSV folder per country, and list the rows and clients that each holds."""
+    """Write one CSV folder per country, and list the rows and clients that each holds.
+
+    With ``countries``, only their folders are replaced.
+    """
     output = output_folder(spark, "client_extract_by_country", output)
-    return write_by_country(*read_datasets(spark, data_dir), output)
+    clients, financials = read_datasets(spark, data_dir)
+    if countries is None:
+        write_by_country(clients, financials, output)
+    for country in countries or ():
+        rewrite_country(clients, financials, country, output)
+    return country_manifest(spark, output)
 
 
 def client_extract_requests(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencemill.operators.columns import drop_columns, rename_columns
@@ -27,9 +29,11 @@ def select_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_clients(read_table(spark, data_dir, "client_records"), standard_spec())
 
 
-def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_in_list(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Keep the client rows whose country is exactly one of the campaign's."""
-    return where_in(read_table(spark, data_dir, "client_records"), "country", CAMPAIGN_COUNTRIES)
+    return where_in(read_table(spark, data_dir, "client_records"), "country", countries)
 
 
 def filter_expression(

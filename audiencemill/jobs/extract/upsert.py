@@ -46,7 +46,9 @@ class CurrentExtract:
         winners = latest_changes(updates.select(*_CHANGE_COLUMNS))
         if self.changes.exists():
             version = F.struct("changed_at", "change_id")
-            merged = self.changes.read().select("id", version.alias("merged"))
+            # The semi join lets a small batch pick its ids from the scan, with no shuffle.
+            stored = self.changes.read().join(updates.select("id").distinct(), "id", "semi")
+            merged = stored.select("id", version.alias("merged"))
             # An equal change wins again, which completes a merge that was stopped halfway.
             winners = (
                 winners.join(merged, "id", "left")
@@ -70,11 +72,13 @@ def client_extract_upsert(
     data_dir: str,
     output: str | None = None,
     batch_borders: Sequence[datetime] = BATCH_BORDERS,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Store the extract and merge the change feed into it, batch by batch."""
     clients, financials = read_datasets(spark, data_dir)
     waiting = read_table(spark, data_dir, "client_updates")
-    current = CurrentExtract(spark, output_folder(spark, "client_extract_upsert", output))
+    output = output_folder(spark, "client_extract_upsert", output)
+    current = CurrentExtract(spark, output, countries)
     current.start(clients, financials)
     for border in batch_borders:
         has_arrived = F.col("received_at") < timestamp_literal(border)

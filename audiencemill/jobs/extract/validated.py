@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from audiencemill.functions.csv_lines import split_fields
 from audiencemill.functions.text import is_well_formed_email, non_empty
 from audiencemill.functions.text_types import parse_as
 from audiencemill.plans.extract import chosen_clients, kept_financials, pair_up
-from audiencemill.plans.spec import ExtractSpec, standard_spec
+from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
+from audiencemill.session import run_together
 from audiencemill.sources.csv_files import publish_csv
 from audiencemill.sources.deliveries import CLIENT_HEADER, FINANCIAL_HEADER, data_lines
 from audiencemill.sources.tables import publish_table, read_table
@@ -22,6 +24,8 @@ from audiencemill.sources.workspace import materialize_measured, output_folder
 
 log = logging.getLogger(__name__)
 
+_LINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
+
 
 @dataclass(frozen=True)
 class ValidatedRun:
@@ -32,6 +36,13 @@ class ValidatedRun:
     counts: dict[str, dict[str, int]]
 
 
+@dataclass(frozen=True)
+class _SortedLines:
+    accepted: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
+
 def judge_lines(lines: DataFrame, header: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each data line, and its first fault as ``reason`` (null if sound).
 
@@ -62,44 +73,57 @@ def run_validated_extract(
     client_lines: DataFrame, financial_lines: DataFrame, spec: ExtractSpec, output: str
 ) -> ValidatedRun:
     """Write the distinct pairs of sound lines to ``extract`` and the rest to ``quarantine``."""
-    inputs = {
-        "clients": judge_lines(client_lines, CLIENT_HEADER, spec.clients_columns),
-        "financials": judge_lines(financial_lines, FINANCIAL_HEADER, spec.financials_columns),
-    }
-    line_columns = ["file_name", "line_no", "reason", "line_text"]
-    accepted, rejected, counts = {}, [], {}
-    for name, lines in inputs.items():
-        judged, counts[name] = materialize_measured(
-            lines,
-            name,
-            accepted=F.count_if(F.col("reason").isNull()),
-            rejected=F.count("reason"),
-        )
-        log.info("Lines of %s: %s", name, counts[name])
-        accepted[name] = judged.where(F.col("reason").isNull()).drop(*line_columns)
-        rejected.append(
-            judged.where(F.col("reason").isNotNull()).select(
-                F.lit(name).alias("dataset"), *line_columns
-            )
-        )
-
-    quarantine = publish_table(rejected[0].unionByName(rejected[1]), f"{output}/quarantine")
+    spark = client_lines.sparkSession
+    clients, financials = run_together(
+        spark,
+        lambda: _sort_out("clients", client_lines, CLIENT_HEADER, spec.clients_columns),
+        lambda: _sort_out("financials", financial_lines, FINANCIAL_HEADER, spec.financials_columns),
+    )
     # Distinct sides give distinct pairs, so repeats never multiply in the join.
     pairs = pair_up(
-        chosen_clients(accepted["clients"], spec).distinct(),
-        kept_financials(accepted["financials"], spec).distinct(),
+        chosen_clients(clients.accepted, spec).distinct(),
+        kept_financials(financials.accepted, spec).distinct(),
         spec,
     )
-    return ValidatedRun(publish_csv(pairs, f"{output}/extract"), quarantine, counts)
+    rejected = clients.rejected.unionByName(financials.rejected)
+    rows, quarantine = run_together(
+        spark,
+        partial(publish_csv, pairs, f"{output}/extract"),
+        partial(publish_table, rejected, f"{output}/quarantine"),
+    )
+    counts = {"clients": clients.counts, "financials": financials.counts}
+    return ValidatedRun(rows, quarantine, counts)
+
+
+def _sort_out(
+    dataset: str, lines: DataFrame, header: Sequence[str], columns: Sequence[str]
+) -> _SortedLines:
+    """Parse the lines once, for both the extract and the quarantine."""
+    is_sound = F.col("reason").isNull()
+    judged, counts = materialize_measured(
+        judge_lines(lines, header, columns),
+        dataset,
+        accepted=F.count_if(is_sound),
+        rejected=F.count_if(~is_sound),
+    )
+    log.info("Lines of %s: %s", dataset, counts)
+    return _SortedLines(
+        judged.where(is_sound).drop(*_LINE_COLUMNS),
+        judged.where(~is_sound).select(F.lit(dataset).alias("dataset"), *_LINE_COLUMNS),
+        counts,
+    )
 
 
 def client_extract_validated(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Build the extract from sound CSV lines only, and quarantine each bad line with its reason."""
     return run_validated_extract(
         read_table(spark, data_dir, "client_csv_lines"),
         read_table(spark, data_dir, "financial_csv_lines"),
-        standard_spec(),
+        standard_spec(countries),
         output_folder(spark, "client_extract_validated", output),
     ).rows

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import keyed_token, lookup_form, mailbox, non_empty
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.extract import build_extract, kept_clients, kept_financials, pair_up
-from audiencemill.plans.spec import standard_spec
+from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
 from audiencemill.sources.tables import publish_table, read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
 
@@ -43,7 +43,7 @@ def extract_by_alias(
     spec = standard_spec()
     spellings = aliases.where(F.col("country").isin([c for c in resolved.values() if c]))
     spelt = kept_clients(clients, spec).withColumn("spelling", lookup_form("country"))
-    chosen = spread_join(spelt.drop("country"), spellings, ["spelling"])
+    chosen = lookup_join(spelt.drop("country"), spellings, ["spelling"])
     return pair_up(kept_clients(chosen, spec), kept_financials(financials, spec), spec)
 
 
@@ -69,9 +69,15 @@ def client_extract_aliases(
 
 
 def pseudonymised_extract(
-    spark: SparkSession, data_dir: str, output: str | None = None, secret: str = DEMO_SECRET
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    secret: str = DEMO_SECRET,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Publish a copy of the extract for analysts, with keyed tokens for ids, emails and wallets."""
-    extract = build_extract(*read_datasets(spark, data_dir), standard_spec())
+    if secret == DEMO_SECRET:
+        log.warning("These tokens are made with the public demo secret and protect nobody")
+    extract = build_extract(*read_datasets(spark, data_dir), standard_spec(countries))
     output = output_folder(spark, "pseudonymised_extract", output)
     return publish_table(pseudonymise(extract, secret), output)

@@ -13,9 +13,9 @@ from audiencemill.functions.text import (
     fully_matches,
     mailbox,
 )
-from audiencemill.operators.graphs import follow_to_end, groups_of, star_edges
+from audiencemill.operators.graphs import follow_to_end, groups_of, shared_tokens, star_edges
 from audiencemill.operators.similarity import one_edit_pairs
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join, spread_join, with_known_size
 from audiencemill.plans.changes import is_delete, latest_changes
 from audiencemill.sources.tables import read_datasets, read_table
 
@@ -25,7 +25,7 @@ def survivors(updates: DataFrame) -> DataFrame:
 
     Both are null where the merges run in a loop.
     """
-    latest = latest_changes(updates.drop("email", "country"))
+    latest = latest_changes(updates)
     merges = latest.where(is_delete() & F.col("merged_into").isNotNull())
     ends = follow_to_end(merges.select("id", F.col("merged_into").alias("target")))
     return ends.select("id", F.col("target").alias("survivor_id"), F.col("hops").cast("int"))
@@ -33,26 +33,27 @@ def survivors(updates: DataFrame) -> DataFrame:
 
 def wallets_in_common(clients: DataFrame, financials: DataFrame) -> DataFrame:
     """The addresses that several ids use, with their ids, records and countries counted."""
+    records = financials.select("id", "btc_a").dropna().where(F.col("btc_a") != "")
     holders = (
-        financials.where(F.col("id").isNotNull() & (F.col("btc_a") != ""))
+        lookup_join(records, shared_tokens(records, "btc_a"), ["btc_a"], "semi")
         .groupBy("btc_a", "id")
         .count()
     )
-    shared = (
-        holders.groupBy("btc_a")
-        .agg(
-            F.count("*").alias("client_count"),
-            F.min("id").alias("first_id"),
-            F.sum("count").alias("record_count"),
-        )
-        .where(F.col("client_count") > 1)
+    holders = with_known_size(holders, "holders")
+    usage = holders.groupBy("btc_a").agg(
+        F.count("*").alias("client_count"),
+        F.min("id").alias("first_id"),
+        F.sum("count").alias("record_count"),
     )
-    sharers = spread_join(holders, shared, ["btc_a"], "left", left_like=financials).dropna()
     homes = clients.select("id", "country").dropna().distinct()
-    return (
-        spread_join(sharers.drop("count"), homes, ["id"], "left", left_like=financials)
-        .groupBy(*shared.columns)
+    countries = (
+        spread_join(holders, homes, ["id"], right_like=clients)
+        .groupBy("btc_a")
         .agg(F.count_distinct("country").alias("country_count"))
+    )
+    return (
+        usage.join(countries, "btc_a", "left")
+        .fillna({"country_count": 0})
         .withColumnRenamed("btc_a", "bitcoin_address")
     )
 

@@ -11,7 +11,7 @@ from audiencemill.functions.csv_lines import split_fields
 from audiencemill.functions.text import non_empty
 from audiencemill.functions.text_types import fitting_types, narrowest_type, parse_as
 from audiencemill.operators.ordered import over_earlier_rows, running_max
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join, with_known_size
 from audiencemill.sources.deliveries import data_lines, headers
 from audiencemill.sources.tables import publish_table, read_table
 from audiencemill.sources.workspace import output_folder
@@ -37,9 +37,9 @@ def _occurrences(names: Column, name: Column | str) -> Column:
     return F.size(names) - F.size(F.array_remove(names, name))
 
 
-def _fields_with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each data line, split into ``fields``, beside what ``layouts`` says about its file."""
-    placed = spread_join(data_lines(lines), layouts, ["file_name"], "left", left_like=lines)
+def _fields_with_layout(body: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each line, split into ``fields``, beside what ``layouts`` says about its file."""
+    placed = lookup_join(body, with_known_size(layouts, "layouts"), ["file_name"], "left")
     return placed.withColumn("fields", split_fields("line_text"))
 
 
@@ -65,7 +65,7 @@ def judge_branch_lines(lines: DataFrame) -> DataFrame:
         .when(client_id.isNull(), "bad_id")
         .otherwise("ok")
     )
-    return _fields_with_layout(lines, layouts).select(
+    return _fields_with_layout(data_lines(lines), layouts).select(
         "file_name",
         "line_no",
         status.alias("status"),
@@ -111,10 +111,11 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that holds every one of its values."""
     layouts = headers(lines).select("file_name", F.size("names").alias("width"))
+    body = lines.where(F.col("line_no") > 1).select("file_name", "line_text")
     # Dropping unsound lines inside the explode keeps each line from being split twice.
     sound_fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
     found = (
-        _fields_with_layout(lines, layouts)
+        _fields_with_layout(body, layouts)
         .select("file_name", F.posexplode(sound_fields).alias("position", "field"))
         .where(F.col("field") != "")
         .groupBy("file_name", "position")

@@ -10,7 +10,7 @@ WITH headers AS (
                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
                lambda x: nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')) AS f
     FROM branch_csv_lines
-    WHERE line_no > 1 AND trim(line_text, ' ') <> ''
+    WHERE line_no > 1
 ), declared AS (
     SELECT file_name, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name
     FROM headers

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.csv_lines import is_blank
-from audiencemill.operators.ordered import over_earlier_rows, running_min, running_sum
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.ordered import number_rows, over_earlier_rows, running_min
+from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.tables import read_table
 
 _FILE = ["dataset", "file_name"]
@@ -45,15 +45,9 @@ def _with_places(lines: DataFrame) -> DataFrame:
     if with_gaps.isEmpty():
         return lines.withColumn("place", F.col("line_no"))
 
-    whole = spread_join(lines, with_gaps, _FILE, "anti").withColumn("place", F.col("line_no"))
-    renumbered = over_earlier_rows(
-        spread_join(lines, with_gaps, _FILE, "semi"),
-        _FILE,
-        ["line_no"],
-        {"place": running_sum(F.lit(1))},
-        like=lines,
-    )
-    return whole.unionByName(renumbered.withColumn("place", F.coalesce("place", F.lit(0)) + 1))
+    whole = lookup_join(lines, with_gaps, _FILE, "anti").withColumn("place", F.col("line_no"))
+    gapped = lookup_join(lines, with_gaps, _FILE, "semi")
+    return whole.unionByName(number_rows(gapped, ["line_no"], "place", within=_FILE, like=lines))
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from audiencemill.functions.text import email_domain, lookup_form, mailbox, non_empty
 from audiencemill.functions.times import timestamp_literal
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import materialize_measured
 
@@ -33,7 +33,7 @@ def client_clues(
     among them, and has no say in which of an id's rows they are taken from.
     """
     spelt = clients.dropna(subset="id").withColumn("spelling", lookup_form("country"))
-    resolved = spread_join(spelt.drop("country", "notes"), aliases, ["spelling"], "left")
+    resolved = lookup_join(spelt.drop("country", "notes"), aliases, ["spelling"], "left")
     is_recent = F.min("signed_up_at") >= timestamp_literal(held_out_from)
     people = resolved.groupBy("id").agg(
         F.min("country").alias("known_country"),
@@ -72,19 +72,26 @@ def impute_countries(people: DataFrame) -> DataFrame:
     )
     countries = sorted(measured["countries"])
     if not countries:
-        return people.drop("clues").withColumns(
-            {"predicted_country": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return people.drop("clues").select(
+            "*",
+            F.lit(None).cast("string").alias("predicted_country"),
+            F.lit(None).cast("double").alias("confidence"),
         )
 
-    features = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES).transform(people)
+    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES)
+    features = hasher.transform(people)
     label = F.array_position(F.lit(countries), F.col("known_country")) - 1
     model = NaiveBayes(smoothing=0.01).fit(features.where(is_example).withColumn("label", label))
-    return model.transform(features).select(
+
+    scored = model.transform(features).withColumn("chances", vector_to_array("probability"))
+    confidence = F.array_max("chances")
+    likeliest = F.array_position("chances", confidence).cast("int")
+    return scored.select(
         "id",
         "known_country",
         "held_out",
-        F.lit(countries)[F.col("prediction").cast("int")].alias("predicted_country"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(countries), likeliest).alias("predicted_country"),
+        confidence.alias("confidence"),
     )
 
 

@@ -25,7 +25,7 @@ from audiencemill.jobs.identity.links import mailboxes_one_typo_apart
 from audiencemill.jobs.learning import match_weights
 from audiencemill.jobs.learning.match_weights import FIELDS, PATTERNS, MatchModel, fields_of
 from audiencemill.operators.graphs import connected_components, groups_of, star_edges
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.tables import read_datasets
 from audiencemill.sources.workspace import materialize, materialize_measured
 
@@ -95,7 +95,7 @@ def learn_matches(profiles: DataFrame, ids: int) -> MatchModel:
 def find_persons(
     clients: DataFrame, financials: DataFrame, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
-    """Each client ``id`` with its ``person_id``, the smallest id of that person, and ``id_count``."""
+    """Each client ``id`` with its person's smallest id as ``person_id``, and ``id_count``."""
     profiles, measured = materialize_measured(
         match_profiles(clients, financials), "profiles", ids=F.count("*")
     )
@@ -127,11 +127,11 @@ def merge_records(clients: DataFrame, persons: DataFrame) -> DataFrame:
         for name in usable
     ]
     merged = (
-        spread_join(rows, persons, ["id"])
+        lookup_join(rows, persons, ["id"])
         .groupBy("person_id")
         .agg(*newest, F.min("signed_up_at").alias("first_signed_up_at"))
     )
-    return spread_join(persons, merged, ["person_id"], "left").select(
+    return lookup_join(persons, merged, ["person_id"], "left").select(
         *persons.columns, *usable, "first_signed_up_at"
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from audiencemill.functions.text import lookup_form, non_empty
 from audiencemill.functions.times import timestamp_literal
 from audiencemill.operators.ordered import over_earlier_rows, running_max, running_sum
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.audience import country_of_id
 from audiencemill.sources.files import Bookmark
 from audiencemill.sources.tables import read_datasets, read_table
@@ -91,7 +92,7 @@ def mail_features(
         F.col("last_card.card").alias("card_type"),
     )
     homes = country_of_id(clients.withColumn("country", non_empty(lookup_form("country"))))
-    return spread_join(known, homes, ["id"], "left", left_like=mails)
+    return lookup_join(known, homes, ["id"], "left", like=mails)
 
 
 def train(features: DataFrame) -> LogisticRegressionModel:
@@ -111,11 +112,13 @@ def train(features: DataFrame) -> LogisticRegressionModel:
 def saved_model(features: DataFrame, folder: str) -> LogisticRegressionModel:
     """The model saved in ``folder``. The first run trains and saves it."""
     bookmark = Bookmark(features.sparkSession, folder)
-    if bookmark.load() is None:
-        train(features).write().overwrite().save(f"{folder}/model")
-        bookmark.save({"inputs": _INPUTS})
+    saved = bookmark.load()
+    if saved is None:
+        saved = {"model": f"model-{uuid4().hex}"}
+        train(features).save(f"{folder}/{saved['model']}")
+        bookmark.save(saved)
     # Loaded even after training: a fresh model holds on to the session and can't go to tasks.
-    return LogisticRegressionModel.load(f"{folder}/model")
+    return LogisticRegressionModel.load(f"{folder}/{saved['model']}")
 
 
 def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:

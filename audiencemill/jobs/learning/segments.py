@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.plans.audience import chosen_ids
@@ -69,7 +69,8 @@ def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _fit(features: DataFrame, segments: int, seed: int) -> _Fit:
-    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(features).transform(features)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(features)
+    assigned = model.transform(features)
     clusters = assigned.groupBy("prediction").agg(
         F.avg("log_amount").alias("amount"), _spread().alias("spread")
     )
@@ -81,11 +82,13 @@ def _fit(features: DataFrame, segments: int, seed: int) -> _Fit:
     )
 
 
-def _spread():
+def _spread() -> Column:
     """The sum of squared distances to the mean."""
     return F.count("*") * sum(F.var_pop(axis) for axis in _AXES)
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_segments(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
+) -> DataFrame:
     """Cluster the audience into four segments by how often and how much they pay in."""
-    return assign_segments(payment_habits(*read_datasets(spark, data_dir), CAMPAIGN_COUNTRIES))
+    return assign_segments(payment_habits(*read_datasets(spark, data_dir), countries))

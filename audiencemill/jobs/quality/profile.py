@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column
@@ -17,7 +17,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     The three figures about text are null for columns of other types.
     """
 
-    def figures(name: str, is_text: bool):
+    def figures(name: str, is_text: bool) -> Column:
         value = column(name)
         no_count, no_length = F.lit(None).cast("bigint"), F.lit(None).cast("int")
         return F.struct(

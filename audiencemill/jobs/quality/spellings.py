@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import lookup_form
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.tables import read_table
 
 MAX_TYPOS = 2
@@ -40,7 +40,7 @@ def spellings_report(clients: DataFrame, aliases: DataFrame) -> DataFrame:
 
     typos, country = F.col("nearest.typos"), F.col("nearest.alias.country")
     return (
-        spread_join(spellings.withColumn("length", F.length("form")), nearby, ["length"], "left")
+        lookup_join(spellings.withColumn("length", F.length("form")), nearby, ["length"], "left")
         .withColumn("nearest", nearest)
         .select(
             "raw_country",

@@ -1,7 +1,7 @@
 """Steps that shrink a partition's rows before a shuffle, where Spark has none built in.
 
-These are the only functions that run in Python workers. They work on Arrow batches, and
-travel with the task, so executors need no copy of this package.
+They run in Python workers on Arrow batches. Their code travels with the task, so
+executors need no copy of this package.
 """
 
 from __future__ import annotations

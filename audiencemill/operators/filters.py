@@ -1,8 +1,8 @@
-"""Row filters. Both are plain predicates, so they reach the scan."""
+"""Choosing rows. The filters are plain predicates, so they reach the scan."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
@@ -32,3 +32,13 @@ def where_sql(df: DataFrame, predicate: str) -> DataFrame:
     except AnalysisException as error:
         reason = str(error).splitlines()[0]
         raise ValueError(f"The predicate {predicate!r} does not fit the input: {reason}") from error
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
+    """Any ``n`` rows, or with ``order_by`` the first ``n``, ascending with nulls last.
+
+    An ordered preview keeps the best ``n`` of each partition and sorts nothing else.
+    """
+    if order_by:
+        df = df.orderBy(*[column(name).asc_nulls_last() for name in order_by])
+    return df.limit(n)

@@ -13,26 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencemill.operators.combiners import local_roots
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join, with_known_size
 from audiencemill.sources.workspace import materialize, materialize_measured
 
 # What one task contracts in memory at a time: about 300 MB.
 EDGES_PER_TASK = 2_000_000
 
 
+def shared_tokens(members: DataFrame, token: str) -> DataFrame:
+    """The tokens that several values of ``id`` have, each with the smallest as ``first_id``."""
+    spans = members.groupBy(token).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    shared = spans.where(F.col("first_id") != F.col("last_id")).drop("last_id")
+    return with_known_size(shared, "shared_tokens")
+
+
 def star_edges(members: DataFrame, token: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all values of ``id`` that share a token.
 
     Every id is tied to the token's smallest, so n ids give n - 1 edges and not all pairs.
     """
-    shared = (
-        members.groupBy(token)
-        .agg(F.min("id").alias("a"), F.max("id").alias("greatest"))
-        .where(F.col("a") != F.col("greatest"))
-        .drop("greatest")
+    tied = lookup_join(members, shared_tokens(members, token), [token])
+    return tied.where(F.col("id") != F.col("first_id")).select(
+        F.col("first_id").alias("a"), F.col("id").alias("b")
     )
-    tied = spread_join(members, shared, [token], right_like=members.limit(0))
-    return tied.select("a", F.col("id").alias("b")).where(F.col("a") != F.col("b"))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -66,7 +69,7 @@ def groups_of(ids: DataFrame, edges: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = spread_join(components, groups, ["component"], "left")
+    linked = lookup_join(components, groups, ["component"], "left")
     return ids.join(linked, "id", "left").select(
         "id",
         F.coalesce("group_id", "id").alias("group_id"),
@@ -79,7 +82,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
     Both are null for an id that lies on a loop or leads into one. Every pass doubles how
     far each open path reaches. Distances to an end have no gaps, so once a pass closes no
-    path, only loops are left.
+    path of the greatest length it could, only loops are left.
     """
     open_paths = materialize(
         links.select("id", "target", F.lit(1).cast("bigint").alias("hops")), "links"
@@ -89,21 +92,24 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         ahead = reduce(DataFrame.unionByName, ended, open_paths).toDF(
             "target", "next_target", "next_hops", "next_ended"
         )
-        longer = spread_join(open_paths, ahead, ["target"], "left").select(
+        longer = lookup_join(open_paths, ahead, ["target"], "left").select(
             "id",
             F.coalesce("next_target", "target").alias("target"),
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
         longer, paths = materialize_measured(
-            longer, "paths", closed=F.count_if("ended"), all=F.count("*")
+            longer,
+            "paths",
+            open=F.count_if(~F.col("ended")),
+            longest=F.max(F.when(F.col("ended"), F.col("hops"))),
         )
         ended.append(longer.where("ended"))
         open_paths = longer.where(~F.col("ended"))
-        if paths["closed"] in (0, paths["all"]):
+        if not paths["open"] or paths["longest"] != 2 ** len(ended) - 1:
             break
-    loops = open_paths.select("id")
-    return reduce(DataFrame.unionByName, ended).drop("ended").unionByName(loops, True)
+    ends = reduce(DataFrame.unionByName, ended).drop("ended")
+    return ends.unionByName(open_paths.select("id"), allowMissingColumns=True)
 
 
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -116,5 +122,5 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 def _move(df: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in the column ``name`` by their roots, where they have one."""
     lookup = roots.select(F.col("node").alias(name), F.col("root").alias("_moved"))
-    moved = spread_join(df, lookup, [name], "left")
+    moved = lookup_join(df, lookup, [name], "left")
     return moved.withColumn(name, F.coalesce("_moved", name)).select(*df.columns)

@@ -9,12 +9,17 @@ from audiencemill.operators.skew import spread_join
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, key: str = "id", right_key: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str = "id",
+    right_key: str | None = None,
+    like: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per pair with an equal, non-null key; repeated keys multiply.
 
     The result has the left columns in their own order, then the right ones without the
-    key. ``right_key`` is the key's name on the right, where that differs.
+    key. ``right_key`` is the key's name on the right, where that differs. ``like`` holds
+    cheaper tables in which to look for each side's hot keys, under the name ``key``.
     """
     right_key = right_key or key
     require_columns(left, [key], "the left side")
@@ -24,4 +29,5 @@ def join_on(
 
     key = next(name for name in left.columns if name.lower() == key.lower())
     right = right.select(column(right_key).alias(key), *map(column, carried))
-    return spread_join(left, right, [key]).select(*map(column, [*left.columns, *carried]))
+    joined = spread_join(left, right, [key], *(like or ()))
+    return joined.select(*map(column, [*left.columns, *carried]))

@@ -78,10 +78,14 @@ def over_earlier_rows(
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    within: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows from 1 without gaps, overall or within a few large groups."""
-    counted = _in_slices(df, within, order, {name: running_sum(F.lit(1))})
+    """Number the rows from 1 without gaps, overall or within each key."""
+    counted = over_earlier_rows(df, within, order, {name: running_sum(F.lit(1))}, like)
     return counted.withColumn(name, F.coalesce(F.col(name), F.lit(0)) + 1)
 
 

@@ -28,11 +28,10 @@ def one_edit_pairs(df: DataFrame, text: str, within: str) -> DataFrame:
 
     # Deleting any character of a run gives the same key, hence the distinct.
     a, b = keys.alias("a"), keys.alias("b")
-    same_place = (F.col("a.place") == F.col("b.place")) & (F.col("a.text_id") <= F.col("b.text_id"))
+    same_place = (F.col("a.place") == F.col("b.place")) & (F.col("a.text_id") < F.col("b.text_id"))
     insertion = (F.col("a.place") == 0) & (F.col("b.place") > 0)
     candidates = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (same_place | insertion))
-        .where(F.col("a.text_id") != F.col("b.text_id"))
         .select(F.col("a.text_id").alias("id_a"), F.col("b.text_id").alias("id_b"))
         .distinct()
     )

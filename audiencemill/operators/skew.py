@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join partition only if both sides come straight from
 a shuffle. A side that was grouped by the key does not, and that is the usual case here.
-So hot keys are found first and salted, and all other keys are left alone.
+So hot keys are found first and salted, and all other keys are left alone. Which keys are
+taken for hot decides only how the work is spread, never the result.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column
 from audiencemill.operators.sketches import frequent_values
+from audiencemill.sources.workspace import materialize
 
 # A key with fewer rows than this is no burden to one task, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.audiencemill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SMALLEST_HOT_SHARE = 1 / 2000
+_ESTIMATED_BYTES_PER_HASH = 16
+# The search counts a sample in which the smallest hot key still has this many rows.
+_SAMPLED_ROWS_PER_HOT_KEY = 1000
 # Pieces smaller than a partition even out where the hash sends several to one task.
 _PIECES_PER_PARTITION = 4
 
@@ -30,10 +35,17 @@ _RIGHT_SALT = "_right_salt"
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasting."""
-    if df.isStreaming:
-        return False
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return not df.isStreaming and _estimated_bytes(df) <= limit
+
+
+def with_known_size(df: DataFrame, label: str) -> DataFrame:
+    """Store a table that is probably far smaller than Spark estimates.
+
+    Spark can then check its true size and broadcast it, before it has shuffled the other
+    side of a join in vain.
+    """
+    return df if is_small(df) else materialize(df, label)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -43,19 +55,23 @@ def key_hash(keys: Sequence[str]) -> Column:
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would overload a task, with the pieces each needs.
 
-    This reads the key columns once and shuffles only sketches. Small inputs are not read
-    at all, and a stream cannot be. At most 4,000 keys come back.
+    This reads the key columns once and shuffles only sketches. An input too small for a hot
+    key is not read at all, and a stream cannot be. At most 4,000 keys come back.
     """
-    if df.isStreaming or is_small(df):
-        return {}
     settings = df.sparkSession.conf
+    least_rows = max(1, int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
+    hashes = df.select(key_hash(keys).alias("hash"))
+    if df.isStreaming or _estimated_bytes(hashes) < least_rows * _ESTIMATED_BYTES_PER_HASH:
+        return {}
+
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
-    frequent = frequent_values(df, key_hash(keys), share).where(F.col("rows") >= least_rows)
+    frequent = frequent_values(hashes.sample(fraction, seed=0), F.col("hash"), share)
     return {
         hashed: 2 ** math.ceil(math.log2(max(2, rows / total * partitions * _PIECES_PER_PARTITION)))
         for hashed, rows, total in frequent.collect()
+        if rows >= least_rows * fraction
     }
 
 
@@ -63,38 +79,68 @@ def spread_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
     left_like: DataFrame | None = None,
     right_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``left.join(right, keys, how)``, with each hot key's rows spread over many tasks.
+    """The inner join of two sides that may both have hot keys, spread over many tasks.
+
+    Where a side is costly to compute twice, or is a stream, ``left_like`` or ``right_like``
+    names a table in which the same keys are hot.
+    """
+    # Spark broadcasts a small side by itself, and then nothing is shuffled by key.
+    if is_small(left) or is_small(right) or not _hash_alike(left, right, keys):
+        return left.join(right, list(keys))
+    left_hot = hot_keys(left if left_like is None else left_like, keys)
+    right_hot = hot_keys(right if right_like is None else right_like, keys)
+    return _salted_join(left, right, keys, "inner", left_hot, right_hot)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows that may have hot keys to a table with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. An inner join spreads the hot
-    keys of both sides; a left join expects few right rows per key. Where a side is costly
-    to compute twice, or is a stream, ``left_like`` or ``right_like`` names a table in
-    which the same keys are hot. The choice of hot keys never changes the result.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; for the last two the lookup is
+    reduced to its distinct keys. ``like`` is a table in which the same keys are hot as in
+    ``rows``, for rows that are costly to compute twice or come from a stream.
     """
-    keys = list(keys)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Cannot spread a join of type {how!r}")
     if how in ("semi", "anti"):
-        right = right.select(*map(column, keys)).distinct()
-    left_like = left if left_like is None else left_like
-    right_like = right if right_like is None else right_like
+        lookup = lookup.select(*map(column, keys)).distinct()
+    if is_small(lookup) or not _hash_alike(rows, lookup, keys):
+        return rows.join(lookup, list(keys), how)
+    return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys), {})
 
-    # Spark broadcasts a small side by itself, and then nothing is shuffled by key.
-    if is_small(right) or (how == "inner" and is_small(left)):
-        return left.join(right, keys, how)
-    # Equal keys of different types hash differently, so they are left to Spark.
-    if _key_types(left, keys) != _key_types(right, keys):
-        return left.join(right, keys, how)
-
-    left_hot = hot_keys(left_like, keys)
-    right_hot = hot_keys(right_like, keys) if how == "inner" else {}
+
+def row_scatter(df: DataFrame) -> Column:
+    """A hash that differs between rows, and between copies in different partitions.
+
+    It depends on no row order and no random state, so a task that is run again after
+    a lost executor sends every row to the same place.
+    """
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(column, hashable))
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_hot: Mapping[int, int],
+    right_hot: Mapping[int, int],
+) -> DataFrame:
+    """Split each side's hot keys into pieces, and repeat the other side's rows for each."""
     # Salting hides the key from the optimizer, which would drop null keys at the scan.
-    right = _with_whole_keys(right, keys)
-    if how in ("inner", "semi"):
-        left = _with_whole_keys(left, keys)
+    for key in keys:
+        right = right.where(column(key).isNotNull())
+        if how in ("inner", "semi"):
+            left = left.where(column(key).isNotNull())
 
     salts = []
     if left_hot:
@@ -105,30 +151,20 @@ def spread_join(
         pieces = _pieces(keys, right_hot)
         right, left = _split(right, pieces, _RIGHT_SALT), _repeat(left, pieces, _RIGHT_SALT)
         salts.append(_RIGHT_SALT)
-    return left.join(right, keys + salts, how).drop(*salts)
+    return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
-def row_scatter(df: DataFrame) -> Column:
-    """A hash that differs between rows, and between copies in different partitions.
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    It depends on no row order and no random state, so a task that is run again after
-    a lost executor sends every row to the same place.
-    """
-    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *map(column, hashable))
-
-
-def _key_types(df: DataFrame, keys: list[str]) -> list[str]:
-    return [kind for _, kind in df.select(*map(column, keys)).dtypes]
 
-
-def _with_whole_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    for key in keys:
-        df = df.where(column(key).isNotNull())
-    return df
+def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Equal keys of different types hash differently, so such joins are left to Spark."""
+    left_types, right_types = ({n.lower(): kind for n, kind in df.dtypes} for df in (left, right))
+    return all(left_types.get(key.lower()) == right_types.get(key.lower()) for key in keys)
 
 
-def _pieces(keys: list[str], hot: Mapping[int, int]) -> Column:
+def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     """Into how many pieces a row's key is split: 1 unless it is hot."""
     hashes_by_pieces = defaultdict(list)
     for hashed, pieces in hot.items():

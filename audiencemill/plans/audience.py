@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencemill.operators.filters import where_in
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 
 
 def funded(clients: DataFrame, financials: DataFrame) -> DataFrame:
     """The client rows whose id has a financial record, each once however many it has."""
-    return spread_join(clients, financials, ["id"], "semi")
+    return lookup_join(clients, financials, ["id"], "semi")
 
 
 def audience_rows(clients: DataFrame, financials: DataFrame, countries: Iterable[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def records_of_chosen(
     financials: DataFrame, clients: DataFrame, countries: Iterable[str]
 ) -> DataFrame:
     """The financial rows of clients in the countries; repeated client rows multiply nothing."""
-    return spread_join(financials, chosen_ids(clients, countries), ["id"], "semi")
+    return lookup_join(financials, chosen_ids(clients, countries), ["id"], "semi")
 
 
 def country_of_id(clients: DataFrame) -> DataFrame:

@@ -30,9 +30,14 @@ def with_output_names(pairs: DataFrame, spec: ExtractSpec) -> DataFrame:
     return drop_columns(rename_columns(pairs, spec.renamed_columns), spec.dropped_columns)
 
 
-def pair_up(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> DataFrame:
+def pair_up(
+    clients: DataFrame,
+    financials: DataFrame,
+    spec: ExtractSpec,
+    like: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Join two sides whose columns and rows are already chosen, and name the result."""
-    pairs = join_on(clients, financials, spec.clients_key, spec.financials_key)
+    pairs = join_on(clients, financials, spec.clients_key, spec.financials_key, like)
     return with_output_names(pairs, spec)
 
 
@@ -44,6 +49,11 @@ def build_extract(clients: DataFrame, financials: DataFrame, spec: ExtractSpec)
     return pair_up(chosen_clients(clients, spec), kept_financials(financials, spec), spec)
 
 
+def check_fit(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> None:
+    """Raise if the configuration does not fit the inputs' columns. No row is read."""
+    build_extract(clients.limit(0), financials.limit(0), spec)
+
+
 def count_stages(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> DataFrame:
     """``stage`` and ``row_count`` after each read, after the filter and after the join.
 

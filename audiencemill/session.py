@@ -1,16 +1,24 @@
-"""The Spark session that the command line uses when nobody hands it one."""
+"""Opening a Spark session, and running steps side by side in one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,3 +30,15 @@ def open_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that one's tail does not idle the cluster.
+
+    The steps keep the caller's job group and scheduler pool. All of them have ended by
+    the time this returns or raises.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+    return [step.result() for step in running]

@@ -123,7 +123,7 @@ def write_csv(
 
 
 def read_written_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType, **options: object
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, **options: object
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote, line breaks inside fields included."""
     settings = {**DIALECT, "multiLine": True, "lineSep": "\n", **options}

@@ -70,7 +70,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000)
         pieces.repartition(*PIECE_COLUMNS)
         .sortWithinPartitions(*PIECE_COLUMNS, "line_no")
         .drop("line_no")
-        .write.mode("append")
+        # A plain append would also commit the files that a stopped write left behind.
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PIECE_COLUMNS)
         .text(folder)
     )

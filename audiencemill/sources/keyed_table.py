@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from audiencemill.operators.skew import spread_join
+from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.files import Bookmark, exists
 from audiencemill.sources.tables import publish_table
 
@@ -75,7 +75,7 @@ class KeyedTable:
             rows = base.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(-1)}).unionByName(deltas)
         if base is not None or contents.deltas > 1:
             newest = deltas.groupBy(*self.keys).agg(F.max(_LAYER).alias(_NEWEST))
-            rows = spread_join(rows, newest, self.keys, "left")
+            rows = lookup_join(rows, newest, self.keys, "left")
             rows = rows.where(F.col(_NEWEST).isNull() | (F.col(_LAYER) == F.col(_NEWEST)))
         return rows.where(~F.col(REMOVED)).select(*schema.names)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from audiencemill.operators.filters import is_in
 from audiencemill.operators.ordered import over_earlier_rows, running_max
-from audiencemill.operators.skew import spread_join
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.changes import EFFECT_ORDER, is_delete, latest_changes
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES
@@ -80,9 +79,8 @@ class AudienceMoves:
         known = self.starting_inside
         if self.states.exists():
             known = known.unionByName(self.states.read(), allowMissingColumns=True)
-        timeline = changes.unionByName(
-            spread_join(known, changes, ["id"], "semi", left_like=batch), allowMissingColumns=True
-        )
+        touched = known.join(changes.select("id").distinct(), "id", "semi")
+        timeline = changes.unionByName(touched, allowMissingColumns=True)
         newest = {"newest": running_max(F.struct(*EFFECT_ORDER, "inside"))}
         compared = over_earlier_rows(timeline, ["id"], ["received_at", "change_id"], newest, batch)
 
@@ -103,11 +101,15 @@ def stream_client_state(
 
 
 def stream_audience_moves(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Tell the campaign, as changes arrive, when a client enters or leaves its countries."""
     output = output_folder(spark, "stream_audience_moves", output)
-    moves = AudienceMoves(read_table(spark, data_dir, "client_records"), CAMPAIGN_COUNTRIES, output)
+    moves = AudienceMoves(read_table(spark, data_dir, "client_records"), countries, output)
     updates = watch_table(spark, table_path(data_dir, "client_updates"), pace)
     for_each_batch(updates, moves.take_batch, output, pace)
     return moves.read()

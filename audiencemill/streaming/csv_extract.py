@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencemill.plans.extract import chosen_clients, pair_up
-from audiencemill.plans.spec import ExtractSpec, standard_spec
+from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
+from audiencemill.session import run_together
 from audiencemill.sources.csv_files import read_csv
 from audiencemill.sources.deliveries import FINANCIAL_HEADER, restored_folder
 from audiencemill.sources.workspace import materialize, output_folder
@@ -34,13 +38,18 @@ def run_csv_stream(
     return append_to_table(pair_up(chosen, financials, spec), output, pace)
 
 
-def stream_csv_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_csv_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
+) -> DataFrame:
     """Run the extract as a stream over the archived financial deliveries."""
     output = output_folder(spark, "stream_csv_extract", output)
-    return run_csv_stream(
+    clients_folder, financials_folder = run_together(
         spark,
-        restored_folder(spark, data_dir, "client_csv_lines"),
-        restored_folder(spark, data_dir, "financial_csv_lines", watched_for=output),
-        standard_spec(),
-        output,
+        partial(restored_folder, spark, data_dir, "client_csv_lines"),
+        partial(restored_folder, spark, data_dir, "financial_csv_lines", watched_for=output),
     )
+    spec = standard_spec(countries)
+    return run_csv_stream(spark, clients_folder, financials_folder, spec, output)

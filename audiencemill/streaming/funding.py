@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from audiencemill.functions.times import days
 from audiencemill.operators.combiners import drop_copies_in_batch
 from audiencemill.operators.filters import where_in
-from audiencemill.operators.skew import hot_keys, row_scatter, spread_join
+from audiencemill.operators.skew import hot_keys, lookup_join, row_scatter
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.extract import chosen_clients, kept_financials, with_output_names
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
@@ -36,7 +36,7 @@ def daily_totals(
         "id", F.to_date("added_at").alias("added_on"), "amount"
     )
     return (
-        spread_join(dated, homes, ["id"], left_like=backlog, right_like=clients)
+        lookup_join(dated, homes, ["id"], like=backlog)
         .groupBy("added_on", "country")
         .agg(F.count("*").alias("record_count"), F.sum("amount").alias("total_amount"))
     )
@@ -50,7 +50,7 @@ def first_sightings(
     if hot_keys(backlog, ["id", "btc_a"]):
         # Unlike an aggregate, streaming deduplication combines nothing before its shuffle.
         pairs = drop_copies_in_batch(pairs)
-    chosen = spread_join(pairs, chosen_ids(clients, countries), ["id"], "semi", left_like=backlog)
+    chosen = lookup_join(pairs, chosen_ids(clients, countries), ["id"], "semi", like=backlog)
     return chosen.dropDuplicates().toDF("client_identifier", "bitcoin_address")
 
 
@@ -89,33 +89,45 @@ def _week(moment: Column | str) -> Column:
 
 
 def stream_daily_funding(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Keep daily counts and sums of the campaign countries' financial records current."""
     clients, backlog = read_datasets(spark, data_dir)
     records = watch_table(spark, table_path(data_dir, "financial_records"), pace)
-    totals = daily_totals(records, clients, CAMPAIGN_COUNTRIES, backlog)
+    totals = daily_totals(records, clients, countries, backlog)
     output = output_folder(spark, "stream_daily_funding", output)
     return merge_into_table(totals, ["added_on", "country"], output, pace)
 
 
 def stream_new_wallets(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Announce each wallet of a client in the campaign countries once, when it first shows up."""
     clients, backlog = read_datasets(spark, data_dir)
     records = watch_table(spark, table_path(data_dir, "financial_records"), pace)
-    wallets = first_sightings(records, clients, CAMPAIGN_COUNTRIES, backlog)
+    wallets = first_sightings(records, clients, countries, backlog)
     return append_to_table(wallets, output_folder(spark, "stream_new_wallets", output), pace)
 
 
 def stream_signup_funding(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Join the streams of sign-ups and financial records, to welcome those who pay in early."""
     pairs = early_funding(
         watch_table(spark, table_path(data_dir, "client_records"), pace),
         watch_table(spark, table_path(data_dir, "financial_records"), pace),
-        CAMPAIGN_COUNTRIES,
+        countries,
     )
     return append_to_table(pairs, output_folder(spark, "stream_signup_funding", output), pace)

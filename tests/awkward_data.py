@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 HOT_ID = 4_400_000_001
 IDS = [None, -7, 0, 9, 10, 2**63 - 1, *range(5_000_000_000, 5_000_000_040)]
@@ -23,7 +24,7 @@ EMAILS = [
     *["a@b@x.example", "a b@x.example", "a@nodot", "a@.x", "a@..x", "a@x.", "tab\t@x.example"],
     *["ÉVA@x.example", "éva@x.example ", "eva@x.example", "😀@x.example", "ｚ@x.example"],
     *["a@x.example\n", '"q,uoted"@x.example', "#hash@x.example", "back\\slash@x.example"],
-    *[f"{name}{n}@{domain}.example" for name in ("ann", "Bo") for n in (1, 2) for domain in "tuvwxyz"],
+    *[f"{name}{n}@{host}.example" for name in ("ann", "Bo") for n in "12" for host in "tuvwxyz"],
 ]
 # The card numbers are the networks' published test numbers or random digits.
 CARD_LIKE = [
@@ -68,7 +69,7 @@ AMOUNT_TEXTS = ["", "1.005", "-1.005", "12", '"3.10"', "abc", '"1,000.00"', " 5"
 DATE_TEXTS = ["", "2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 10:00", '"2024-12-31"', "x"]
 BRANCH_HEADERS = [
     "id,email,country",
-    "﻿ ID , Email,COUNTRY",
+    "\N{BYTE ORDER MARK} ID , Email,COUNTRY",
     "country,score,email,active,id,joined",
     "id,email,country",
     "id;email;country",
@@ -104,11 +105,17 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         (some_id(0.15), *map(pick, (names, names, EMAILS, COUNTRIES)), some_time(), pick(notes))
         for _ in range(130)
     ]
+    # Whatever was drawn, each country and email occurs with an id that has financial records.
+    funded_ids = range(100, 100 + len(EMAILS))
+    clients += [
+        (client, "Cy", "Do", email, country, some_time(), None)
+        for client, email, country in zip(funded_ids, EMAILS, cycle(reversed(COUNTRIES)))
+    ]
     financials = [
         (some_id(), *map(pick, (WALLETS, CARD_TYPES, CARD_LIKE, AMOUNTS)), some_time())
         for _ in range(260)
     ]
-    financials += [(77, "only-financial", None, None, None, None)]
+    financials += [(n, f"own-{n}", "merion", None, Decimal(n), None) for n in (77, *funded_ids)]
 
     updates = []
     for change_id in draw.sample(range(1000), 110):
@@ -169,7 +176,8 @@ def _files(draw: random.Random, header: str, body: list[str]) -> list[tuple]:
     rows = []
     for name, lines in files.items():
         delivered_at, step = draw.choice(TIMES[:2]), 3 if name == "resent.csv" else 1
-        rows += [(name, 1 + n * step, line, delivered_at) for n, line in enumerate([header, *lines])]
+        numbered = enumerate([header, *lines])
+        rows += [(name, 1 + n * step, line, delivered_at) for n, line in numbered]
     draw.shuffle(rows)
     return rows
 
@@ -211,7 +219,7 @@ def _branch_lines(draw: random.Random) -> list[tuple]:
     broken = ['7,"open,x', '7,a"b,x', '7,"a"b,x', '7, "a",x', '"']
     rows = []
     for number, header in enumerate(BRANCH_HEADERS + [BRANCH_HEADERS[2]] * 6):
-        names = [name.strip(' ﻿"').lower() for name in header.split(",")]
+        names = [name.strip(' \N{BYTE ORDER MARK}"').lower() for name in header.split(",")]
         values = {name: options[: 1 + number % 7] for name, options in BRANCH_VALUES.items()}
         values["id"] = ID_TEXTS
         lines = [header]

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.testing import assertDataFrameEqual
 
-from audiencemill.operators.audit import preview, row_counts
 from audiencemill.operators.columns import drop_columns, keep_columns, rename_columns
-from audiencemill.operators.filters import where_in, where_sql
+from audiencemill.operators.filters import preview, where_in, where_sql
 from audiencemill.operators.joins import join_on
+from audiencemill.plans.extract import count_stages
+from audiencemill.plans.spec import ExtractSpec
 from tests.support import bag, frame
 
 CODES = ["PL", "GB", "USA", "CAN", "FIN", "RUS", "UA", "CZ", "JPN", "KOR"]
@@ -114,8 +115,8 @@ def test_join_refuses_a_shared_column_name(codes):
 
 
 def test_an_empty_stage_counts_zero(codes):
-    counts = row_counts({"all": codes, "none": where_in(codes, "id", [])})
-    assert bag(counts) == bag([("all", 10), ("none", 0)])
+    counts = count_stages(codes, codes.select("id"), ExtractSpec(filter_column="attribute1"))
+    assert bag(counts) == bag([("clients", 10), ("financials", 10), ("filtered", 0), ("joined", 0)])
 
 
 def test_an_ordered_preview_puts_nulls_last(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from audiencemill.catalog import JOBS
 from audiencemill.cli import main
+from tests.support import bag
 
 # The people and card numbers are made up for the test.
 CLIENTS = """id,first_name,email,country
@@ -88,6 +89,22 @@ def test_a_job_is_run_by_name(spark, awkward_dir, tmp_path, job):
     assert spark.read.parquet(str(tmp_path)).count() == JOBS[job](spark, awkward_dir).count()
 
 
+def test_options_reach_the_jobs_that_take_them(spark, awkward_dir, tmp_path, capsys):
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("correct-horse\n")
+    options = ["--data", awkward_dir, "--output", str(tmp_path / "out"), "--countries", "France"]
+    secret = ["--secret_file", str(tmp_path / "secret")]
+    assert main(["run", "pseudonymised_extract", *options, *secret]) == 0
+    expected = JOBS["pseudonymised_extract"](
+        spark, awkward_dir, secret="correct-horse", countries=["France"]
+    )
+    assert {row.country for row in expected.collect()} == {"France"}
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag(expected)
+
+    assert main(["run", "column_profile", *options]) == 1
+    assert "does not take --countries" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

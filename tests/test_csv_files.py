@@ -33,7 +33,7 @@ def test_types_are_the_narrowest_that_hold_every_value(spark, tmp_path):
         "small,large,number,day,text,nothing\n00101,1,1,2024-02-29,1,\n-5,5000000000,2.5,,x,\n"
     )
     df = read_csv(spark, str(tmp_path))
-    assert [kind for _, kind in df.dtypes] == ["int", "bigint", "double", "date", "string", "string"]
+    assert [kind for _, kind in df.dtypes] == ["int", "bigint", "double", "date", *["string"] * 2]
     assert bag(df) == bag(
         [(101, 1, 1.0, date(2024, 2, 29), "1", None), (-5, 5000000000, 2.5, None, "x", None)]
     )

@@ -29,12 +29,13 @@ def true_sizes(data_dir):
     return rows, pairs
 
 
-def true_reach(data_dir, countries):
+def mailboxes_by_country(data_dir):
     funded = {row["id"] for row in read_rows(data_dir, "financial_records")} - {None}
-    listed = set(countries or []) - {None}
-    clients = read_rows(data_dir, "client_records")
-    reached = {mailbox(c["email"]) for c in clients if c["id"] in funded and c["country"] in listed}
-    return len(reached - {None})
+    mailboxes = defaultdict(set)
+    for client in read_rows(data_dir, "client_records"):
+        if client["id"] in funded and client["country"] is not None and mailbox(client["email"]):
+            mailboxes[client["country"]].add(mailbox(client["email"]))
+    return mailboxes
 
 
 def test_extract_size(spark, data_dir, either_size, caplog):
@@ -61,8 +62,9 @@ def test_request_reach_and_its_stored_summaries(spark, data_dir, tmp_path):
     requests[-1] = ["France", "Netherlands"]
     later = frame(spark, "request_id BIGINT, countries ARRAY<STRING>", [(-1, requests[-1])])
     reach.update(estimate_reach(spark.read.parquet(output), later).collect())
+    mailboxes = mailboxes_by_country(data_dir)
     for request, countries in requests.items():
-        truth = true_reach(data_dir, countries)
+        truth = len(set().union(*[mailboxes[country] for country in countries or []]))
         assert abs(reach[request] - truth) <= (max(0.05 * truth, 2) if truth else 0)
 
 

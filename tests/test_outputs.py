@@ -94,8 +94,9 @@ def test_a_bad_configuration_leaves_the_earlier_table(spark, awkward_dir, tmp_pa
 
 
 def test_an_input_is_never_taken_for_the_output(spark, awkward_dir):
+    clients = f"{awkward_dir}/client_records.parquet"
     with pytest.raises(ValueError, match="overlaps"):
-        publish_extract(spark, awkward_dir, standard_spec(), f"{awkward_dir}/client_records.parquet")
+        publish_extract(spark, awkward_dir, standard_spec(), clients)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -18,7 +18,7 @@ def whole_plans(spark):
         yield
 
 
-def test_the_filter_and_the_kept_columns_reach_the_scans(spark, sample_dir, either_size, whole_plans):
+def test_filter_and_kept_columns_reach_the_scans(spark, sample_dir, either_size, whole_plans):
     plan = physical_plan(extract_from_tables(spark, sample_dir, standard_spec()))
     assert "In(country, [Netherlands,United Kingdom])" in plan
     assert plan.count("IsNotNull(id)") == 2

@@ -115,7 +115,7 @@ def erased_people(data_dir):
 @pytest.mark.parametrize(
     "step, call", [("replace", 5), ("replace", 6), ("blank_old_copies", 1), ("blank_old_copies", 3)]
 )
-def test_a_stopped_erasure_is_completed_and_leaves_no_copy(spark, awkward_dir, tmp_path, step, call):
+def test_a_rerun_completes_an_erasure_and_leaves_no_copy(spark, awkward_dir, tmp_path, step, call):
     with stopping_at(KeyedTable, step, call):
         erasure.client_erasure(spark, awkward_dir, str(tmp_path))
     result = erasure.client_erasure(spark, awkward_dir, str(tmp_path))
@@ -173,7 +173,8 @@ def test_rewriting_one_country_touches_no_other(spark, awkward_dir, tmp_path, co
     before = files_in(tmp_path)
     lines = lines_in(before)
 
-    split_outputs.rewrite_country(clients, financials, country, str(tmp_path))
+    job = split_outputs.client_extract_by_country
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path), [country]), job, awkward_dir)
     after = files_in(tmp_path)
     assert len({path.parent for path in before ^ after}) == 1
     assert lines_in(after) == lines

@@ -16,7 +16,7 @@ from audiencemill.operators.ordered import (
     running_sum,
 )
 from audiencemill.operators.sketches import frequent_values
-from audiencemill.operators.skew import hot_keys, spread_join
+from audiencemill.operators.skew import hot_keys, lookup_join, spread_join
 from tests.support import bag, frame, physical_plan
 
 
@@ -30,11 +30,26 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def sides(spark):
+    return (
+        frame(spark, "k BIGINT, a INT", keyed_rows(1, 300, [1, 1, 1, 2, 2, None, *range(9)])),
+        frame(spark, "k BIGINT, b INT", keyed_rows(2, 60, [1, 1, 3, 3, 3, None, *range(3, 7)])),
+    )
+
+
+def test_a_spread_join_equals_the_plain_join(sides, as_if_large):
+    left, right = sides
+    spread = spread_join(left, right, ["k"])
+    assert "_left_salt" in physical_plan(spread) and "_right_salt" in physical_plan(spread)
+    assert spread.columns == ["k", "a", "b"]
+    assert bag(spread) == bag(left.join(right, "k"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_spread_join_equals_the_plain_join(spark, as_if_large, how):
-    left = frame(spark, "k BIGINT, a INT", keyed_rows(1, 300, [1, 1, 1, 2, 2, None, *range(9)]))
-    right = frame(spark, "k BIGINT, b INT", keyed_rows(2, 60, [1, 1, 3, 3, 3, None, *range(3, 7)]))
-    spread = spread_join(left, right, ["k"], how)
+def test_a_lookup_join_equals_the_plain_join(sides, as_if_large, how):
+    left, right = sides
+    spread = lookup_join(left, right, ["k"], how)
     assert "_left_salt" in physical_plan(spread)
     assert spread.columns == left.join(right, "k", how).columns
     assert bag(spread) == bag(left.join(right, "k", how))
@@ -74,12 +89,13 @@ def test_no_frequent_value_is_missed_when_the_sketch_overflows(spark):
 
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_running_aggregates_equal_a_plain_window(spark, either_size, keys):
-    rows = [(n, *row) for n, row in enumerate(keyed_rows(3, 400, [1, 1, 1, None, None, *range(40)]))]
+    values = keyed_rows(3, 400, [1] * 20 + [None] * 10 + list(range(40)))
+    rows = [(n, *row) for n, row in enumerate(values)]
     df = frame(spark, "n INT, k INT, v INT", rows)
     order = [F.desc("n")]
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     v = F.col("v")
-    expected = df.select("*", F.sum(v).over(earlier), F.min(v).over(earlier), F.max(v).over(earlier))
+    expected = df.select("*", *[total(v).over(earlier) for total in (F.sum, F.min, F.max)])
     columns = {"total": running_sum(v), "least": running_min(v), "most": running_max(v)}
     assert bag(over_earlier_rows(df, keys, order, columns)) == bag(expected)
 
@@ -91,7 +107,7 @@ def test_a_hot_key_is_scanned_in_many_tasks(spark, as_if_large):
 
 
 def test_rows_are_numbered_without_gaps_even_if_they_tie(spark, as_if_large):
-    df = spark.range(3000, numPartitions=8).select((F.col("id") % 2).alias("g"), F.lit(1).alias("t"))
+    df = spark.range(3000, numPartitions=8).selectExpr("id % 2 AS g", "1 AS t")
     expected = [(g, 1, n) for g in (0, 1) for n in range(1, 1501)]
     assert bag(number_rows(df, ["t"], "n", within=["g"])) == bag(expected)
 

@@ -45,7 +45,7 @@ def in_three_deliveries(name, rows):
 def forget_last_commit(output):
     """As if the stream had been killed after writing a batch, before noting that it had."""
     commits = Path(output) / "checkpoint" / "commits"
-    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
