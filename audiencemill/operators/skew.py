@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 1000
 # Pieces smaller than a partition even out where the hash sends several to one task.
 _PIECES_PER_PARTITION = 4
 
+# For the hash of each hot key, the number of pieces that its rows are split into.
+HotKeys = dict[int, int]
+
 _LEFT_SALT = "_left_salt"
 _RIGHT_SALT = "_right_salt"
 
@@ -52,8 +55,8 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would overload a task, with the pieces each needs.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would overload a task.
 
     This reads the key columns once and shuffles only sketches. An input too small for a hot
     key is not read at all, and a stream cannot be. At most 4,000 keys come back.
@@ -117,14 +120,22 @@ def lookup_join(
     return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys), {})
 
 
-def row_scatter(df: DataFrame) -> Column:
-    """A hash that differs between rows, and between copies in different partitions.
+def split_hot_rows(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Add a ``salt`` that deals a hot key's rows out over its pieces, and is 0 for other keys.
 
-    It depends on no row order and no random state, so a task that is run again after
-    a lost executor sends every row to the same place.
+    It hashes the row and its partition, which parts even identical rows. It depends on no
+    row order and no random state, so a task that is run again after a lost executor sends
+    every row to the same place.
     """
     hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *map(column, hashable))
+    scatter = F.xxhash64(F.spark_partition_id(), *map(column, hashable))
+    pieces = _pieces(keys, hot)
+    return df.withColumn(salt, F.when(pieces > 1, F.pmod(scatter, pieces).cast("int")).otherwise(0))
+
+
+def repeat_hot_rows(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Repeat a hot key's rows under every ``salt`` that ``split_hot_rows`` can give it."""
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
 
 
 def _salted_join(
@@ -132,8 +143,8 @@ def _salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    left_hot: Mapping[int, int],
-    right_hot: Mapping[int, int],
+    left_hot: HotKeys,
+    right_hot: HotKeys,
 ) -> DataFrame:
     """Split each side's hot keys into pieces, and repeat the other side's rows for each."""
     # Salting hides the key from the optimizer, which would drop null keys at the scan.
@@ -144,12 +155,12 @@ def _salted_join(
 
     salts = []
     if left_hot:
-        pieces = _pieces(keys, left_hot)
-        left, right = _split(left, pieces, _LEFT_SALT), _repeat(right, pieces, _LEFT_SALT)
+        left = split_hot_rows(left, keys, left_hot, _LEFT_SALT)
+        right = repeat_hot_rows(right, keys, left_hot, _LEFT_SALT)
         salts.append(_LEFT_SALT)
     if right_hot:
-        pieces = _pieces(keys, right_hot)
-        right, left = _split(right, pieces, _RIGHT_SALT), _repeat(left, pieces, _RIGHT_SALT)
+        right = split_hot_rows(right, keys, right_hot, _RIGHT_SALT)
+        left = repeat_hot_rows(left, keys, right_hot, _RIGHT_SALT)
         salts.append(_RIGHT_SALT)
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
@@ -164,7 +175,7 @@ def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     return all(left_types.get(key.lower()) == right_types.get(key.lower()) for key in keys)
 
 
-def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
     """Into how many pieces a row's key is split: 1 unless it is hot."""
     hashes_by_pieces = defaultdict(list)
     for hashed, pieces in hot.items():
@@ -173,12 +184,3 @@ def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
         F.when(key_hash(keys).isin(hashes), pieces) for pieces, hashes in hashes_by_pieces.items()
     ]
     return F.coalesce(*cases, F.lit(1))
-
-
-def _split(df: DataFrame, pieces: Column, salt: str) -> DataFrame:
-    piece = F.pmod(row_scatter(df.drop(_LEFT_SALT)), pieces).cast("int")
-    return df.withColumn(salt, F.when(pieces > 1, piece).otherwise(0))
-
-
-def _repeat(df: DataFrame, pieces: Column, salt: str) -> DataFrame:
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))

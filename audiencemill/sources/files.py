@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What Spark leaves in a folder: part files, partition folders and its own markers.
@@ -117,12 +118,20 @@ class Bookmark:
     def _newest(self) -> tuple[int, dict | None]:
         newest = (-1, None)
         for path in self._files:
-            if not exists(self._spark, path):
-                continue
-            try:
-                saved = json.loads(read_text(self._spark, path))
-            except ValueError:
-                continue
-            if saved["serial"] > newest[0]:
+            saved = self._read_if_whole(path)
+            if saved and saved["serial"] > newest[0]:
                 newest = (saved["serial"], saved["note"])
         return newest
+
+    def _read_if_whole(self, path: str) -> dict | None:
+        """Any failure but a torn file is raised, or a passing fault would undo progress."""
+        if not exists(self._spark, path):
+            return None
+        try:
+            return json.loads(read_text(self._spark, path))
+        except ValueError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                return None
+            raise

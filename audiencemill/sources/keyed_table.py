@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from audiencemill.operators.skew import lookup_join
-from audiencemill.sources.files import Bookmark, exists
+from audiencemill.sources.files import Bookmark, entries
 from audiencemill.sources.tables import publish_table
 
 REMOVED = "_removed"
@@ -111,16 +111,13 @@ class KeyedTable:
     def blank_old_copies(self) -> None:
         """Write an empty table over every folder that is no longer in use."""
         contents = self._existing_contents()
-        unused = [self._base(side) for side in (0, 1) if side != contents.base]
-        delta = contents.deltas
-        while exists(self.spark, self._delta(delta)) or delta < self.max_deltas:
-            unused.append(self._delta(delta))
-            delta += 1
-        for folder in unused:
-            if exists(self.spark, folder):
+        in_use = {self._base(contents.base), *map(self._delta, range(contents.deltas))}
+        for name in list(entries(self.spark, self.path)):
+            folder = f"{self.path}/{name}"
+            if name.startswith(("base-", "delta-")) and folder not in in_use:
                 publish_table(self._no_rows(StructType.fromJson(contents.schema)), folder)
 
-    def _base(self, side: int) -> str:
+    def _base(self, side: int | None) -> str:
         return f"{self.path}/base-{side}"
 
     def _delta(self, number: int) -> str:

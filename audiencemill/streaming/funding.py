@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from audiencemill.functions.times import days
 from audiencemill.operators.combiners import drop_copies_in_batch
 from audiencemill.operators.filters import where_in
-from audiencemill.operators.skew import hot_keys, lookup_join, row_scatter
+from audiencemill.operators.skew import (
+    HotKeys,
+    hot_keys,
+    lookup_join,
+    repeat_hot_rows,
+    split_hot_rows,
+)
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.extract import chosen_clients, kept_financials, with_output_names
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
-from audiencemill.sources.tables import read_datasets, table_path
+from audiencemill.sources.files import Bookmark
+from audiencemill.sources.tables import read_datasets, read_table, table_path
 from audiencemill.sources.workspace import output_folder
 from audiencemill.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -55,35 +62,40 @@ def first_sightings(
 
 
 def early_funding(
-    sign_ups: DataFrame, records: DataFrame, countries: Sequence[str], salts: int = 4
+    sign_ups: DataFrame, records: DataFrame, countries: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """Pairs of a sign-up and a financial record from its first week.
 
-    The join state is keyed by id, week and a salt. A sign-up is kept under every salt of
-    the two weeks it touches, so a pooled account's records spread over many tasks and a
-    sign-up looks at two weeks of them at most. ``salts`` must stay the same for one output.
+    The join state is keyed by id and week, and a sign-up is kept under the two weeks it
+    touches. So any busy id's records spread over many tasks, and a sign-up looks at two
+    weeks of them at most. The ``hot`` ids are salted as well.
     """
     spec = standard_spec(countries)
     clients = chosen_clients(sign_ups, spec.also_keeping(clients=["signed_up_at"]))
     financials = kept_financials(records, spec.also_keeping(financials=["added_at"]))
 
     welcome_ends = F.col("signed_up_at") + days(WELCOME_DAYS)
-    waiting = (
-        clients.dropna(subset=["id", "signed_up_at"])
-        .withColumn("week", F.explode(F.sequence(_week("signed_up_at"), _week(welcome_ends))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    arriving = financials.dropna(subset=["id", "added_at"]).withColumns(
-        {"week": _week("added_at"), "salt": F.pmod(row_scatter(financials), salts).cast("int")}
-    )
-    pairs = waiting.join(arriving, ["id", "week", "salt"]).where(
-        F.col("added_at").between(F.col("signed_up_at"), welcome_ends)
+    weeks = F.explode(F.sequence(_week("signed_up_at"), _week(welcome_ends)))
+    waiting = clients.dropna(subset=["id", "signed_up_at"]).withColumn("week", weeks)
+    arriving = financials.dropna(subset=["id", "added_at"]).withColumn("week", _week("added_at"))
+    pairs = (
+        repeat_hot_rows(waiting, ["id"], hot, "salt")
+        .join(split_hot_rows(arriving, ["id"], hot, "salt"), ["id", "week", "salt"])
+        .where(F.col("added_at").between(F.col("signed_up_at"), welcome_ends))
     )
     return with_output_names(
         pairs.select("id", "email", "country", "btc_a", "cc_t", "signed_up_at", "added_at"), spec
     )
 
 
+def _hot_ids_at_first_start(backlog: DataFrame, output: str) -> HotKeys:
+    """Salts are part of the stored state, so the first run's choice holds for all later ones."""
+    bookmark = Bookmark(backlog.sparkSession, output)
+    if bookmark.load() is None:
+        bookmark.save({"hot_ids": list(hot_keys(backlog, ["id"]).items())})
+    return dict(bookmark.load()["hot_ids"])
+
+
 def _week(moment: Column | str) -> Column:
     return F.floor(F.unix_date(F.to_date(moment)) / 7)
 
@@ -125,9 +137,11 @@ def stream_signup_funding(
     countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Join the streams of sign-ups and financial records, to welcome those who pay in early."""
+    output = output_folder(spark, "stream_signup_funding", output)
     pairs = early_funding(
         watch_table(spark, table_path(data_dir, "client_records"), pace),
         watch_table(spark, table_path(data_dir, "financial_records"), pace),
         countries,
+        _hot_ids_at_first_start(read_table(spark, data_dir, "financial_records"), output),
     )
-    return append_to_table(pairs, output_folder(spark, "stream_signup_funding", output), pace)
+    return append_to_table(pairs, output, pace)

@@ -16,12 +16,13 @@ from audiencemill.sources.files import is_folder, matches_any
 from audiencemill.sources.keyed_table import REMOVED, KeyedTable
 from audiencemill.sources.workspace import scratch_scope
 
-# State without a watermark outgrows the heap, so it lives in RocksDB, and a batch uploads
-# only its changes. A session that sets one of these itself keeps its own value.
+# State without a watermark outgrows the heap, so it lives in RocksDB, a batch uploads only
+# its changes, and a join keeps one store per partition instead of four. A session that
+# chooses a provider itself is left as it is.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -135,6 +136,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace)
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the session gets its own back."""
     unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    if _PROVIDER not in unset:
+        unset = []
     for key in unset:
         spark.conf.set(key, STATE_SETTINGS[key])
     try:

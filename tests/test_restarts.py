@@ -47,6 +47,9 @@ def test_a_bookmark_survives_a_torn_save(spark, tmp_path):
     assert bookmark.load() == {"run": 1}
     bookmark.save({"run": 2})
     assert bookmark.load() == {"run": 2}
+    # This time the torn file also disagrees with its checksum.
+    (tmp_path / "_bookmark-0.json").write_text('{"serial": 2, "no')
+    assert bookmark.load() == {"run": 2}
 
 
 def test_a_keyed_table_follows_its_merges_through_compactions(spark, tmp_path, either_size):
