@@ -8,9 +8,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from audiencemill.jobs.audience import mailing, per_client, sizing
-from audiencemill.jobs.campaign import outcomes
-from audiencemill.jobs.changes import delta, history
+from audiencemill.jobs.audience import cohorts, mailing, per_client, sizing
+from audiencemill.jobs.campaign import outcomes, pressure
+from audiencemill.jobs.changes import delta, history, merged_accounts
 from audiencemill.jobs.estimates import distributions, extract_size, reach
 from audiencemill.jobs.extract import (
     erasure,
@@ -26,7 +26,7 @@ from audiencemill.jobs.extract import (
 from audiencemill.jobs.identity import links
 from audiencemill.jobs.intake import branches, csv_tables, delivery_audit
 from audiencemill.jobs.learning import imputation, matching, responses, segments
-from audiencemill.jobs.quality import keys, payment_fields, profile, spellings
+from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings
 from audiencemill.streaming import client_changes, csv_extract, funding
 
 Job = Callable[..., DataFrame]
@@ -65,6 +65,7 @@ _ALL: tuple[Job, ...] = (
     spellings.country_spellings,
     keys.unmatched_ids,
     keys.join_fanout,
+    losses.extract_losses,
     payment_fields.wallet_address_check,
     payment_fields.card_number_leaks,
     profile.column_profile,
@@ -76,9 +77,11 @@ _ALL: tuple[Job, ...] = (
     sizing.audience_cube,
     sizing.top_email_domains,
     sizing.request_overlap,
+    cohorts.signup_cohorts,
     delta.extract_delta,
     history.client_history,
     history.country_at_funding,
+    merged_accounts.client_extract_merged,
     links.surviving_ids,
     links.shared_wallets,
     links.near_duplicate_emails,
@@ -86,6 +89,7 @@ _ALL: tuple[Job, ...] = (
     outcomes.campaign_results,
     outcomes.campaign_attribution,
     outcomes.mails_after_opt_out,
+    pressure.mail_pressure,
     distributions.approx_hot_keys,
     distributions.approx_amount_percentiles,
     extract_size.approx_extract_size,

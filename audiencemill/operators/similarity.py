@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencemill.operators.skew import lookup_join, with_known_size
 from audiencemill.sources.workspace import materialize
 
+_PARTS = 3
+
 
 def one_edit_pairs(df: DataFrame, text: str, within: str) -> DataFrame:
     """``within``, ``text_a`` and ``text_b`` for the distinct texts at Levenshtein distance 1.
@@ -15,15 +18,17 @@ def one_edit_pairs(df: DataFrame, text: str, within: str) -> DataFrame:
     Two texts are one edit apart if deleting the same place from both, or one place from
     the longer, makes them equal. So each text is keyed by itself and its deletions. A key
     can be shared only by texts that differ from it in one character, however many texts
-    there are. Just hashes are shuffled; the texts are fetched and checked afterwards.
+    there are. Just hashes are paired; the texts are fetched and checked afterwards.
     """
     texts = df.select(within, F.col(text).alias("text")).dropna().distinct()
     texts = materialize(texts.withColumn("text_id", F.xxhash64(within, "text")), "texts")
 
     place = F.col("place")
-    shortened = F.when(place == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
-    keys = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        F.xxhash64(within, shortened).alias("key"), "place", "text_id"
+    shortened = F.when(place == 0, F.col("part")).otherwise(F.overlay("part", F.lit(""), place, 1))
+    keys = (
+        _parts_that_may_differ(texts, within)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("part"))))
+        .select(F.xxhash64("rest", shortened).alias("key"), "place", "text_id")
     )
 
     # Deleting any character of a run gives the same key, hence the distinct.
@@ -41,3 +46,25 @@ def one_edit_pairs(df: DataFrame, text: str, within: str) -> DataFrame:
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select(within, "text_a", "text_b")
     )
+
+
+def _parts_that_may_differ(texts: DataFrame, within: str) -> DataFrame:
+    """Each third of a text as ``part``, if another text has the same ``rest`` around it.
+
+    One edit falls into one part and leaves the rest as it is. Few rests are shared, which
+    spares most deletions. A text is cut twice: by its own length, and by the length of a
+    text that lacks one of its characters.
+    """
+    cuts = texts.withColumn("extra", F.explode(F.lit([0, 1]))).withColumn(
+        "part_no", F.explode(F.lit(list(range(_PARTS))))
+    )
+    length = F.length("text") - F.col("extra")
+    before = F.floor(length * F.col("part_no") / _PARTS).cast("int")
+    after = length - F.floor(length * (F.col("part_no") + 1) / _PARTS).cast("int")
+    rest = F.xxhash64(within, length, "part_no", F.left("text", before), F.right("text", after))
+    part = F.substring("text", before + 1, F.length("text") - before - after)
+    parts = cuts.select("text_id", "extra", rest.alias("rest"), part.alias("part"))
+
+    is_shared = (F.count("*") > 1) & (F.min("extra") == 0)
+    shared = parts.groupBy("rest").agg(is_shared.alias("is_shared")).where("is_shared")
+    return lookup_join(parts, with_known_size(shared.select("rest"), "shared_rests"), ["rest"])

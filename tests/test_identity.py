@@ -67,6 +67,18 @@ def test_typos_in_every_place_of_every_short_name(spark):
     assert bag(found) == bag(typo_pairs(mailboxes))
 
 
+def test_a_lone_typo_is_found_in_every_place_of_longer_names(spark, either_size):
+    pairs = []
+    for name in ("abcdefghijklm"[:size] for size in range(2, 14)):
+        for place in range(len(name) + 1):
+            head, tail = name[:place], name[place:]
+            for typo in {head + "?" + tail, head + "?" + tail[1:], head + tail[1:]} - {name}:
+                # A domain for each pair, so that no third mailbox helps to find it.
+                pairs.append(sorted(f"{text}@{len(pairs)}" for text in (name, typo)))
+    mailboxes = frame(spark, "mailbox STRING", zip(itertools.chain(*pairs)))
+    assert bag(mailboxes_one_typo_apart(mailboxes)) == bag(pairs)
+
+
 def test_components_when_no_task_sees_the_whole_graph(spark, as_if_large):
     draw = random.Random(1)
     ids = draw.sample(range(-(10**18), 10**18), 900)
