@@ -1,4 +1,4 @@
-"""The command line: ``python -m audiencemill extract | run | jobs``."""
+"""The command line: ``python -m audiencemill extract | watch | run | jobs``."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ import logging
 import sys
 import time
 from collections.abc import Sequence
+from datetime import datetime
 from logging.handlers import RotatingFileHandler
 from pathlib import Path
 
 from audiencemill.catalog import JOBS, purpose, stores_output, takes
 from audiencemill.jobs.extract.from_csv import run_extract
-from audiencemill.plans.spec import ExtractSpec
+from audiencemill.plans.spec import ExtractSpec, standard_spec
 from audiencemill.session import open_session
 from audiencemill.sources.files import check_apart, entries, is_folder
 from audiencemill.sources.tables import publish_table
-from audiencemill.streaming.runner import Pace
+from audiencemill.streaming.csv_extract import run_csv_stream
+from audiencemill.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 log = logging.getLogger("audiencemill")
 
@@ -25,6 +27,7 @@ _LOG_FILES_KEPT = 5
 # Parameters that only some jobs have, and the options that set them.
 _JOB_OPTIONS = {
     "countries": "--countries",
+    "cut_offs": "--cut_offs",
     "predicate": "--predicate",
     "pace": "--every",
     "secret": "--secret_file",
@@ -57,11 +60,26 @@ def _extract(options: argparse.Namespace) -> None:
         options.financials_file,
         options.countries,
         options.output,
-        ExtractSpec.from_yaml(*options.config) if options.config else None,
+        _spec(options),
         options.single_file,
     )
 
 
+def _watch(options: argparse.Namespace) -> None:
+    run_csv_stream(
+        open_session(options.master),
+        options.clients_file,
+        options.financials_folder,
+        _spec(options).selecting(options.countries),
+        options.output,
+        options.pace or UNTIL_CAUGHT_UP,
+    )
+
+
+def _spec(options: argparse.Namespace) -> ExtractSpec:
+    return ExtractSpec.from_yaml(*options.config) if options.config else standard_spec()
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     given = {name: getattr(options, name) for name in _JOB_OPTIONS}
@@ -96,29 +114,43 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--log_file", help="also log to this local file, which is rotated")
+    from_csv = argparse.ArgumentParser(add_help=False, parents=[common])
+    from_csv.add_argument("--clients_file", required=True, help="CSV file, folder or glob")
+    from_csv.add_argument("--countries", required=True, nargs="*", help="matched exactly")
+    from_csv.add_argument("--config", nargs="+", help="YAML files with the columns and renames")
+    paced = argparse.ArgumentParser(add_help=False)
+    paced.add_argument(
+        "--every",
+        dest="pace",
+        type=Pace,
+        metavar="INTERVAL",
+        help="keep a stream running, with a batch every INTERVAL such as '1 minute'",
+    )
     commands = parser.add_subparsers(required=True)
 
-    extract = commands.add_parser("extract", parents=[common], help="build the extract from CSV")
-    extract.add_argument("--clients_file", required=True, help="CSV file, folder or glob")
+    extract = commands.add_parser("extract", parents=[from_csv], help="build the extract from CSV")
     extract.add_argument("--financials_file", required=True, help="CSV file, folder or glob")
-    extract.add_argument("--countries", required=True, nargs="*", help="matched exactly")
     extract.add_argument("--output", required=True, help="folder; earlier output is replaced")
-    extract.add_argument("--config", nargs="+", help="YAML files with the columns and renames")
     extract.add_argument("--single_file", action="store_true", help="write one part file")
     extract.set_defaults(command=_extract)
 
-    run = commands.add_parser("run", parents=[common], help="run a job on a folder of tables")
+    watch = commands.add_parser("watch", parents=[from_csv, paced], help="extract new CSV files")
+    watch.add_argument("--financials_folder", required=True, help="where the CSV files arrive")
+    watch.add_argument("--output", required=True, help="folder for the table and its progress")
+    watch.set_defaults(command=_watch)
+
+    run = commands.add_parser("run", parents=[common, paced], help="run a job on stored tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="folder for the result and the job's own progress")
     run.add_argument("--countries", nargs="*", help="in place of the campaign's countries")
     run.add_argument("--predicate", help="SQL condition for filter_expression")
     run.add_argument(
-        "--every",
-        dest="pace",
-        type=Pace,
-        metavar="INTERVAL",
-        help="keep a stream running, with a batch every INTERVAL such as '1 minute'",
+        "--cut_offs",
+        nargs="+",
+        type=_cut_off,
+        metavar="TIME",
+        help="ISO times for client_extract_incremental to catch up to; 'rest' takes all rows left",
     )
     run.add_argument(
         "--secret_file",
@@ -134,6 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _cut_off(text: str) -> datetime | None:
+    if text == "rest":
+        return None
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise argparse.ArgumentTypeError("the datasets' times have no zone, so give none")
+    return moment
+
+
 def _read_secret(path: str) -> str:
     """From a file, because a command line can be read by every user of the machine."""
     try:

@@ -11,7 +11,7 @@ from audiencemill.functions.text import is_well_formed_email, keyed_token, mailb
 from audiencemill.operators.ordered import number_rows
 from audiencemill.plans.audience import audience_rows
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES
-from audiencemill.sources.csv_files import publish_csv, read_written_csv, write_csv
+from audiencemill.sources.csv_files import publish_csv, write_csv
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
 
@@ -44,11 +44,10 @@ def numbered_mailboxes(audience: DataFrame, batch_size: int = BATCH_SIZE) -> Dat
     return numbered.withColumn("batch_no", batch_no)
 
 
-def write_batches(numbered: DataFrame, output: str) -> DataFrame:
-    """Write each batch as one file in the folder ``batch_no=<n>``, and return them as read back."""
+def write_batches(numbered: DataFrame, output: str) -> None:
+    """Write each batch as one file in the folder ``batch_no=<n>``."""
     in_order = numbered.repartition("batch_no").sortWithinPartitions("batch_no", "seq_no")
     write_csv(in_order, output, overwrite=True, partition_by=["batch_no"])
-    return read_written_csv(numbered.sparkSession, output, numbered.schema)
 
 
 def assign_arms(audience: DataFrame, one_in: int = 10, salt: str = "control") -> DataFrame:
@@ -105,7 +104,8 @@ def mail_batches(
 ) -> DataFrame:
     """Number the audience's mailboxes and cut them into files of 1,000 for the mail sender."""
     numbered = numbered_mailboxes(_audience(spark, data_dir, countries))
-    return write_batches(numbered, output_folder(spark, "mail_batches", output))
+    write_batches(numbered, output_folder(spark, "mail_batches", output))
+    return numbered
 
 
 def control_group_sample(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.operators.skew import lookup_join, spread_join
+from audiencemill.operators.skew import lookup_join, spread_join, with_known_size
 from audiencemill.plans.changes import client_rows_after, latest_changes
 from audiencemill.plans.extract import chosen_clients, kept_financials, with_output_names
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
@@ -19,8 +19,8 @@ def extract_difference(
 ) -> DataFrame:
     """The extract rows that occur a different number of times before and after the changes.
 
-    Neither extract is built. The client rows are compared first, and only those that
-    differ meet the financial records.
+    Neither extract is built. The client rows are compared first, and only those that differ
+    meet the financial records. Copies on both sides are counted, and the counts multiplied.
     """
     spec = standard_spec(countries)
     old = chosen_clients(clients, spec).groupBy(*spec.clients_columns).count()
@@ -33,11 +33,17 @@ def extract_difference(
         .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("old_rows", "new_rows")])
         .where(F.col("old_rows") != F.col("new_rows"))
     )
-    pairs = spread_join(differing, kept_financials(financials, spec), ["id"], left_like=clients)
-    counted = pairs.groupBy(*pairs.drop("old_rows", "new_rows").columns).agg(
-        F.sum("old_rows").alias("old_count"), F.sum("new_rows").alias("new_count")
+    differing = with_known_size(differing, "differing_clients")
+    records = (
+        lookup_join(kept_financials(financials, spec), differing, ["id"], "semi")
+        .groupBy(*spec.financials_columns)
+        .count()
     )
-    return with_output_names(counted, spec)
+    copies = F.col("count")
+    counted = spread_join(differing, records, ["id"], right_like=financials).withColumns(
+        {"old_count": F.col("old_rows") * copies, "new_count": F.col("new_rows") * copies}
+    )
+    return with_output_names(counted.drop("old_rows", "new_rows", "count"), spec)
 
 
 def extract_delta(

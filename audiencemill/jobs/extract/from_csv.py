@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column
 from audiencemill.operators.filters import is_in, preview
-from audiencemill.plans.extract import STAGES, check_fit, chosen_clients, pair_up
+from audiencemill.plans.extract import STAGES, build_extract, check_fit
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.session import run_together
-from audiencemill.sources.csv_files import publish_csv, read_csv
+from audiencemill.sources.csv_files import naming_odd_headers, publish_csv, read_csv
 from audiencemill.sources.deliveries import restored_folder
 from audiencemill.sources.files import check_apart
-from audiencemill.sources.workspace import materialize_measured, output_folder
+from audiencemill.sources.workspace import materialize_measured, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,8 @@ def run_extract(
 ) -> ExtractRun:
     """Write the countries' clients with their payment details as CSV, replacing earlier output.
 
-    The inputs are read twice: for their keys, which give the counts and the hot ids, and for
-    the join. That runs once. Its rows are counted while they are written, and the preview
-    reads the written files. The preview goes to standard error, not to the log, which must
+    Each input is parsed once and the join runs once; rows are counted as they pass. The
+    preview reads the written files. It goes to standard error, not to the log, which must
     not keep personal data. A stopped run leaves no ``_SUCCESS`` marker and is replaced
     whole by the next one.
     """
@@ -59,11 +58,14 @@ def run_extract(
         partial(read_csv, spark, financials_path, spec.financials_columns, spec.csv_types()),
     )
     check_fit(clients, financials, spec)
-    counts, keys = _count_inputs(clients, financials, spec)
 
     written = Observation()
-    extract = pair_up(chosen_clients(clients, spec), financials, spec, like=keys)
-    rows = publish_csv(extract.observe(written, F.count("*").alias("joined")), output, single_file)
+    with scratch_scope(spark):
+        with naming_odd_headers():
+            clients, financials, counts = _parse_once(clients, financials, spec)
+        extract = build_extract(clients, financials, spec)
+        extract = extract.observe(written, F.count("*").alias("joined"))
+        rows = publish_csv(extract, output, single_file)
     counts.update(written.get)
 
     for stage in STAGES:
@@ -75,27 +77,26 @@ def run_extract(
     return ExtractRun(rows, counts)
 
 
-def _count_inputs(
+def _parse_once(
     clients: DataFrame, financials: DataFrame, spec: ExtractSpec
-) -> tuple[dict[str, int], tuple[DataFrame, DataFrame]]:
-    """The rows in the stages before the join, and a scratch table of each side's keys."""
-    key = spec.clients_key
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Both inputs as scratch tables, and the rows in the stages before the join.
+
+    The tables tell Spark the true sizes, and their keys can be searched for hot ids without
+    parsing again. Counts taken during a write stay exact if an executor is lost.
+    """
     is_chosen = is_in(spec.filter_column, spec.filter_values)
-    (client_keys, client_counts), (financial_keys, financial_counts) = run_together(
+    # The other clients have to be counted, but as empty rows they take no space.
+    blanked = clients.select(*[F.when(is_chosen, column(n)).alias(n) for n in clients.columns])
+    rows = F.count("*")
+    (clients, client_counts), (financials, financial_counts) = run_together(
         clients.sparkSession,
-        lambda: materialize_measured(
-            clients.select(column(key), is_chosen.alias("_chosen")),
-            "client_keys",
-            clients=F.count("*"),
-            filtered=F.count_if("_chosen"),
-        ),
-        lambda: materialize_measured(
-            financials.select(column(spec.financials_key).alias(key)),
-            "financial_keys",
-            financials=F.count("*"),
+        partial(
+            materialize_measured, blanked, "clients", clients=rows, filtered=F.count_if(is_chosen)
         ),
+        partial(materialize_measured, financials, "financials", financials=rows),
     )
-    return {**client_counts, **financial_counts}, (client_keys.where("_chosen"), financial_keys)
+    return clients, financials, {**client_counts, **financial_counts}
 
 
 def client_extract(

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencemill.operators.filters import preview
-from audiencemill.plans.extract import build_extract, count_stages
+from audiencemill.plans.extract import build_extract, count_stages, first_rows
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.sources.files import check_apart
 from audiencemill.sources.tables import publish_table, read_datasets, read_table, table_path
@@ -69,5 +68,4 @@ def preview_rows(
     spark: SparkSession, data_dir: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
 ) -> DataFrame:
     """Show the extract's first 20 rows in a repeatable order, without writing it."""
-    extract = extract_from_tables(spark, data_dir, standard_spec(countries))
-    return preview(extract, 20, order_by=extract.columns)
+    return first_rows(*read_datasets(spark, data_dir), standard_spec(countries), 20)

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencemill.plans.spec import standard_spec
-from audiencemill.sources.csv_files import publish_csv, read_csv, read_csv_expecting
+from audiencemill.sources.csv_files import (
+    naming_odd_headers,
+    publish_csv,
+    read_csv,
+    read_csv_expecting,
+)
 from audiencemill.sources.deliveries import FINANCIAL_HEADER, restored_folder
 from audiencemill.sources.tables import read_table
 from audiencemill.sources.workspace import output_folder
@@ -32,7 +37,8 @@ def load_financial_files(
     The file stream remembers which files it has taken, so a rerun loads none twice.
     """
     rows = watch_csv_folder(spark, folder, FINANCIAL_HEADER, LOADED_COLUMNS, LOADED_TYPES, pace)
-    return append_to_table(rows, output, pace)
+    with naming_odd_headers():
+        return append_to_table(rows, output, pace)
 
 
 def csv_load_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,6 +49,7 @@ def client_clues(
         # The ending, such as "nl.example", also speaks for domains that were never seen.
         _clue("domain", F.col("domain")),
         _clue("ending", F.substring_index("domain", ".", -2)),
+        # Whole names are too rare to learn from, but a syllable shows their language.
         _clue("first", F.left("first_name", F.lit(3))),
         _clue("last", F.right("last_name", F.lit(3))),
         _clue("card", F.col("a")),

@@ -46,7 +46,7 @@ def with_known_size(df: DataFrame, label: str) -> DataFrame:
     """Store a table that is probably far smaller than Spark estimates.
 
     Spark can then check its true size and broadcast it, before it has shuffled the other
-    side of a join in vain.
+    side of a join in vain. A stream is also spared computing it again for every batch.
     """
     return df if is_small(df) else materialize(df, label)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column, drop_columns, keep_columns, rename_columns
-from audiencemill.operators.filters import is_in, where_in
+from audiencemill.operators.filters import is_in, preview, where_in
 from audiencemill.operators.joins import join_on
 from audiencemill.plans.spec import ExtractSpec
 
@@ -49,6 +49,27 @@ def build_extract(clients: DataFrame, financials: DataFrame, spec: ExtractSpec)
     return pair_up(chosen_clients(clients, spec), kept_financials(financials, spec), spec)
 
 
+def first_rows(clients: DataFrame, financials: DataFrame, spec: ExtractSpec, n: int) -> DataFrame:
+    """The first ``n`` rows of the extract, in order of the key and then of all other columns.
+
+    They stem from the ``n`` smallest keys that both sides have, and from each side's first
+    ``n`` rows of those keys. So only distinct keys are shuffled, and at most ``n`` rows of
+    each side are paired.
+    """
+    sides = [
+        (chosen_clients(clients, spec), spec.clients_key),
+        (kept_financials(financials, spec), spec.financials_key),
+    ]
+    client_keys, financial_keys = (
+        side.select(column(key).alias("key")).distinct() for side, key in sides
+    )
+    smallest = preview(client_keys.join(financial_keys, "key"), n, ["key"])
+    keys = [row.key for row in smallest.collect()]
+    heads = [preview(where_in(side, key, keys), n, [key, *side.columns]) for side, key in sides]
+    pairs = join_on(*heads, spec.clients_key, spec.financials_key)
+    return with_output_names(preview(pairs, n, [spec.clients_key, *pairs.columns]), spec)
+
+
 def check_fit(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> None:
     """Raise if the configuration does not fit the inputs' columns. No row is read."""
     build_extract(clients.limit(0), financials.limit(0), spec)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -90,12 +92,23 @@ def infer_types(text: DataFrame) -> dict[str, str]:
         narrowest_type(F.bit_and(fitting_types(column(name))), INFERRED_TYPES)
         for name in text.columns
     ]
-    try:
+    with naming_odd_headers():
         return dict(zip(text.columns, text.agg(*found).collect()[0]))
+
+
+@contextmanager
+def naming_odd_headers() -> Iterator[None]:
+    """Turn Spark's failure on a file with another header into an error that names the file."""
+    try:
+        yield
     except (Py4JJavaError, PySparkException) as error:
-        if "CSV header" in str(error):
-            raise ValueError("The CSV files do not all have the same header") from error
-        raise
+        # A stream's failure leaves its causes out of the message.
+        report = f"{error} {getattr(error, '_stackTrace', '')}"
+        odd_file = re.search(r"CSV header.*?CSV file: (\S+)", report, re.DOTALL)
+        if not odd_file:
+            raise
+        message = f"The CSV files do not all have the same header; see {odd_file[1]}"
+        raise ValueError(message) from error
 
 
 def write_csv(

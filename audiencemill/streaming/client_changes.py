@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from audiencemill.operators.filters import is_in
 from audiencemill.operators.ordered import over_earlier_rows, running_max
+from audiencemill.operators.skew import with_known_size
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.changes import EFFECT_ORDER, is_delete, latest_changes
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES
@@ -47,7 +48,8 @@ class AudienceMoves:
     def __init__(self, clients: DataFrame, countries: Sequence[str], output: str) -> None:
         self.spark = clients.sparkSession
         self.countries = countries
-        self.starting_inside = chosen_ids(clients, countries).withColumn("inside", F.lit(True))
+        ids = with_known_size(chosen_ids(clients, countries), "chosen_ids")
+        self.starting_inside = ids.withColumn("inside", F.lit(True))
         self.states = KeyedTable(self.spark, f"{output}/states", ["id"])
         self.folder = f"{output}/table"
 

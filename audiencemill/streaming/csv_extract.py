@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from audiencemill.plans.extract import chosen_clients, pair_up
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.session import run_together
-from audiencemill.sources.csv_files import read_csv
+from audiencemill.sources.csv_files import naming_odd_headers, read_csv
 from audiencemill.sources.deliveries import FINANCIAL_HEADER, restored_folder
+from audiencemill.sources.files import check_apart
 from audiencemill.sources.workspace import materialize, output_folder
 from audiencemill.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_to_table, watch_csv_folder
 
@@ -29,13 +30,15 @@ def run_csv_stream(
     The stream keeps no state, so adaptive execution plans each batch anew and splits the
     join partition of whichever id is hot in it.
     """
+    check_apart(spark, output, [clients_path, financials_folder])
     clients = read_csv(spark, clients_path, spec.clients_columns, spec.csv_types())
-    # Parsed once here, instead of again for every batch.
-    chosen = materialize(chosen_clients(clients, spec), "chosen_clients")
     financials = watch_csv_folder(
         spark, financials_folder, FINANCIAL_HEADER, spec.financials_columns, spec.csv_types(), pace
     )
-    return append_to_table(pair_up(chosen, financials, spec), output, pace)
+    with naming_odd_headers():
+        # Parsed once here, instead of again for every batch.
+        chosen = materialize(chosen_clients(clients, spec), "chosen_clients")
+        return append_to_table(pair_up(chosen, financials, spec), output, pace)
 
 
 def stream_csv_extract(

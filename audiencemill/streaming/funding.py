@@ -16,6 +16,7 @@ from audiencemill.operators.skew import (
     lookup_join,
     repeat_hot_rows,
     split_hot_rows,
+    with_known_size,
 )
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.extract import chosen_clients, kept_financials, with_output_names
@@ -43,7 +44,7 @@ def daily_totals(
         "id", F.to_date("added_at").alias("added_on"), "amount"
     )
     return (
-        lookup_join(dated, homes, ["id"], like=backlog)
+        lookup_join(dated, with_known_size(homes, "homes"), ["id"], like=backlog)
         .groupBy("added_on", "country")
         .agg(F.count("*").alias("record_count"), F.sum("amount").alias("total_amount"))
     )
@@ -57,7 +58,8 @@ def first_sightings(
     if hot_keys(backlog, ["id", "btc_a"]):
         # Unlike an aggregate, streaming deduplication combines nothing before its shuffle.
         pairs = drop_copies_in_batch(pairs)
-    chosen = lookup_join(pairs, chosen_ids(clients, countries), ["id"], "semi", like=backlog)
+    ids = with_known_size(chosen_ids(clients, countries), "chosen_ids")
+    chosen = lookup_join(pairs, ids, ["id"], like=backlog)
     return chosen.dropDuplicates().toDF("client_identifier", "bitcoin_address")
 
 

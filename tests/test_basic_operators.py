@@ -6,7 +6,7 @@ from pyspark.testing import assertDataFrameEqual
 from audiencemill.operators.columns import drop_columns, keep_columns, rename_columns
 from audiencemill.operators.filters import preview, where_in, where_sql
 from audiencemill.operators.joins import join_on
-from audiencemill.plans.extract import count_stages
+from audiencemill.plans.extract import count_stages, first_rows
 from audiencemill.plans.spec import ExtractSpec
 from tests.support import bag, frame
 
@@ -123,3 +123,18 @@ def test_an_ordered_preview_puts_nulls_last(spark):
     values = frame(spark, "v INT", [(None,), (2,), (1,), (1,)])
     assert [row.v for row in preview(values, 3, ["v"]).collect()] == [1, 1, 2]
     assert preview(values).count() == 4
+
+
+@pytest.mark.parametrize("n", [1, 3, 7, 100])
+def test_the_first_rows_are_those_of_the_sorted_extract(spark, n):
+    clients = [(1, "in"), (2, "out"), (3, "in"), (3, "also"), (3, "in"), (4, "in"), (None, "in")]
+    records = [(2, "a"), (3, None), (3, "b"), (3, "a"), (3, "a"), (4, "a"), (5, "a"), (None, "a")]
+    spec = ExtractSpec(filter_values=("in", "also"), dropped_columns=())
+    pairs = [(*c, f[1]) for c in clients[2:6] for f in records if c[0] == f[0]]
+    found = first_rows(
+        frame(spark, "id INT, country STRING", clients),
+        frame(spark, "id INT, wallet STRING", records),
+        spec,
+        n,
+    )
+    assert found.collect() == sorted(pairs, key=lambda pair: (*pair[:2], pair[2] or "z"))[:n]

@@ -1,10 +1,12 @@
 """The command line, from CSV files to CSV files."""
 
+import re
+
 import pytest
 
 from audiencemill.catalog import JOBS
 from audiencemill.cli import main
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 # The people and card numbers are made up for the test.
 CLIENTS = """id,first_name,email,country
@@ -83,6 +85,43 @@ def test_mistakes_end_in_a_message_and_leave_earlier_output(extract, tmp_path, c
     assert len(written(tmp_path)) == 2
 
 
+@pytest.mark.parametrize(
+    "command, option", [("extract", "--financials_file"), ("watch", "--financials_folder")]
+)
+def test_a_file_with_another_header_is_named(spark, tmp_path, capsys, command, option):
+    (tmp_path / "clients.csv").write_text(CLIENTS)
+    (tmp_path / "inbox").mkdir()
+    columns = "cc_t,cc_n,amount,added_on"
+    (tmp_path / "inbox" / "usual.csv").write_text(f"id,btc_a,{columns}\n" + "3,w,,,,\n" * 9)
+    (tmp_path / "inbox" / "swapped.csv").write_text(f"btc_a,id,{columns}\nw,3,,,,\n")
+    inputs = ["--clients_file", str(tmp_path / "clients.csv"), option, str(tmp_path / "inbox")]
+    assert main([command, *inputs, "--countries", "UK", "--output", str(tmp_path / "out")]) == 1
+    assert re.search("same header; see .*swapped.csv", capsys.readouterr().err)
+
+
+def test_watching_a_folder_takes_each_file_once(spark, tmp_path, capsys):
+    (tmp_path / "clients.csv").write_text(CLIENTS)
+    (tmp_path / "inbox").mkdir()
+    watch = ["watch", "--clients_file", str(tmp_path / "clients.csv"), "--countries", "UK"]
+    watch += ["--financials_folder", str(tmp_path / "inbox"), "--output"]
+    for name in ("monday.csv", "tuesday.csv"):
+        (tmp_path / "inbox" / name).write_text("id,btc_a,cc_t,cc_n,amount,added_on\n3,w,debit,,,")
+        assert main([*watch, str(tmp_path / "out")]) == 0
+    pairs = spark.read.parquet(str(tmp_path / "out" / "table")).select("email", "source_file")
+    assert bag(pairs) == bag([("cy@x.example", "monday.csv"), ("cy@x.example", "tuesday.csv")])
+
+    assert main([*watch, str(tmp_path / "inbox" / "out")]) == 1
+    assert "overlaps the input" in capsys.readouterr().err
+
+
+def test_an_extract_is_topped_up_one_cut_off_at_a_time(spark, awkward_dir, tmp_path):
+    job = "client_extract_incremental"
+    for cut_offs in (["2024-01-01"], ["2024-07-01T00:00", "rest"]):
+        run = ["run", job, "--data", awkward_dir, "--output", str(tmp_path)]
+        assert main([*run, "--cut_offs", *cut_offs]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), JOBS[job], awkward_dir)
+
+
 @pytest.mark.parametrize("job", ["stage_row_counts", "client_history"])
 def test_a_job_is_run_by_name(spark, awkward_dir, tmp_path, job):
     assert main(["run", job, "--data", awkward_dir, "--output", str(tmp_path)]) == 0

@@ -3,6 +3,7 @@
 import csv
 import logging
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -104,3 +105,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         stored = materialize(spark.range(3), "scoped")
         assert shared_folder(spark) in stored.inputFiles()[0]
     assert not list(Path(shared_folder(spark)).rglob("scoped-*"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
