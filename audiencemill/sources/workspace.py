@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 import tempfile
 from collections.abc import Iterator
@@ -12,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from audiencemill.sources.files import locate
+from audiencemill.sources.files import Bookmark, exists, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,22 +37,32 @@ def output_folder(spark: SparkSession, job: str, output: str | None = None) -> s
 
 
 def companion_folder(spark: SparkSession, label: str, output: str) -> str:
-    """A work folder that is the same in every run that writes to ``output``."""
-    digest = hashlib.sha256(output.encode("utf-8")).hexdigest()[:32]
-    return f"{shared_folder(spark)}/audiencemill/{label}-{digest}"
+    """A lasting work folder, which every later run that writes to ``output`` gets again."""
+    bookmark = Bookmark(spark, output)
+    if bookmark.load() is None:
+        bookmark.save({"companion": _create(spark, output_folder(spark, label))})
+    folder = bookmark.load()["companion"]
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"{output} depends on {folder}, which is gone; use a new output")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder for intermediate data, which goes away when the application ends."""
-    path = f"{shared_folder(spark)}/audiencemill/scratch/{label}-{uuid4().hex}"
+    path = _create(spark, f"{shared_folder(spark)}/audiencemill/scratch/{label}-{uuid4().hex}")
     fs, location = locate(spark, path)
-    fs.mkdirs(location)
     fs.deleteOnExit(location)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path
 
 
+def _create(spark: SparkSession, folder: str) -> str:
+    fs, location = locate(spark, folder)
+    fs.mkdirs(location)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, as a stream must."""

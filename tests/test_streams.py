@@ -10,6 +10,7 @@ import pytest
 from audiencemill.catalog import JOBS
 from audiencemill.jobs.intake.csv_tables import load_financial_files
 from audiencemill.plans.spec import standard_spec
+from audiencemill.sources import workspace
 from audiencemill.sources.keyed_table import KeyedTable
 from audiencemill.streaming.client_changes import stream_audience_moves
 from audiencemill.streaming.csv_extract import run_csv_stream
@@ -116,3 +117,18 @@ def test_the_extract_follows_a_folder_of_plain_files(spark, tmp_path):
     assert bag(pairs) == bag(
         [(1, "a@x.example", "France", "w", "t", name) for name in ("first.csv", "again.csv")]
     )
+
+
+@pytest.mark.parametrize("name", ["csv_load_table", "stream_csv_extract"])
+def test_another_shared_folder_loads_no_file_twice(spark, awkward_dir, tmp_path, monkeypatch, name):
+    for shared in ("first", "second"):
+        monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / shared))
+        loaded = JOBS[name](spark, awkward_dir, output=str(tmp_path / "out"))
+        assert_matches_sql(loaded, JOBS[name], awkward_dir)
+
+
+def test_a_lost_work_folder_stops_the_run(spark, tmp_path):
+    folder = workspace.companion_folder(spark, "inbox", str(tmp_path))
+    Path(folder).rmdir()
+    with pytest.raises(FileNotFoundError, match="new output"):
+        workspace.companion_folder(spark, "inbox", str(tmp_path))
