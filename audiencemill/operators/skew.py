@@ -28,6 +28,9 @@ _ESTIMATED_BYTES_PER_HASH = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
 # Pieces smaller than a partition even out where the hash sends several to one task.
 _PIECES_PER_PARTITION = 4
+# Estimates come from compressed files. Where the true size turns out to be over the limit,
+# Spark may drop a planned broadcast and shuffle, so salting is skipped only well below it.
+_BROADCAST_MARGIN = 8
 
 # For the hash of each hot key, the number of pieces that its rows are split into.
 HotKeys = dict[int, int]
@@ -36,10 +39,10 @@ _LEFT_SALT = "_left_salt"
 _RIGHT_SALT = "_right_salt"
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcasting."""
+def is_small(df: DataFrame, margin: int = 1) -> bool:
+    """Whether Spark's size estimate, times ``margin``, is within the limit for broadcasting."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not df.isStreaming and _estimated_bytes(df) <= limit
+    return not df.isStreaming and _estimated_bytes(df) * margin <= limit
 
 
 def with_known_size(df: DataFrame, label: str) -> DataFrame:
@@ -91,7 +94,8 @@ def spread_join(
     names a table in which the same keys are hot.
     """
     # Spark broadcasts a small side by itself, and then nothing is shuffled by key.
-    if is_small(left) or is_small(right) or not _hash_alike(left, right, keys):
+    has_small_side = any(is_small(side, _BROADCAST_MARGIN) for side in (left, right))
+    if has_small_side or not _hash_alike(left, right, keys):
         return left.join(right, list(keys))
     left_hot = hot_keys(left if left_like is None else left_like, keys)
     right_hot = hot_keys(right if right_like is None else right_like, keys)
@@ -115,7 +119,7 @@ def lookup_join(
         raise ValueError(f"Cannot spread a join of type {how!r}")
     if how in ("semi", "anti"):
         lookup = lookup.select(*map(column, keys)).distinct()
-    if is_small(lookup) or not _hash_alike(rows, lookup, keys):
+    if is_small(lookup, _BROADCAST_MARGIN) or not _hash_alike(rows, lookup, keys):
         return rows.join(lookup, list(keys), how)
     return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys), {})
 

@@ -17,7 +17,7 @@ from audiencemill.operators.ordered import (
 )
 from audiencemill.operators.sketches import frequent_values
 from audiencemill.operators.skew import hot_keys, lookup_join, spread_join
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, settings
 
 
 def keyed_rows(seed, count, keys):
@@ -70,6 +70,17 @@ def test_a_hot_key_does_not_land_in_one_task(spark, as_if_large, hot_side):
     assert largest_share(spread_join(*sides, ["k"])) < 0.25
 
 
+def test_a_hot_key_is_spread_if_the_lookup_outgrows_its_estimate(spark, as_if_large):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") * 2)
+    records = spark.range(400_000, numPartitions=8).select(key.alias("k"), F.hex("id").alias("n"))
+    # Estimated at 8 bytes per row, these keys take 16 once they are shuffled.
+    lookup = spark.range(400_000).select((F.col("id") * 2).alias("k"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4m"}):
+        # Spark drops the broadcast when its shuffle by key also serves a later grouping.
+        grouped = lookup_join(records, lookup, ["k"], "semi").groupBy("k", "n").count()
+        assert largest_share(grouped.where("count = 1")) < 0.25
+
+
 def test_identical_rows_are_spread_too(spark, as_if_large):
     copies = spark.range(32_000, numPartitions=32).select(F.lit(0).cast("bigint").alias("k"))
     assert largest_share(spread_join(copies.hint("merge"), spark.range(9).toDF("k"), ["k"])) < 0.5
