@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from audiencemill.operators.columns import column
 from audiencemill.sources.workspace import materialize_measured, scratch_folder, scratch_scope
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(name: str) -> Column:
@@ -78,9 +80,20 @@ def counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def result_only(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns, and free the work tables that it made on the way."""
+    """Store what ``build`` returns, and free the work tables and shuffle files made on the way."""
     path = scratch_folder(spark, label)
-    with scratch_scope(spark):
+    with scratch_scope(spark), _freeing_shuffle_files(spark):
         result = build()
         result.write.mode("append").parquet(path)
     return spark.read.schema(result.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A step that has been stored needs its shuffle no more. Spark would keep it until a GC."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
