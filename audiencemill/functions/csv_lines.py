@@ -36,6 +36,18 @@ def split_fields(line: Column | str) -> Column:
     )
 
 
+def without_field(line: Column | str, place: int) -> Column:
+    """The line with the field at ``place``, counted from 0, left empty.
+
+    If the quoting is broken up to there, the line ends before the broken field.
+    """
+    field = r'(?:"(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
+    return F.when(
+        as_column(line).rlike(rf'\A(?:{field},){{0,{place}}}+(?!{field})'),
+        F.concat(F.regexp_extract(line, rf"\A(?:{field},)*+", 0), F.lit(",")),
+    ).otherwise(F.regexp_replace(line, rf"\A((?:{field},){{{place}}}){field}", "$1"))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -17,7 +17,9 @@ _WHOLE_NUMBER = r"[+-]?[0-9]++"
 _POINT_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 _ANY_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIMESTAMP = _DATE + r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
 _BOOLEAN = r"(?i:true|false)"
+_UP_TO_38_DIGITS = r"[+-]?0*+[0-9]{0,38}"
 
 _PLAIN_FORMS = {
     "int": _WHOLE_NUMBER,
@@ -25,15 +27,19 @@ _PLAIN_FORMS = {
     "double": _ANY_NUMBER,
     "decimal": _ANY_NUMBER,
     "date": _DATE,
+    "timestamp_ntz": _TIMESTAMP,
     "boolean": _BOOLEAN,
 }
 
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8, "date": 16}
-TYPE_LADDER = tuple(_TYPE_BITS)
+TYPE_LADDER = ("int", "bigint", "double", "boolean", "date")
+_TYPE_BITS = {name: 1 << bit for bit, name in enumerate([*TYPE_LADDER, "decimal", "timestamp"])}
+# What the short names of inferred types stand for: no digit is lost, and no time is shifted.
+_FULL_NAMES = {"decimal": "decimal(38,0)", "timestamp": "timestamp_ntz"}
 
 
 def parse_as(text: Column, data_type: str) -> Column:
     """The text as ``data_type`` (``007`` is 7, decimals round half up), or null."""
+    data_type = _FULL_NAMES.get(data_type, data_type)
     family = data_type.partition("(")[0].strip().lower()
     if family == "string":
         return text
@@ -51,14 +57,19 @@ def fitting_types(text: Column) -> Column:
     # A cast that fails costs an exception, so the 32-bit range is tested and not tried.
     number = text.try_cast("bigint")
     as_double = _TYPE_BITS["double"]
-    as_bigint = as_double + _TYPE_BITS["bigint"]
+    as_decimal = as_double + _TYPE_BITS["decimal"]
+    as_bigint = as_decimal + _TYPE_BITS["bigint"]
     whole = F.when(number.between(-(2**31), 2**31 - 1), as_bigint + _TYPE_BITS["int"])
-    whole = whole.when(number.isNotNull(), as_bigint).otherwise(as_double)
-    date = F.when(text.try_cast("date").isNotNull(), _TYPE_BITS["date"]).otherwise(0)
+    whole = whole.when(number.isNotNull(), as_bigint)
+    whole = whole.when(fully_matches(text, _UP_TO_38_DIGITS), as_decimal).otherwise(as_double)
+    as_timestamp = _TYPE_BITS["timestamp"]
+    date = F.when(text.try_cast("date").isNotNull(), as_timestamp + _TYPE_BITS["date"]).otherwise(0)
+    timestamp = F.when(text.try_cast("timestamp_ntz").isNotNull(), as_timestamp).otherwise(0)
     return (
         F.when(fully_matches(text, _WHOLE_NUMBER), whole)
         .when(fully_matches(text, _POINT_NUMBER), as_double)
         .when(fully_matches(text, _DATE), date)
+        .when(fully_matches(text, _TIMESTAMP), timestamp)
         .when(fully_matches(text, _BOOLEAN), _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )

@@ -15,7 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from audiencemill.functions.text_types import fitting_types, narrowest_type, parse_as
 from audiencemill.operators.columns import column, keep_columns
-from audiencemill.sources.files import check_replaceable, matches_any
+from audiencemill.sources.files import exists, matches_any
+from audiencemill.sources.outputs import claim_output, replace_output
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ READ_OPTIONS = {**DIALECT, "enforceSchema": False}
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
 
 INFERRED_TYPES = ("int", "bigint", "double", "date")
+ALL_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean")
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -58,18 +60,21 @@ def read_csv(
     columns: Sequence[str] | None = None,
     types: Mapping[str, str] | None = None,
     header: Sequence[str] | None = None,
+    inferred: Sequence[str] = INFERRED_TYPES,
     **options: object,
 ) -> DataFrame:
     """Read a CSV file, folder or glob, keeping ``columns`` in list order (all if empty).
 
     With ``types``, the named columns are parsed and the others keep their text. Without
-    it, types are inferred, which costs a pass over the data. ``header`` declares the
-    files' column names, so that building the plan reads nothing. Blank lines are skipped,
+    it, each column gets the first of the ``inferred`` types that holds all its values, which
+    costs a pass over the data. ``ALL_TYPES`` adds booleans, timestamps without a zone and
+    whole numbers of up to 38 digits. ``header`` declares the files' column names, so that
+    building the plan reads nothing. Lines of nothing but white space are skipped,
     missing fields are null and surplus ones ignored. ``options`` go to Spark's reader;
     ``multiLine=True`` allows line breaks in fields but stops a file from being split.
     """
     text = _read_text_columns(spark, path, columns, header, options)
-    return with_types(text, infer_types(text) if types is None else types)
+    return with_types(text, infer_types(text, inferred) if types is None else types)
 
 
 def read_csv_expecting(spark: SparkSession, path: str, expected: Mapping[str, str]) -> DataFrame:
@@ -86,11 +91,10 @@ def read_csv_expecting(spark: SparkSession, path: str, expected: Mapping[str, st
     return with_types(text, {**types, **expected})
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """For each text column, the first of ``INFERRED_TYPES`` that holds all its values."""
+def infer_types(text: DataFrame, ladder: Sequence[str] = INFERRED_TYPES) -> dict[str, str]:
+    """For each text column, the first type of ``ladder`` that holds all its values."""
     found = [
-        narrowest_type(F.bit_and(fitting_types(column(name))), INFERRED_TYPES)
-        for name in text.columns
+        narrowest_type(F.bit_and(fitting_types(column(name))), ladder) for name in text.columns
     ]
     with naming_odd_headers():
         return dict(zip(text.columns, text.agg(*found).collect()[0]))
@@ -122,17 +126,22 @@ def write_csv(
     """Write ``df`` as a folder of CSV files, each with a header.
 
     Null and the empty string both become an empty field. ``overwrite`` replaces earlier
-    output, and only that. ``single_file`` sends all rows through one task, so it is
-    meant for results that a person opens.
+    output, and only that, once the new one is complete. ``single_file`` sends all rows
+    through one task, so it is meant for results that a person opens.
     """
-    if overwrite:
-        check_replaceable(df.sparkSession, path)
+    if not overwrite and exists(df.sparkSession, path):
+        raise FileExistsError(f"The output {path} already exists")
     # coalesce(1) would squeeze the scan and the join into that task as well.
-    writer = (df.repartition(1) if single_file else df).write
+    writer = (df.repartition(1) if single_file else df).write.mode("append")
     writer = writer.partitionBy(*partition_by) if partition_by else writer
-    writer.options(**{**WRITE_OPTIONS, **options}).csv(
-        path, mode="overwrite" if overwrite else "errorifexists"
-    )
+    replace_output(df.sparkSession, path, writer.options(**{**WRITE_OPTIONS, **options}).csv)
+
+
+def replace_csv_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the folders of the values that ``df`` has rows for, in files of even size."""
+    claim_output(df.sparkSession, path)
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
 
 
 def read_written_csv(

@@ -2,7 +2,7 @@
 
 It has the columns ``file_name``, ``line_no`` (1 is the header), ``line_text`` and
 ``delivered_at``. Jobs that account for lines read it directly. For the jobs that read
-CSV files, the files are restored from it unchanged.
+CSV files, the files are restored from it. A copy that has to last gets no card numbers.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.functions.csv_lines import header_names, is_blank
+from audiencemill.functions.csv_lines import header_names, is_blank, without_field
+from audiencemill.functions.text import fully_matches
 from audiencemill.sources.files import matches_any, write_text
 from audiencemill.sources.tables import read_table
 from audiencemill.sources.workspace import companion_folder, scratch_folder
@@ -48,11 +49,14 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000)
     its header, so that no single task has to write a huge file.
     """
     spark = lines.sparkSession
+    # Spark's reader would skip a line of tabs as blank; in quotes it is the same one field.
+    looks_blank = fully_matches("line_text", r"[\x00-\x20]++") & ~is_blank("line_text")
+    quoted = F.concat(F.lit('"'), "line_text", F.lit('"'))
     placed = lines.select(
         F.col("file_name").alias("source_file"),
         F.floor(F.col("line_no") / lines_per_piece).alias("piece"),
         "line_no",
-        "line_text",
+        F.when(looks_blank, quoted).otherwise(F.col("line_text")).alias("line_text"),
     )
     is_header = F.col("line_no") == 1
     piece_headers = (
@@ -89,13 +93,22 @@ def restored_folder(
     """A work folder that holds the files of the client or the financial archive table.
 
     A stream knows files by their path, so ``watched_for`` names the stream's output and
-    gets the same folder in every run.
+    gets the same folder in every run. That folder stays, so its ``cc_n`` fields are empty.
     """
+    lines = read_table(spark, data_dir, table)
     if watched_for:
         folder = companion_folder(spark, table, watched_for)
+        lines = _without_card_numbers(lines, _ARCHIVED_HEADERS[table])
     else:
         folder = scratch_folder(spark, table)
-    restore_files(read_table(spark, data_dir, table), folder)
+    restore_files(lines, folder)
     if not watched_for and not holds_pieces(spark, folder):
         write_text(spark, f"{folder}/no_deliveries.csv", ",".join(_ARCHIVED_HEADERS[table]) + "\n")
     return folder
+
+
+def _without_card_numbers(lines: DataFrame, header: tuple[str, ...]) -> DataFrame:
+    if "cc_n" not in header:
+        return lines
+    emptied = F.when(F.col("line_no") > 1, without_field("line_text", header.index("cc_n")))
+    return lines.withColumn("line_text", F.coalesce(emptied, "line_text"))

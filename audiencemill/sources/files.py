@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# What Spark leaves in a folder: part files, partition folders and its own markers.
-_SPARK_ENTRY = re.compile(
-    r"\.?part-.*|[^=]+=.*|\.?_SUCCESS(\.crc)?|_temporary|\.spark-staging-.*"
-)
-_ENTRIES_INSPECTED = 50
-
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path`` and the path as that file system knows it."""
@@ -66,21 +58,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace anything but earlier Spark output.
-
-    Spark's overwrite mode clears the whole folder, so a mistyped output path would
-    otherwise cost whatever lies there.
-    """
-    if not exists(spark, path):
-        return
-    if not is_folder(spark, path):
-        raise FileExistsError(f"Refusing to replace {path}: it is a file, not an output folder")
-    for name in islice(entries(spark, path), _ENTRIES_INSPECTED):
-        if not _SPARK_ENTRY.fullmatch(name):
-            raise FileExistsError(f"Refusing to replace {path}: Spark did not write {name!r}")
-
-
 def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output folder that is one of the inputs, holds one or lies inside one."""
 

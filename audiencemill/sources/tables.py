@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencemill.sources.files import check_replaceable
+from audiencemill.sources.outputs import replace_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,8 +27,7 @@ def read_datasets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the earlier table at ``path`` and return it as read back.
 
-    A stopped write leaves no ``_SUCCESS`` marker, and the next run replaces it whole.
+    A stopped write leaves the earlier table as it was.
     """
-    check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    replace_output(df.sparkSession, path, df.write.mode("append").parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -57,6 +57,13 @@ SCHEMAS = {
         "responded": pa.bool_(),
     },
     "opt_outs": {"email": TEXT, "reason": TEXT, "opted_out_at": TIME},
+    "match_reviews": {
+        "review_id": LONG,
+        "id_a": LONG,
+        "id_b": LONG,
+        "same_person": pa.bool_(),
+        "reviewed_at": TIME,
+    },
     "extract_requests": {"request_id": LONG, "countries": pa.list_(TEXT), "requested_at": TIME},
     "country_aliases": {"spelling": TEXT, "country": TEXT},
     "client_csv_lines": _LINES,
@@ -69,6 +76,7 @@ SCHEMAS = {
 _SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
 }
@@ -143,6 +151,25 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_actions(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plans of the queries that run inside the block."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(100)
+        return (recent.apply(n) for n in range(recent.size()))
+
+    last = max((one.executionId() for one in executions()), default=-1)
+    yield plans
+    plans += [one.physicalPlanDescription() for one in executions() if one.executionId() > last]
+
+
+def files_in(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

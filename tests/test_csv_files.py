@@ -9,11 +9,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from audiencemill.functions.csv_lines import split_fields
+from audiencemill.functions.csv_lines import split_fields, without_field
 from audiencemill.functions.text_types import parse_as
-from audiencemill.sources.csv_files import publish_csv, read_csv, read_csv_expecting, write_csv
+from audiencemill.sources.csv_files import (
+    ALL_TYPES,
+    publish_csv,
+    read_csv,
+    read_csv_expecting,
+    write_csv,
+)
 from audiencemill.sources.deliveries import restore_files
 from tests.support import bag, frame
+from tests.support import settings as spark_settings
 
 EXAMPLES = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 AWKWARD_TEXT = st.text(st.sampled_from(list('a ,"\\#\'\t\r\n\x00é😀 ')), max_size=6)
@@ -39,6 +46,45 @@ def test_types_are_the_narrowest_that_hold_every_value(spark, tmp_path):
     )
 
 
+def test_the_wider_types_lose_no_digit_and_shift_no_time(spark, tmp_path):
+    wide, too_wide = 10**38 - 1, 10**38
+    (tmp_path / "a.csv").write_text(
+        "flag,wide,too_wide,at,no_time\n"
+        f"TRUE,{wide},{too_wide},2024-03-31 02:30:00.123456,2024-03-31 25:00:00\n"
+        "false,-01,1,2024-02-29,\n"
+    )
+    with spark_settings(spark, {"spark.sql.session.timeZone": "Europe/Amsterdam"}):
+        df = read_csv(spark, str(tmp_path), inferred=ALL_TYPES)
+        assert bag(df) == bag(
+            [
+                (True, wide, 1e38, datetime(2024, 3, 31, 2, 30, 0, 123456), "2024-03-31 25:00:00"),
+                (False, -1, 1.0, datetime(2024, 2, 29), None),
+            ]
+        )
+    kinds = [kind for _, kind in df.dtypes]
+    assert kinds == ["boolean", "decimal(38,0)", "double", "timestamp_ntz", "string"]
+
+
+def test_a_field_is_emptied_whatever_the_quoting(spark):
+    expected = {
+        "a,b,secret,d": "a,b,,d",
+        '"a,""1""",b"c,"sec,ret"': '"a,""1""",b"c,',
+        "a,b": "a,b",
+        " ": " ",
+        'a,b,c,"broken': 'a,b,,"broken',
+        'a,"broken,secret': "a,,",
+        'a,b,"secret,d': "a,b,,",
+    }
+    emptied = frame(spark, "line STRING", zip(expected)).select("line", without_field("line", 2))
+    assert dict(emptied.collect()) == expected
+
+
+def test_an_archived_line_of_a_tab_is_a_record(spark, tmp_path):
+    lines = [("a", n, line) for n, line in enumerate(["x,y", "\t", "  ", "1,2"], 1)]
+    restore_files(frame(spark, "file_name STRING, line_no BIGINT, line_text STRING", lines), str(tmp_path))
+    assert bag(read_csv(spark, str(tmp_path), types={})) == bag([("\t", None), ("1", "2")])
+
+
 def test_a_header_alone_gives_text_columns_and_no_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,email\n")
     df = read_csv(spark, str(tmp_path / "a.csv"))
