@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,8 +47,9 @@ class WorkingCopies:
     def erase(self, opt_outs: DataFrame) -> dict[str, int]:
         """Remove everyone who asked for it from all three, and count the rows removed.
 
-        The client rows go last, because they alone tell which ids belong to a mailbox.
-        After a stop, a rerun therefore finds the same ids and finishes the work.
+        Only the partitions that hold such rows are rewritten. The client rows go last,
+        because they alone tell which ids belong to a mailbox. After a stop, a rerun
+        therefore finds the same ids and finishes the work.
         """
         requested = opt_outs.where(F.col("reason") == "erase").select(
             mailbox("email").alias("mailbox")
@@ -60,14 +61,14 @@ class WorkingCopies:
         try:
             # Counting fills the cache, from which Spark learns whether it can broadcast it.
             log.info("Ids to erase: %d", ids.count())
-            extract = _mark(self.extract.read(), ids.toDF("client_identifier"))
             removed = {}
             removed["extract"], removed["financials"] = run_together(
                 self.spark,
-                partial(_rewrite, self.extract, extract),
-                partial(_rewrite, self.financials, _mark(self.financials.read(), ids)),
+                partial(_erase_ids, self.extract, ids.toDF("client_identifier")),
+                partial(_erase_ids, self.financials, ids),
             )
-            removed["clients"] = _rewrite(self.clients, _mark_clients(clients, ids, requested))
+            mark = partial(_mark_clients, ids=ids, mailboxes=requested)
+            removed["clients"] = _erase_marked(self.clients, mark)
         finally:
             ids.unpersist()
         log.info("Rows erased: %s", removed)
@@ -84,16 +85,24 @@ def _mark_clients(clients: DataFrame, ids: DataFrame, mailboxes: DataFrame) -> D
     """Rows with an id are erased by it; the others by their own mailbox."""
     has_id = F.col("id").isNotNull()
     by_id = _mark(clients.where(has_id), ids)
-    by_mailbox = _mark(clients.where(~has_id), mailboxes.distinct())
-    return by_id.unionByName(by_mailbox).drop("mailbox")
+    nameless = clients.where(~has_id).withColumn("mailbox", mailbox("email"))
+    return by_id.unionByName(_mark(nameless, mailboxes.distinct()).drop("mailbox"))
 
 
-def _rewrite(table: KeyedTable, marked: DataFrame) -> int:
+def _erase_ids(table: KeyedTable, ids: DataFrame) -> int:
+    return _erase_marked(table, partial(_mark, keys=ids), table.partitions_of(ids))
+
+
+def _erase_marked(
+    table: KeyedTable, mark: Callable[[DataFrame], DataFrame], within: set[int] | None = None
+) -> int:
+    """Rewrite just the partitions in which ``mark`` flags a row, and count those rows."""
     counted = Observation()
-    marked = marked.observe(counted, F.count(_ERASED).alias("rows"))
-    table.replace(marked.where(F.col(_ERASED).isNull()).drop(_ERASED))
+    if affected := table.partitions_of(mark(table.read(within)).where(_ERASED)):
+        marked = mark(table.read(affected)).observe(counted, F.count(_ERASED).alias("rows"))
+        table.replace(marked.where(F.col(_ERASED).isNull()).drop(_ERASED), affected)
     table.blank_old_copies()
-    return counted.get["rows"]
+    return counted.get["rows"] if affected else 0
 
 
 def client_erasure(

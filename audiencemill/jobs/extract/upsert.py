@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.times import timestamp_literal
 from audiencemill.plans.changes import client_rows_after, latest_changes
-from audiencemill.plans.extract import build_extract
+from audiencemill.plans.extract import build_extract, kept_financials
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
+from audiencemill.session import run_together
 from audiencemill.sources.keyed_table import REMOVED, KeyedTable
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
@@ -23,31 +25,39 @@ _CHANGE_COLUMNS = ("id", "changed_at", "change_id", "change_type", "email", "cou
 
 
 class CurrentExtract:
-    """A stored extract, and beside it each id's latest change that has been merged.
+    """A stored extract, the financial rows behind it, and each id's latest merged change.
 
-    The stored changes include deletes. That is what keeps a late change from overriding
-    a newer one, or from bringing back a deleted client.
+    All three are partitioned by id, and a batch reads only the partitions of its ids. The
+    stored changes include deletes. That is what keeps a late change from overriding a newer
+    one, or from bringing back a deleted client.
     """
 
     def __init__(
         self, spark: SparkSession, output: str, countries: Sequence[str] = CAMPAIGN_COUNTRIES
     ) -> None:
+        self.spark = spark
         self.spec = standard_spec(countries)
         self.extract = KeyedTable(spark, f"{output}/extract", ["client_identifier"])
+        self.financials = KeyedTable(spark, f"{output}/financials", ["id"])
         self.changes = KeyedTable(spark, f"{output}/changes", ["id"])
 
     def start(self, clients: DataFrame, financials: DataFrame) -> None:
-        """Write the first extract, unless there is one already."""
-        if not self.extract.exists():
-            self.extract.replace(build_extract(clients, financials, self.spec))
-
-    def merge(self, updates: DataFrame, financials: DataFrame) -> None:
+        """Store the first extract and the financial columns that it needs, unless they are."""
+        first = {
+            self.extract: build_extract(clients, financials, self.spec),
+            self.financials: kept_financials(financials, self.spec).dropna(subset="id"),
+        }
+        missing = [partial(table.replace, first[table]) for table in first if not table.exists()]
+        run_together(self.spark, *missing)
+
+    def merge(self, updates: DataFrame) -> None:
         """Rewrite the rows of the ids that this batch changes. A replay changes nothing."""
         winners = latest_changes(updates.select(*_CHANGE_COLUMNS))
         if self.changes.exists():
             version = F.struct("changed_at", "change_id")
             # The semi join lets a small batch pick its ids from the scan, with no shuffle.
-            stored = self.changes.read().join(updates.select("id").distinct(), "id", "semi")
+            stored = self.changes.read(self.changes.partitions_of(updates))
+            stored = stored.join(updates.select("id").distinct(), "id", "semi")
             merged = stored.select("id", version.alias("merged"))
             # An equal change wins again, which completes a merge that was stopped halfway.
             winners = (
@@ -57,6 +67,7 @@ class CurrentExtract:
             )
         winners = self.changes.merge(winners)
 
+        financials = self.financials.read(self.financials.partitions_of(winners))
         rows = build_extract(client_rows_after(winners), financials, self.spec)
         cleared = winners.select(F.col("id").alias("client_identifier"), F.lit(True).alias(REMOVED))
         self.extract.merge(
@@ -82,7 +93,7 @@ def client_extract_upsert(
     current.start(clients, financials)
     for border in batch_borders:
         has_arrived = F.col("received_at") < timestamp_literal(border)
-        current.merge(waiting.where(has_arrived), financials)
+        current.merge(waiting.where(has_arrived))
         waiting = waiting.where(~has_arrived)
-    current.merge(waiting, financials)
+    current.merge(waiting)
     return current.read()

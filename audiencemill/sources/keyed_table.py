@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from audiencemill.operators.skew import lookup_join
-from audiencemill.sources.files import Bookmark, entries
-from audiencemill.sources.tables import publish_table
+from audiencemill.sources.files import Bookmark, entries, exists, locate
+from audiencemill.sources.outputs import claim_output, clear_with_spark
 
 REMOVED = "_removed"
-_LAYER = "_layer"
-_NEWEST = "_newest_layer"
+MOST_PARTITIONS = 1024
 
+_VERSION = "_version"
+_NEWEST = "_newest_version"
+_PLACE = ("key_hash", "slot")
+# Deltas are folded into their base once they are this large beside it.
+_FOLD_AT_SHARE = 0.25
 
-@dataclass(frozen=True)
+# A partition's number, and the number of one of its folders.
+Place = tuple[int, int]
+
+
+@dataclass
 class _Contents:
-    """Which folders make up the table, and the last batch they include."""
+    """Each partition's folders in use, base first, and the last write and batch they include."""
 
     schema: dict
-    base: int | None = None
-    deltas: int = 0
+    slots: list[list[int]]
+    version: int = 0
     batch: int | None = None
 
 
 class KeyedTable:
-    """A base folder plus one delta folder per merge.
-
-    A merge writes only the keys it touches, so its cost follows the batch and not the
-    table. After ``max_deltas`` merges the deltas are folded into a new base. Every write
-    goes to a folder that is not in use and takes effect when the bookmark is saved, so a
-    stop at any moment leaves the table as it was. Folders are reused in turn, which
-    bounds the space taken. There must be one writer at a time, and a DataFrame from
-    ``read`` is good until the next write.
+    """Partitions by a hash of the key, each with a base folder and a few delta folders.
+
+    Reading, merging and compacting touch only the partitions of the keys at hand, so their
+    cost follows the batch and not the table. Every write goes to folders that are not in use
+    and takes effect when the bookmark is saved, so a stop at any moment leaves the table as it
+    was. Folders are reused in turn, which bounds the space taken. A new table gets as many
+    partitions as a shuffle, up to ``MOST_PARTITIONS``. There must be one writer at a time, and
+    a DataFrame from ``read`` is good until the next write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 8
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_deltas = max_deltas
+        self._rows = f"{path}/rows"
         self._bookmark = Bookmark(spark, path)
 
     def exists(self) -> bool:
@@ -53,38 +63,34 @@ class KeyedTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether the numbered batch, or a later one, has been merged."""
-        contents = self._contents()
-        return contents is not None and contents.batch is not None and batch <= contents.batch
+        last = self._contents().batch if self.exists() else None
+        return last is not None and batch <= last
 
     def create_if_absent(self, schema: StructType) -> KeyedTable:
         if not self.exists():
-            self._save(_Contents(schema.jsonValue()))
+            self._bookmark.save(asdict(self._contents(schema)))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        contents = self._existing_contents()
-        schema = StructType.fromJson(contents.schema)
-        base = None if contents.base is None else self._scan(schema, [self._base(contents.base)])
-        if contents.deltas == 0:
-            return self._no_rows(schema) if base is None else base
-
-        layered = StructType(list(schema.fields)).add(REMOVED, "boolean").add(_LAYER, "integer")
-        rows = deltas = self._scan(layered, [self._delta(n) for n in range(contents.deltas)])
-        if base is not None:
-            rows = base.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(-1)}).unionByName(deltas)
-        if base is not None or contents.deltas > 1:
-            newest = deltas.groupBy(*self.keys).agg(F.max(_LAYER).alias(_NEWEST))
-            rows = lookup_join(rows, newest, self.keys, "left")
-            rows = rows.where(F.col(_NEWEST).isNull() | (F.col(_LAYER) == F.col(_NEWEST)))
-        return rows.where(~F.col(REMOVED)).select(*schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        contents = self._contents() or _Contents(rows.schema.jsonValue())
-        base = 1 if contents.base == 0 else 0
-        publish_table(rows, self._base(base))
-        self._save(_Contents(rows.schema.jsonValue(), base, 0, contents.batch))
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the keys of ``rows`` belong to."""
+        numbers = rows.select(self._partition(self._contents())).distinct()
+        return {number for (number,) in numbers.collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        contents = self._contents()
+        chosen = range(len(contents.slots)) if partitions is None else partitions
+        rows = self._newest(contents, {number: contents.slots[number] for number in chosen})
+        return self._live(contents, rows)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole table, or the given partitions. They may stem from the table."""
+        contents = self._contents(rows.schema)
+        chosen = range(len(contents.slots)) if partitions is None else partitions
+        written = self._write(contents, self._versioned(contents, rows))
+        for number in chosen:
+            contents.slots[number] = [written[number]] if number in written else []
+        self._bookmark.save(asdict(contents))
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys, and return them as stored.
@@ -92,53 +98,120 @@ class KeyedTable:
         A row with a true ``_removed`` column only removes its key. Keys must not be null.
         ``batch`` is noted for ``has_batch``.
         """
-        self.create_if_absent(rows.drop(REMOVED).schema)
-        contents = self._existing_contents()
-        schema = StructType.fromJson(contents.schema)
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        delta = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in schema],
-            removed.alias(REMOVED),
-            F.lit(contents.deltas).alias(_LAYER),
-        )
-        stored = publish_table(delta, self._delta(contents.deltas))
-        batch = contents.batch if batch is None else batch
-        self._save(replace(contents, deltas=contents.deltas + 1, batch=batch))
-        if contents.deltas + 1 >= self.max_deltas:
-            self.replace(self.read())
-        return stored.where(~F.col(REMOVED)).select(*schema.names)
+        contents = self._contents(rows.drop(REMOVED).schema)
+        written = self._write(contents, self._versioned(contents, rows))
+        for number, slot in written.items():
+            contents.slots[number].append(slot)
+        contents.batch = contents.batch if batch is None else batch
+        self._bookmark.save(asdict(contents))
+        self._compact(contents)
+        return self._live(contents, self._scan(contents, written.items()))
 
     def blank_old_copies(self) -> None:
-        """Write an empty table over every folder that is no longer in use."""
-        contents = self._existing_contents()
-        in_use = {self._base(contents.base), *map(self._delta, range(contents.deltas))}
-        for name in list(entries(self.spark, self.path)):
-            folder = f"{self.path}/{name}"
-            if name.startswith(("base-", "delta-")) and folder not in in_use:
-                publish_table(self._no_rows(StructType.fromJson(contents.schema)), folder)
+        """Write over every folder that is no longer in use and still holds rows."""
+        contents = self._contents()
+        names = list(entries(self.spark, self._rows)) if exists(self.spark, self._rows) else []
+        for name in names:
+            if name.startswith(".spark-staging-"):
+                clear_with_spark(self.spark, f"{self._rows}/{name}")
+        numbers = [_number_in(name) for name in names if name.startswith(_PLACE[0])]
+        unused = [
+            (number, slot)
+            for number in numbers
+            for slot in map(_number_in, entries(self.spark, self._folder(number)))
+            if slot not in contents.slots[number]
+        ]
+        if not unused:
+            return
+        old = self._scan(contents, unused).where(F.col(_VERSION).isNotNull())
+        if filled := old.select(*_PLACE).distinct().collect():
+            places = self.spark.range(1).select(F.explode(F.lit(list(map(list, filled)))))
+            blanks = places.select(*[F.col("col")[n].alias(_PLACE[n]) for n in (0, 1)])
+            self._overwrite(old.limit(0).unionByName(blanks, allowMissingColumns=True))
+
+    def _compact(self, contents: _Contents) -> None:
+        """Where deltas are many, join them into one; where they are large, fold in the base too."""
+        chosen = {}
+        for number, slots in enumerate(contents.slots):
+            if len(slots) > self.max_deltas:
+                base, *deltas = (self._bytes_in(number, slot) for slot in slots)
+                chosen[number] = slots if sum(deltas) >= _FOLD_AT_SHARE * base else slots[1:]
+        if not chosen:
+            return
+        whole = [number for number in chosen if chosen[number] == contents.slots[number]]
+        rows = self._newest(contents, chosen)
+        written = self._write(contents, rows.where(~(F.col(REMOVED) & F.col(_PLACE[0]).isin(whole))))
+        for number, folded in chosen.items():
+            kept = contents.slots[number][: -len(folded)]
+            contents.slots[number] = kept + ([written[number]] if number in written else [])
+        self._bookmark.save(asdict(contents))
 
-    def _base(self, side: int | None) -> str:
-        return f"{self.path}/base-{side}"
+    def _newest(self, contents: _Contents, slots: Mapping[int, list[int]]) -> DataFrame:
+        """Of the rows in the given folders, those of each key's last write."""
+        rows = self._scan(contents, [(number, slot) for number in slots for slot in slots[number]])
+        later = [(number, slot) for number in slots for slot in slots[number][1:]]
+        if not later:
+            return rows
+        newest = self._scan(contents, later).groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
+        is_newest = F.col(_NEWEST).isNull() | (F.col(_VERSION) == F.col(_NEWEST))
+        return lookup_join(rows, newest, self.keys, "left").where(is_newest).select(*rows.columns)
+
+    def _live(self, contents: _Contents, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(*StructType.fromJson(contents.schema).names)
+
+    def _versioned(self, contents: _Contents, rows: DataFrame) -> DataFrame:
+        contents.version += 1
+        return rows.select(
+            *[F.col(one.name).cast(one.dataType) for one in StructType.fromJson(contents.schema)],
+            (F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)).alias(REMOVED),
+            F.lit(contents.version).cast("bigint").alias(_VERSION),
+        )
 
-    def _delta(self, number: int) -> str:
-        return f"{self.path}/delta-{number}"
+    def _write(self, contents: _Contents, rows: DataFrame) -> dict[int, int]:
+        """Write each partition's rows to its first free folder, and say which that was."""
+        free = [next(slot for slot in count() if slot not in used) for used in contents.slots]
+        number, slot = _PLACE
+        placed = rows.withColumn(number, self._partition(contents))
+        placed = placed.withColumn(slot, F.lit(free)[F.col(number)]).hint("rebalance", number)
+        touched = Observation()
+        if not self.exists():
+            claim_output(self.spark, self._rows)
+        self._overwrite(placed.observe(touched, F.collect_set(number).alias("numbers")))
+        return {number: free[number] for number in touched.get["numbers"]}
+
+    def _overwrite(self, placed: DataFrame) -> None:
+        writer = placed.write.partitionBy(*_PLACE).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._rows, mode="overwrite")
+
+    def _scan(self, contents: _Contents, places: Iterable[Place]) -> DataFrame:
+        schema = StructType.fromJson(contents.schema).add(REMOVED, "boolean").add(_VERSION, "long")
+        for name in _PLACE:
+            schema.add(name, "integer")
+        if folders := [self._folder(*place) for place in places]:
+            return self.spark.read.schema(schema).option("basePath", self._rows).parquet(*folders)
+        columns = [F.lit(None).cast(one.dataType).alias(one.name) for one in schema]
+        return self.spark.range(0).select(*columns).limit(0)
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _partition(self, contents: _Contents) -> Column:
+        schema = StructType.fromJson(contents.schema)
+        keys = [F.col(key).cast(schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(len(contents.slots))).cast("int")
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*columns).limit(0)
+    def _folder(self, *place: int) -> str:
+        return "/".join([self._rows, *(f"{name}={value}" for name, value in zip(_PLACE, place))])
 
-    def _contents(self) -> _Contents | None:
-        note = self._bookmark.load()
-        return None if note is None else _Contents(**note)
+    def _bytes_in(self, *place: int) -> int:
+        fs, location = locate(self.spark, self._folder(*place))
+        return fs.getContentSummary(location).getLength()
 
-    def _existing_contents(self) -> _Contents:
-        contents = self._contents()
-        if contents is None:
+    def _contents(self, schema_if_new: StructType | None = None) -> _Contents:
+        if (note := self._bookmark.load()) is not None:
+            return _Contents(**note)
+        if schema_if_new is None:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        return contents
+        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MOST_PARTITIONS)
+        return _Contents(schema_if_new.jsonValue(), [[] for _ in range(partitions)])
 
-    def _save(self, contents: _Contents) -> None:
-        self._bookmark.save(asdict(contents))
+
+def _number_in(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])

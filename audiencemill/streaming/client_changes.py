@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from audiencemill.operators.filters import is_in
 from audiencemill.operators.ordered import over_earlier_rows, running_max
-from audiencemill.operators.skew import with_known_size
 from audiencemill.plans.audience import chosen_ids
 from audiencemill.plans.changes import EFFECT_ORDER, is_delete, latest_changes
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES
@@ -42,15 +41,23 @@ class AudienceMoves:
 
     A per-key state function would take all of a busy id's changes into one task. Here a
     change is compared with the running maximum of those that arrived before it, which
-    tells both whether it is stale and which state it meets.
+    tells both whether it is stale and which state it meets. The table starts with the
+    clients that are inside, and a batch reads only the partitions of its ids.
     """
 
     def __init__(self, clients: DataFrame, countries: Sequence[str], output: str) -> None:
         self.spark = clients.sparkSession
         self.countries = countries
-        ids = with_known_size(chosen_ids(clients, countries), "chosen_ids")
-        self.starting_inside = ids.withColumn("inside", F.lit(True))
         self.states = KeyedTable(self.spark, f"{output}/states", ["id"])
+        if not self.states.exists():
+            self.states.replace(
+                chosen_ids(clients, countries).select(
+                    "id",
+                    F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                    F.lit(None).cast("bigint").alias("change_id"),
+                    F.lit(True).alias("inside"),
+                )
+            )
         self.folder = f"{output}/table"
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,9 +85,7 @@ class AudienceMoves:
         changes = batch.select("id", "received_at", *EFFECT_ORDER, inside.alias("inside"))
 
         # Known states have no received_at, so they stand before the batch's changes.
-        known = self.starting_inside
-        if self.states.exists():
-            known = known.unionByName(self.states.read(), allowMissingColumns=True)
+        known = self.states.read(self.states.partitions_of(changes))
         touched = known.join(changes.select("id").distinct(), "id", "semi")
         timeline = changes.unionByName(touched, allowMissingColumns=True)
         newest = {"newest": running_max(F.struct(*EFFECT_ORDER, "inside"))}
