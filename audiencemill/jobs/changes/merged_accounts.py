@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.jobs.identity.links import survivors
-from audiencemill.operators.skew import lookup_join
+from audiencemill.operators.skew import lookup_join, with_known_size
 from audiencemill.plans.changes import client_rows_after, latest_changes
 from audiencemill.plans.extract import chosen_clients, kept_financials, pair_up
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
@@ -33,6 +33,8 @@ def extract_after_merges(
         .withColumns({"paid_under": F.col("id"), "id": F.coalesce("survivor_id", "id")})
         .drop("survivor_id", "hops")
     )
+    # Merges change which ids are hot. Stored, the records can be searched without a second join.
+    records = with_known_size(records, "merged_records")
     return pair_up(current, records, spec, like=(chosen, records))
 
 

@@ -22,7 +22,9 @@ from audiencemill.sources.workspace import materialize
 # A key with fewer rows than this is no burden to one task, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.audiencemill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
-_SMALLEST_HOT_SHARE = 1 / 2000
+# The finest share that the largest sketch Spark allows can find: half a partition of 50,000.
+_SMALLEST_HOT_SHARE = 1 / 100_000
+_REMEMBERED_SEARCHES = 64
 _ESTIMATED_BYTES_PER_HASH = 16
 # The search counts a sample in which the smallest hot key still has this many rows.
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
@@ -35,6 +37,8 @@ _BROADCAST_MARGIN = 8
 # For the hash of each hot key, the number of pieces that its rows are split into.
 HotKeys = dict[int, int]
 
+_searches: dict[tuple, HotKeys] = {}
+
 _LEFT_SALT = "_left_salt"
 _RIGHT_SALT = "_right_salt"
 
@@ -62,7 +66,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would overload a task.
 
     This reads the key columns once and shuffles only sketches. An input too small for a hot
-    key is not read at all, and a stream cannot be. At most 4,000 keys come back.
+    key is not read at all, and a stream cannot be. At most four keys per shuffle partition
+    come back, and a table that has not changed in size is not searched again.
     """
     settings = df.sparkSession.conf
     least_rows = max(1, int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
@@ -71,6 +76,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return {}
 
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    search = (hashes.semanticHash(), _estimated_bytes(hashes), partitions, least_rows)
+    if (hot := _searches.get(search)) is None:
+        if len(_searches) >= _REMEMBERED_SEARCHES:
+            _searches.clear()
+        hot = _searches[search] = _search(hashes, partitions, least_rows)
+    return hot
+
+
+def _search(hashes: DataFrame, partitions: int, least_rows: int) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
     frequent = frequent_values(hashes.sample(fraction, seed=0), F.col("hash"), share)
@@ -124,8 +138,10 @@ def lookup_join(
     return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys), {})
 
 
-def split_hot_rows(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    """Add a ``salt`` that deals a hot key's rows out over its pieces, and is 0 for other keys.
+def split_hot_rows(
+    df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str, least: int = 1
+) -> DataFrame:
+    """Add a ``salt`` that deals a hot key's rows out over its pieces, and others over ``least``.
 
     It hashes the row and its partition, which parts even identical rows. It depends on no
     row order and no random state, so a task that is run again after a lost executor sends
@@ -133,13 +149,15 @@ def split_hot_rows(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str)
     """
     hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     scatter = F.xxhash64(F.spark_partition_id(), *map(column, hashable))
-    pieces = _pieces(keys, hot)
+    pieces = _pieces(keys, hot, least)
     return df.withColumn(salt, F.when(pieces > 1, F.pmod(scatter, pieces).cast("int")).otherwise(0))
 
 
-def repeat_hot_rows(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+def repeat_hot_rows(
+    df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str, least: int = 1
+) -> DataFrame:
     """Repeat a hot key's rows under every ``salt`` that ``split_hot_rows`` can give it."""
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(keys, hot, least) - 1)))
 
 
 def _salted_join(
@@ -179,12 +197,12 @@ def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     return all(left_types.get(key.lower()) == right_types.get(key.lower()) for key in keys)
 
 
-def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
-    """Into how many pieces a row's key is split: 1 unless it is hot."""
+def _pieces(keys: Sequence[str], hot: HotKeys, least: int) -> Column:
+    """Into how many pieces a row's key is split: ``least`` unless it is hot."""
     hashes_by_pieces = defaultdict(list)
     for hashed, pieces in hot.items():
-        hashes_by_pieces[pieces].append(hashed)
+        hashes_by_pieces[max(pieces, least)].append(hashed)
     cases = [
         F.when(key_hash(keys).isin(hashes), pieces) for pieces, hashes in hashes_by_pieces.items()
     ]
-    return F.coalesce(*cases, F.lit(1))
+    return F.coalesce(*cases, F.lit(least))

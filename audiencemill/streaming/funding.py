@@ -33,6 +33,8 @@ from audiencemill.streaming.runner import (
 )
 
 WELCOME_DAYS = 7
+# Any id may turn hot after the stream has started, so all are spread over this many tasks.
+SALTS_PER_ID = 8
 
 
 def daily_totals(
@@ -64,13 +66,18 @@ def first_sightings(
 
 
 def early_funding(
-    sign_ups: DataFrame, records: DataFrame, countries: Sequence[str], hot: HotKeys
+    sign_ups: DataFrame,
+    records: DataFrame,
+    countries: Sequence[str],
+    hot: HotKeys,
+    salts: int = SALTS_PER_ID,
 ) -> DataFrame:
     """Pairs of a sign-up and a financial record from its first week.
 
     The join state is keyed by id and week, and a sign-up is kept under the two weeks it
     touches. So any busy id's records spread over many tasks, and a sign-up looks at two
-    weeks of them at most. The ``hot`` ids are salted as well.
+    weeks of them at most. Live records all share a week, so every id also gets ``salts``
+    salts, and the ``hot`` ids more.
     """
     spec = standard_spec(countries)
     clients = chosen_clients(sign_ups, spec.also_keeping(clients=["signed_up_at"]))
@@ -81,8 +88,8 @@ def early_funding(
     waiting = clients.dropna(subset=["id", "signed_up_at"]).withColumn("week", weeks)
     arriving = financials.dropna(subset=["id", "added_at"]).withColumn("week", _week("added_at"))
     pairs = (
-        repeat_hot_rows(waiting, ["id"], hot, "salt")
-        .join(split_hot_rows(arriving, ["id"], hot, "salt"), ["id", "week", "salt"])
+        repeat_hot_rows(waiting, ["id"], hot, "salt", salts)
+        .join(split_hot_rows(arriving, ["id"], hot, "salt", salts), ["id", "week", "salt"])
         .where(F.col("added_at").between(F.col("signed_up_at"), welcome_ends))
     )
     return with_output_names(
@@ -90,12 +97,13 @@ def early_funding(
     )
 
 
-def _hot_ids_at_first_start(backlog: DataFrame, output: str) -> HotKeys:
+def _salts_at_first_start(backlog: DataFrame, output: str) -> tuple[HotKeys, int]:
     """Salts are part of the stored state, so the first run's choice holds for all later ones."""
     bookmark = Bookmark(backlog.sparkSession, output)
     if bookmark.load() is None:
-        bookmark.save({"hot_ids": list(hot_keys(backlog, ["id"]).items())})
-    return dict(bookmark.load()["hot_ids"])
+        bookmark.save({"hot_ids": list(hot_keys(backlog, ["id"]).items()), "salts": SALTS_PER_ID})
+    chosen = bookmark.load()
+    return dict(chosen["hot_ids"]), chosen.get("salts", 1)
 
 
 def _week(moment: Column | str) -> Column:
@@ -144,6 +152,6 @@ def stream_signup_funding(
         watch_table(spark, table_path(data_dir, "client_records"), pace),
         watch_table(spark, table_path(data_dir, "financial_records"), pace),
         countries,
-        _hot_ids_at_first_start(read_table(spark, data_dir, "financial_records"), output),
+        *_salts_at_first_start(read_table(spark, data_dir, "financial_records"), output),
     )
     return append_to_table(pairs, output, pace)

@@ -16,7 +16,7 @@ from audiencemill.operators.ordered import (
     running_sum,
 )
 from audiencemill.operators.sketches import frequent_values
-from audiencemill.operators.skew import hot_keys, lookup_join, spread_join
+from audiencemill.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, lookup_join, spread_join
 from tests.support import bag, frame, physical_plan, settings
 
 
@@ -151,3 +151,11 @@ def test_the_asof_join_equals_a_search_through_all_events(spark, either_size):
         name="event",
     )
     assert bag(joined.select("k", "t", "event.n")) == bag([(*row, latest(*row)) for row in rows])
+
+
+def test_a_key_of_eight_partitions_is_split_however_many_there_are(spark):
+    # At 20,000 partitions, these two million rows are a hundred for each.
+    rows = spark.range(2_000_000).select(F.greatest("id", F.lit(799)).alias("k"))
+    many = {"spark.sql.shuffle.partitions": "20000", HOT_KEY_ROWS_SETTING: "400"}
+    with settings(spark, many):
+        assert list(hot_keys(rows, ["k"]).values()) in ([32], [64])

@@ -1,10 +1,11 @@
 """Streams fed in several deliveries, with stops and replayed batches in between."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from audiencemill.catalog import JOBS
@@ -16,7 +17,7 @@ from audiencemill.streaming.client_changes import stream_audience_moves
 from audiencemill.streaming.csv_extract import run_csv_stream
 from audiencemill.streaming.runner import STATE_SETTINGS, Pace
 from tests import awkward_data
-from tests.support import assert_matches_sql, bag, deliver, stopping_at
+from tests.support import assert_matches_sql, bag, deliver, files_in, settings, stopping_at
 
 STREAMED_TABLES = {
     "stream_client_state": ["client_updates"],
@@ -132,3 +133,53 @@ def test_a_lost_work_folder_stops_the_run(spark, tmp_path):
     Path(folder).rmdir()
     with pytest.raises(FileNotFoundError, match="new output"):
         workspace.companion_folder(spark, "inbox", str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["csv_load_table", "stream_csv_extract"])
+def test_no_card_number_is_left_on_disk(spark, tmp_path, monkeypatch, name):
+    # The card number is made up for the test.
+    card, data_dir = "9999000011112222", str(tmp_path / "data")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "kept" / "shared"))
+    archives = {
+        "client_csv_lines": ["id,first_name,last_name,email,country,signed_up_on,notes", "1,,,e,Netherlands"],
+        "financial_csv_lines": [FINANCIAL_HEADER.strip(), f"1,w,t,{card},5,", f'1,"w,",t,"{card}"'],
+    }
+    for table, lines in archives.items():
+        deliver(data_dir, table, [("a.csv", n, line, None) for n, line in enumerate(lines, 1)])
+    for _ in range(2):
+        loaded = JOBS[name](spark, data_dir, str(tmp_path / "kept" / "out"))
+        assert loaded.count() == 2 and card not in str(loaded.collect())
+    kept = [path for path in (tmp_path / "kept").rglob("*") if path.is_file()]
+    assert any(path.suffix == ".txt" for path in kept)
+    assert not any(card.encode() in path.read_bytes() for path in kept)
+
+
+def tasks_with_rows(output):
+    return sum(pq.read_metadata(path).num_rows > 0 for path in files_in(Path(output, "table")))
+
+
+def test_an_id_that_turns_hot_later_is_spread_in_the_sign_up_stream(spark, tmp_path, as_if_large):
+    data_dir, output, day = str(tmp_path / "data"), str(tmp_path / "out"), datetime(2024, 1, 1)
+    deliver(data_dir, "client_records", [(1, None, None, "e", "Netherlands", day, None)])
+    deliver(data_dir, "financial_records", [])
+    JOBS["stream_signup_funding"](spark, data_dir, output)
+    deliver(data_dir, "financial_records", [(1, f"w{n}", "t", None, None, day) for n in range(500)])
+    assert JOBS["stream_signup_funding"](spark, data_dir, output).count() == 500
+    assert tasks_with_rows(output) >= 4
+
+
+def test_an_id_that_turns_hot_later_is_spread_in_the_csv_stream(spark, tmp_path, as_if_large):
+    clients, inbox, output = tmp_path / "clients.csv", tmp_path / "inbox", str(tmp_path / "out")
+    clients.write_text("id,email,country\n1,e,France\n")
+    inbox.mkdir()
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_partitions):
+        run_csv_stream(spark, str(clients), str(inbox), standard_spec(["France"]), output)
+        for file in range(8):
+            lines = [f"1,wallet-{file}-{n},t,,,\n" for n in range(500)]
+            (inbox / f"{file}.csv").write_text(FINANCIAL_HEADER + "".join(lines))
+        pairs = run_csv_stream(spark, str(clients), str(inbox), standard_spec(["France"]), output)
+    assert pairs.count() == 4000 and tasks_with_rows(output) >= 4
