@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import redirect_stdout
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column
 from audiencemill.operators.filters import is_in, preview
-from audiencemill.plans.extract import STAGES, build_extract, check_fit
+from audiencemill.plans.extract import STAGES, build_extract, check_fit, chosen_clients, pair_up
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.session import run_together
 from audiencemill.sources.csv_files import naming_odd_headers, publish_csv, read_csv
@@ -24,6 +25,8 @@ from audiencemill.sources.workspace import materialize_measured, output_folder,
 
 log = logging.getLogger(__name__)
 
+_Counted = tuple[DataFrame, Callable[[], dict[str, int]]]
+
 
 @dataclass(frozen=True)
 class ExtractRun:
@@ -42,13 +45,17 @@ def run_extract(
     spec: ExtractSpec | None = None,
     single_file: bool = False,
     preview_rows: int = 20,
+    staged: bool = False,
 ) -> ExtractRun:
     """Write the countries' clients with their payment details as CSV, replacing earlier output.
 
-    Each input is parsed once and the join runs once; rows are counted as they pass. The
-    preview reads the written files. It goes to standard error, not to the log, which must
-    not keep personal data. A stopped run leaves no ``_SUCCESS`` marker and is replaced
-    whole by the next one.
+    One action parses, joins and writes, and rows are counted as they pass. Adaptive
+    execution splits a hot id's partition. If an executor is lost, the inputs' counts may
+    include rows that were read twice. ``staged`` first stores the parsed inputs, which keeps
+    those counts exact and lets ids that are hot on both sides be salted.
+
+    The preview reads the written files. It goes to standard error, not to the log, which
+    must not keep personal data. A stopped run leaves the earlier output as it was.
     """
     spec = (spec or standard_spec()).selecting(countries)
     check_apart(spark, output, [clients_path, financials_path])
@@ -60,13 +67,11 @@ def run_extract(
     check_fit(clients, financials, spec)
 
     written = Observation()
-    with scratch_scope(spark):
-        with naming_odd_headers():
-            clients, financials, counts = _parse_once(clients, financials, spec)
-        extract = build_extract(clients, financials, spec)
+    with scratch_scope(spark), naming_odd_headers():
+        extract, input_counts = (_from_stored if staged else _in_passing)(clients, financials, spec)
         extract = extract.observe(written, F.count("*").alias("joined"))
         rows = publish_csv(extract, output, single_file)
-    counts.update(written.get)
+        counts = {**input_counts(), **written.get}
 
     for stage in STAGES:
         log.info("Rows in stage %s: %d", stage, counts[stage])
@@ -77,10 +82,33 @@ def run_extract(
     return ExtractRun(rows, counts)
 
 
-def _parse_once(
-    clients: DataFrame, financials: DataFrame, spec: ExtractSpec
-) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """Both inputs as scratch tables, and the rows in the stages before the join.
+def _in_passing(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> _Counted:
+    """The extract straight from the files, and its inputs' counts once it has been written."""
+    rows, chosen = F.count("*"), F.count_if(is_in(spec.filter_column, spec.filter_values))
+    sides = [
+        (clients, Observation(), [rows.alias("clients"), chosen.alias("filtered")]),
+        (financials, Observation(), [rows.alias("financials")]),
+    ]
+    observed = [side.observe(seen, *metrics) for side, seen, metrics in sides]
+    # Looking for hot ids would parse the files again, so the search is given nothing to read.
+    nothing = clients.select(column(spec.clients_key)).limit(0)
+    extract = pair_up(chosen_clients(observed[0], spec), observed[1], spec, (nothing, nothing))
+
+    def counts() -> dict[str, int]:
+        found = {}
+        for side, seen, metrics in sides:
+            try:
+                found.update(seen.get)
+            except Py4JJavaError:
+                # Spark drops a join's inputs, with their counts, once one side proves empty.
+                found.update(side.agg(*metrics).first().asDict())
+        return found
+
+    return extract, counts
+
+
+def _from_stored(clients: DataFrame, financials: DataFrame, spec: ExtractSpec) -> _Counted:
+    """The extract from scratch tables of both inputs, and the rows in the stages before the join.
 
     The tables tell Spark the true sizes, and their keys can be searched for hot ids without
     parsing again. Counts taken during a write stay exact if an executor is lost.
@@ -96,7 +124,7 @@ def _parse_once(
         ),
         partial(materialize_measured, financials, "financials", financials=rows),
     )
-    return clients, financials, {**client_counts, **financial_counts}
+    return build_extract(clients, financials, spec), lambda: {**client_counts, **financial_counts}
 
 
 def client_extract(
@@ -106,10 +134,11 @@ def client_extract(
     countries: Sequence[str] = CAMPAIGN_COUNTRIES,
 ) -> DataFrame:
     """Run the CSV extract for the campaign's countries on the archived deliveries."""
-    clients_folder, financials_folder = run_together(
-        spark,
-        partial(restored_folder, spark, data_dir, "client_csv_lines"),
-        partial(restored_folder, spark, data_dir, "financial_csv_lines"),
-    )
     output = output_folder(spark, "client_extract", output)
-    return run_extract(spark, clients_folder, financials_folder, countries, output).rows
+    with scratch_scope(spark):
+        clients_folder, financials_folder = run_together(
+            spark,
+            partial(restored_folder, spark, data_dir, "client_csv_lines"),
+            partial(restored_folder, spark, data_dir, "financial_csv_lines"),
+        )
+        return run_extract(spark, clients_folder, financials_folder, countries, output).rows

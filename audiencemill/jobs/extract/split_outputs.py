@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from audiencemill.functions.text import non_empty
 from audiencemill.operators.skew import lookup_join
 from audiencemill.plans.extract import kept_clients, kept_financials, pair_up
 from audiencemill.plans.spec import standard_spec
-from audiencemill.sources.csv_files import read_written_csv, write_csv
-from audiencemill.sources.files import exists, write_text
+from audiencemill.sources.csv_files import read_written_csv, replace_csv_partitions, write_csv
+from audiencemill.sources.files import exists, matches_any, write_text
+from audiencemill.sources.outputs import clear_with_spark
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
 
@@ -60,7 +63,10 @@ def rewrite_country(
 def country_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The rows and clients of each country, counted in the files that lie in ``output``."""
     written = read_written_csv(spark, output, _EXTRACT_SCHEMA, recursiveFileLookup=True)
-    return _count_rows_and_clients(written, "country")
+    return written.groupBy("country").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("client_identifier").alias("client_count"),
+    )
 
 
 def serve_requests(
@@ -109,29 +115,29 @@ def _write_requests(
         wanted.select(*spec.clients_columns, "request_ids"), kept_financials(financials, spec), spec
     )
     rows = pairs.withColumn("request_id", F.explode("request_ids")).drop("request_ids")
+    replace_csv_partitions(rows, folder, "request_id")
 
-    # A request without rows gets no folder from Spark, so all start as a header alone.
+    counts = _count_pairs(wanted, kept_financials(financials, spec))
     header = ",".join(rows.drop("request_id").columns) + "\n"
-    folders = [f"{folder}/request_id={request_id}" for request_id in request_ids]
-    for path in folders:
-        if not exists(spark, path):
-            write_text(spark, f"{path}/part-header.csv", header)
-        else:
-            write_csv(rows.drop("request_id").limit(0), path, overwrite=True)
-    write_csv(
-        rows, folder, overwrite=True, partition_by=["request_id"], partitionOverwriteMode="dynamic"
-    )
-
-    written = read_written_csv(spark, folders, rows.schema, basePath=folder)
-    counts = _count_rows_and_clients(written, "request_id")
-    return requests.select("request_id").join(counts, "request_id", "left").fillna(0)
-
-
-def _count_rows_and_clients(written: DataFrame, key: str) -> DataFrame:
-    return written.groupBy(key).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("client_identifier").alias("client_count"),
-    )
+    for request_id in set(request_ids) - counts.keys():
+        # A request without rows gets no folder from Spark, so it is given a header alone.
+        path = f"{folder}/request_id={request_id}"
+        if matches_any(spark, f"{path}/part-[0-9]*"):
+            clear_with_spark(spark, path)
+        write_text(spark, f"{path}/part-header.csv", header)
+    ledger = [(request_id, *counts.get(request_id, (0, 0))) for request_id in request_ids]
+    names = StructType.fromDDL(_LEDGER_SCHEMA).names
+    return spark.createDataFrame(pa.table(list(zip(*ledger)), names)).coalesce(1)
+
+
+def _count_pairs(wanted: DataFrame, financials: DataFrame) -> dict[int, tuple[int, int]]:
+    """Each request's rows and clients, from the rows per id and without forming the pairs."""
+    per_client = wanted.select("id", F.explode("request_ids").alias("request_id"))
+    per_client = per_client.groupBy("id", "request_id").agg(F.count("*").alias("client_rows"))
+    records = financials.groupBy("id").agg(F.count("*").alias("records"))
+    totals = per_client.join(records, "id").groupBy("request_id")
+    totals = totals.agg(F.sum(F.col("client_rows") * F.col("records")), F.count("*"))
+    return {request_id: tuple(counts) for request_id, *counts in totals.collect()}
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:

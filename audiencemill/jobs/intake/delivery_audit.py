@@ -9,6 +9,7 @@ from audiencemill.functions.csv_lines import is_blank
 from audiencemill.operators.ordered import number_rows, over_earlier_rows, running_min
 from audiencemill.operators.skew import lookup_join
 from audiencemill.sources.tables import read_table
+from audiencemill.sources.workspace import materialize, materialize_measured
 
 _FILE = ["dataset", "file_name"]
 
@@ -17,16 +18,15 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     """Per ``dataset`` and file: its data and blank lines, and the file it is a copy of.
 
     Files are compared by a 128-bit fingerprint of their lines and the lines' places. It is
-    summed up in any order, so a file's lines are never gathered or sorted.
+    summed up in any order, so a file's lines are never gathered or sorted, and read once.
     """
-    is_body = F.col("line_no") > 1
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "place", "line_text")) for seed in (1, 2)]
-    files = _with_places(lines).groupBy(*_FILE).agg(
-        F.min("delivered_at").alias("delivered_at"),
-        F.count_if(is_body & ~is_blank("line_text")).alias("data_lines"),
-        F.count_if(is_body & is_blank("line_text")).alias("blank_lines"),
-        F.struct(F.count("*"), *fingerprint).alias("content"),
-    )
+    numbered = _per_file(lines.withColumn("place", F.col("line_no")))
+    files, measured = materialize_measured(numbered, "files", gapped=F.count_if("has_gaps"))
+    if measured["gapped"]:
+        # A line's place is its number unless the numbers have gaps; those files are read again.
+        gapped = lookup_join(lines, files.where("has_gaps"), _FILE, "semi")
+        renumbered = _per_file(number_rows(gapped, ["line_no"], "place", within=_FILE, like=lines))
+        files = materialize(files.where("NOT has_gaps").unionByName(renumbered), "files")
     order = ["delivered_at", "file_name"]
     first_copy = {"original": running_min(F.struct(*order))}
     return over_earlier_rows(files, ["dataset", "content"], order, first_copy).select(
@@ -38,16 +38,16 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_places(lines: DataFrame) -> DataFrame:
-    """Add each line's ``place`` in its file: its number, unless the numbers have gaps."""
-    numbering = lines.groupBy(*_FILE).agg((F.max("line_no") != F.count("*")).alias("has_gaps"))
-    with_gaps = numbering.where("has_gaps")
-    if with_gaps.isEmpty():
-        return lines.withColumn("place", F.col("line_no"))
-
-    whole = lookup_join(lines, with_gaps, _FILE, "anti").withColumn("place", F.col("line_no"))
-    gapped = lookup_join(lines, with_gaps, _FILE, "semi")
-    return whole.unionByName(number_rows(gapped, ["line_no"], "place", within=_FILE, like=lines))
+def _per_file(lines: DataFrame) -> DataFrame:
+    is_body = F.col("line_no") > 1
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "place", "line_text")) for seed in (1, 2)]
+    return lines.groupBy(*_FILE).agg(
+        F.min("delivered_at").alias("delivered_at"),
+        F.count_if(is_body & ~is_blank("line_text")).alias("data_lines"),
+        F.count_if(is_body & is_blank("line_text")).alias("blank_lines"),
+        F.struct(F.count("*"), *fingerprint).alias("content"),
+        (F.max("line_no") != F.count("*")).alias("has_gaps"),
+    )
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,8 +167,11 @@ def response_scores(spark: SparkSession, data_dir: str, output: str | None = Non
     """Score later mails by their chance of a response, with a model learned from earlier ones."""
     mails = read_table(spark, data_dir, "campaign_mails")
     features = mail_features(mails, *read_datasets(spark, data_dir), SCORED_FROM)
+    output = output_folder(spark, "response_scores", output)
+    if Bookmark(spark, output).load() is not None:
+        features = features.where("is_scored")
     features = materialize(features, "mail_features")
-    model = saved_model(features, output_folder(spark, "response_scores", output))
+    model = saved_model(features, output)
     scores = score(model, features)
     log.info("Response scores: %s", score_quality(scores))
     return scores

@@ -1,4 +1,7 @@
-"""The extract as one lazy plan: keep columns, filter, join, rename, drop."""
+"""The extract as one plan: keep columns, filter, join, rename, drop.
+
+Building it runs nothing, except that a large input's key column is searched once for hot ids.
+"""
 
 from __future__ import annotations
 

@@ -60,6 +60,6 @@ def test_lost_shuffle_files_change_no_count(spark, awkward_dir, as_if_large, tmp
     folders = [restored_folder(spark, awkward_dir, table) for table in tables]
     expected = run_extract(spark, *folders, ["Netherlands"], str(tmp_path)).counts
     with losing_shuffle_files(spark):
-        run = run_extract(spark, *folders, ["Netherlands"], str(tmp_path))
+        run = run_extract(spark, *folders, ["Netherlands"], str(tmp_path), staged=True)
     assert run.counts == expected
     assert run.counts["joined"] == run.rows.count() > 0

@@ -2,14 +2,15 @@
 
 import pytest
 
-from audiencemill.catalog import JOBS, stores_output
+from audiencemill.catalog import JOBS
+from audiencemill.jobs.extract.from_csv import run_extract
 from audiencemill.jobs.extract.from_tables import extract_from_tables
 from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import standard_spec
 from audiencemill.sources.csv_files import read_csv
-from tests.support import physical_plan, settings
-
-NOT_STORING = [name for name, job in JOBS.items() if not stores_output(job)]
+from audiencemill.sources.deliveries import restored_folder
+from tests import awkward_data
+from tests.support import counting_actions, files_in, physical_plan, settings, write_tables
 
 
 @pytest.fixture
@@ -47,8 +48,45 @@ def test_the_preview_sorts_nothing(spark, sample_dir):
     assert "TakeOrderedAndProject" in physical_plan(JOBS["preview_rows"](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", NOT_STORING)
-def test_no_cross_joins_and_no_python_per_row(spark, awkward_dir, as_if_large, name):
-    plan = physical_plan(JOBS[name](spark, awkward_dir))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+@pytest.mark.parametrize("name", JOBS)
+def test_no_step_has_a_cross_join_or_python_per_row(spark, awkward_dir, as_if_large, name):
+    with counting_actions(spark) as plans:
+        result = JOBS[name](spark, awkward_dir)
+    for plan in [*plans, physical_plan(result)]:
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan
+
+
+@pytest.mark.parametrize("countries", [["Netherlands"], ["Atlantis"], []])
+def test_the_extract_is_one_action_with_the_right_counts(
+    spark, awkward_dir, as_if_large, tmp_path, countries
+):
+    tables = ("client_csv_lines", "financial_csv_lines")
+    folders = [restored_folder(spark, awkward_dir, table) for table in tables]
+    with counting_actions(spark) as plans:
+        run = run_extract(spark, *folders, countries, str(tmp_path / "direct"), preview_rows=0)
+    if run.counts["joined"]:
+        assert sum("Scan csv" in plan for plan in plans) == 1
+    staged = run_extract(spark, *folders, countries, str(tmp_path / "staged"), staged=True)
+    assert run.counts == staged.counts
+
+
+def test_hot_ids_are_searched_once_per_table(spark, tmp_path, as_if_large):
+    data_dir = write_tables(tmp_path, awkward_data.tables(seed=5))
+    with counting_actions(spark) as plans:
+        for _ in range(3):
+            extract_from_tables(spark, data_dir, standard_spec())
+    assert len(plans) == 2
+
+
+def test_the_audit_fingerprints_the_lines_once(spark, sample_dir, as_if_large):
+    with counting_actions(spark) as plans:
+        JOBS["csv_delivery_audit"](spark, sample_dir).collect()
+    assert sum("line_text" in plan for plan in plans) == 1
+
+
+def test_requests_cost_neither_an_action_each_nor_a_file_per_task(spark, sample_dir, tmp_path):
+    with counting_actions(spark) as plans:
+        requests = JOBS["client_extract_requests"](spark, sample_dir, str(tmp_path)).count()
+    assert len(plans) < requests / 3
+    assert len(files_in(tmp_path / "extracts")) == requests
