@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from audiencemill.jobs.audience import cohorts, mailing, per_client, sizing
-from audiencemill.jobs.campaign import outcomes, pressure
+from audiencemill.jobs.campaign import lift, outcomes, pressure
 from audiencemill.jobs.changes import delta, history, merged_accounts
 from audiencemill.jobs.estimates import distributions, extract_size, reach
 from audiencemill.jobs.extract import (
@@ -19,13 +19,14 @@ from audiencemill.jobs.extract import (
     incremental,
     split_outputs,
     steps,
+    subject_access,
     upsert,
     validated,
     variants,
 )
 from audiencemill.jobs.identity import links
-from audiencemill.jobs.intake import branches, csv_tables, delivery_audit
-from audiencemill.jobs.learning import imputation, matching, responses, segments
+from audiencemill.jobs.intake import branches, csv_tables, delivery_audit, quality_gate
+from audiencemill.jobs.learning import forecast, imputation, matching, responses, segments
 from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings
 from audiencemill.streaming import client_changes, csv_extract, funding
 
@@ -54,6 +55,7 @@ _ALL: tuple[Job, ...] = (
     validated.client_extract_validated,
     variants.client_extract_aliases,
     variants.pseudonymised_extract,
+    subject_access.subject_access_export,
     branches.branch_intake,
     branches.csv_header_drift,
     branches.csv_column_types,
@@ -62,6 +64,7 @@ _ALL: tuple[Job, ...] = (
     csv_tables.csv_scan_columns,
     csv_tables.csv_sink_roundtrip,
     delivery_audit.csv_delivery_audit,
+    quality_gate.delivery_quality_gate,
     spellings.country_spellings,
     keys.unmatched_ids,
     keys.join_fanout,
@@ -90,6 +93,7 @@ _ALL: tuple[Job, ...] = (
     outcomes.campaign_attribution,
     outcomes.mails_after_opt_out,
     pressure.mail_pressure,
+    lift.campaign_lift,
     distributions.approx_hot_keys,
     distributions.approx_amount_percentiles,
     extract_size.approx_extract_size,
@@ -98,6 +102,7 @@ _ALL: tuple[Job, ...] = (
     matching.client_match_model,
     responses.response_scores,
     segments.client_segments,
+    forecast.client_value_forecast,
     client_changes.stream_client_state,
     client_changes.stream_audience_moves,
     csv_extract.stream_csv_extract,
