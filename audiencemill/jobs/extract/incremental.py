@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,34 +26,39 @@ def top_up(
     clients: DataFrame,
     financials: DataFrame,
     spec: ExtractSpec,
-    cut_off: datetime | None,
+    cut_offs: Sequence[datetime | None],
     output: str,
-) -> bool:
-    """Append the pairs that became complete between the last cut-off and this one.
+) -> int:
+    """Append the new pairs in a run per cut-off, and return how many runs that took.
 
-    Clients are dated by ``signed_up_at`` and financial rows by ``added_at``, so a cut-off
-    should lie far enough back for late rows to have arrived. None closes the extract with
-    everything that is left. Each run writes its own folder and then saves the bookmark:
-    a stopped run is written over, and a finished one is skipped and returns False.
+    Both inputs are tables that grow by files. A run sees the rows dated before its cut-off,
+    by ``signed_up_at`` and ``added_at``; None sees all. It notes the files that were there,
+    and rows in other files are new to the next run whatever their date, so no late row is
+    lost. Cut-offs that were reached before are skipped, but new files always get a run.
+
+    Each run writes its own folder and then saves the bookmark, so a stopped one is written over.
     """
     bookmark = Bookmark(clients.sparkSession, output)
-    last = bookmark.load()
-    since = last and last["cut_off"] and datetime.fromisoformat(last["cut_off"])
-    if last and (since is None or (cut_off is not None and cut_off <= since)):
-        log.info("The extract already covers the cut-off %s", cut_off)
-        return False
-
-    new_clients = clients.where(_arrived("signed_up_at", since, cut_off))
-    pairs = build_extract(new_clients, financials.where(_arrived("added_at", None, cut_off)), spec)
-    if last:
-        old_clients = clients.where(_arrived("signed_up_at", None, since))
-        new_records = financials.where(_arrived("added_at", since, cut_off))
-        pairs = pairs.unionByName(build_extract(old_clients, new_records, spec))
-
-    run_no = last["run_no"] + 1 if last else 1
-    publish_table(pairs, f"{output}/run_no={run_no}")
-    bookmark.save({"run_no": run_no, "cut_off": cut_off and cut_off.isoformat()})
-    return True
+    last = bookmark.load() or {"run_no": 0, "cut_off": None, "files": [{}, {}]}
+    first_run_no = last["run_no"]
+    files = [_files_of(rows, seen) for rows, seen in zip((clients, financials), last["files"])]
+
+    for position, wanted in enumerate(cut_offs, 1):
+        since = datetime.fromisoformat(last["cut_off"]) if last["run_no"] else datetime.min
+        cut_off = max(wanted or datetime.max, since)
+        if cut_off == since and (files == last["files"] or position < len(cut_offs)):
+            log.info("The extract already covers the cut-off %s", wanted)
+            continue
+        old_clients, new_clients = _split(clients, "signed_up_at", last["files"][0], since, cut_off)
+        _, new_records = _split(financials, "added_at", last["files"][1], since, cut_off)
+        pairs = build_extract(new_clients, financials.where(_before("added_at", cut_off)), spec)
+        if last["run_no"]:
+            pairs = pairs.unionByName(build_extract(old_clients, new_records, spec))
+
+        last = {"run_no": last["run_no"] + 1, "cut_off": cut_off.isoformat(), "files": files}
+        publish_table(pairs, f"{output}/run_no={last['run_no']}")
+        bookmark.save(last)
+    return last["run_no"] - first_run_no
 
 
 def read_topped_up(spark: SparkSession, output: str) -> DataFrame:
@@ -65,11 +70,29 @@ def read_topped_up(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.option("basePath", output).parquet(*runs)
 
 
-def _arrived(date: str, since: datetime | None, before: datetime | None) -> Column:
-    condition = F.col(date) >= timestamp_literal(since) if since else F.lit(True)
-    if before is None:
-        return condition | F.col(date).isNull()
-    return condition & (F.col(date) < timestamp_literal(before))
+def _files_of(rows: DataFrame, seen: Mapping[str, int]) -> dict[str, int]:
+    """The size of each file behind ``rows``. The files ``seen`` before must be unchanged."""
+    files = dict(rows.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
+    for path, size in seen.items():
+        if files.get(path) != size:
+            raise ValueError(f"{path} was changed or removed; build the extract in a new output")
+    return files
+
+
+def _split(
+    rows: DataFrame, date: str, seen: Mapping[str, int], since: datetime, cut_off: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that the last run saw, and those that only this run sees."""
+    in_seen_file = F.col("_metadata.file_path").isin(list(seen))
+    is_new = ~in_seen_file | ~_before(date, since)
+    if since != datetime.max:
+        is_new |= F.col(date).isNull()
+    old = rows.where(in_seen_file & _before(date, since))
+    return old, rows.where(is_new & _before(date, cut_off))
+
+
+def _before(date: str, cut_off: datetime) -> Column:
+    return F.lit(True) if cut_off == datetime.max else F.col(date) < timestamp_literal(cut_off)
 
 
 def client_extract_incremental(
@@ -81,7 +104,5 @@ def client_extract_incremental(
 ) -> DataFrame:
     """Build the stored extract in several runs, each appending only the pairs that are new."""
     output = output_folder(spark, "client_extract_incremental", output)
-    clients, financials = read_datasets(spark, data_dir)
-    for cut_off in cut_offs:
-        top_up(clients, financials, standard_spec(countries), cut_off, output)
+    top_up(*read_datasets(spark, data_dir), standard_spec(countries), cut_offs, output)
     return read_topped_up(spark, output)

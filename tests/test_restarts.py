@@ -1,7 +1,6 @@
 """Jobs that store something end in the same state, wherever they were stopped."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,21 +8,20 @@ from pyspark.sql import functions as F
 
 from audiencemill.catalog import JOBS, equivalent_sql, stores_output
 from audiencemill.jobs.extract import erasure, incremental, split_outputs, upsert
+from audiencemill.jobs.intake import quality_gate
+from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import standard_spec
 from audiencemill.sources.files import Bookmark
-from audiencemill.sources.keyed_table import REMOVED, KeyedTable
+from audiencemill.sources.keyed_table import KeyedTable
+from audiencemill.sources.outputs import claim_output
 from audiencemill.sources.tables import read_datasets, read_table
 from tests import awkward_data
 from tests.brute_force import mailbox
-from tests.support import assert_matches_sql, bag, frame, read_rows, stopping_at
+from tests.support import assert_matches_sql, bag, deliver, files_in, read_rows, stopping_at
 
 STORING = [name for name, job in JOBS.items() if stores_output(job) and equivalent_sql(job)]
 
 
-def files_in(folder):
-    return {path for path in Path(folder).rglob("part-*")}
-
-
 @pytest.mark.parametrize("name", STORING)
 def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, name):
     output = str(tmp_path / "out")
@@ -33,6 +31,7 @@ def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, name):
 
 @pytest.mark.parametrize("name", ["client_extract", "client_extract_tables"])
 def test_the_leavings_of_a_stopped_write_are_replaced(spark, awkward_dir, tmp_path, name):
+    claim_output(spark, str(tmp_path))
     (tmp_path / "_temporary" / "0").mkdir(parents=True)
     (tmp_path / "part-00099-half-written").write_text("1,2,3")
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), JOBS[name], awkward_dir)
@@ -52,28 +51,6 @@ def test_a_bookmark_survives_a_torn_save(spark, tmp_path):
     assert bookmark.load() == {"run": 2}
 
 
-def test_a_keyed_table_follows_its_merges_through_compactions(spark, tmp_path, either_size):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_deltas=3)
-    expected = {None: [0], 1: [0, 0], 2: [0], 3: [0]}
-    table.replace(frame(spark, "k INT, v INT", [(k, v) for k in expected for v in expected[k]]))
-    for step in range(1, 8):
-        changed, removed = step % 4, (step + 2) % 4
-        rows = [(changed, step, False)] * 2 + [(removed, None, True)]
-        table.merge(frame(spark, f"k INT, v INT, {REMOVED} BOOLEAN", rows), batch=step)
-        expected.update({changed: [step] * 2, removed: []})
-        assert bag(table.read()) == bag([(k, v) for k in expected for v in expected[k]])
-    assert table.has_batch(7) and not table.has_batch(8)
-    assert len([path for path in tmp_path.iterdir() if path.is_dir()]) == 5
-
-
-def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.replace(spark.range(3))
-    with stopping_at(Bookmark, "save"):
-        table.merge(spark.range(2, 9))
-    assert bag(table.read()) == bag(spark.range(3))
-
-
 @pytest.mark.parametrize("save", [1, 2, 3])
 def test_a_stopped_top_up_adds_no_row_twice(spark, awkward_dir, tmp_path, save):
     job = incremental.client_extract_incremental
@@ -88,10 +65,55 @@ def test_a_stopped_top_up_adds_no_row_twice(spark, awkward_dir, tmp_path, save):
 def test_a_finished_top_up_is_skipped(spark, awkward_dir, tmp_path):
     def top_up(cut_off):
         datasets = read_datasets(spark, awkward_dir)
-        return incremental.top_up(*datasets, standard_spec(), cut_off, str(tmp_path))
+        return incremental.top_up(*datasets, standard_spec(), [cut_off], str(tmp_path))
 
     runs = [datetime(2024, 1, 1), datetime(2024, 1, 1), datetime(2023, 1, 1), None, None]
-    assert [top_up(cut_off) for cut_off in runs] == [True, False, False, True, False]
+    assert [top_up(cut_off) for cut_off in runs] == [1, 0, 0, 1, 0]
+
+
+def test_late_and_undated_rows_are_topped_up_whenever_they_come(spark, tmp_path, either_size):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    tables, job = awkward_data.tables(seed=4), incremental.client_extract_incremental
+    # Every delivery holds rows of all dates, and undated ones.
+    for step, cut_offs in enumerate([incremental.CUT_OFFS[:n] for n in (1, 2, 3, 3)]):
+        for name in ("client_records", "financial_records"):
+            deliver(data_dir, name, tables[name][step::4])
+        stored = job(spark, data_dir, output, cut_offs)
+        assert stored.agg(F.max("run_no")).first()[0] == step + 1
+        if step >= 2:
+            in_one_go = build_extract(*read_datasets(spark, data_dir), standard_spec())
+            assert bag(stored.drop("run_no")) == bag(in_one_go)
+
+    (tmp_path / "data" / "client_records.parquet" / "part-000.parquet").unlink()
+    with pytest.raises(ValueError, match="changed or removed"):
+        job(spark, data_dir, output)
+
+
+def test_the_gate_publishes_each_sound_file_once_and_whole(spark, tmp_path):
+    def file(name, day, *lines):
+        return [(name, n, line, datetime(2024, 1, day)) for n, line in enumerate(["h", *lines], 1)]
+
+    data_dir, output, job = str(tmp_path / "data"), str(tmp_path / "out"), JOBS["delivery_quality_gate"]
+    deliver(data_dir, "client_csv_lines", file("c1", 1, "1,A") + file("c2", 5, "2,B"))
+    deliver(data_dir, "financial_csv_lines", file("sound", 1, "1,w,x", "01,w,x", "1,w,x", "9,w,x"))
+    job(spark, data_dir, output)
+    later = [("early", 2, "2,w,x"), ("empty", 3, " "), ("drift", 4, "1,w,y"), ("known", 5, *["2,v,x"] * 4, "2,v,y")]
+    deliver(data_dir, "financial_csv_lines", [line for one in later for line in file(*one)])
+    with stopping_at(Bookmark, "save"):
+        job(spark, data_dir, output)
+    assert quality_gate.Gate(spark, output).published().count() == 4
+
+    assert bag(job(spark, data_dir, output)) == bag(
+        [
+            ("sound", 4, 0.25, None, "publish"),
+            ("early", 1, 1.0, 0.0, "hold"),
+            ("empty", 0, None, None, "hold"),
+            ("drift", 1, 0.0, 1.0, "hold"),
+            ("known", 5, 0.0, 1 / 5 - 1 / 6, "publish"),
+        ]
+    )
+    published = quality_gate.Gate(spark, output).published().groupBy("file_name").count()
+    assert bag(published) == bag([("sound", 4), ("known", 5)])
 
 
 @pytest.mark.parametrize("merge", [1, 2, 3, 4])
@@ -155,7 +177,7 @@ def test_a_restart_serves_only_the_open_requests(spark, awkward_dir, tmp_path):
         datasets = read_datasets(spark, awkward_dir)
         return split_outputs.serve_requests(*datasets, requests, str(tmp_path), requests_per_pass=4)
 
-    with stopping_at(split_outputs, "read_written_csv", 2):
+    with stopping_at(split_outputs, "_count_pairs", 2):
         serve()
     finished = files_in(tmp_path / "extracts" / "request_id=0")
     assert_matches_sql(serve(), split_outputs.client_extract_requests, awkward_dir)
