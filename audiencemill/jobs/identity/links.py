@@ -13,7 +13,13 @@ from audiencemill.functions.text import (
     fully_matches,
     mailbox,
 )
-from audiencemill.operators.graphs import follow_to_end, groups_of, shared_tokens, star_edges
+from audiencemill.operators.graphs import (
+    EDGES_PER_TASK,
+    follow_to_end,
+    groups_of,
+    shared_tokens,
+    star_edges,
+)
 from audiencemill.operators.similarity import one_edit_pairs
 from audiencemill.operators.skew import lookup_join, spread_join, with_known_size
 from audiencemill.plans.changes import is_delete, latest_changes
@@ -69,7 +75,9 @@ def mailboxes_one_typo_apart(mailboxes: DataFrame) -> DataFrame:
     )
 
 
-def linked_groups(clients: DataFrame, financials: DataFrame) -> DataFrame:
+def linked_groups(
+    clients: DataFrame, financials: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every id with the group that shared mailboxes and wallets chain it into."""
     mailboxes = clients.select("id", mailbox("email").alias("token")).where(
         F.col("token") != FILLER_MAILBOX
@@ -79,7 +87,7 @@ def linked_groups(clients: DataFrame, financials: DataFrame) -> DataFrame:
     )
     edges = star_edges(mailboxes.dropna(), "token").union(star_edges(wallets.dropna(), "token"))
     ids = clients.select("id").union(financials.select("id")).dropna().distinct()
-    return groups_of(ids, edges)
+    return groups_of(ids, edges, edges_per_task)
 
 
 def surviving_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,77 +22,83 @@ log = logging.getLogger(__name__)
 HELD_OUT_FROM = datetime(2024, 7, 1)
 # Clues are hashed into this many features, which bounds the model whatever the data.
 FEATURES = 2**15
+# The weights that are tried for the names; the first stands if nothing can be set aside.
+NAME_WEIGHTS = (0.2, 0.1, 0.3, 0.5, 1.0)
 
 
 def client_clues(
     clients: DataFrame, financials: DataFrame, aliases: DataFrame, held_out_from: datetime
 ) -> DataFrame:
-    """Per id: its ``known_country``, whether it is ``held_out``, and ``clues`` to learn from.
+    """Per id: its ``known_country``, whether it is ``held_out``, ``clues`` and ``name_clues``.
 
-    The clues come from the mail domain, the names and the card types. The country is not
-    among them, and has no say in which of an id's rows they are taken from.
+    The clues come from every mail domain, name and card type that the id has. The country is
+    not among them. They are hashed to numbers, so even the busiest id has a bounded set.
     """
-    spelt = clients.dropna(subset="id").withColumn("spelling", lookup_form("country"))
-    resolved = lookup_join(spelt.drop("country", "notes"), aliases, ["spelling"], "left")
+    known = clients.dropna(subset="id")
+    spelt = known.select("id", "signed_up_at", lookup_form("country").alias("spelling"))
     is_recent = F.min("signed_up_at") >= timestamp_literal(held_out_from)
-    people = resolved.groupBy("id").agg(
+    people = lookup_join(spelt, aliases, ["spelling"], "left").groupBy("id")
+    people = people.agg(
         F.min("country").alias("known_country"),
         F.coalesce(is_recent, F.lit(False)).alias("held_out"),
-        F.max(email_domain(mailbox("email"))).alias("domain"),
-        F.max(lookup_form("first_name")).alias("first_name"),
-        F.max(lookup_form("last_name")).alias("last_name"),
-    )
-    card_type = non_empty(lookup_form("cc_t"))
-    cards = financials.groupBy("id").agg(F.min(card_type).alias("a"), F.max(card_type).alias("b"))
-
-    clues = F.array(
-        # The ending, such as "nl.example", also speaks for domains that were never seen.
-        _clue("domain", F.col("domain")),
-        _clue("ending", F.substring_index("domain", ".", -2)),
-        # Whole names are too rare to learn from, but a syllable shows their language.
-        _clue("first", F.left("first_name", F.lit(3))),
-        _clue("last", F.right("last_name", F.lit(3))),
-        _clue("card", F.col("a")),
-        _clue("card", F.col("b")),
-    )
-    return people.join(cards, "id", "left").select(
-        "id", "known_country", "held_out", F.array_distinct(F.array_compact(clues)).alias("clues")
     )
 
+    domain = email_domain(mailbox("email"))
+    # The ending, such as "nl.example", also speaks for domains that were never seen.
+    of_email = F.array(_clue("domain", domain), _clue("ending", F.substring_index(domain, ".", -2)))
+    of_names = F.concat(_name_clues("first_name"), _name_clues("last_name"))
+    card = _clue("card", non_empty(lookup_form("cc_t")))
+    clues = {
+        "clues": known.select("id", F.explode(of_email)).union(financials.select("id", card)),
+        "name_clues": known.select("id", F.explode(of_names)),
+    }
+    for name, rows in clues.items():
+        per_id = rows.toDF("id", name).groupBy("id").agg(F.collect_set(name).alias(name))
+        people = people.join(per_id, "id", "left").withColumn(name, F.coalesce(name, F.array()))
+    return people
+
 
 def impute_countries(people: DataFrame) -> DataFrame:
     """Add ``predicted_country`` and ``confidence`` to every row of ``client_clues``.
 
-    The model is naive Bayes, which is trained by counting in a single pass. It learns from
-    the ids that have a known country and are not held out.
+    The model is naive Bayes, which is trained by counting. It learns from the ids that have a
+    known country and are not held out. The runs of letters in a name overlap and would drown
+    the other clues, so they get a weight, chosen on a tenth of those ids that is set aside.
     """
     is_example = F.col("known_country").isNotNull() & ~F.col("held_out")
+    set_aside = F.xxhash64("id") % 10 == 0
     # The known countries are those of the alias lookup, so their set is small.
     people, measured = materialize_measured(
-        people, "clues", countries=F.collect_set(F.when(is_example, F.col("known_country")))
+        people,
+        "clues",
+        countries=F.collect_set(F.when(is_example, F.col("known_country"))),
+        not_aside=F.collect_set(F.when(is_example & ~set_aside, F.col("known_country"))),
     )
     countries = sorted(measured["countries"])
+    result = ["id", "known_country", "held_out"]
     if not countries:
-        return people.drop("clues").select(
-            "*",
+        return people.select(
+            *result,
             F.lit(None).cast("string").alias("predicted_country"),
             F.lit(None).cast("double").alias("confidence"),
         )
+    if len(measured["not_aside"]) < len(countries):
+        set_aside = F.lit(False)
 
-    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES)
-    features = hasher.transform(people)
     label = F.array_position(F.lit(countries), F.col("known_country")) - 1
-    model = NaiveBayes(smoothing=0.01).fit(features.where(is_example).withColumn("label", label))
-
-    scored = model.transform(features).withColumn("chances", vector_to_array("probability"))
-    confidence = F.array_max("chances")
-    likeliest = F.array_position("chances", confidence).cast("int")
+    scored = people.withColumn("label", label)
+    for clues in ("clues", "name_clues"):
+        scored = _with_evidence(scored, clues, is_example & ~set_aside)
+    hits = [F.count_if(_likeliest(_log_odds(w)) == F.col("label") + 1) for w in NAME_WEIGHTS]
+    hits = scored.where(is_example & set_aside).agg(*hits).first()
+    weight = NAME_WEIGHTS[hits.index(max(hits))]
+
+    scored = scored.withColumn("odds", _log_odds(weight)).withColumn("best", F.array_max("odds"))
+    total = F.aggregate("odds", F.lit(0.0), lambda sum_, odds: sum_ + F.exp(odds - F.col("best")))
     return scored.select(
-        "id",
-        "known_country",
-        "held_out",
-        F.element_at(F.lit(countries), likeliest).alias("predicted_country"),
-        confidence.alias("confidence"),
+        *result,
+        F.element_at(F.lit(countries), _likeliest(F.col("odds"))).alias("predicted_country"),
+        (1 / total).alias("confidence"),
     )
 
 
@@ -114,8 +120,34 @@ def held_out_accuracy(predictions: DataFrame) -> dict[str, float | None]:
     return report.collect()[0].asDict()
 
 
+def _with_evidence(people: DataFrame, clues: str, is_example: Column) -> DataFrame:
+    """Replace a column of clues by its log likelihood under each country; add the ``priors``."""
+    features = HashingTF(inputCol=clues, outputCol="features", numFeatures=FEATURES).transform(people)
+    model = NaiveBayes(smoothing=0.1, probabilityCol="", predictionCol="").fit(features.where(is_example))
+    priors = F.lit(model.pi.toArray().tolist())
+    evidence = F.zip_with(vector_to_array("rawPrediction"), priors, lambda raw, prior: raw - prior)
+    scored = model.transform(features).withColumns({clues: evidence, "priors": priors})
+    return scored.drop("features", "rawPrediction")
+
+
+def _log_odds(name_weight: float) -> Column:
+    each = F.arrays_zip("priors", "clues", "name_clues")
+    return F.transform(each, lambda one: one.priors + one.clues + name_weight * one.name_clues)
+
+
+def _likeliest(odds: Column) -> Column:
+    return F.array_position(odds, F.array_max(odds)).cast("int")
+
+
 def _clue(kind: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{kind}:"), value)
+    return F.when(value.isNotNull(), F.pmod(F.xxhash64(F.lit(kind), value), F.lit(FEATURES)))
+
+
+def _name_clues(name: str) -> Column:
+    """Every run of three letters in a name. Whole names are too rare to learn from."""
+    marked = F.concat(F.lit("<"), lookup_form(name), F.lit(">"))
+    runs = F.regexp_extract_all(F.coalesce(marked, F.lit("")), F.lit("(?=(...))"), 1)
+    return F.transform(runs, lambda run: _clue(name, run))
 
 
 def country_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,109 +1,68 @@
 """How much each kind of agreement says about two ids being one person.
 
-This is the model of Fellegi and Sunter (1969), fitted without labels. Its input is not
-pairs but their number for each pattern of agreement, which is 32 figures in all.
+The model is a logistic regression on the levels at which a pair agrees. It starts from weights
+that reflect common sense, and staff's verdicts on reviewed pairs move them. Its input is not
+pairs but their number for each combination of levels, a few thousand figures at most.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-FIELDS = ("first_name", "last_name", "mailbox", "card", "wallet")
-# A pattern is a bit mask of the fields on which two ids agree.
-PATTERNS = range(2 ** len(FIELDS))
-# Taken as independent of each other. The two names go together, as they share a language.
-_EVIDENCE = (0b00011, 0b00100, 0b01000, 0b10000)
-_EM_STEPS = 200
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NAME_LEVELS = {"different": -2.0, "unknown": 0.0, "one_edit": 1.5, "equal": 2.0}
+# Each field's levels with their starting log odds. A shared value is held by a "pair" of ids,
+# by a "few" or by "many", and says less the more ids have it.
+STARTING_WEIGHTS = {
+    "first_name": _NAME_LEVELS,
+    "last_name": _NAME_LEVELS,
+    "mailbox": {"many": 3.0, "few": 4.5, "pair": 5.0},
+    "similar_mailbox": {"many": 1.0, "few": 3.0, "pair": 3.5},
+    "card": {"many": 1.0, "few": 3.5, "pair": 4.0},
+    "wallet": {"many": 0.0, "few": 1.5, "pair": 2.5},
+}
+FIELDS = tuple(STARTING_WEIGHTS)
+_STARTING_BIAS = -5.5
+_TERMS = [(field, level) for field in FIELDS for level in STARTING_WEIGHTS[field]]
+# How far, as a variance, a weight is expected to lie from its start.
+_SPREAD = 2.0
+_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """For each pattern: the pairs that show it, and the probability that one is a match."""
+    """The log odds of a match: ``bias`` plus the weight of each field's level."""
 
-    pairs: dict[int, int]
-    probability: dict[int, float]
+    bias: float
+    weights: dict[tuple[str, str], float]
 
-    def rules(self, threshold: float) -> list[int]:
-        """The smallest patterns for which agreeing on at least that much is a likely match."""
-        likely = [
-            pattern
-            for pattern in PATTERNS
-            if self.pairs[pattern] and self.probability[pattern] >= threshold
+    def probability(self) -> Column:
+        """The probability of a match, for rows that have a column of levels for each field."""
+        terms = [
+            F.when(F.col(field) == level, weight).otherwise(0.0)
+            for (field, level), weight in self.weights.items()
         ]
-        return [
-            pattern
-            for pattern in likely
-            if not any(other != pattern and _includes(pattern, other) for other in likely)
-        ]
-
-    def expected_quality(self, threshold: float) -> dict[str, float | None]:
-        """The pairs that the rules link, and the precision and recall that the model expects."""
-        rules = self.rules(threshold)
-        linked = [p for p in PATTERNS if any(_includes(p, rule) for rule in rules)]
-        matches = {p: self.pairs[p] * self.probability[p] for p in PATTERNS}
-        found, pairs = sum(matches[p] for p in linked), sum(self.pairs[p] for p in linked)
-        return {
-            "linked_pairs": pairs,
-            "precision": found / pairs if pairs else None,
-            "recall": found / sum(matches.values()) if pairs else None,
-        }
-
-
-def fields_of(pattern: int) -> list[str]:
-    return [name for bit, name in enumerate(FIELDS) if pattern >> bit & 1]
-
-
-def fit(pairs_agreeing_on: Mapping[int, int]) -> MatchModel:
-    """Fit the model to the number of pairs that agree on at least each pattern's fields.
-
-    Nearly all pairs are strangers, so chance agreement is the share among all pairs. What
-    is left to learn, by expectation maximisation, is the class of pairs that agree on
-    several things at once more often than chance allows.
-    """
-    pairs = _exact_counts(pairs_agreeing_on)
-    chance = _level_shares(pairs)
-    total = sum(pairs.values())
-    probability = {p: float(sum(p & bits != 0 for bits in _EVIDENCE) > 1) for p in PATTERNS}
-    for _ in range(_EM_STEPS):
-        matches = {p: pairs[p] * probability[p] for p in PATTERNS}
-        found = sum(matches.values())
-        if not found:
-            break
-        among_matches = _level_shares(matches)
-        for p in PATTERNS:
-            as_match = found * _likelihood(among_matches, p)
-            by_chance = (total - found) * _likelihood(chance, p)
-            probability[p] = as_match / (as_match + by_chance) if as_match else 0.0
-    return MatchModel(pairs, probability)
-
-
-def _includes(pattern: int, part: int) -> bool:
-    return pattern & part == part
-
-
-def _exact_counts(at_least: Mapping[int, int]) -> dict[int, int]:
-    """The pairs that agree on a pattern's fields and no others, by inclusion and exclusion."""
-    return {
-        pattern: sum(
-            (-1) ** (wider ^ pattern).bit_count() * at_least.get(wider, 0)
-            for wider in PATTERNS
-            if _includes(wider, pattern)
-        )
-        for pattern in PATTERNS
-    }
-
-
-def _level_shares(weights: Mapping[int, float]) -> dict[tuple[int, int], float]:
-    """For each piece of evidence, how the weight divides over its levels."""
-    total = sum(weights.values()) or 1
-    shares: dict[tuple[int, int], float] = {}
-    for pattern, weight in weights.items():
-        for bits in _EVIDENCE:
-            shares[bits, pattern & bits] = shares.get((bits, pattern & bits), 0) + weight / total
-    return shares
-
-
-def _likelihood(shares: Mapping[tuple[int, int], float], pattern: int) -> float:
-    return math.prod(shares[bits, pattern & bits] for bits in _EVIDENCE)
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
+
+
+def fit(patterns: Iterable[Mapping]) -> MatchModel:
+    """The likeliest model for patterns of levels, each with its ``pairs`` and ``matches``."""
+    patterns = list(patterns)
+    start = np.array([_STARTING_BIAS, *(STARTING_WEIGHTS[field][level] for field, level in _TERMS)])
+    design = np.array(
+        [[1, *(one[field] == level for field, level in _TERMS)] for one in patterns], float
+    ).reshape(-1, len(start))
+    pairs, matches = (np.array([one[name] for one in patterns]) for name in ("pairs", "matches"))
+
+    weights = start
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        slope = design.T @ (matches - pairs * chance) - (weights - start) / _SPREAD
+        curvature = design.T * (pairs * chance * (1 - chance)) @ design
+        step = np.linalg.solve(curvature + np.eye(len(start)) / _SPREAD, slope)
+        weights = weights + step / max(1, np.abs(step).max())
+    return MatchModel(float(weights[0]), dict(zip(_TERMS, weights[1:].tolist())))

@@ -1,14 +1,15 @@
 """Finding the client ids that are one person, and merging their records.
 
-No pairs of ids are compared. Every kind of similarity is first made into a value that
-similar ids share. Pairs can then be counted from group sizes, which is all that the model
-needs, and each rule it learns is a plain grouping. So no candidate is cut off, and a
-filler that thousands of ids share costs no more than its rows.
+Two ids are compared if they directly share a mailbox, a card or a wallet, or have mailboxes one
+typo apart. All their names are then compared, with one typo allowed. A value that thousands of
+ids share is split by name, and where even that leaves many, each id is compared with the first
+only. So the pairs grow with the ids and not with their square.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +24,22 @@ from audiencemill.functions.text import (
 )
 from audiencemill.jobs.identity.links import mailboxes_one_typo_apart
 from audiencemill.jobs.learning import match_weights
-from audiencemill.jobs.learning.match_weights import FIELDS, PATTERNS, MatchModel, fields_of
-from audiencemill.operators.graphs import connected_components, groups_of, star_edges
-from audiencemill.operators.skew import lookup_join
-from audiencemill.sources.tables import read_datasets
-from audiencemill.sources.workspace import materialize, materialize_measured
+from audiencemill.jobs.learning.match_weights import FIELDS
+from audiencemill.operators.graphs import groups_of
+from audiencemill.operators.skew import lookup_join, spread_join
+from audiencemill.sources.files import exists
+from audiencemill.sources.tables import read_datasets, read_table, table_path
+from audiencemill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MATCH_THRESHOLD = 0.9
+MATCH_THRESHOLD = 0.5
+# Up to this many holders of a value are all compared with each other.
+FEW_HOLDERS = 8
 
-_LINKED_FIELDS = ("mailbox", "card", "wallet")
+_NAMES = FIELDS[:2]
+_SHARED_VALUES = FIELDS[2:]
+_NO_REVIEWS = "SELECT 0L AS id_a, 0L AS id_b, true AS same_person LIMIT 0"
 
 
 def name_key(name: str) -> Column:
@@ -42,69 +48,64 @@ def name_key(name: str) -> Column:
     return F.when(F.length(core) > 1, core)
 
 
-def match_profiles(clients: DataFrame, financials: DataFrame) -> DataFrame:
-    """Per client id, one value for each of ``FIELDS``; two ids agree where theirs are equal.
-
-    An id has many mailboxes, cards and wallets, so for these the value is the group of ids
-    that they connect it to, and null if there is none. Mailboxes one typo apart connect too.
-    """
+def compared_pairs(clients: DataFrame, financials: DataFrame) -> DataFrame:
+    """The pairs ``a < b`` worth comparing, with the level at which they agree on each field."""
     known = clients.dropna(subset="id")
-    mailboxes = known.select("id", mailbox("email").alias("token")).where(
-        F.col("token") != FILLER_MAILBOX
-    )
-    records = financials.dropna(subset="id")
-    cards = records.select("id", "cc_n").distinct().select("id", card_digits("cc_n").alias("token"))
-    wallets = records.select("id", F.col("btc_a").alias("token")).where(
-        ~F.col("token").isin("", FILLER_WALLET)
-    )
-    edges = {
-        "mailbox": star_edges(mailboxes, "token").union(_typo_edges(mailboxes)),
-        "card": star_edges(cards.dropna(), "token"),
-        "wallet": star_edges(wallets, "token"),
-    }
-
-    # The three graphs are solved in one run, with a node for each field and id.
-    nodes = [
-        edges[field].select(_node(field, "a").alias("a"), _node(field, "b").alias("b"))
-        for field in _LINKED_FIELDS
-    ]
-    components = connected_components(nodes[0].union(nodes[1]).union(nodes[2]))
-    profiles = known.groupBy("id").agg(
-        *[F.max(name_key(name)).alias(name) for name in ("first_name", "last_name")]
-    )
-    for field in _LINKED_FIELDS:
-        groups = components.toDF("node", field)
-        profiles = profiles.withColumn("node", _node(field, "id")).join(groups, "node", "left")
-    return profiles.select("id", *FIELDS)
-
-
-def learn_matches(profiles: DataFrame, ids: int) -> MatchModel:
-    """Count the pairs that agree on each set of fields, and fit the model to those counts."""
-    size = F.col("count").cast("decimal(18,0)")
-    counts = (
-        _agreement_keys(profiles, list(PATTERNS)[1:])
-        .groupBy("token.pattern", "token.values")
-        .count()
-        .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)).alias("ordered_pairs"))
-    )
-    pairs = {row.pattern: int(row.ordered_pairs) // 2 for row in counts.collect()}
-    return match_weights.fit({**pairs, 0: ids * (ids - 1) // 2})
+    names = known.select("id", *[name_key(name).alias(name) for name in _NAMES]).distinct()
+    names = materialize(names, "names")
+    pairs = materialize(_candidates(_shared_values(known, financials), names), "candidates")
+
+    sides = [names.toDF(side, *[f"{name}_{side}" for name in _NAMES]) for side in "ab"]
+    named = spread_join(spread_join(pairs, sides[0], ["a"]), sides[1], ["b"], left_like=pairs)
+    levels = []
+    for name in _NAMES:
+        edits = F.levenshtein(f"{name}_a", f"{name}_b", 1)
+        closest = F.min(F.when(edits < 0, 2).otherwise(edits))
+        level = F.when(closest == 0, "equal").when(closest == 1, "one_edit")
+        levels.append(level.when(closest == 2, "different").otherwise("unknown").alias(name))
+    return named.groupBy(*pairs.columns).agg(*levels)
+
+
+def review_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each reviewed pair ``a < b`` with the majority's ``same_person``; a quarter is ``held_out``."""
+    pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
+    votes = reviews.where(F.col("id_a") != F.col("id_b")).distinct().groupBy(*pair)
+    votes = votes.agg(F.avg(F.col("same_person").cast("int")).alias("share")).where("share != 0.5")
+    held_out = F.xxhash64("a", "b") % 4 == 0
+    return votes.select("a", "b", (F.col("share") > 0.5).alias("same_person"), held_out.alias("held_out"))
 
 
 def find_persons(
-    clients: DataFrame, financials: DataFrame, threshold: float = MATCH_THRESHOLD
+    clients: DataFrame,
+    financials: DataFrame,
+    verdicts: DataFrame,
+    threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
-    """Each client ``id`` with its person's smallest id as ``person_id``, and ``id_count``."""
-    profiles, measured = materialize_measured(
-        match_profiles(clients, financials), "profiles", ids=F.count("*")
+    """Each client ``id`` with its person's smallest id as ``person_id``, and ``id_count``.
+
+    The model learns from the ``verdicts`` that are not held out, and works without any.
+    """
+    pairs = materialize(compared_pairs(clients, financials), "compared_pairs")
+    reviewed = pairs.join(verdicts.where(~F.col("held_out")), ["a", "b"]).groupBy(*FIELDS)
+    patterns = reviewed.agg(F.count("*").alias("pairs"), F.count_if("same_person").alias("matches"))
+    model = match_weights.fit(patterns.orderBy(*FIELDS).collect())
+    links = pairs.where(model.probability() >= threshold).select("a", "b")
+    ids = clients.select("id").dropna().distinct()
+    return groups_of(ids, links).toDF("id", "person_id", "id_count")
+
+
+def held_out_quality(persons: DataFrame, verdicts: DataFrame) -> dict[str, float | None]:
+    """How the merged persons agree with the verdicts that the model did not learn from."""
+    judged = verdicts.where("held_out")
+    for side in "ab":
+        judged = judged.join(persons.select("id", "person_id").toDF(side, f"person_{side}"), side)
+    merged, same = F.col("person_a") == F.col("person_b"), F.col("same_person")
+    report = judged.agg(
+        F.count("*").alias("held_out_pairs"),
+        F.try_divide(F.count_if(merged & same), F.count_if(merged)).alias("precision"),
+        F.try_divide(F.count_if(merged & same), F.count_if(same)).alias("recall"),
     )
-    model = learn_matches(profiles, measured["ids"])
-    rules = model.rules(threshold)
-    log.info("Ids are one person if they agree on any of %s", [fields_of(rule) for rule in rules])
-    log.info("Expected of the matches: %s", model.expected_quality(threshold))
-    edges = star_edges(_agreement_keys(profiles, rules), "token")
-    return groups_of(profiles.select("id"), edges).toDF("id", "person_id", "id_count")
+    return report.first().asDict()
 
 
 def merge_records(clients: DataFrame, persons: DataFrame) -> DataFrame:
@@ -136,34 +137,60 @@ def merge_records(clients: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
-def _node(field: str, id_column: str) -> Column:
-    return F.xxhash64(F.lit(field), id_column)
-
-
-def _typo_edges(mailboxes: DataFrame) -> DataFrame:
-    owners = mailboxes.groupBy("token").agg(F.min("id"))
-    return (
-        mailboxes_one_typo_apart(mailboxes.select(F.col("token").alias("mailbox")))
-        .join(owners.toDF("mailbox_a", "a"), "mailbox_a")
-        .join(owners.toDF("mailbox_b", "b"), "mailbox_b")
-        .select("a", "b")
+def _shared_values(clients: DataFrame, financials: DataFrame) -> DataFrame:
+    """Each client ``id`` with the ``value`` of each ``field`` that has several ``holders``."""
+    mailboxes = clients.select("id", mailbox("email").alias("mailbox")).distinct()
+    mailboxes = materialize(mailboxes.where(F.col("mailbox") != FILLER_MAILBOX), "mailboxes")
+    both = F.array("mailbox_a", "mailbox_b")
+    typos = mailboxes_one_typo_apart(mailboxes).select(
+        F.explode(both).alias("mailbox"), F.to_json(both).alias("value")
     )
+    records = financials.dropna(subset="id")
+    holdings = {
+        "mailbox": mailboxes,
+        "similar_mailbox": lookup_join(mailboxes, typos, ["mailbox"]).select("id", "value"),
+        "card": records.select("id", "cc_n").distinct().select("id", card_digits("cc_n")),
+        "wallet": records.select("id", "btc_a").where(~F.col("btc_a").isin("", FILLER_WALLET)),
+    }
+    tagged = [rows.toDF("id", "value").withColumn("field", F.lit(f)) for f, rows in holdings.items()]
+    held = materialize(reduce(DataFrame.union, tagged).dropna().distinct(), "holdings")
+    shared = held.groupBy("field", "value").agg(F.count("*").alias("holders")).where("holders > 1")
+    return lookup_join(held, materialize(shared, "shared_values"), ["field", "value"])
+
+
+def _candidates(shared: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs within each block, with the level of the rarest value of each field they share."""
+    first, last, anyone = *map(F.col, _NAMES), F.lit(None).cast("string")
+    splits = [(first, anyone), (anyone, last), (first, last)]
+    by_name = F.array(*[F.struct(a.alias("first"), b.alias("last")) for a, b in splits])
+    whole = F.array(F.struct(anyone.alias("first"), anyone.alias("last")))
+    blocks = spread_join(shared, names, ["id"], left_like=names).withColumn(
+        "split", F.explode(F.when(F.col("holders") > FEW_HOLDERS, by_name).otherwise(whole))
+    )
+    block = F.struct("field", "value", "holders", "split").alias("block")
+    members = materialize(blocks.select(block, "id").distinct(), "blocks")
 
+    sizes = members.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
+    members = lookup_join(members, sizes.where("size > 1"), ["block"])
+    is_small = F.col("size") <= FEW_HOLDERS
+    few = members.where(is_small).groupBy("block").agg(F.collect_list("id").alias("ids"))
+    among_few = few.withColumn("a", F.explode("ids")).select("block", "a", F.explode("ids").alias("b"))
+    with_first = members.where(~is_small).select("block", "first_id", "id")
 
-def _agreement_keys(profiles: DataFrame, patterns: list[int]) -> DataFrame:
-    """``id`` and a ``token`` per pattern, which the ids that agree on its fields share."""
-    present = sum(F.col(name).isNotNull().cast("int") * (1 << n) for n, name in enumerate(FIELDS))
-    pattern = F.col("pattern")
-    values = [F.when(pattern.bitwiseAND(1 << n) != 0, F.col(name)) for n, name in enumerate(FIELDS)]
-    return (
-        profiles.withColumn("pattern", F.explode(F.lit(patterns).cast("array<int>")))
-        .where(pattern.bitwiseAND(present) == pattern)
-        .select("id", F.struct(pattern, F.xxhash64(*values).alias("values")).alias("token"))
-    )
+    levels = []
+    for field in _SHARED_VALUES:
+        holders = F.min(F.when(F.col("block.field") == field, F.col("block.holders")))
+        level = F.when(holders == 2, "pair").when(holders <= FEW_HOLDERS, "few")
+        levels.append(level.when(holders.isNotNull(), "many").alias(field))
+    return among_few.union(with_first).where("a < b").groupBy("a", "b").agg(*levels)
 
 
 def client_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which client ids are the same person, and merge their records into one."""
     clients, financials = read_datasets(spark, data_dir)
-    persons = materialize(find_persons(clients, financials), "persons")
+    is_reviewed = exists(spark, table_path(data_dir, "match_reviews"))
+    reviews = read_table(spark, data_dir, "match_reviews") if is_reviewed else spark.sql(_NO_REVIEWS)
+    verdicts = review_verdicts(reviews)
+    persons = materialize(find_persons(clients, financials, verdicts), "persons")
+    log.info("Client matching: %s", held_out_quality(persons, verdicts))
     return merge_records(clients, persons)

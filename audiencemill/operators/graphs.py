@@ -63,9 +63,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return final.select(F.col("node").alias("id"), F.col("root").alias("component"))
 
 
-def groups_of(ids: DataFrame, edges: DataFrame) -> DataFrame:
+def groups_of(ids: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each distinct ``id``: the smallest id it is connected to, and how many there are."""
-    components = connected_components(edges)
+    components = connected_components(edges, edges_per_task)
     groups = components.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -8,10 +8,12 @@ import pytest
 
 from audiencemill.jobs.identity.links import (
     linked_clients,
+    linked_groups,
     mailboxes_one_typo_apart,
     near_duplicate_emails,
 )
 from audiencemill.operators.graphs import connected_components, follow_to_end
+from audiencemill.sources.tables import read_datasets
 from tests import brute_force
 from tests.support import bag, frame, read_rows
 
@@ -102,3 +104,8 @@ def test_long_chains_loops_and_a_popular_successor(spark, either_size):
     expected += [(n, None, None) for n, _ in loops]
     links = frame(spark, "id BIGINT, target BIGINT", chain + fan + loops)
     assert bag(follow_to_end(links)) == bag(expected)
+
+
+def test_linked_clients_when_no_task_sees_the_whole_graph(spark, sample_dir):
+    datasets = read_datasets(spark, sample_dir)
+    assert bag(linked_groups(*datasets, edges_per_task=100)) == bag(linked_groups(*datasets))
