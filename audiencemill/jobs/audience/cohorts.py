@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from audiencemill.operators.filters import where_in
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES
 from audiencemill.sources.tables import read_datasets
+from audiencemill.sources.workspace import materialize
 
 
 def cohort_activity(
@@ -17,8 +18,10 @@ def cohort_activity(
 ) -> DataFrame:
     """Per ``cohort`` and ``month_no`` after it: the clients with a record, and their money.
 
-    A client's cohort is the month of the first sign-up in one of the countries. Records
-    from before it have a negative ``month_no``, and rows without a time are left out.
+    A client's cohort is the month of the first sign-up in one of the countries. Every cohort
+    has a row for each month up to the last sign-up or record of any of them, also if nobody
+    paid. Records from before it have a negative ``month_no``, and rows without a time are
+    left out.
     """
     members = (
         where_in(clients, "country", countries)
@@ -37,12 +40,19 @@ def cohort_activity(
         .agg(F.count("*").alias("active_clients"), F.sum("amount").alias("total_amount"))
     )
     sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    return activity.join(sizes, "cohort").select(
+    # These tables have a row per cohort and month at most, however many clients there are.
+    known = materialize(sizes.join(activity, "cohort", "left"), "cohorts")
+    last_month = known.select(F.max(F.add_months("cohort", F.greatest("month_no", F.lit(0)))))
+    months = F.sequence(F.lit(0), F.months_between(last_month.scalar(), "cohort").cast("int"))
+    calendar = known.select("cohort", "cohort_size").distinct().withColumn("months", months)
+    calendar = calendar.withColumn("month_no", F.explode("months")).drop("months")
+    active = F.coalesce("active_clients", F.lit(0))
+    return calendar.join(known.dropna(subset="month_no"), calendar.columns, "full").select(
         "cohort",
         "month_no",
         "cohort_size",
-        "active_clients",
-        (F.col("active_clients") / F.col("cohort_size")).alias("active_share"),
+        active.alias("active_clients"),
+        (active / F.col("cohort_size")).alias("active_share"),
         F.col("total_amount").cast("decimal(24,2)"),
     )
 
