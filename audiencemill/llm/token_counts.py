@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from audiencemill.llm.frames import text_of, with_fields
-from audiencemill.llm.text_arrays import Texts, per_text, run_sums
+from audiencemill.llm.text_arrays import Texts, byte_table, per_text, run_sums
 
 # Each of a task's two caches is emptied at this many words, or about 60 MB.
 _CACHED_WORDS = 600_000
@@ -31,7 +31,13 @@ _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _GONE = -1
 
-# Steps that treat the parts of a text alike when it is cut before a space.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
+_IS_STOP = byte_table(b".,!?")
+# An added token that holds a space or a stop would be cut, and one of plain letters overlooked.
+_UNSAFE_TOKEN = re.compile(f"[ .,!?]|^[{_PLAIN_LETTERS}]+$")
+
+# Steps that treat the parts of a text alike when it is cut at the end of a word.
 _WORD_BY_WORD_STEPS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace", "Split", "ByteLevel"}
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -66,8 +72,8 @@ class BytePairCounter:
         """The number of tokens in each text."""
         spans, bounds = _spans(texts)
         encoded = spans.dictionary_encode()
-        known = self._span_counts.get
-        counts = [known(span) or self._count_span(span) for span in encoded.dictionary.to_pylist()]
+        distinct, known = encoded.dictionary.to_numpy(zero_copy_only=False), self._span_counts.get
+        counts = [known(span) or self._count_span(span) for span in distinct]
         return run_sums(np.array(counts, np.int64)[encoded.indices.to_numpy()], bounds, np.int64)
 
     def count_word(self, word: str) -> int:
@@ -107,23 +113,39 @@ class BytePairCounter:
         return count
 
     def _count_span(self, span: bytes) -> int:
-        normalize, split = self._splitter
-        parts = self._special.split(span.decode())
-        count = len(parts) - 1
-        for part in parts:
-            for word, _ in split(normalize(part)):
-                tokens = self._word_counts.get(word)
-                if tokens is None:
-                    tokens = _remember(self._word_counts, word, self.count_word(word))
-                count += tokens
+        text = span.decode()
+        if self._plain_symbols and _PLAIN_WORD.fullmatch(text):
+            count, words = 0, [text.translate(self._plain_symbols)]
+        else:
+            parts = self._special.split(text)
+            count, words = len(parts) - 1, [word for part in parts for word in self._words(part)]
+        for word in words:
+            known = self._word_counts.get(word)
+            count += known or _remember(self._word_counts, word, self.count_word(word))
         return _remember(self._span_counts, span, count)
 
+    def _words(self, text: str) -> list[str]:
+        normalize, split = self._splitter
+        return [word for word, _ in split(normalize(text))]
+
     @cached_property
     def _splitter(self) -> tuple:
         tokenizer = Tokenizer.from_str(self._splitter_spec)
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         return normalize, tokenizer.pre_tokenizer.pre_tokenize_str
 
+    @cached_property
+    def _plain_symbols(self) -> dict[int, str] | None:
+        """How the splitter spells a space and small Latin letters, if it leaves such words whole.
+
+        Most words are of this kind, and spelling them here is ten times as fast.
+        """
+        symbols = {ord(letter): "".join(self._words(letter)) for letter in _PLAIN_LETTERS}
+        symbols[ord(" ")] = "".join(self._words(" a")).removesuffix("a")
+        probe = f" {_PLAIN_LETTERS}"
+        is_whole = self._words(probe) == [probe.translate(symbols)]
+        return symbols if is_whole else None
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, as the tokenizer in a ``.json`` file would encode a text.
@@ -141,13 +163,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
 
 def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a word, and each text's bounds among them."""
+    """The texts cut where a space or a stop ends a word, and each text's bounds among the spans."""
     data, bounds = Texts.of(texts, end=b"")
     # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == 0x20) & ends_word[:-1]
+    is_cut[1:-1] |= _IS_STOP.take(data[1:]) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -183,7 +206,8 @@ def _check_supported(spec: dict) -> None:
         *(
             token["content"]
             for token in spec["added_tokens"]
-            if " " in token["content"] or any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS))
+            if _UNSAFE_TOKEN.search(token["content"])
+            or any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS))
         ),
     ]
     if unsupported:
