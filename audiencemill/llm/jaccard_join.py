@@ -79,6 +79,17 @@ def similar_pairs(
     return join.verified(join.all_candidates()), join.classes
 
 
+def link_counts(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add to the ``classes`` of ``similar_pairs`` each document's number of links, ``n_links``."""
+    pairs = materialize(pairs, "pairs")
+    members = materialize(classes.groupBy("class_id").count(), "members")
+    both_ways = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("own", "class_id")
+    neighbours = lookup_join(both_ways, members, ["class_id"]).select("own", "count")
+    reach = members.union(neighbours).groupBy("class_id")
+    reach = materialize(reach.agg((F.sum("count") - 1).alias("n_links")), "link_counts")
+    return lookup_join(classes, reach, ["class_id"]).select(*classes.columns, "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int
 ) -> DataFrame:

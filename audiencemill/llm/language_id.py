@@ -88,9 +88,8 @@ def fit_languages(
     counts = np.zeros((FEATURES, len(languages)))
     counts.ravel()[cells["cell"].to_numpy()] = cells["times"].to_numpy()
     taught = counts.any(axis=0)
-    return LanguageModel(
-        tuple(name for name, known in zip(languages, taught) if known), _log_probs(counts[:, taught])
-    )
+    learned = tuple(name for name, known in zip(languages, taught) if known)
+    return LanguageModel(learned, _log_probs(counts[:, taught]))
 
 
 def identify_languages(

@@ -1,14 +1,15 @@
 """Finding licences in texts by the Dice coefficient of word bigrams.
 
 A licence is usually a small part of a text, so passages are compared and not whole texts. A
-passage is a stretch in which bigrams of the templates follow each other closely; its single
-lines are tried too, for notices that stand side by side. A Dice coefficient of t needs sizes
-within a factor of (2 - t) / t of each other, which rules out most templates before any bigram is
-compared. The templates travel with the tasks, and nothing is shuffled.
+passage is a stretch in which bigrams of the templates follow each other closely. Its single
+lines and unbroken runs are tried too, for notices that stand side by side. A Dice coefficient of t
+needs sizes within a factor of (2 - t) / t of each other, which rules out most templates before any
+bigram is compared. The templates travel with the tasks, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from audiencemill.llm.frames import text_of, with_fields
 from audiencemill.llm.license_templates import TEMPLATES, Template
@@ -39,7 +41,7 @@ _MATCH = pa.struct(
         "end": pa.int64(),
     }
 )
-_MATCHES = "ARRAY<STRUCT<license: STRING, category: STRING, dice: DOUBLE, start: BIGINT, end: BIGINT>>"
+_MATCHES = f"ARRAY<{from_arrow_type(_MATCH).simpleString()}>"
 
 
 def scan_licenses(
@@ -99,11 +101,13 @@ class LicenseScanner:
         low, high = np.searchsorted(
             self._sizes, [len(passage) * ratio - 1e-9, len(passage) / ratio + 1e-9]
         )
-        scored = [
-            (2 * len(passage & self._sets[number]) / (len(passage) + len(self._sets[number])), number)
-            for number in sorted(self._by_size[low:high])
-        ]
-        return max(scored, key=lambda one: one[0], default=(0.0, -1))
+        best = (0.0, -1)
+        for number in sorted(self._by_size[low:high]):
+            template = self._sets[number]
+            dice = 2 * len(passage & template) / (len(passage) + len(template))
+            if dice > best[0]:
+                best = (dice, number)
+        return best
 
     def _passages(self, texts: Texts, words: Words, bigrams: np.ndarray) -> Iterator[tuple]:
         """Each passage's text, and the numbers of its first and last bigram."""
@@ -131,16 +135,19 @@ class LicenseScanner:
         return self._sizes[0] * self._min_dice / (2 - self._min_dice) if len(self._sizes) else 1
 
     def _best_of(self, matches: list[tuple]) -> list[tuple]:
-        """One match per licence, leaving out those that lie inside a longer match."""
-        outer, reach = [], -1
-        for match in sorted(matches, key=lambda match: (match[1], -match[2])):
-            if match[2] > reach:
-                outer.append(match)
-                reach = match[2]
+        """One match per licence. Where passages overlap, the closer and then the longer counts."""
+        edges: list[int] = []
+        apart = []
+        for match in sorted(matches, key=lambda one: (-one[0], one[1] - one[2], one[1])):
+            _, start, end, _ = match
+            place = bisect(edges, start)
+            if place % 2 == 0 and place == bisect(edges, end):
+                edges[place:place] = start, end
+                apart.append(match)
         best: dict[str, tuple] = {}
-        for dice, start, end, number in sorted(outer, key=lambda match: (-match[0], match[1])):
-            template = self._templates[number]
-            best.setdefault(template.license, (template.license, template.category, dice, start, end))
+        for dice, start, end, number in sorted(apart, key=lambda one: (-one[0], one[1])):
+            name, category, _ = self._templates[number]
+            best.setdefault(name, (name, category, dice, start, end))
         return list(best.values())
 
 

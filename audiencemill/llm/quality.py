@@ -193,7 +193,8 @@ def features_of(texts: pa.Array, meta: pa.Array) -> Features:
             _FIRST_METADATA + meta_indices,
         ]
     )
-    dense_values = np.hstack([statistics, np.full(bins.shape, 0.5), np.full(meta_indices.shape, 0.5)])
+    dense_values = np.full(dense_indices.shape, 0.5)
+    dense_values[:, :_STATISTICS] = statistics
 
     width = dense_indices.shape[1]
     row_ends = np.repeat(cell_bounds[1:], width)
@@ -205,7 +206,7 @@ def features_of(texts: pa.Array, meta: pa.Array) -> Features:
 
 
 def _statistics(texts: Texts, words: Words) -> np.ndarray:
-    """Per text, numbers from 0 to 1: shares of kinds of bytes, sizes, and measures of repetition."""
+    """Per text, numbers from 0 to 1: shares of kinds of bytes, sizes, and repetition."""
     size = np.diff(texts.bounds)
     byte_counts = np.stack(
         [np.bincount(one, minlength=256) for one in np.split(texts.data, texts.bounds[1:-1])]

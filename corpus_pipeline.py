@@ -23,7 +23,7 @@ from audiencemill.sources.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages the corpus is labelled with."""
     return keep_identified(docs, fit_languages(docs))
 
 

@@ -14,7 +14,10 @@ from audiencemill.catalog import Job, equivalent_sql
 from tests.support import bag, frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-ODD_TEXTS = [None, "", " \t\n", "\x00", "1 2 3 !", "ÄÖ İ ß ΟΔΟΣ 😀 漢字", "x" * 200_000, "ab c " * 50_000]
+ODD_TEXTS = [
+    *[None, "", " \t\n", "\x00", "1 2 3 !"],
+    *["ÄÖ İ ß ΟΔΟΣ 😀 漢字", "x" * 200_000, "ab c " * 50_000],
+]
 
 _SYLLABLES = {
     "en": "th er on ing and wh ly sh ou ea".split(),

@@ -18,7 +18,8 @@ def corpus():
     draw = random.Random(1)
     long, other = prose(draw, 3000), prose(draw, 3000)
     copies = [long, long.replace(" ", "\t\r\n"), long + " ", " " + long, long.upper(), long[:-1]]
-    return [*ODD_TEXTS, *ODD_TEXTS, *copies, long + other, other + long, "a\u00a0b", "a b", *["hot"] * 20]
+    lookalikes = [long + other, other + long, "a\u00a0b", "a b"]
+    return [*ODD_TEXTS, *ODD_TEXTS, *copies, *lookalikes, *["hot"] * 20]
 
 
 def brute_force(texts):
@@ -48,7 +49,8 @@ def test_chunks_that_share_a_digest_are_told_apart(spark, values):
 
 def test_an_insertion_leaves_the_later_chunks_as_they_were(spark):
     text = prose(random.Random(2), 5000)
-    cut = documents(spark, [text, "A new start. " + text]).select("doc_id", chunks_of(F.col("text")))
+    docs = documents(spark, [text, "A new start. " + text])
+    cut = docs.select("doc_id", chunks_of(F.col("text")))
     before, after = (chunks for _, chunks in sorted(cut.collect()))
     assert "".join(before) == text and len(before) > 10
     assert before[1:] == after[-(len(before) - 1) :]

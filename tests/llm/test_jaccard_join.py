@@ -1,12 +1,18 @@
 """The Jaccard self-join, against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
 from audiencemill.llm import jaccard_join, queries
-from audiencemill.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
+from audiencemill.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicates,
+    similar_pairs,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -86,6 +92,9 @@ def test_every_link_between_different_sets_is_listed(spark):
         for a, b in all_links(sets, 75)
         if class_of[a] == a and class_of[b] == b
     )
+    counted = link_counts(pairs, classes).collect()
+    expected = Counter(chain(*all_links(sets, 75)))
+    assert Counter({row.doc_id: row.n_links for row in counted}) == expected
 
 
 def test_exactly_the_threshold_links(spark):

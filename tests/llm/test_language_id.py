@@ -69,7 +69,8 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
     assert all(0 <= row.score <= 1 and (row.score > 0) == bool(row.languages) for row in rows)
     kept = keep_identified(docs, model, min_score=0)
     assert kept.columns == docs.columns
-    assert [(row.score, row.doc_id % 8 >= 5) for row in kept.collect()] == [("the caller's own", True)] * 6
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7, 13, 14, 15]
+    assert {row.score for row in kept.collect()} == {"the caller's own"}
 
 
 def test_nothing_to_learn_from_or_to_judge(spark, model):

@@ -57,11 +57,14 @@ def test_spelling_and_neighbouring_notices(spark):
         "RELEASED\u00a0UNDER the\n“MIT” Licence",
         "All rights reserved.\nLicensed under CC BY\u2011SA 4.0.",
         "The MIT press released it under the terms of all the rights.",
+        "All rights reserved. This work is licensed under the GNU General Public License,\n"
+        "version 3.",
         "All rights",
         "reserved",
     ]
     found = [[match.license for match in row.matches] for row in scan(spark, texts)]
-    assert found == [["MIT"], ["LicenseRef-All-Rights-Reserved", "CC-BY-SA-4.0"], [], [], []]
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert found == [["MIT"], [reserved, "CC-BY-SA-4.0"], [], [reserved, "GPL-3.0"], [], []]
 
 
 def test_the_sample_has_exactly_its_notices(spark, sample_dir):

@@ -44,7 +44,8 @@ def test_an_interaction_that_no_linear_model_has_is_learned():
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
-    recall = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
+    is_right = (F.col("predicted") == F.col("quality")).cast("int")
+    recall = judged.groupBy("quality").agg(F.avg(is_right))
     assert len(recall.collect()) == 2 and all(share > 0.95 for _, share in recall.collect())
 
 
@@ -52,12 +53,14 @@ def test_words_and_metadata_are_learned_from_a_bounded_sample(spark):
     draw, rows, labels = random.Random(3), [], []
     for n in range(1200):
         spam, forum = draw.random() < 0.3, draw.random() < 0.3
-        rows.append((n, prose(draw, 12) + (" casino" if spam else " garden"), "forum" if forum else None))
+        text = prose(draw, 12) + (" casino" if spam else " garden")
+        rows.append((n, text, "forum" if forum else None))
         labels.append((n, int(not spam and not forum)))
-    docs, labels = frame(spark, "doc_id BIGINT, text STRING, site STRING", rows), frame(spark, LABELS, labels)
+    docs = frame(spark, "doc_id BIGINT, text STRING, site STRING", rows)
+    labels = frame(spark, LABELS, labels)
+    known = labels.where("doc_id < 900")
     models = [
-        fit_quality(docs.repartition(n), labels.where("doc_id < 900"), ["site"], training_documents=600)
-        for n in (1, 4)
+        fit_quality(docs.repartition(n), known, ["site"], training_documents=600) for n in (1, 4)
     ]
     assert (models[0].parameters == models[1].parameters).all()
     judged = score_quality(docs.where("doc_id >= 900"), models[0]).join(labels, "doc_id").collect()

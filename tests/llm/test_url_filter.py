@@ -56,7 +56,7 @@ def test_a_block_list_matches_any_spelling_and_yields_to_rules(spark):
 
 
 def test_the_exact_join_removes_what_an_overfull_filter_lets_pass(spark, as_if_large):
-    pages = spark.range(3000).select("id", F.format_string("http://a.example/%d", "id").alias("url"))
+    pages = spark.range(3000).withColumn("url", F.format_string("http://a.example/%d", "id"))
     judged = judge_urls(pages, rule_table(spark, []), pages.where("id % 3 = 0"), most_blocks=1)
     assert bag(judged.where("verdict = 'block'").select("id")) == bag(zip(range(0, 3000, 3)))
 
