@@ -35,7 +35,8 @@ def lift_of_requests(
 
     # Joining on the day gives each payment just the requests whose periods are near it.
     near = F.sequence(F.to_date(asked - period), F.to_date(asked + period))
-    paid = financials.where("amount > 0").select("id", "added_at", F.to_date("added_at").alias("day"))
+    paid = financials.where("amount > 0").select("id", "added_at")
+    paid = paid.withColumn("day", F.to_date("added_at"))
     paid = lookup_join(paid, timed.withColumn("day", F.explode(near)), ["day"])
 
     def within(moment: str, start: Column) -> Column:
@@ -72,5 +73,6 @@ def lift_of_requests(
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much each request's mails raised the share of clients who pay in."""
     clients, financials = read_datasets(spark, data_dir)
-    requests, mails = (read_table(spark, data_dir, n) for n in ("extract_requests", "campaign_mails"))
+    requests = read_table(spark, data_dir, "extract_requests")
+    mails = read_table(spark, data_dir, "campaign_mails")
     return lift_of_requests(requests, clients, mails, financials)

@@ -39,7 +39,8 @@ def gather_documents(
     asking = materialize(requests.select("mailbox").distinct(), "asking")
     named = {"clients": clients, "changes": updates, "mails": mails}
     named = {name: _with_mailbox(rows) for name, rows in named.items()}
-    owners = named["clients"].select("mailbox", "id").union(named["changes"].select("mailbox", "id"))
+    owners = named["clients"].select("mailbox", "id")
+    owners = owners.union(named["changes"].select("mailbox", "id"))
     owners = lookup_join(owners, asking, ["mailbox"], "semi").dropna().distinct()
     owners = materialize(owners.withColumnRenamed("mailbox", "owner"), "owners")
 
@@ -99,10 +100,11 @@ def subject_access_export(
     """Write a JSON document of all that is held on each person who opted out, and sum it up."""
     output = output_folder(spark, "subject_access_export", output)
     clients, financials = read_datasets(spark, data_dir)
-    opt_outs, updates, mails = (
-        read_table(spark, data_dir, name) for name in ("opt_outs", "client_updates", "campaign_mails")
-    )
+    opt_outs = read_table(spark, data_dir, "opt_outs")
+    updates = read_table(spark, data_dir, "client_updates")
+    mails = read_table(spark, data_dir, "campaign_mails")
     with scratch_scope(spark):
         documents = gather_documents(opt_outs, clients, updates, mails, financials, rows_per_record)
         replace_output(spark, output, documents.write.mode("append").options(**_TIME_FORMAT).json)
-    return summarize_documents(spark.read.schema(documents.schema).options(**_TIME_FORMAT).json(output))
+    written = spark.read.schema(documents.schema).options(**_TIME_FORMAT).json(output)
+    return summarize_documents(written)

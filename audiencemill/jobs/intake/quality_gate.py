@@ -41,31 +41,29 @@ def judge_files(
     tally = _records(financial_lines, FINANCIAL_HEADER).groupBy("file_name", "id", "cc_t").count()
     tally = materialize(tally, "tally")
     tally = lookup_join(lookup_join(tally, files, ["file_name"]), known, ["id"], "left", like=tally)
-    is_known = F.col("known_since") <= F.col("time")
-    cards = tally.groupBy("file_name", "time", "cc_t").agg(
-        F.sum("count").alias("lines"), F.sum(F.when(is_known, 0).otherwise(F.col("count"))).alias("orphans")
-    )
+    orphans = F.when(F.col("known_since") <= F.col("time"), 0).otherwise(F.col("count"))
+    cards = tally.groupBy("file_name", "time", "cc_t")
+    cards = cards.agg(F.sum("count").alias("lines"), F.sum(orphans).alias("orphans"))
     cards = materialize(cards, "cards")
+    cards = _with_earlier(_with_earlier(cards, "cc_t", "earlier"), None, "all_earlier")
+    sizes = cards.groupBy("file_name").agg(F.sum("lines").alias("line_count"))
 
     # Half the sum of all differences is the sum of the positive ones, which only the card types
     # of the file itself can have.
-    cards = _with_earlier(_with_earlier(cards, "cc_t", "earlier"), None, "all_earlier")
-    sizes = cards.groupBy("file_name").agg(F.sum("lines").alias("line_count"))
-    own_share = F.col("lines") / F.col("line_count")
-    earlier_share = F.try_divide("earlier", "all_earlier")
-    figures = lookup_join(cards, sizes, ["file_name"]).groupBy("file_name", "line_count").agg(
+    excess = F.col("lines") / F.col("line_count") - F.try_divide("earlier", "all_earlier")
+    figures = lookup_join(cards, sizes, ["file_name"]).groupBy("file_name", "line_count")
+    figures = figures.agg(
         (F.sum("orphans") / F.col("line_count")).alias("orphan_share"),
-        F.sum(F.when(own_share > earlier_share, own_share - earlier_share).when(earlier_share >= 0, 0.0))
-        .alias("card_drift"),
+        F.sum(F.when(excess < 0, 0.0).otherwise(excess)).alias("card_drift"),
     )
-    # Rounding keeps a drift that is exactly at the limit from being pushed over it.
-    is_bad = (F.col("orphan_share") > max_orphan_share) | (F.round("card_drift", 12) > max_card_drift)
-    return (
-        files.select("file_name")
-        .join(figures, "file_name", "left")
-        .fillna({"line_count": 0})
-        .withColumn("verdict", F.when((F.col("line_count") == 0) | is_bad, "hold").otherwise("publish"))
+    is_held = (
+        (F.col("line_count") == 0)
+        | (F.col("orphan_share") > max_orphan_share)
+        # Rounding keeps a drift that is exactly at the limit from being pushed over it.
+        | (F.round("card_drift", 12) > max_card_drift)
     )
+    judged = files.select("file_name").join(figures, "file_name", "left").fillna({"line_count": 0})
+    return judged.withColumn("verdict", F.when(is_held, "hold").otherwise("publish"))
 
 
 class Gate:

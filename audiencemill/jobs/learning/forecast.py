@@ -33,7 +33,8 @@ def histories(clients: DataFrame, financials: DataFrame, times: tuple[datetime,
     """Per ``id``: its history as known at each of the first two times, and the money after each."""
     paid_at, amount = F.col("added_at"), F.col("amount")
     borders = [timestamp_literal(time) for time in times]
-    people = clients.dropna(subset="id").groupBy("id").agg(F.min("signed_up_at").alias("signed_up_at"))
+    people = clients.dropna(subset="id").groupBy("id")
+    people = people.agg(F.min("signed_up_at").alias("signed_up_at"))
 
     def payments(at: Column, until: Column) -> Column:
         return F.struct(

@@ -122,8 +122,10 @@ def held_out_accuracy(predictions: DataFrame) -> dict[str, float | None]:
 
 def _with_evidence(people: DataFrame, clues: str, is_example: Column) -> DataFrame:
     """Replace a column of clues by its log likelihood under each country; add the ``priors``."""
-    features = HashingTF(inputCol=clues, outputCol="features", numFeatures=FEATURES).transform(people)
-    model = NaiveBayes(smoothing=0.1, probabilityCol="", predictionCol="").fit(features.where(is_example))
+    hasher = HashingTF(inputCol=clues, outputCol="features", numFeatures=FEATURES)
+    features = hasher.transform(people)
+    learner = NaiveBayes(smoothing=0.1, probabilityCol="", predictionCol="")
+    model = learner.fit(features.where(is_example))
     priors = F.lit(model.pi.toArray().tolist())
     evidence = F.zip_with(vector_to_array("rawPrediction"), priors, lambda raw, prior: raw - prior)
     scored = model.transform(features).withColumns({clues: evidence, "priors": priors})

@@ -67,12 +67,12 @@ def compared_pairs(clients: DataFrame, financials: DataFrame) -> DataFrame:
 
 
 def review_verdicts(reviews: DataFrame) -> DataFrame:
-    """Each reviewed pair ``a < b`` with the majority's ``same_person``; a quarter is ``held_out``."""
+    """Each reviewed pair ``a < b`` with its majority verdict; a quarter are ``held_out``."""
     pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
     votes = reviews.where(F.col("id_a") != F.col("id_b")).distinct().groupBy(*pair)
     votes = votes.agg(F.avg(F.col("same_person").cast("int")).alias("share")).where("share != 0.5")
-    held_out = F.xxhash64("a", "b") % 4 == 0
-    return votes.select("a", "b", (F.col("share") > 0.5).alias("same_person"), held_out.alias("held_out"))
+    same_person, held_out = F.col("share") > 0.5, F.xxhash64("a", "b") % 4 == 0
+    return votes.select("a", "b", same_person.alias("same_person"), held_out.alias("held_out"))
 
 
 def find_persons(
@@ -152,7 +152,10 @@ def _shared_values(clients: DataFrame, financials: DataFrame) -> DataFrame:
         "card": records.select("id", "cc_n").distinct().select("id", card_digits("cc_n")),
         "wallet": records.select("id", "btc_a").where(~F.col("btc_a").isin("", FILLER_WALLET)),
     }
-    tagged = [rows.toDF("id", "value").withColumn("field", F.lit(f)) for f, rows in holdings.items()]
+    tagged = [
+        rows.toDF("id", "value").withColumn("field", F.lit(field))
+        for field, rows in holdings.items()
+    ]
     held = materialize(reduce(DataFrame.union, tagged).dropna().distinct(), "holdings")
     shared = held.groupBy("field", "value").agg(F.count("*").alias("holders")).where("holders > 1")
     return lookup_join(held, materialize(shared, "shared_values"), ["field", "value"])
@@ -174,7 +177,7 @@ def _candidates(shared: DataFrame, names: DataFrame) -> DataFrame:
     members = lookup_join(members, sizes.where("size > 1"), ["block"])
     is_small = F.col("size") <= FEW_HOLDERS
     few = members.where(is_small).groupBy("block").agg(F.collect_list("id").alias("ids"))
-    among_few = few.withColumn("a", F.explode("ids")).select("block", "a", F.explode("ids").alias("b"))
+    among_few = few.withColumn("a", F.explode("ids")).withColumn("b", F.explode("ids")).drop("ids")
     with_first = members.where(~is_small).select("block", "first_id", "id")
 
     levels = []
@@ -188,8 +191,9 @@ def _candidates(shared: DataFrame, names: DataFrame) -> DataFrame:
 def client_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which client ids are the same person, and merge their records into one."""
     clients, financials = read_datasets(spark, data_dir)
-    is_reviewed = exists(spark, table_path(data_dir, "match_reviews"))
-    reviews = read_table(spark, data_dir, "match_reviews") if is_reviewed else spark.sql(_NO_REVIEWS)
+    reviews = spark.sql(_NO_REVIEWS)
+    if exists(spark, table_path(data_dir, "match_reviews")):
+        reviews = read_table(spark, data_dir, "match_reviews")
     verdicts = review_verdicts(reviews)
     persons = materialize(find_persons(clients, financials, verdicts), "persons")
     log.info("Client matching: %s", held_out_quality(persons, verdicts))

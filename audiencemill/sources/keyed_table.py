@@ -140,7 +140,9 @@ class KeyedTable:
             return
         whole = [number for number in chosen if chosen[number] == contents.slots[number]]
         rows = self._newest(contents, chosen)
-        written = self._write(contents, rows.where(~(F.col(REMOVED) & F.col(_PLACE[0]).isin(whole))))
+        # A removal has to be remembered only while an older folder may still hold its key.
+        is_spent = F.col(REMOVED) & F.col(_PLACE[0]).isin(whole)
+        written = self._write(contents, rows.where(~is_spent))
         for number, folded in chosen.items():
             kept = contents.slots[number][: -len(folded)]
             contents.slots[number] = kept + ([written[number]] if number in written else [])

@@ -81,7 +81,8 @@ def test_a_field_is_emptied_whatever_the_quoting(spark):
 
 def test_an_archived_line_of_a_tab_is_a_record(spark, tmp_path):
     lines = [("a", n, line) for n, line in enumerate(["x,y", "\t", "  ", "1,2"], 1)]
-    restore_files(frame(spark, "file_name STRING, line_no BIGINT, line_text STRING", lines), str(tmp_path))
+    archive = frame(spark, "file_name STRING, line_no BIGINT, line_text STRING", lines)
+    restore_files(archive, str(tmp_path))
     assert bag(read_csv(spark, str(tmp_path), types={})) == bag([("\t", None), ("1", "2")])
 
 

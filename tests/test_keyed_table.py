@@ -95,7 +95,7 @@ def test_an_erasure_rewrites_only_the_partitions_of_its_ids(spark, data_dir, tmp
     assert len(partitions_of(files_in(output) ^ before)) == 3
 
 
-def test_an_upsert_touches_only_the_partitions_of_its_ids(spark, data_dir, tmp_path, partitions_read):
+def test_an_upsert_touches_only_its_own_partitions(spark, data_dir, tmp_path, partitions_read):
     current = CurrentExtract(spark, str(tmp_path / "out"))
     current.start(*read_datasets(spark, data_dir))
     before = files_in(tmp_path / "out")
@@ -106,7 +106,7 @@ def test_an_upsert_touches_only_the_partitions_of_its_ids(spark, data_dir, tmp_p
     assert current.read().count() == 199
 
 
-def test_a_stream_batch_reads_only_the_states_of_its_ids(spark, data_dir, tmp_path, partitions_read):
+def test_a_stream_batch_reads_only_its_own_partitions(spark, data_dir, tmp_path, partitions_read):
     clients = read_table(spark, data_dir, "client_records")
     moves = AudienceMoves(clients, ["Netherlands"], str(tmp_path / "out"))
     moves.take_batch(read_table(spark, data_dir, "client_updates"), 0)

@@ -11,7 +11,8 @@ from tests.support import bag, stopping_at
 
 @pytest.mark.parametrize("folder", [".", "part=1"])
 def test_one_foreign_file_among_many_parts_is_noticed(spark, tmp_path, folder):
-    write_csv(spark.range(3).withColumn("part", F.lit(1)), str(tmp_path), True, partition_by=["part"])
+    rows = spark.range(3).withColumn("part", F.lit(1))
+    write_csv(rows, str(tmp_path), overwrite=True, partition_by=["part"])
     for number in range(500):
         (tmp_path / folder / f"part-{number:05}.csv").touch()
     (tmp_path / folder / "thesis.txt").write_text("years of work")

@@ -93,11 +93,13 @@ def test_the_gate_publishes_each_sound_file_once_and_whole(spark, tmp_path):
     def file(name, day, *lines):
         return [(name, n, line, datetime(2024, 1, day)) for n, line in enumerate(["h", *lines], 1)]
 
-    data_dir, output, job = str(tmp_path / "data"), str(tmp_path / "out"), JOBS["delivery_quality_gate"]
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    job = quality_gate.delivery_quality_gate
     deliver(data_dir, "client_csv_lines", file("c1", 1, "1,A") + file("c2", 5, "2,B"))
     deliver(data_dir, "financial_csv_lines", file("sound", 1, "1,w,x", "01,w,x", "1,w,x", "9,w,x"))
     job(spark, data_dir, output)
-    later = [("early", 2, "2,w,x"), ("empty", 3, " "), ("drift", 4, "1,w,y"), ("known", 5, *["2,v,x"] * 4, "2,v,y")]
+    later = [("early", 2, "2,w,x"), ("empty", 3, " "), ("drift", 4, "1,w,y")]
+    later.append(("known", 5, *["2,v,x"] * 4, "2,v,y"))
     deliver(data_dir, "financial_csv_lines", [line for one in later for line in file(*one)])
     with stopping_at(Bookmark, "save"):
         job(spark, data_dir, output)

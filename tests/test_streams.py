@@ -12,6 +12,7 @@ from audiencemill.catalog import JOBS
 from audiencemill.jobs.intake.csv_tables import load_financial_files
 from audiencemill.plans.spec import standard_spec
 from audiencemill.sources import workspace
+from audiencemill.sources.deliveries import CLIENT_HEADER
 from audiencemill.sources.keyed_table import KeyedTable
 from audiencemill.streaming.client_changes import stream_audience_moves
 from audiencemill.streaming.csv_extract import run_csv_stream
@@ -141,7 +142,7 @@ def test_no_card_number_is_left_on_disk(spark, tmp_path, monkeypatch, name):
     card, data_dir = "9999000011112222", str(tmp_path / "data")
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "kept" / "shared"))
     archives = {
-        "client_csv_lines": ["id,first_name,last_name,email,country,signed_up_on,notes", "1,,,e,Netherlands"],
+        "client_csv_lines": [",".join(CLIENT_HEADER), "1,,,e,Netherlands"],
         "financial_csv_lines": [FINANCIAL_HEADER.strip(), f"1,w,t,{card},5,", f'1,"w,",t,"{card}"'],
     }
     for table, lines in archives.items():

@@ -73,7 +73,7 @@ def test_a_record_gets_the_country_of_its_moment(run):
             change(1, 7, day(2), "France"),
             change(3, 7, day(4), None, "delete"),
         ],
-        financial_records=[*(record(7, at) for at in times), record(9, day(3)), record(None, day(3))],
+        financial_records=[record(7, at) for at in times] + [record(n, day(3)) for n in (9, None)],
     )
     assert found == bag(
         [
@@ -129,8 +129,14 @@ def test_only_fresh_changes_that_flip_the_state_are_movements(run):
         change(6, 8, day(1), "netherlands"),
         change(7, 8, day(2), NL, "insert"),
     ]
-    assert run("stream_audience_moves", client_records=[client(7)], client_updates=updates * 2) == bag(
-        [(2, 7, day(3), "leave"), (4, 7, day(5), "enter"), (5, 7, day(6), "leave"), (7, 8, day(2), "enter")]
+    found = run("stream_audience_moves", client_records=[client(7)], client_updates=updates * 2)
+    assert found == bag(
+        [
+            (2, 7, day(3), "leave"),
+            (4, 7, day(5), "enter"),
+            (5, 7, day(6), "leave"),
+            (7, 8, day(2), "enter"),
+        ]
     )
 
 
@@ -138,7 +144,8 @@ def test_mails_a_full_week_apart_are_no_pressure(run):
     mails = [mail(n, day(7 * n), email="calm@x.example") for n in range(3)]
     times = [day(0), day(6), day(7) - TICK, day(13), day(30)]
     mails += [mail(10 + n, at, email=" Busy@x.example") for n, at in enumerate(times)]
-    assert run("mail_pressure", campaign_mails=mails * 2) == bag([("busy@x.example", 5, 3, day(7) - TICK)])
+    found = run("mail_pressure", campaign_mails=mails * 2)
+    assert found == bag([("busy@x.example", 5, 3, day(7) - TICK)])
 
 
 def test_cohorts_show_the_months_in_which_nobody_paid(run):
@@ -146,7 +153,11 @@ def test_cohorts_show_the_months_in_which_nobody_paid(run):
     found = run(
         "signup_cohorts",
         client_records=[client(n, signed_up_at=day(at)) for n, at in [(1, 0), (2, 30), (3, 31)]],
-        financial_records=[record(1, day(-1), 1), record(1, day(1), 2), *[record(2, day(70), 4)] * 2],
+        financial_records=[
+            record(1, day(-1), 1),
+            record(1, day(1), 2),
+            *[record(2, day(70), 4)] * 2,
+        ],
     )
     assert found == bag(
         [
@@ -164,7 +175,7 @@ def test_lift_is_the_difference_of_the_mean_changes(run):
     found = run(
         "campaign_lift",
         extract_requests=[(1, [NL, NL, None], day(100)), (2, None, day(100))],
-        client_records=[*(client(n, signed_up_at=day(0)) for n in range(5)), client(9, signed_up_at=day(100))],
+        client_records=[client(n, signed_up_at=day(100 * (n == 9))) for n in (0, 1, 2, 3, 4, 9)],
         campaign_mails=[mail(n, day(100), n, 1) for n in (0, 1, 9)] + [mail(5, day(160), 2, 1)],
         financial_records=[
             *[record(0, day(100), 5)] * 2,
@@ -181,17 +192,24 @@ def test_lift_is_the_difference_of_the_mean_changes(run):
 
 @pytest.mark.parametrize("rows_per_record, records", [(100, {2}), (3, range(3, 7))])
 def test_a_person_gets_all_their_rows_and_no_card_number(run, tmp_path, rows_per_record, records):
-    ann = "ann@x.example"
+    ann, unknown = "ann@x.example", "no@x.example"
     found = run(
         "subject_access_export",
         {"output": str(tmp_path / "out"), "rows_per_record": rows_per_record},
-        opt_outs=[(email, "bounce", None) for email in (" ANN@x.example", ann, "no@x.example", "", None)],
-        client_records=[client(1, email=ann), client(1, email="old@x.example"), client(None, email=ann)],
+        opt_outs=[(box, "bounce", None) for box in (f" {ann.upper()}", ann, unknown, "", None)],
+        client_records=[client(1, email=ann), client(1, email="old@x"), client(None, email=ann)],
         client_updates=[change(1, 2, day(1), email=ann)] * 2,
-        campaign_mails=[mail(1, day(1), 1, email=ann), mail(2, day(1), 3, email=ann), mail(3, day(1), 2)],
-        financial_records=[*[record(2, amount=5, card_number="9999000011112222")] * 2, record(3, amount=7)],
+        campaign_mails=[
+            mail(1, day(1), 1, email=ann),
+            mail(2, day(1), 3, email=ann),
+            mail(3, day(1), 2),
+        ],
+        financial_records=[
+            *[record(2, amount=5, card_number="9999000011112222")] * 2,
+            record(3, amount=7),
+        ],
     )
-    assert found == bag([(ann, [1, 2], 3, 1, 3, 2, 10), ("no@x.example", [], 0, 0, 0, 0, None)])
+    assert found == bag([(ann, [1, 2], 3, 1, 3, 2, 10), (unknown, [], 0, 0, 0, 0, None)])
     lines = [line for path in files_in(tmp_path / "out") for line in path.read_text().splitlines()]
     assert len(lines) in records and not any("9999" in line for line in lines)
     assert sum(len(json.loads(line)["opt_outs"]) for line in lines) == 3
