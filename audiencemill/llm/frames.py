@@ -12,7 +12,13 @@ from audiencemill.operators.columns import column
 from audiencemill.sources.workspace import materialize_measured, scratch_folder, scratch_scope
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_STORED_STEP_SETTINGS = {
+    # A step that has been stored needs its shuffle no more, but Spark would keep it until a GC.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Workers take texts a few megabytes at a time, so larger batches only hold memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_of(name: str) -> Column:
@@ -82,18 +88,19 @@ def counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
 def result_only(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and free the work tables and shuffle files made on the way."""
     path = scratch_folder(spark, label)
-    with scratch_scope(spark), _freeing_shuffle_files(spark):
+    with scratch_scope(spark), _stored_step_settings(spark):
         result = build()
         result.write.mode("append").parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """A step that has been stored needs its shuffle no more. Spark would keep it until a GC."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def _stored_step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STORED_STEP_SETTINGS}
+    for key, value in _STORED_STEP_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

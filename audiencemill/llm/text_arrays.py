@@ -116,6 +116,7 @@ def per_text(step: Callable[..., pa.Array], result_type: str, *columns: Column)
 
     def run(*arrays: pa.Array) -> pa.Array:
         parts = [step(*[array[rows] for array in arrays]) for rows in slices(arrays[0])]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, result_type)(*columns)
