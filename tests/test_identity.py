@@ -6,9 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from audiencemill.jobs.identity import links
 from audiencemill.jobs.identity.links import (
     linked_clients,
-    linked_groups,
     mailboxes_one_typo_apart,
     near_duplicate_emails,
 )
@@ -102,10 +102,10 @@ def test_long_chains_loops_and_a_popular_successor(spark, either_size):
     loops = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 201), (205, 204)]
     expected = [(n, 70, 70 - n) for n, _ in chain] + [(n, 70, 71) for n, _ in fan]
     expected += [(n, None, None) for n, _ in loops]
-    links = frame(spark, "id BIGINT, target BIGINT", chain + fan + loops)
-    assert bag(follow_to_end(links)) == bag(expected)
+    merges = frame(spark, "id BIGINT, target BIGINT", chain + fan + loops)
+    assert bag(follow_to_end(merges)) == bag(expected)
 
 
 def test_linked_clients_when_no_task_sees_the_whole_graph(spark, sample_dir):
-    datasets = read_datasets(spark, sample_dir)
-    assert bag(linked_groups(*datasets, edges_per_task=100)) == bag(linked_groups(*datasets))
+    spread = links.linked_groups(*read_datasets(spark, sample_dir), edges_per_task=100)
+    assert bag(spread) == bag(linked_clients(spark, sample_dir))
