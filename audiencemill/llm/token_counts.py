@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -62,9 +61,9 @@ class BytePairCounter:
 
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self._splitter_spec = json.dumps(
-            {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        )
+        splitter = Tokenizer.from_file(str(path))
+        self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
+        self._plain_symbols = self._spelling_of_plain_words()
         self._span_counts: dict[bytes, int] = {}
         self._word_counts: dict[str, int] = {}
 
@@ -125,20 +124,13 @@ class BytePairCounter:
         return _remember(self._span_counts, span, count)
 
     def _words(self, text: str) -> list[str]:
-        normalize, split = self._splitter
-        return [word for word, _ in split(normalize(text))]
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
-    @cached_property
-    def _splitter(self) -> tuple:
-        tokenizer = Tokenizer.from_str(self._splitter_spec)
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        return normalize, tokenizer.pre_tokenizer.pre_tokenize_str
-
-    @cached_property
-    def _plain_symbols(self) -> dict[int, str] | None:
+    def _spelling_of_plain_words(self) -> dict[int, str] | None:
         """How the splitter spells a space and small Latin letters, if it leaves such words whole.
 
-        Most words are of this kind, and spelling them here is ten times as fast.
+        Most words are of this kind, and spelling them here spares a call to the splitter.
         """
         symbols = {ord(letter): "".join(self._words(letter)) for letter in _PLAIN_LETTERS}
         symbols[ord(" ")] = "".join(self._words(" a")).removesuffix("a")
