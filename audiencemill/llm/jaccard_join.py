@@ -118,8 +118,7 @@ class _SelfJoin:
         profiles = materialize(_with_classes(profiles), "classes")
         self.classes = profiles.select("doc_id", F.col("size").alias("n_shingles"), "class_id")
 
-        distinct_sets = profiles.where("doc_id = class_id AND size > 0")
-        sets = linkable_sets(docs, distinct_sets, measured["total"] or 0, width, percent, orders)
+        sets = linkable_sets(docs, profiles, measured["total"] or 0, width, percent, orders)
         self._sets = materialize(sets, "sets")
 
         # From a posting's shingle on, its set has ``rest`` shingles left to overlap with.

@@ -29,6 +29,8 @@ from audiencemill.llm.text_arrays import (
     run_sums,
     sliced,
 )
+from audiencemill.operators.skew import is_small
+from audiencemill.sources.workspace import materialize_measured
 
 # What one group holds on average, at about 100 bytes of working memory each.
 SHINGLES_PER_BUCKET = 500_000
@@ -36,6 +38,8 @@ SHINGLES_PER_BUCKET = 500_000
 MOST_COMMON_SHINGLES = 1 << 18
 _COMMON_FROM_DOCS_IN_SLICE = 4
 _PACKING_SLICE_BYTES = 4 << 20
+# From this share of all shingles on, sending the copies' costs more than shuffling the texts.
+_COPIES_WORTH_A_SHUFFLE = 0.25
 
 _BLOCKS = "bucket BIGINT, owners BINARY, shingles BINARY"
 _SETS = pa.schema(
@@ -91,15 +95,16 @@ def set_profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def linkable_sets(
-    docs: DataFrame, wanted: DataFrame, total: int, width: int, percent: int, orders: int
+    docs: DataFrame, profiles: DataFrame, total: int, width: int, percent: int, orders: int
 ) -> DataFrame:
-    """The ``wanted`` profiles that share at least ``percent`` of their shingles with others.
+    """The first of each class of ``profiles``, if it shares at least ``percent`` of its shingles.
 
     ``total`` is the sum of all set sizes. Each row has ``doc_id``, ``size``, the shared
     ``shingles``, its ``prefixes`` under each of ``orders`` global orders, and a ``centrality``
     that is highest for the most typical member of a family of near copies.
     """
-    buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
+    senders, sent = _senders(docs, profiles, total)
+    buckets = max(math.ceil(sent / SHINGLES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
     common = _common_shingles(docs, width)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +127,12 @@ def linkable_sets(
         bucket = _scatter(owners) % buckets
         return pa.table(_packed(bucket, owners=owners, shingles=shingles, holders=holders))
 
-    def assemble(blocks: pa.Table, profiles: pa.Table) -> pa.Table:
-        return _ordered_sets(blocks, profiles, percent, orders)
+    def assemble(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
+        return _ordered_sets(blocks, sizes, percent, orders)
 
-    shared = docs.mapInArrow(deal, _BLOCKS).groupBy("bucket")
+    shared = senders.mapInArrow(deal, _BLOCKS).groupBy("bucket")
     shared = shared.applyInArrow(count, f"{_BLOCKS}, holders BINARY")
+    wanted = profiles.where("doc_id = class_id AND size > 0")
     wanted = wanted.select((F.col("scatter") % buckets).alias("bucket"), "doc_id", "size")
     return (
         shared.groupBy("bucket")
@@ -139,6 +145,20 @@ def linkable_sets(
     )
 
 
+def _senders(docs: DataFrame, profiles: DataFrame, total: int) -> tuple[DataFrame, int]:
+    """The documents that send their shingles to be counted, and how many shingles those are.
+
+    A further copy of a set adds no link, and only makes that set's shingles look shared. Copies
+    stay out if their ids can be broadcast, or if they are worth a shuffle of the texts.
+    """
+    copies = profiles.where("doc_id != class_id").select("doc_id", "size")
+    copies, measured = materialize_measured(copies, "copies", shingles=F.sum("size"))
+    ids, spared = copies.select("doc_id"), measured["shingles"] or 0
+    if spared and (is_small(ids) or spared >= _COPIES_WORTH_A_SHUFFLE * total):
+        return docs.join(ids, "doc_id", "anti"), total - spared
+    return docs, total
+
+
 class _CommonShingles:
     """A bounded table of the shingles that many documents hold, with a count for each."""
 

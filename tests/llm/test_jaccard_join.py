@@ -118,6 +118,16 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 10_000
 
 
+def test_copies_alone_bring_no_set_into_the_join(spark, either_size):
+    draw = random.Random(3)
+    base, copied = prose(draw, 100), [prose(draw, 100) for _ in range(20)]
+    texts = [base, base, edited(draw, base, 1), *copied * 3]
+    docs = documents(spark, texts)
+    join = jaccard_join._SelfJoin(docs, "doc_id", "text", 5, 75, 3)
+    assert bag(join._sets.select("doc_id")) == bag([(0,), (2,)])
+    assert bag(near_duplicates(docs)) == bag(brute_force(texts, 5, 75))
+
+
 def test_missing_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "B"), (4, None), (5, None)]
     docs = frame(spark, "doc_id BIGINT, text STRING", rows)
