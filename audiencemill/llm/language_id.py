@@ -9,6 +9,7 @@ shuffles nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from audiencemill.llm.text_arrays import (
 )
 from audiencemill.operators.columns import column
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 # The model has this many numbers per language, and so at most 256 MB.
 FEATURES = 1 << 17
@@ -129,7 +132,14 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.6, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text is clearly in one known language for the most part."""
+    """The rows, unchanged, whose text is clearly in one known language for the most part.
+
+    A model that has learned no language has no ground to reject one. Then only the texts that are
+    null or have no letter go, so that a corpus without labels is not lost whole.
+    """
+    if not model.languages:
+        log.warning("No language was learned; only texts without a letter are dropped")
+        return docs.where(text_of(text_column).rlike(r"\p{L}"))
     original = spare_name(docs, "_row")
     row = F.struct(*map(column, docs.columns)).alias(original)
     judged = identify_languages(docs.select(row, text_of(text_column).alias("text")), model)

@@ -3,9 +3,10 @@
 Each stage is written as Parquet to the shared folder before the next one reads it, so a lost
 executor costs only its tasks of the running stage.
 
-A document without a letter, or with a null text, goes in the first stage. Rows without an id go
-in the second, which also leaves one row per id. Other columns may be null, and extra columns pass
-through all stages but the last. No documents give no sequences.
+A document without a letter, or with a null text, goes in the first stage; if no document has a
+language label, nothing else does. Rows without an id go in the second stage, which also leaves one
+row per id. Other columns may be null, and extra columns pass through all stages but the last. No
+documents give no sequences.
 """
 
 from __future__ import annotations

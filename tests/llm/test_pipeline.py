@@ -5,7 +5,14 @@ from collections import Counter
 
 import corpus_pipeline
 from audiencemill.sources.workspace import materialize
-from tests.llm.support import DOCUMENTS, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import frame
 
 
@@ -41,6 +48,13 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark):
     assert sum(p.length for p in pieces) == sum(len(words_of(doc.text)) for doc in docs.collect())
 
 
+def test_without_language_labels_only_texts_without_a_letter_go(spark):
+    docs = documents(spark, [*ODD_TEXTS, "漢字", "😀"])
+    kept = corpus_pipeline.filter_languages(spark, docs, "unused")
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7, 8]
+
+
 def test_a_run_over_a_data_folder(spark, tmp_path):
     frame(spark, DOCUMENTS, corpus()).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
