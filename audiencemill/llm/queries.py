@@ -111,10 +111,10 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each crawled page by the longest rule that fits its address."""
+def url_verdicts(spark: SparkSession, sf_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Allow or block each crawled page by the longest rule that fits, or else by a block list."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+    return judge_urls(pages, rule_table(spark, URL_RULES), blocklist).drop("url")
 
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
