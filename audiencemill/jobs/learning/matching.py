@@ -1,9 +1,10 @@
 """Finding the client ids that are one person, and merging their records.
 
 Two ids are compared if they directly share a mailbox, a card or a wallet, or have mailboxes one
-typo apart. All their names are then compared, with one typo allowed. A value that thousands of
-ids share is split by name, and where even that leaves many, each id is compared with the first
-only. So the pairs grow with the ids and not with their square.
+typo apart. All their names are then compared, with one typo allowed. A value that many ids share,
+such as an exchange's wallet, speaks only for holders whose full names are at most one typo apart.
+Those are connected through the first holder of each name, however many they are. So the pairs
+grow with the ids and not with their square.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from audiencemill.jobs.identity.links import mailboxes_one_typo_apart
 from audiencemill.jobs.learning import match_weights
 from audiencemill.jobs.learning.match_weights import FIELDS
 from audiencemill.operators.graphs import groups_of
+from audiencemill.operators.similarity import one_edit_pairs
 from audiencemill.operators.skew import lookup_join, spread_join
 from audiencemill.sources.files import exists
 from audiencemill.sources.tables import read_datasets, read_table, table_path
@@ -34,7 +36,7 @@ from audiencemill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 MATCH_THRESHOLD = 0.5
-# Up to this many holders of a value are all compared with each other.
+# A value with more holders than this is too common to speak for ids with different names.
 FEW_HOLDERS = 8
 
 _NAMES = FIELDS[:2]
@@ -163,29 +165,33 @@ def _shared_values(clients: DataFrame, financials: DataFrame) -> DataFrame:
 
 def _candidates(shared: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs within each block, with the level of the rarest value of each field they share."""
-    first, last, anyone = *map(F.col, _NAMES), F.lit(None).cast("string")
-    splits = [(first, anyone), (anyone, last), (first, last)]
-    by_name = F.array(*[F.struct(a.alias("first"), b.alias("last")) for a, b in splits])
-    whole = F.array(F.struct(anyone.alias("first"), anyone.alias("last")))
-    blocks = spread_join(shared, names, ["id"], left_like=names).withColumn(
-        "split", F.explode(F.when(F.col("holders") > FEW_HOLDERS, by_name).otherwise(whole))
-    )
-    block = F.struct("field", "value", "holders", "split").alias("block")
-    members = materialize(blocks.select(block, "id").distinct(), "blocks")
-
-    sizes = members.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
-    members = lookup_join(members, sizes.where("size > 1"), ["block"])
-    is_small = F.col("size") <= FEW_HOLDERS
-    few = members.where(is_small).groupBy("block").agg(F.collect_list("id").alias("ids"))
+    block = F.struct("field", "value", "holders").alias("block")
+    members = materialize(shared.select(block, "id"), "blocks")
+    is_rare = F.col("block.holders") <= FEW_HOLDERS
+    few = members.where(is_rare).groupBy("block").agg(F.collect_list("id").alias("ids"))
     among_few = few.withColumn("a", F.explode("ids")).withColumn("b", F.explode("ids")).drop("ids")
-    with_first = members.where(~is_small).select("block", "first_id", "id")
+    pairs = among_few.union(_namesakes(members.where(~is_rare), names))
 
     levels = []
     for field in _SHARED_VALUES:
         holders = F.min(F.when(F.col("block.field") == field, F.col("block.holders")))
         level = F.when(holders == 2, "pair").when(holders <= FEW_HOLDERS, "few")
         levels.append(level.when(holders.isNotNull(), "many").alias(field))
-    return among_few.union(with_first).where("a < b").groupBy("a", "b").agg(*levels)
+    return pairs.where("a < b").groupBy("a", "b").agg(*levels)
+
+
+def _namesakes(members: DataFrame, names: DataFrame) -> DataFrame:
+    """Per ``block``, pairs that connect all ids whose full names are equal or one edit apart."""
+    full_name = F.concat_ws(" ", *[F.coalesce(name, F.lit("")) for name in _NAMES]).alias("name")
+    named = spread_join(members, names, ["id"], left_like=names).select("block", full_name, "id")
+    named = materialize(named, "named_members")
+    firsts = materialize(named.groupBy("block", "name").agg(F.min("id").alias("first")), "firsts")
+    equal = lookup_join(named, firsts, ["block", "name"]).select("block", "first", "id")
+
+    close = one_edit_pairs(firsts, "name", "block")
+    for side in "ab":
+        close = close.join(firsts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
+    return equal.union(close.select("block", F.least("a", "b"), F.greatest("a", "b")))
 
 
 def client_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
