@@ -1,15 +1,14 @@
 """Finding licences in texts by the Dice coefficient of word bigrams.
 
-A licence is usually a small part of a text, so passages are compared and not whole texts. A
-passage is a stretch in which bigrams of the templates follow each other closely. Its single
-lines and unbroken runs are tried too, for notices that stand side by side. A Dice coefficient of t
-needs sizes within a factor of (2 - t) / t of each other, which rules out most templates before any
-bigram is compared. The templates travel with the tasks, and nothing is shuffled.
+A licence is usually a small part of a text, so passages are compared and not whole texts. Any
+stretch of words can be a passage, whatever stands beside it. A Dice coefficient of t needs a share
+of t / (2 - t) of a template's bigrams, which rules out most templates for a text at once. For the
+others, a window grows from each shared bigram until it holds too many that the template lacks. The
+templates travel with the tasks, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from bisect import bisect
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
 
@@ -22,11 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from audiencemill.llm.frames import text_of, with_fields
 from audiencemill.llm.license_templates import TEMPLATES, Template
-from audiencemill.llm.text_arrays import Texts, Words, byte_table, mix, per_text
+from audiencemill.llm.text_arrays import Texts, Words, byte_table, mix, per_text, ranges, run_bounds
 
 MIN_DICE = 0.85
-# A passage goes on over this many bigrams that no template has, such as a holder's name.
-_LONGEST_GAP = 8
 _SCREEN = np.uint64((1 << 20) - 1)
 _IS_SEPARATOR = ~byte_table([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
 # Typographic spaces, dashes and quotes, each with ASCII of the same length in UTF-8.
@@ -68,7 +65,7 @@ def scan_licenses(
 
 
 class LicenseScanner:
-    """The templates' bigram sets in order of size, and the search for them in a batch of texts."""
+    """The templates' bigram sets, and the search for them in a batch of texts."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float) -> None:
         _, words, bigrams = _bigrams(pa.array([one.text for one in templates], pa.string()))
@@ -77,9 +74,12 @@ class LicenseScanner:
             for start, end in zip(words.bounds[:-1], words.bounds[1:])
         ]
         self._templates, self._sets, self._min_dice = list(templates), sets, min_dice
-        self._by_size = sorted(range(len(sets)), key=lambda number: len(sets[number]))
-        self._sizes = np.array([len(sets[number]) for number in self._by_size])
-        self._known = np.array(sorted(frozenset().union(*sets)), np.uint64)
+        sizes = np.array([len(one) for one in sets], int)
+        self._least_shared = np.ceil(sizes * min_dice / (2 - min_dice) - 1e-9).astype(int)
+        # The bigrams of all templates in order, each beside the number of its template.
+        known = np.array([bigram for one in sets for bigram in one], np.uint64)
+        order = np.argsort(known)
+        self._known, self._holders = known[order], np.repeat(np.arange(len(sets)), sizes)[order]
         self._may_know = np.zeros(int(_SCREEN) + 1, bool)
         self._may_know[self._known & _SCREEN] = True
 
@@ -87,68 +87,85 @@ class LicenseScanner:
         """For each text, the list of its matches."""
         text_bytes, words, bigrams = _bigrams(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, first, last in self._passages(text_bytes, words, bigrams):
-            dice, number = self.closest(frozenset(bigrams[first : last + 1].tolist()))
-            if dice >= self._min_dice:
-                origin = text_bytes.bounds[text]
-                span = (words.starts[first] - origin, words.ends[last + 1] - origin)
-                found[text].append((dice, *span, number))
-        return pa.array([self._best_of(matches) for matches in found], pa.list_(_MATCH))
-
-    def closest(self, passage: frozenset) -> tuple[float, int]:
-        """The highest Dice coefficient among the templates of a possible size, and whose it is."""
-        ratio = self._min_dice / (2 - self._min_dice)
-        low, high = np.searchsorted(
-            self._sizes, [len(passage) * ratio - 1e-9, len(passage) / ratio + 1e-9]
-        )
-        best = (0.0, -1)
-        for number in sorted(self._by_size[low:high]):
-            template = self._sets[number]
-            dice = 2 * len(passage & template) / (len(passage) + len(template))
-            if dice > best[0]:
-                best = (dice, number)
-        return best
-
-    def _passages(self, texts: Texts, words: Words, bigrams: np.ndarray) -> Iterator[tuple]:
-        """Each passage's text, and the numbers of its first and last bigram."""
+        for text, hits, numbers in self._candidates(words, bigrams):
+            own, origin = slice(*words.bounds[text : text + 2]), text_bytes.bounds[text]
+            starts, ends = words.starts[own] - origin, words.ends[own] - origin
+            passages = self._passages(bigrams[own.start : own.stop - 1].tolist(), hits, numbers)
+            best: dict[str, tuple] = {}
+            for dice, first, last, number in sorted(passages, key=lambda one: (-one[0], one[1])):
+                name, category, _ = self._templates[number]
+                best.setdefault(name, (name, category, dice, starts[first], ends[last + 1]))
+            found[text] = list(best.values())
+        return pa.array(found, pa.list_(_MATCH))
+
+    def _candidates(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple]:
+        """The texts that share enough with some templates, their hits' places, and which ones."""
         hits = np.flatnonzero(self._may_know.take(bigrams & _SCREEN))
         hits = hits[np.isin(bigrams[hits], self._known)]
         text = np.searchsorted(words.bounds, hits, "right") - 1
         within_text = hits + 1 < words.bounds[text + 1]
         hits, text = hits[within_text], text[within_text]
-        line_ends = np.flatnonzero(texts.data == ord("\n"))
-        line = np.searchsorted(line_ends, words.starts[hits])
-        within_line = line == np.searchsorted(line_ends, words.starts[hits + 1])
-
-        passages = set()
-        for chosen, part in ((slice(None), text), (within_line, line)):
-            places, parts, owners = hits[chosen], part[chosen], text[chosen]
-            for gap in (_LONGEST_GAP, 0):
-                apart = (np.diff(places) > gap + 1) | (np.diff(parts) != 0)
-                bounds = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(places)]])
-                enough = np.diff(bounds) >= max(1, self._least_hits())
-                first, last = bounds[:-1][enough], bounds[1:][enough] - 1
-                passages.update(zip(owners[first], places[first], places[last]))
-        return iter(passages)
-
-    def _least_hits(self) -> float:
-        return self._sizes[0] * self._min_dice / (2 - self._min_dice) if len(self._sizes) else 1
-
-    def _best_of(self, matches: list[tuple]) -> list[tuple]:
-        """One match per licence. Where passages overlap, the closer and then the longer counts."""
-        edges: list[int] = []
-        apart = []
-        for match in sorted(matches, key=lambda one: (-one[0], one[1] - one[2], one[1])):
-            _, start, end, _ = match
-            place = bisect(edges, start)
-            if place % 2 == 0 and place == bisect(edges, end):
-                edges[place:place] = start, end
-                apart.append(match)
-        best: dict[str, tuple] = {}
-        for dice, start, end, number in sorted(apart, key=lambda one: (-one[0], one[1])):
-            name, category, _ = self._templates[number]
-            best.setdefault(name, (name, category, dice, start, end))
-        return list(best.values())
+
+        distinct = np.unique(text * len(self._known) + np.searchsorted(self._known, bigrams[hits]))
+        owners, low = np.divmod(distinct, len(self._known))
+        held_by = np.searchsorted(self._known, self._known[low], "right") - low
+        pairs = np.repeat(owners, held_by) * len(self._sets) + self._holders[ranges(low, held_by)]
+        pairs, shared = np.unique(pairs, return_counts=True)
+        owners, numbers = np.divmod(pairs, len(self._sets))
+        enough = shared >= self._least_shared[numbers]
+        owners, numbers = owners[enough], numbers[enough]
+
+        bounds = run_bounds(owners)
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            owner = owners[start]
+            own = hits[slice(*np.searchsorted(text, [owner, owner + 1]))] - words.bounds[owner]
+            yield owner, own.tolist(), numbers[start:end].tolist()
+
+    def _passages(self, bigrams: list[int], hits: list[int], numbers: list[int]) -> Iterator[tuple]:
+        """One text's matching passages. Where they overlap, the closer and then the longer counts.
+
+        A passage also takes in the matched bigrams that are repeated right before or after it.
+        They leave its Dice coefficient as it is, and a licence may well begin or end with them.
+        """
+        windows = [window for number in numbers for window in self._windows(bigrams, hits, number)]
+        windows.sort(key=lambda one: (-one[0], one[1] - one[2], one[1], one[3]))
+        taken = bytearray(len(bigrams) + 1)
+        for dice, first, last, number in windows:
+            if taken.find(1, first, last + 2) >= 0:
+                continue
+            matched = self._sets[number].intersection(bigrams[first : last + 1])
+            while first > 0 and bigrams[first - 1] in matched and not taken[first - 1]:
+                first -= 1
+            while last + 1 < len(bigrams) and bigrams[last + 1] in matched and not taken[last + 2]:
+                last += 1
+            taken[first : last + 2] = [1] * (last + 2 - first)
+            yield dice, first, last, number
+
+    def _windows(self, bigrams: list[int], hits: list[int], number: int) -> Iterator[tuple]:
+        """Each window close to a template: its Dice, its first and last bigram, and the template.
+
+        A window is left out if an end of it is foreign to the template or repeated inside it, for
+        it is at least as close without that end. So the work is linear even in repetitive texts.
+        """
+        template = self._sets[number]
+        size = len(template)
+        starts = [place for place in hits if bigrams[place] in template]
+        for first in starts[: len(starts) - self._least_shared[number] + 1]:
+            seen, shared = set(), 0
+            for last in range(first, len(bigrams)):
+                bigram = bigrams[last]
+                if bigram in seen:
+                    if bigram == bigrams[first]:
+                        break
+                    continue
+                seen.add(bigram)
+                if bigram in template:
+                    shared += 1
+                    dice = 2 * shared / (len(seen) + size)
+                    if dice >= self._min_dice:
+                        yield dice, first, last, number
+                elif 2 * size / (2 * size + len(seen) - shared) < self._min_dice:
+                    break
 
 
 def _bigrams(texts: pa.Array) -> tuple[Texts, Words, np.ndarray]:

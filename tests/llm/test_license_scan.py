@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -28,6 +28,13 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[a-z0-9]+", text.lower())))
 
 
+def closest_of_all_windows(text):
+    words, sets = re.findall(r"[a-z0-9]+", text.lower()), [bigrams(one.text) for one in TEMPLATES]
+    ends = combinations(range(len(words)), 2)
+    windows = {frozenset(pairwise(words[first : last + 1])) for first, last in ends}
+    return max(2 * len(own & other) / (len(own) + len(other)) for own in windows for other in sets)
+
+
 def test_every_template_is_found_in_a_long_text_with_its_span(spark):
     draw = random.Random(1)
     texts = [f"é {prose(draw, 300)}\n{one.text} {prose(draw, 300)}" for one in TEMPLATES]
@@ -52,6 +59,53 @@ def test_pruning_by_size_loses_no_match(spark, min_dice):
             assert row.dice >= best - 1e-9
 
 
+def test_notices_among_words_of_other_templates(spark):
+    stated = {
+        "This software is licensed under the MIT License.": ["licensed under the MIT License"],
+        "This program is distributed under the ISC License.": ["distributed under the ISC License"],
+        "All rights reserved. This software is released under CC BY 4.0.": [
+            "All rights reserved",
+            "released under CC BY 4.0",
+        ],
+        "This software is licensed under the MIT License. " * 5000: [
+            "licensed under the MIT License"
+        ],
+    }
+    for notices, row in zip(stated.values(), scan(spark, stated)):
+        assert [row.text[match.start : match.end] for match in row.matches] == notices
+        assert {match.dice for match in row.matches} == {1.0}
+
+
+def test_a_long_insertion_does_not_split_a_licence_text(spark):
+    whole = max((one.text for one in TEMPLATES), key=len)
+    # The inserted words are made up for the test.
+    text = whole.replace("THE SOFTWARE IS", f"{prose(random.Random(3), 20)} THE SOFTWARE IS")
+    ((match,),) = [row.matches for row in scan(spark, [text])]
+    assert (match.license, match.start, match.end) == ("MIT", 0, len(text) - 1)
+
+
+@pytest.mark.parametrize("min_dice", [0.6, 0.85, 1])
+def test_the_closest_of_all_windows_is_found(spark, min_dice):
+    draw = random.Random(4)
+    texts = [
+        "This software is licensed under the MIT License.",
+        "This program is distributed under the ISC License.",
+    ]
+    # Made up for the test: notices that are damaged and set among scraps of other templates.
+    for _ in range(100):
+        words = []
+        for _ in range(draw.randint(2, 4)):
+            source = draw.choice(TEMPLATES + TEMPLATES[-6:] * 8).text.split()
+            start = draw.choice([0, draw.randrange(len(source))])
+            words += source[start : start + draw.randint(2, 14)]
+        for _ in range(draw.randint(0, 2)):
+            words.insert(draw.randrange(len(words)), draw.choice(["changed", *words]))
+        texts.append(" ".join(words))
+    for text, row in zip(texts, scan(spark, texts, min_dice=min_dice)):
+        best = closest_of_all_windows(text)
+        assert row.dice == (best if best >= min_dice else None), text
+
+
 def test_spelling_and_neighbouring_notices(spark):
     texts = [
         "RELEASED\u00a0UNDER the\n“MIT” Licence",
