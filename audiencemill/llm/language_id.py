@@ -96,7 +96,7 @@ def fit_languages(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", most_per_text: int = 4
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score``, and the ``languages`` of the text with their proportions.
 
@@ -113,7 +113,7 @@ def identify_languages(
         shares, scores = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
         if known.any():
             likelihoods, bounds = _span_likelihoods(texts.filter(known), model.log_probs)
-            shares[known, 1:], scores[known] = infer_mixtures(likelihoods, bounds, most_per_text)
+            shares[known, 1:], scores[known] = infer_mixtures(likelihoods, bounds)
         names = pa.array([UNDETERMINED, *model.languages])
         text, language = np.nonzero(shares)
         order = np.lexsort((-shares[text, language], text))
@@ -148,12 +148,13 @@ def keep_identified(
 
 
 def infer_mixtures(
-    log_likelihoods: np.ndarray, bounds: np.ndarray, most_per_text: int
+    log_likelihoods: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language proportions and score, from ``log_likelihoods[span, language]``.
 
     The candidate sets are nested: the languages join in the order of their proportions in a
-    mixture of all. The set with the highest penalised likelihood wins.
+    mixture of all. The set with the highest penalised likelihood wins, however large it is. A
+    text's set stops growing only when no mixture could pay the penalty of a further language.
     """
     log_likelihoods = log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)
     alone = run_sums(log_likelihoods, bounds)
@@ -171,7 +172,14 @@ def infer_mixtures(
     bounds = bounds_of(np.diff(bounds)[mixed])
     of_all, _ = _maximise(likelihoods, bounds, np.ones((len(mixed), alone.shape[1])))
     place = np.argsort(np.argsort(-of_all, axis=1, kind="stable"), axis=1)
-    for size in range(2, min(most_per_text, alone.shape[1]) + 1):
+    ceiling = _ceiling(likelihoods, bounds, of_all)
+    for size in range(2, alone.shape[1] + 1):
+        may_grow = best[mixed] + (size - 1) * penalty[mixed] < ceiling
+        if not may_grow.any():
+            break
+        likelihoods = likelihoods[may_grow[owners_of(bounds)]]
+        bounds = bounds_of(np.diff(bounds)[may_grow])
+        mixed, of_all, place, ceiling = (one[may_grow] for one in (mixed, of_all, place, ceiling))
         proportions, fit = _maximise(likelihoods, bounds, of_all * (place < size))
         fit -= (size - 1) * penalty[mixed]
         better = fit > best[mixed]
@@ -180,6 +188,18 @@ def infer_mixtures(
     return shares, scores
 
 
+def _ceiling(likelihoods: np.ndarray, bounds: np.ndarray, proportions: np.ndarray) -> np.ndarray:
+    """For each text, a log likelihood that no mixture exceeds.
+
+    By Jensen's inequality, none gains more per span over ``proportions`` than the logarithm of the
+    largest factor by which a step of expectation maximisation would raise one of them.
+    """
+    spans = np.diff(bounds)
+    evidence = np.einsum("ij,ij->i", likelihoods, np.repeat(proportions, spans, axis=0))
+    factor = run_sums(likelihoods / evidence[:, None], bounds).max(axis=1) / spans
+    return np.minimum(run_sums(np.log(evidence), bounds) + spans * np.log(factor), 0)
+
+
 def _maximise(
     likelihoods: np.ndarray, bounds: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from audiencemill.llm import queries
+from audiencemill.llm import language_id, queries
 from audiencemill.llm.language_id import (
     fit_languages,
     identify_languages,
@@ -46,6 +46,44 @@ def test_the_set_of_languages_and_their_proportions(spark, model):
         assert row.score == pytest.approx(max(shares.values()), abs=0.02)
 
 
+def test_a_text_keeps_all_of_its_many_languages(spark):
+    draw = random.Random(4)
+    # Made up for the test: six languages with four letters each.
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+
+    def text(**sizes):
+        langs = [lang for lang, size in sizes.items() for _ in range(size)]
+        return " ".join("".join(draw.choices(lang, k=7)) for lang in langs)
+
+    rows = [(n, text(**{lang: 2000}), lang) for n, lang in enumerate(letters)]
+    model = fit_languages(frame(spark, DOCUMENTS, rows))
+    sizes = [[580, 120, 110, 100, 90], [300, 200, 150, 130, 120, 100], [700, 300], [1000]]
+    mixtures = [dict(zip(letters, one)) for one in sizes]
+    texts = [text(**mix) for mix in mixtures]
+    for mix, row in zip(mixtures, identify(spark, model, texts)):
+        shares = {lang: size / 1000 for lang, size in mix.items()}
+        assert dict(row.languages) == pytest.approx(shares, abs=0.01)
+        assert row.score == pytest.approx(shares["abcd"], abs=0.01)
+    kept = keep_identified(documents(spark, texts), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
+def test_stopping_early_gives_the_same_as_trying_every_size(monkeypatch):
+    draw = np.random.default_rng(5)
+    spans = draw.integers(1, 200, 200)
+    spoken = np.concatenate([draw.integers(0, draw.integers(1, 13), size) for size in spans])
+    evidence = np.repeat(draw.uniform(1, 30, len(spans)), spans)[:, None]
+    likelihoods = draw.normal(0, 3, (len(spoken), 12)) + evidence * np.eye(12)[spoken]
+    bounds = np.concatenate([[0], np.cumsum(spans)])
+    shares, scores = infer_mixtures(likelihoods, bounds)
+    assert set((shares > 0).sum(axis=1)) == set(range(1, 13))
+
+    monkeypatch.setattr(language_id, "_ceiling", lambda _, __, mix: np.full(len(mix), np.inf))
+    all_shares, all_scores = infer_mixtures(likelihoods, bounds)
+    assert shares == pytest.approx(all_shares)
+    assert scores == pytest.approx(all_scores)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     draw = random.Random(3)
     (row,) = identify(spark, model, [prose(draw, 20_000, "de") + prose(draw, 150_000, "es")])
@@ -55,7 +93,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 def test_a_language_joins_only_if_it_pays_its_penalty():
     def shares(evidence):
         spans = np.array([[0.0, -20.0]] * 9 + [[-evidence, 0.0]])
-        return infer_mixtures(spans, np.array([0, 10]), 4)[0][0]
+        return infer_mixtures(spans, np.array([0, 10]))[0][0]
 
     assert shares(10).tolist() == [1, 0]
     assert shares(30) == pytest.approx([0.9, 0.1], abs=1e-3)
