@@ -38,7 +38,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     The steps keep the caller's job group and scheduler pool. All of them have ended by
     the time this returns or raises.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each step needs its own copy of the local properties, where Spark notes the running query.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
