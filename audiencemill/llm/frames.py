@@ -13,7 +13,10 @@ from audiencemill.sources.workspace import materialize_measured, scratch_folder,
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-_STORED_STEP_SETTINGS = {
+# Beyond this many, a task takes several groups in turn.
+MOST_TASKS = 200_000
+
+CORPUS_SETTINGS = {
     # A step that has been stored needs its shuffle no more, but Spark would keep it until a GC.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Workers take texts a few megabytes at a time, so larger batches only hold memory.
@@ -35,6 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_task_each(df: DataFrame, number: str, groups: int) -> DataFrame:
+    """Shuffle groups that the integer column ``number`` counts from 0, each to a task of its own.
+
+    Hashing would give some tasks several groups, and the tasks would not grow with the data.
+    """
+    return df.repartitionById(min(groups, MOST_TASKS), F.col(number))
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {existing.lower() for existing in df.columns}
@@ -86,18 +97,23 @@ def counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def result_only(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns, and free the work tables and shuffle files made on the way."""
+    """Store what ``build`` returns, and free the work tables made on the way."""
     path = scratch_folder(spark, label)
-    with scratch_scope(spark), _stored_step_settings(spark):
+    with scratch_scope(spark):
         result = build()
         result.write.mode("append").parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 
 
 @contextmanager
-def _stored_step_settings(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in _STORED_STEP_SETTINGS}
-    for key, value in _STORED_STEP_SETTINGS.items():
+def corpus_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings that lower the operators' peak of disk and memory, and change no result.
+
+    They hold for the whole session, so no operator sets them. A job that has the session to
+    itself can.
+    """
+    before = {key: spark.conf.get(key) for key in CORPUS_SETTINGS}
+    for key, value in CORPUS_SETTINGS.items():
         spark.conf.set(key, value)
     try:
         yield

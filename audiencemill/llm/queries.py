@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.llm.exact_dedup import exact_duplicates
+from audiencemill.llm.frames import corpus_settings
 from audiencemill.llm.jaccard_join import near_duplicates
 from audiencemill.llm.language_id import fit_languages, identify_languages
 from audiencemill.llm.license_scan import scan_licenses
@@ -101,7 +102,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"))
+    with corpus_settings(spark):
+        return near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,4 +121,5 @@ def url_verdicts(spark: SparkSession, sf_dir: str, blocklist: DataFrame | None =
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose texts differ in white space at most, and pick one of each."""
-    return exact_duplicates(read_table(spark, sf_dir, "documents"))
+    with corpus_settings(spark):
+        return exact_duplicates(read_table(spark, sf_dir, "documents"))
