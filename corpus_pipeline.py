@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencemill.llm.exact_dedup import drop_exact_duplicates
-from audiencemill.llm.frames import result_only
+from audiencemill.llm.frames import corpus_settings, result_only
 from audiencemill.llm.jaccard_join import drop_near_duplicates
 from audiencemill.llm.language_id import fit_languages, keep_identified
 from audiencemill.llm.packing import pack_sequences
@@ -30,12 +30,14 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents whose texts differ in white space at most."""
-    return drop_exact_duplicates(docs)
+    with corpus_settings(spark):
+        return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents linked by three quarters of their shingles."""
-    return drop_near_duplicates(docs)
+    with corpus_settings(spark):
+        return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,4 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return STAGES[-1][1](spark, docs, sf_dir)
 
-    return result_only(spark, "sequences", all_stages)
+    with corpus_settings(spark):
+        return result_only(spark, "sequences", all_stages)
