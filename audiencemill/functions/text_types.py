@@ -1,7 +1,8 @@
 """Strict parsing of text fields, and which types a field would fit.
 
 Spark's own casts trim spaces and accept forms such as ``2024-1-5T`` or ``1.5d``. These
-expressions accept only the plain form, and yield null instead of failing.
+expressions accept only the plain form, and yield null instead of failing. None depends on the
+session's time zone: a time with ``Z`` or an offset is that instant, and any other is in UTC.
 """
 
 from __future__ import annotations
@@ -12,70 +13,131 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import fully_matches
+from audiencemill.functions.times import utc_wall_clock
 
 _WHOLE_NUMBER = r"[+-]?[0-9]++"
 _POINT_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
-_ANY_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?"
+_ANY_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?"
+_ZERO = r"[+-]?[0.]++(?:[eE].*)?"
+_NOT_FINITE = r"NaN|[+-]?(?:Infinity|Inf|inf)"
+_UP_TO_38_DIGITS = r"[+-]?0*+[0-9]{0,38}"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
+# Digits beyond the microsecond would be lost, unless they are zeros.
+_CLOCK = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}0{0,3})?)?"
+_LOCAL_TIME = rf"{_DATE}(?:{_CLOCK})?"
+_ZONED_TIME = _DATE + _CLOCK + r" ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _BOOLEAN = r"(?i:true|false)"
-_UP_TO_38_DIGITS = r"[+-]?0*+[0-9]{0,38}"
 
-_PLAIN_FORMS = {
+# The Spark type of each form of text that has a name of its own.
+_SPARK_TYPES = {"decimal": "decimal(38,0)", "any_double": "double", "timestamp": "timestamp_ntz"}
+_PATTERNS = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
-    "double": _ANY_NUMBER,
     "decimal": _ANY_NUMBER,
+    "double": _ANY_NUMBER,
+    "any_double": f"{_ANY_NUMBER}|{_NOT_FINITE}",
     "date": _DATE,
-    "timestamp_ntz": _TIMESTAMP,
     "boolean": _BOOLEAN,
 }
-
-TYPE_LADDER = ("int", "bigint", "double", "boolean", "date")
-_TYPE_BITS = {name: 1 << bit for bit, name in enumerate([*TYPE_LADDER, "decimal", "timestamp"])}
-# What the short names of inferred types stand for: no digit is lost, and no time is shifted.
-_FULL_NAMES = {"decimal": "decimal(38,0)", "timestamp": "timestamp_ntz"}
+_BITS = {form: 1 << bit for bit, form in enumerate([*_PATTERNS, "timestamp", "timestamp_ltz"])}
+# A column takes its type's wider form if it needs it: for NaN and infinities, or for zones.
+_WIDER_FORMS = {"double": "any_double", "timestamp": "timestamp_ltz"}
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """The text as ``data_type`` (``007`` is 7, decimals round half up), or null."""
-    data_type = _FULL_NAMES.get(data_type, data_type)
+    """The text as ``data_type`` (``007`` is 7, decimals round half up), or null.
+
+    Besides Spark's types there is ``any_double``, which also takes NaN and the infinities. A
+    plain ``decimal`` is whole with 38 digits, and a plain ``timestamp`` is the time in UTC.
+    """
     family = data_type.partition("(")[0].strip().lower()
+    spark_type = _SPARK_TYPES.get(data_type, data_type)
     if family == "string":
         return text
-    if family not in _PLAIN_FORMS:
-        return text.try_cast(data_type)
-    return F.when(fully_matches(text, _PLAIN_FORMS[family]), text.try_cast(data_type))
+    if family == "timestamp_ltz":
+        return _instant(text)
+    if family in ("timestamp", "timestamp_ntz"):
+        as_written = F.when(fully_matches(text, _LOCAL_TIME), _cast_time(text, "timestamp_ntz"))
+        return as_written.otherwise(utc_wall_clock(_instant(text)))
+    if family not in _PATTERNS:
+        return text.try_cast(spark_type)
+    return F.when(fully_matches(text, _PATTERNS[family]), text.try_cast(spark_type))
 
 
-def fitting_types(text: Column) -> Column:
+def fitting_types(text: Column, plain_numbers: bool = False) -> Column:
     """One bit for each type that holds the text; null for null.
 
     ``bit_and`` over a column leaves the types that hold all its values, and unlike a
-    sample it merges across partitions without loss.
+    sample it merges across partitions without loss. A double holds any number that it neither
+    rounds to zero nor to infinity; with ``plain_numbers``, just digits around an optional point.
     """
+    as_double = F.lit(_bits("double", "any_double"))
+    if not plain_numbers:
+        size = F.abs(text.try_cast("double"))
+        in_range = (size < float("inf")) & ((size > 0) | fully_matches(text, _ZERO))
+        as_double = F.when(in_range, as_double).otherwise(0)
+
     # A cast that fails costs an exception, so the 32-bit range is tested and not tried.
-    number = text.try_cast("bigint")
-    as_double = _TYPE_BITS["double"]
-    as_decimal = as_double + _TYPE_BITS["decimal"]
-    as_bigint = as_decimal + _TYPE_BITS["bigint"]
-    whole = F.when(number.between(-(2**31), 2**31 - 1), as_bigint + _TYPE_BITS["int"])
-    whole = whole.when(number.isNotNull(), as_bigint)
-    whole = whole.when(fully_matches(text, _UP_TO_38_DIGITS), as_decimal).otherwise(as_double)
-    as_timestamp = _TYPE_BITS["timestamp"]
-    date = F.when(text.try_cast("date").isNotNull(), as_timestamp + _TYPE_BITS["date"]).otherwise(0)
-    timestamp = F.when(text.try_cast("timestamp_ntz").isNotNull(), as_timestamp).otherwise(0)
+    number, wide = text.try_cast("bigint"), _bits("decimal", "double", "any_double")
+    as_whole = (
+        F.when(number.between(-(2**31), 2**31 - 1), wide + _bits("bigint", "int"))
+        .when(number.isNotNull(), wide + _bits("bigint"))
+        .when(fully_matches(text, _UP_TO_38_DIGITS), wide)
+        .otherwise(as_double)
+    )
+
+    def if_valid(spark_type: str, *forms: str) -> Column:
+        is_valid = _cast_time(text, spark_type).isNotNull()
+        return F.when(is_valid, _bits("timestamp_ltz", *forms)).otherwise(0)
+
     return (
-        F.when(fully_matches(text, _WHOLE_NUMBER), whole)
-        .when(fully_matches(text, _POINT_NUMBER), as_double)
-        .when(fully_matches(text, _DATE), date)
-        .when(fully_matches(text, _TIMESTAMP), timestamp)
-        .when(fully_matches(text, _BOOLEAN), _TYPE_BITS["boolean"])
+        F.when(fully_matches(text, _WHOLE_NUMBER), as_whole)
+        .when(fully_matches(text, _POINT_NUMBER if plain_numbers else _ANY_NUMBER), as_double)
+        .when(fully_matches(text, _DATE), if_valid("date", "date", "timestamp"))
+        .when(fully_matches(text, _LOCAL_TIME), if_valid("timestamp_ntz", "timestamp"))
+        .when(fully_matches(text, _ZONED_TIME), if_valid("timestamp_ltz"))
+        .when(fully_matches(text, _BOOLEAN), _bits("boolean"))
+        .when(fully_matches(text, _NOT_FINITE), 0 if plain_numbers else _bits("any_double"))
         .when(text.isNotNull(), 0)
     )
 
 
-def narrowest_type(bits: Column, ladder: Sequence[str] = TYPE_LADDER) -> Column:
-    """The name of the first type in ``ladder`` whose bit is set, or else ``string``."""
-    fitting = [F.when(bits.bitwiseAND(_TYPE_BITS[name]) != 0, name) for name in ladder]
+def narrowest_type(bits: Column, ladder: Sequence[str]) -> Column:
+    """The name of the first type in ``ladder`` that the bits allow, or else ``string``."""
+    fitting = [F.when(_allows(bits, _WIDER_FORMS.get(name, name)), name) for name in ladder]
     return F.coalesce(*fitting, F.lit("string"))
+
+
+def narrowest_form(bits: Column, ladder: Sequence[str]) -> Column:
+    """What ``parse_as`` needs to read a column as its ``narrowest_type`` and lose no value."""
+    forms = dict.fromkeys(form for name in ladder for form in (name, _WIDER_FORMS.get(name, name)))
+    return F.coalesce(*[F.when(_allows(bits, form), form) for form in forms], F.lit("string"))
+
+
+def type_name(spark_type: str) -> str:
+    """The name that an inferred Spark type has in a ladder."""
+    return spark_type.partition("(")[0].removesuffix("_ntz")
+
+
+def _bits(*forms: str) -> int:
+    return sum(_BITS[form] for form in forms)
+
+
+def _allows(bits: Column, form: str) -> Column:
+    if form not in _BITS:
+        raise ValueError(f"The type {form!r} cannot be inferred")
+    return bits.bitwiseAND(_BITS[form]) != 0
+
+
+def _instant(text: Column) -> Column:
+    zoned = (
+        F.when(fully_matches(text, _ZONED_TIME), text)
+        .when(fully_matches(text, _DATE), F.concat(text, F.lit("T00:00Z")))
+        .when(fully_matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z")))
+    )
+    return _cast_time(zoned, "timestamp_ltz")
+
+
+def _cast_time(text: Column, spark_type: str) -> Column:
+    """Spark takes a zone only after the seconds, so missing seconds are filled in."""
+    return F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00").try_cast(spark_type)

@@ -16,3 +16,9 @@ def timestamp_literal(moment: datetime) -> Column:
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.make_dt_interval(F.lit(count))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as the time in UTC. A cast would give the time in the session's zone."""
+    epoch = timestamp_literal(datetime(1970, 1, 1))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -105,6 +105,6 @@ def subject_access_export(
     mails = read_table(spark, data_dir, "campaign_mails")
     with scratch_scope(spark):
         documents = gather_documents(opt_outs, clients, updates, mails, financials, rows_per_record)
-        replace_output(spark, output, documents.write.mode("append").options(**_TIME_FORMAT).json)
+        replace_output(spark, output, documents.write.format("json").options(**_TIME_FORMAT))
     written = spark.read.schema(documents.schema).options(**_TIME_FORMAT).json(output)
     return summarize_documents(written)

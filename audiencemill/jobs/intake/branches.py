@@ -17,6 +17,7 @@ from audiencemill.sources.tables import publish_table, read_table
 from audiencemill.sources.workspace import output_folder
 
 REQUIRED_NAMES = ("country", "email", "id")
+REPORTED_TYPES = ("int", "bigint", "double", "boolean", "date")
 
 
 @dataclass(frozen=True)
@@ -114,12 +115,13 @@ def column_types(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_text")
     # Dropping unsound lines inside the explode keeps each line from being split twice.
     sound_fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    fits = F.bit_and(fitting_types(F.col("field"), plain_numbers=True))
     found = (
         _fields_with_layout(body, layouts)
         .select("file_name", F.posexplode(sound_fields).alias("position", "field"))
         .where(F.col("field") != "")
         .groupBy("file_name", "position")
-        .agg(F.count("*").alias("values"), F.bit_and(fitting_types(F.col("field"))).alias("fits"))
+        .agg(F.count("*").alias("values"), fits.alias("fits"))
     )
     declared = headers(lines).select(
         "file_name", F.posexplode("names").alias("position", "column_name")
@@ -129,7 +131,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("column_no"),
         "column_name",
         F.coalesce("values", F.lit(0)).alias("value_count"),
-        narrowest_type(F.col("fits")).alias("inferred_type"),
+        narrowest_type(F.col("fits"), REPORTED_TYPES).alias("inferred_type"),
     )
 
 

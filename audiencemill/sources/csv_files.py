@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from audiencemill.functions.text_types import fitting_types, narrowest_type, parse_as
+from audiencemill.functions.text_types import (
+    fitting_types,
+    narrowest_form,
+    narrowest_type,
+    parse_as,
+)
 from audiencemill.operators.columns import column, keep_columns
 from audiencemill.sources.files import exists, matches_any
-from audiencemill.sources.outputs import claim_output, replace_output
+from audiencemill.sources.outputs import (
+    claim_output,
+    complete_folder,
+    finish_switch,
+    replace_output,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +43,9 @@ DIALECT = {
 }
 # Without this, Spark mixes up the columns of files whose headers differ in order.
 READ_OPTIONS = {**DIALECT, "enforceSchema": False}
-WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
+WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n", "timeZone": "UTC"}
+# What a reader needs for the written files, whose fields may hold any line break.
+WRITTEN_LINES = {"multiLine": True, "lineSep": "\n"}
 
 INFERRED_TYPES = ("int", "bigint", "double", "date")
 ALL_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean")
@@ -67,11 +79,14 @@ def read_csv(
 
     With ``types``, the named columns are parsed and the others keep their text. Without
     it, each column gets the first of the ``inferred`` types that holds all its values, which
-    costs a pass over the data. ``ALL_TYPES`` adds booleans, timestamps without a zone and
-    whole numbers of up to 38 digits. ``header`` declares the files' column names, so that
-    building the plan reads nothing. Lines of nothing but white space are skipped,
-    missing fields are null and surplus ones ignored. ``options`` go to Spark's reader;
-    ``multiLine=True`` allows line breaks in fields but stops a file from being split.
+    costs a pass over the data. Doubles may have an exponent or a leading point, or be NaN or
+    infinite. ``ALL_TYPES`` adds booleans, whole numbers of up to 38 digits and timestamps. A
+    column of those holds instants if any has ``Z`` or an offset, and else times without a zone.
+
+    ``header`` declares the files' column names, so that building the plan reads nothing. Lines
+    of nothing but white space are skipped, missing fields are null and surplus ones ignored.
+    ``options`` go to Spark's reader; ``multiLine=True`` allows line breaks in fields but stops
+    a file from being split.
     """
     text = _read_text_columns(spark, path, columns, header, options)
     return with_types(text, infer_types(text, inferred) if types is None else types)
@@ -93,11 +108,28 @@ def read_csv_expecting(spark: SparkSession, path: str, expected: Mapping[str, st
 
 def infer_types(text: DataFrame, ladder: Sequence[str] = INFERRED_TYPES) -> dict[str, str]:
     """For each text column, the first type of ``ladder`` that holds all its values."""
-    found = [
-        narrowest_type(F.bit_and(fitting_types(column(name))), ladder) for name in text.columns
-    ]
+    columns = _fits_of_fields(text).groupBy("place").agg(F.bit_and("fits").alias("fits"))
     with naming_odd_headers():
-        return dict(zip(text.columns, text.agg(*found).collect()[0]))
+        found = dict(columns.select("place", narrowest_form(F.col("fits"), ladder)).collect())
+    return {name: found.get(place, "string") for place, name in enumerate(text.columns)}
+
+
+def type_census(text: DataFrame, ladder: Sequence[str] = ALL_TYPES) -> DataFrame:
+    """Why each text column gets its ``inferred_type``: how many values need each ``value_type``.
+
+    A few stray values make a whole column text, and this shows how few. Nulls fit every type and
+    have a null ``value_type``. It takes one pass, and shuffles a few counts per column and task.
+    """
+    kinds, fits = _fits_of_fields(text).groupBy("place", "fits").count(), F.col("fits")
+    all_fit = F.bit_and(fits).over(Window.partitionBy("place"))
+    named = kinds.select(
+        (F.col("place") + 1).alias("column_no"),
+        F.lit(text.columns)[F.col("place")].alias("column_name"),
+        narrowest_type(all_fit, ladder).alias("inferred_type"),
+        F.when(fits.isNotNull(), narrowest_type(fits, ladder)).alias("value_type"),
+        "count",
+    )
+    return named.groupBy(*named.columns[:-1]).agg(F.sum("count").alias("value_count"))
 
 
 @contextmanager
@@ -125,16 +157,17 @@ def write_csv(
 ) -> None:
     """Write ``df`` as a folder of CSV files, each with a header.
 
-    Null and the empty string both become an empty field. ``overwrite`` replaces earlier
-    output, and only that, once the new one is complete. ``single_file`` sends all rows
-    through one task, so it is meant for results that a person opens.
+    Null and the empty string both become an empty field, and instants are written in UTC.
+    ``overwrite`` replaces earlier output, and only that, once the new one is complete.
+    ``single_file`` sends all rows through one task, so it is meant for results that a person opens.
     """
-    if not overwrite and exists(df.sparkSession, path):
+    spark = df.sparkSession
+    if not overwrite and exists(spark, complete_folder(spark, path)):
         raise FileExistsError(f"The output {path} already exists")
     # coalesce(1) would squeeze the scan and the join into that task as well.
-    writer = (df.repartition(1) if single_file else df).write.mode("append")
+    writer = (df.repartition(1) if single_file else df).write.format("csv")
     writer = writer.partitionBy(*partition_by) if partition_by else writer
-    replace_output(df.sparkSession, path, writer.options(**{**WRITE_OPTIONS, **options}).csv)
+    replace_output(spark, path, writer.options(**{**WRITE_OPTIONS, **options}))
 
 
 def replace_csv_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -145,11 +178,11 @@ def replace_csv_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 
 def read_written_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, **options: object
+    spark: SparkSession, path: str, schema: StructType | str, **options: object
 ) -> DataFrame:
-    """Read back what ``write_csv`` wrote, line breaks inside fields included."""
-    settings = {**DIALECT, "multiLine": True, "lineSep": "\n", **options}
-    return spark.read.schema(schema).options(**settings).csv(paths)
+    """What ``write_csv`` wrote last, even if it stopped while it switched the folders."""
+    settings = {**DIALECT, **WRITTEN_LINES, **options}
+    return spark.read.schema(schema).options(**settings).csv(complete_folder(spark, path))
 
 
 def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -158,6 +191,23 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFram
     return read_written_csv(df.sparkSession, path, df.schema)
 
 
+def rewrite_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    change: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Replace written CSV files by a ``change`` of themselves. A stop never loses them."""
+    finish_switch(spark, path)
+    return publish_csv(change(read_written_csv(spark, path, schema)), path)
+
+
+def _fits_of_fields(text: DataFrame) -> DataFrame:
+    """A row per field, so that the generated code stays small however wide the files are."""
+    fields = text.select(F.posexplode(F.array(*map(column, text.columns))).alias("place", "field"))
+    return fields.select("place", fitting_types(F.col("field")).alias("fits"))
+
+
 def _read_text_columns(
     spark: SparkSession,
     path: str,

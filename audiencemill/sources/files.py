@@ -12,10 +12,20 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path`` and the path as that file system knows it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of a path, with its file system."""
+    fs, location = locate(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, location = locate(spark, path)
     return fs.exists(location)
@@ -40,6 +50,24 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
         yield listing.next().getPath().getName()
 
 
+def entries_like(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names directly inside a folder that fit ``glob``. The others cost no call each."""
+    fs, location = locate(spark, folder)
+    found = fs.listStatus(location, _hadoop(spark, "GlobFilter")(glob))
+    return [status.getPath().getName() for status in found]
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder the name ``target`` in one step. This fails if that holds anything."""
+    source, target = (locate(spark, qualified(spark, path))[1] for path in (source, target))
+    option = _hadoop(spark, "Options$Rename")
+    onto_empty_folder = spark.sparkContext._gateway.new_array(option, 1)
+    onto_empty_folder[0] = option.OVERWRITE
+    settings = spark._jsc.hadoopConfiguration()
+    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), settings)
+    context.rename(source, target, onto_empty_folder)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, location = locate(spark, path)
     stream = fs.create(location, True)
@@ -62,8 +90,7 @@ def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None
     """Refuse an output folder that is one of the inputs, holds one or lies inside one."""
 
     def as_prefix(path: str) -> str:
-        fs, location = locate(spark, path)
-        return fs.makeQualified(location).toString().rstrip("/") + "/"
+        return qualified(spark, path).rstrip("/") + "/"
 
     target = as_prefix(output)
     for path in inputs:

@@ -1,51 +1,74 @@
 """Replacing a job's earlier output, and nothing else.
 
 Spark's overwrite mode clears a folder before it computes a row, whatever the folder holds. Here a
-folder is replaced only if it bears this library's mark and holds nothing but Spark's files, and
-only once the new output is complete.
+folder is replaced only if it bears this library's mark and holds nothing but Spark's files:
+
+1. The new output is written to the hidden folder ``.incoming-<name>`` beside the earlier one.
+2. That folder is sealed with the mark.
+3. Spark's overwrite mode empties the earlier folder.
+4. One rename puts the sealed folder in its place.
+
+Until the seal the earlier output is complete, and from then on the new one is, wherever the job
+stops. A rerun writes over an unsealed folder, and finishes the switch of a sealed one. No step
+takes a call per file. There must be one writer at a time. Like Spark's default committer, the last
+step relies on a file system that renames a folder all at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.sources.files import entries, exists, is_folder, locate, write_text
+from audiencemill.sources.files import (
+    entries,
+    entries_like,
+    exists,
+    is_folder,
+    qualified,
+    rename_folder,
+    write_text,
+)
 
 OWNER_MARK = "_audiencemill"
 
 _PARTITION = re.compile(r"[^=]+=.*")
 _OWN_ENTRY = re.compile(
-    rf"\.?(part-.*|(_SUCCESS|{OWNER_MARK})(\.crc)?)|_temporary|\.(spark-staging|incoming)-.*"
+    rf"\.?(_SUCCESS|{OWNER_MARK})(\.crc)?|_temporary|\.(spark-staging|incoming)-.*"
 )
+# A glob for all names that start with neither "part-" nor ".part-".
+_NO_PART_FILE = "{[^.p]*,.[^p]*,{,.}{p,pa,par,part,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}}"
 
 
-def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Put at ``path`` what ``write`` appends to the folder that it is given.
-
-    Earlier output stays readable until the new one is complete beside it. The switch itself
-    moves no data, and ``_SUCCESS`` arrives last. After a stop at any moment, a rerun succeeds.
-    """
+def replace_output(spark: SparkSession, path: str, writer: DataFrameWriter) -> None:
+    """Put at ``path`` what ``writer`` saves, which may be computed from the earlier output."""
+    finish_switch(spark, path)
     if not claim_output(spark, path):
-        write(path)
+        writer.save(path, mode="append")
         return
-    fs, target = locate(spark, path)
-    incoming = f"{fs.makeQualified(target).getParent().toString()}/.incoming-{uuid4().hex}"
-    try:
-        write(incoming)
-        _check_entries(spark, path)
-        clear_with_spark(spark, path)
-        _mark(spark, path)
-        for name in sorted(entries(spark, incoming), key="_SUCCESS".__eq__):
-            moved = (locate(spark, f"{folder}/{name}")[1] for folder in (incoming, path))
-            if not fs.rename(*moved):
-                raise OSError(f"Could not move {name} into {path}")
-    finally:
-        fs.delete(locate(spark, incoming)[1], True)
+    incoming = _incoming(spark, path)
+    _check_entries(spark, incoming)
+    writer.save(incoming, mode="overwrite", partitionOverwriteMode="static")
+    _mark(spark, incoming)
+    finish_switch(spark, path)
+
+
+def finish_switch(spark: SparkSession, path: str) -> bool:
+    """Put a sealed new output in its place, if one is waiting. Only the writer may call this."""
+    waiting = complete_folder(spark, path)
+    if waiting == path:
+        return False
+    _check_entries(spark, path)
+    clear_with_spark(spark, path)
+    rename_folder(spark, waiting, path)
+    return True
+
+
+def complete_folder(spark: SparkSession, path: str) -> str:
+    """Where to read the output of ``path``: there, or beside it while a switch is unfinished."""
+    incoming = _incoming(spark, path)
+    return incoming if exists(spark, f"{incoming}/{OWNER_MARK}") else path
 
 
 def claim_output(spark: SparkSession, path: str) -> bool:
@@ -53,8 +76,7 @@ def claim_output(spark: SparkSession, path: str) -> bool:
 
     Anything else is refused, also a table that some other Spark job wrote.
     """
-    if exists(spark, path) and not is_folder(spark, path):
-        raise FileExistsError(f"Refusing to replace {path}: it is a file, not an output folder")
+    _check_entries(spark, path)
     if not exists(spark, path) or next(entries(spark, path), None) is None:
         _mark(spark, path)
         return False
@@ -62,7 +84,6 @@ def claim_output(spark: SparkSession, path: str) -> bool:
     owners = [path, parent] if _PARTITION.fullmatch(name) else [path]
     if not any(exists(spark, f"{folder}/{OWNER_MARK}") for folder in owners):
         raise FileExistsError(f"Refusing to replace {path}: it is not this library's output")
-    _check_entries(spark, path)
     return True
 
 
@@ -74,13 +95,24 @@ def clear_with_spark(spark: SparkSession, path: str) -> None:
     writer.parquet(path, mode="overwrite")
 
 
+def _incoming(spark: SparkSession, path: str) -> str:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/.incoming-{name}"
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     write_text(spark, f"{path}/{OWNER_MARK}", "")
 
 
 def _check_entries(spark: SparkSession, folder: str) -> None:
-    for name in entries(spark, folder):
-        if _PARTITION.fullmatch(name) and is_folder(spark, f"{folder}/{name}"):
-            _check_entries(spark, f"{folder}/{name}")
-        elif not _OWN_ENTRY.fullmatch(name):
+    """Refuse a folder that holds anything but Spark's files. A missing one holds nothing."""
+    if not exists(spark, folder):
+        return
+    if not is_folder(spark, folder):
+        raise FileExistsError(f"Refusing to replace {folder}: it is a file, not an output folder")
+    for name in entries_like(spark, folder, _NO_PART_FILE):
+        if _OWN_ENTRY.fullmatch(name):
+            continue
+        if not _PARTITION.fullmatch(name):
             raise FileExistsError(f"Refusing to replace {folder}: Spark did not write {name!r}")
+        _check_entries(spark, f"{folder}/{name}")

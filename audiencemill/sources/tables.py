@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencemill.sources.outputs import replace_output
+from audiencemill.sources.outputs import complete_folder, finish_switch, replace_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,7 +29,20 @@ def read_datasets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the earlier table at ``path`` and return it as read back.
 
-    A stopped write leaves the earlier table as it was.
+    Wherever the job stops, ``read_published_table`` finds the whole earlier or the whole new table.
     """
-    replace_output(df.sparkSession, path, df.write.mode("append").parquet)
+    replace_output(df.sparkSession, path, df.write.format("parquet"))
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_published_table(spark: SparkSession, path: str) -> DataFrame:
+    """What ``publish_table`` wrote last, even if it stopped while it switched the folders."""
+    return spark.read.parquet(complete_folder(spark, path))
+
+
+def rewrite_table(
+    spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace a published table by a ``change`` of itself. A stop never loses the table."""
+    finish_switch(spark, path)
+    return publish_table(change(read_published_table(spark, path)), path)

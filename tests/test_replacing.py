@@ -1,12 +1,29 @@
 """Only this library's own output is ever replaced, and only by a complete one."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from audiencemill.jobs.extract.scrub import client_extract_scrubbed
 from audiencemill.sources import outputs
-from audiencemill.sources.csv_files import publish_csv, write_csv
-from audiencemill.sources.tables import publish_table
-from tests.support import bag, stopping_at
+from audiencemill.sources.csv_files import publish_csv, read_written_csv, write_csv
+from audiencemill.sources.tables import publish_table, read_published_table, rewrite_table
+from tests.support import bag, deliver, files_in, stopping_at, write_tables
+
+# Each step of a switch, the call at which to stop it, and whether the new output is sealed by then.
+SWITCH_STEPS = [
+    (outputs, "_check_entries", 1, False),
+    (outputs, "_check_entries", 2, False),
+    (DataFrameWriter, "save", 1, False),
+    (outputs, "_mark", 1, False),
+    (outputs, "_check_entries", 3, True),
+    (outputs, "clear_with_spark", 1, True),
+    (outputs, "rename_folder", 1, True),
+]
+FORMATS = [
+    (publish_table, read_published_table),
+    (publish_csv, lambda spark, path: read_written_csv(spark, path, "id BIGINT")),
+]
 
 
 @pytest.mark.parametrize("folder", [".", "part=1"])
@@ -44,9 +61,91 @@ def test_a_table_can_be_computed_from_the_one_it_replaces(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
-def test_a_stop_during_the_switch_shows_and_is_mended_by_a_rerun(spark, tmp_path):
-    publish_table(spark.range(3), str(tmp_path / "out"))
-    with stopping_at(outputs, "_mark"):
-        publish_table(spark.range(5), str(tmp_path / "out"))
-    assert not (tmp_path / "out" / "_SUCCESS").exists()
-    assert publish_table(spark.range(5), str(tmp_path / "out")).count() == 5
+@pytest.mark.parametrize("publish, read", FORMATS)
+@pytest.mark.parametrize("owner, step, call, sealed", SWITCH_STEPS)
+def test_a_stop_at_any_step_leaves_a_complete_output(
+    spark, tmp_path, publish, read, owner, step, call, sealed
+):
+    path = str(tmp_path / "out")
+    publish(spark.range(3), path)
+    with stopping_at(owner, step, call):
+        publish(spark.range(5), path)
+    assert bag(read(spark, path)) == bag(zip(range(5 if sealed else 3)))
+
+    assert bag(publish(spark.range(7), path)) == bag(zip(range(7)))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_a_table_computed_from_itself_outlives_a_half_cleared_folder(spark, tmp_path):
+    path = str(tmp_path / "out")
+    publish_table(spark.range(20), path)
+    with stopping_at(outputs, "clear_with_spark"):
+        rewrite_table(spark, path, lambda rows: rows.where("id >= 5"))
+    # A stop in the middle of clearing leaves some of the files, and perhaps not the mark.
+    for lost in (tmp_path / "out" / outputs.OWNER_MARK, min(files_in(path))):
+        lost.unlink()
+
+    with pytest.raises(FileExistsError, match="already exists"):
+        write_csv(spark.range(1), path)
+    rewritten = rewrite_table(spark, path, lambda rows: rows.where("id < 15"))
+    assert bag(rewritten) == bag(zip(range(5, 15)))
+
+
+def test_a_file_that_arrives_during_a_stopped_switch_is_spared(spark, tmp_path):
+    path = str(tmp_path / "out")
+    publish_table(spark.range(3), path)
+    with stopping_at(outputs, "rename_folder"):
+        publish_table(spark.range(5), path)
+    (tmp_path / "out" / "thesis.txt").write_text("years of work")
+    with pytest.raises(FileExistsError, match="thesis"):
+        outputs.finish_switch(spark, path)
+    assert (tmp_path / "out" / "thesis.txt").exists()
+    assert read_published_table(spark, path).count() == 5
+
+
+@pytest.mark.parametrize("name", ["p", "part", "party-1", ".part", ".hidden", "_notes", "a=b.txt"])
+def test_names_that_resemble_sparks_are_refused(spark, tmp_path, name):
+    outputs.claim_output(spark, str(tmp_path))
+    (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=name):
+        publish_table(spark.range(2), str(tmp_path))
+
+
+def test_the_switch_takes_no_call_per_file(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *arguments, **options):
+        # The other commands free objects, whenever Python collects them.
+        calls.extend([command] if command.startswith("c") else [])
+        return send(command, *arguments, **options)
+
+    def calls_to_replace(files):
+        rows, path = spark.range(files, numPartitions=files), str(tmp_path / str(files))
+        write_csv(rows, path)
+        calls.clear()
+        write_csv(rows, path, overwrite=True)
+        assert len(files_in(path)) == files
+        return len(calls)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    assert calls_to_replace(2) >= calls_to_replace(100) > 0
+
+
+def test_scrubbing_keeps_the_published_audience_across_a_stop(spark, tmp_path):
+    # The clients are made up for the test.
+    clients = [(n, None, None, f"{n}@x.example", "Netherlands", None, None) for n in range(4)]
+    tables = {
+        "client_records": clients[:3],
+        "financial_records": [(n, "w", "t", None, None, None) for n in range(4)],
+    }
+    data_dir, output = write_tables(tmp_path / "data", tables), str(tmp_path / "out")
+    assert client_extract_scrubbed(spark, data_dir, output).count() == 3
+
+    deliver(data_dir, "client_records", clients[3:])
+    deliver(data_dir, "opt_outs", [(" 1@X.example", None, None)])
+    with stopping_at(outputs, "rename_folder"):
+        client_extract_scrubbed(spark, data_dir, output)
+    scrubbed = client_extract_scrubbed(spark, data_dir, output)
+    assert bag(scrubbed.select("client_identifier")) == bag([(0,), (2,)])
