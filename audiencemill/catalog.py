@@ -17,6 +17,7 @@ from audiencemill.jobs.extract import (
     from_csv,
     from_tables,
     incremental,
+    scrub,
     split_outputs,
     steps,
     subject_access,
@@ -52,6 +53,7 @@ _ALL: tuple[Job, ...] = (
     split_outputs.client_extract_by_country,
     split_outputs.client_extract_requests,
     upsert.client_extract_upsert,
+    scrub.client_extract_scrubbed,
     validated.client_extract_validated,
     variants.client_extract_aliases,
     variants.pseudonymised_extract,
@@ -61,6 +63,7 @@ _ALL: tuple[Job, ...] = (
     branches.csv_column_types,
     csv_tables.csv_load_table,
     csv_tables.csv_scan_inferred,
+    csv_tables.csv_type_census,
     csv_tables.csv_scan_columns,
     csv_tables.csv_sink_roundtrip,
     delivery_audit.csv_delivery_audit,

@@ -1,4 +1,4 @@
-"""The command line: ``python -m audiencemill extract | watch | run | jobs``."""
+"""The command line: ``python -m audiencemill extract | watch | normalise | run | jobs``."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pathlib import Path
 
 from audiencemill.catalog import JOBS, purpose, stores_output, takes
 from audiencemill.jobs.extract.from_csv import run_extract
+from audiencemill.jobs.intake.normalise import normalise_csv
 from audiencemill.plans.spec import ExtractSpec, standard_spec
 from audiencemill.session import open_session
 from audiencemill.sources.files import check_apart, entries, is_folder
@@ -62,6 +63,18 @@ def _extract(options: argparse.Namespace) -> None:
         options.output,
         _spec(options),
         options.single_file,
+        staged=options.staged,
+    )
+
+
+def _normalise(options: argparse.Namespace) -> None:
+    normalise_csv(
+        open_session(options.master),
+        options.source,
+        options.output,
+        single_file=options.single_file,
+        sep=options.separator,
+        multiLine=options.multi_line,
     )
 
 
@@ -126,14 +139,28 @@ def _parser() -> argparse.ArgumentParser:
         metavar="INTERVAL",
         help="keep a stream running, with a batch every INTERVAL such as '1 minute'",
     )
+    to_csv = argparse.ArgumentParser(add_help=False)
+    to_csv.add_argument("--output", required=True, help="folder; earlier output is replaced")
+    to_csv.add_argument("--single_file", action="store_true", help="write one part file")
     commands = parser.add_subparsers(required=True)
 
-    extract = commands.add_parser("extract", parents=[from_csv], help="build the extract from CSV")
+    extract = commands.add_parser("extract", parents=[from_csv, to_csv], help="build the extract")
     extract.add_argument("--financials_file", required=True, help="CSV file, folder or glob")
-    extract.add_argument("--output", required=True, help="folder; earlier output is replaced")
-    extract.add_argument("--single_file", action="store_true", help="write one part file")
+    extract.add_argument(
+        "--staged",
+        action="store_true",
+        help="store the parsed inputs first, so that ids with many rows on both sides are split",
+    )
     extract.set_defaults(command=_extract)
 
+    normalise = commands.add_parser(
+        "normalise", parents=[common, to_csv], help="rewrite CSV files with inferred types, in UTC"
+    )
+    normalise.add_argument("--source", required=True, help="CSV file, folder or glob")
+    normalise.add_argument("--separator", default=",", help="between the source's fields")
+    normalise.add_argument("--multi_line", action="store_true", help="fields may hold line breaks")
+    normalise.set_defaults(command=_normalise)
+
     watch = commands.add_parser("watch", parents=[from_csv, paced], help="extract new CSV files")
     watch.add_argument("--financials_folder", required=True, help="where the CSV files arrive")
     watch.add_argument("--output", required=True, help="folder for the table and its progress")

@@ -10,6 +10,7 @@ from audiencemill.sources.csv_files import (
     publish_csv,
     read_csv,
     read_csv_expecting,
+    type_census,
 )
 from audiencemill.sources.deliveries import FINANCIAL_HEADER, restored_folder
 from audiencemill.sources.tables import read_table
@@ -54,6 +55,12 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_expecting(spark, folder, AGREED_TYPES)
 
 
+def csv_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the financial files' values by type, to show which strays turn a column into text."""
+    folder = restored_folder(spark, data_dir, "financial_csv_lines")
+    return type_census(read_csv(spark, folder, types={}))
+
+
 def csv_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read only the configured columns of the client files, in the configured order."""
     spec = standard_spec()

@@ -149,3 +149,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_staged_extract_writes_the_same(extract, tmp_path):
+    assert extract("--countries", "UK", "--staged") == 0
+    assert written(tmp_path) == [HEADER, "3,cy@x.example,UK,wallet-3,debit"]
+
+
+def test_an_export_is_normalised(spark, tmp_path):
+    source, output = tmp_path / "export.csv", tmp_path / "out"
+    source.write_text("n;share;at\n007;.5E-1;2024-01-01 05:30+0530\n")
+    paths = ["--source", str(source), "--output", str(output)]
+    assert main(["normalise", *paths, "--separator", ";", "--single_file"]) == 0
+    assert written(tmp_path) == ["n,share,at", "7,0.05,2024-01-01T00:00:00.000000Z"]
