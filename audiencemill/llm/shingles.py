@@ -79,13 +79,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], bounds_of(run_sums(is_new, bounds, np.int64))
 
 
+def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """128 bits that tell the sets of ``shingle_sets`` apart."""
+    return [hashlib.sha256(one).digest()[:16] for one in np.split(shingles, bounds[1:-1])]
+
+
 def set_profiles(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, the set's ``size`` and 128-bit ``set_key``, and a ``scatter`` of the id."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
-            keys = [hashlib.sha256(one).digest()[:16] for one in np.split(shingles, bounds[1:-1])]
+            keys = set_keys(shingles, bounds)
             ids = batch["doc_id"].to_numpy()
             yield pa.record_batch(
                 {"doc_id": ids, "size": np.diff(bounds), "set_key": keys, "scatter": _scatter(ids)}

@@ -99,6 +99,18 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(ordered)]]) if len(ordered) else np.zeros(1, int)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of ``values`` as one binary value, which Spark moves faster than an array."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int64))
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(runs: pa.ChunkedArray | list[bytes], dtype: type = np.int64) -> np.ndarray:
+    """The values of packed runs, end to end."""
+    return np.frombuffer(b"".join(runs if isinstance(runs, list) else runs.to_pylist()), dtype)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges that hold about ``size`` bytes of text each. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 64, dtype=np.int64)

@@ -8,25 +8,18 @@ a list may be far too large to broadcast, and still only hits are shuffled again
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencemill.llm.bloom import MOST_BLOCKS, blocks_for, bloom_filter, possible_hits
 from audiencemill.llm.frames import spare_name, with_fields
 from audiencemill.operators.columns import column
 from audiencemill.operators.skew import is_small, lookup_join
 from audiencemill.sources.workspace import materialize, materialize_measured
 
-# A block is four 64-bit words, and a key sets two bits in each. With 16 keys per block about one
-# other key in 500 passes. The most blocks make 32 MB; longer lists then let more pass.
-_WORDS_PER_BLOCK = 4
-_KEYS_PER_BLOCK = 16
-MOST_BLOCKS = 1 << 20
-
 _TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|fbclid|gclid)(=|$)"
 
 
@@ -96,7 +89,7 @@ def judge_urls(
         keys = F.array_append(keys, canonical_url(F.col("url")))
     probes = parts.select("url", F.explode(keys).alias("key"))
 
-    blocks = min(most_blocks, math.ceil(measured["keys"] / _KEYS_PER_BLOCK) or 1)
+    blocks = blocks_for(measured["keys"], most_blocks)
     possible = possible_hits(probes, bloom_filter(listed, blocks), blocks)
     exact = listed.select("key", "choice")
     hits = lookup_join(possible, exact if is_small(exact) else exact.hint("shuffle_hash"), ["key"])
@@ -113,33 +106,6 @@ def judge_urls(
     return with_fields(judged, verdict).drop(key, choice)
 
 
-def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
-    """The filter for the values of ``key``: a row per ``block`` in use, with its words."""
-    words = [F.bit_or(mask).alias(f"word_{n}") for n, mask in enumerate(_masks(F.col("key")))]
-    return listed.groupBy(_block(F.col("key"), blocks).alias("block")).agg(*words)
-
-
-def possible_hits(probes: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """The probes whose ``key`` passes the filter: all listed ones, and a few others."""
-    is_set = [
-        F.col(f"word_{n}").bitwiseAND(mask) == mask for n, mask in enumerate(_masks(F.col("key")))
-    ]
-    in_block = _block(F.col("key"), blocks) == F.col("block")
-    return probes.join(F.broadcast(bloom), reduce(Column.__and__, is_set, in_block), "semi")
-
-
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks))
-
-
-def _masks(key: Column) -> list[Column]:
-    def bit(number: int) -> Column:
-        place = F.shiftright(F.xxhash64(key), 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    return [bit(2 * word).bitwiseOR(bit(2 * word + 1)) for word in range(_WORDS_PER_BLOCK)]
-
-
 def _rule_key(host: Column, path: Column) -> Column:
     """No host, path or canonical URL holds ``#``, so different entries have different keys."""
     return F.concat(host, F.lit("#"), path)

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from audiencemill.llm import queries
-from audiencemill.llm.url_filter import bloom_filter, judge_urls, possible_hits, rule_table
+from audiencemill.llm.bloom import bloom_filter, possible_hits
+from audiencemill.llm.url_filter import judge_urls, rule_table
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import bag, frame
 
