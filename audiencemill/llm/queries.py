@@ -9,11 +9,13 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencemill.llm.collocations import mine_collocations
 from audiencemill.llm.exact_dedup import exact_duplicates
 from audiencemill.llm.frames import corpus_settings
 from audiencemill.llm.jaccard_join import near_duplicates
 from audiencemill.llm.language_id import fit_languages, identify_languages
 from audiencemill.llm.license_scan import scan_licenses
+from audiencemill.llm.minhash_dedup import LinkRule, minhash_duplicates
 from audiencemill.llm.mixing import Mix, Source
 from audiencemill.llm.packing import pack_sequences
 from audiencemill.llm.quality import fit_quality, score_quality
@@ -31,6 +33,9 @@ CONTEXT_TOKENS = 2048
 VECTOR_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+WORD_PAIR_LINKS = LinkRule(width=2, percent=80)
+PHRASE_COUNT = 100
+PHRASES_PER_LANGUAGE = 2000
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -123,3 +128,16 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose texts differ in white space at most, and pick one of each."""
     with corpus_settings(spark):
         return exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def minhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, and pick one of each."""
+    with corpus_settings(spark):
+        return minhash_duplicates(read_table(spark, sf_dir, "documents"), WORD_PAIR_LINKS)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words hold together."""
+    docs = read_table(spark, sf_dir, "documents")
+    with corpus_settings(spark):
+        return mine_collocations(docs, PHRASE_COUNT, top=PHRASES_PER_LANGUAGE)
