@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from audiencemill.operators.columns import column
 from audiencemill.operators.sketches import frequent_values
@@ -36,6 +37,7 @@ _BROADCAST_MARGIN = 8
 
 # For the hash of each hot key, the number of pieces that its rows are split into.
 HotKeys = dict[int, int]
+Keys = Sequence[str | Column]
 
 _searches: dict[tuple, HotKeys] = {}
 
@@ -58,11 +60,11 @@ def with_known_size(df: DataFrame, label: str) -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+def key_hash(keys: Keys) -> Column:
+    return F.xxhash64(*[column(key) if isinstance(key, str) else key for key in keys])
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_keys(df: DataFrame, keys: Keys) -> HotKeys:
     """The keys that would overload a task.
 
     This reads the key columns once and shuffles only sketches. An input too small for a hot
@@ -109,10 +111,10 @@ def spread_join(
     """
     # Spark broadcasts a small side by itself, and then nothing is shuffled by key.
     has_small_side = any(is_small(side, _BROADCAST_MARGIN) for side in (left, right))
-    if has_small_side or not _hash_alike(left, right, keys):
+    if has_small_side or not (hashed := _hashing_alike(left, right, keys)):
         return left.join(right, list(keys))
-    left_hot = hot_keys(left if left_like is None else left_like, keys)
-    right_hot = hot_keys(right if right_like is None else right_like, keys)
+    left_hot = hot_keys(left if left_like is None else left_like, hashed)
+    right_hot = hot_keys(right if right_like is None else right_like, hashed)
     return _salted_join(left, right, keys, "inner", left_hot, right_hot)
 
 
@@ -133,14 +135,13 @@ def lookup_join(
         raise ValueError(f"Cannot spread a join of type {how!r}")
     if how in ("semi", "anti"):
         lookup = lookup.select(*map(column, keys)).distinct()
-    if is_small(lookup, _BROADCAST_MARGIN) or not _hash_alike(rows, lookup, keys):
+    if is_small(lookup, _BROADCAST_MARGIN) or not (hashed := _hashing_alike(rows, lookup, keys)):
         return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys), {})
+    hot = hot_keys(rows if like is None else like, hashed)
+    return _salted_join(rows, lookup, keys, how, hot, {})
 
 
-def split_hot_rows(
-    df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str, least: int = 1
-) -> DataFrame:
+def split_hot_rows(df: DataFrame, keys: Keys, hot: HotKeys, salt: str, least: int = 1) -> DataFrame:
     """Add a ``salt`` that deals a hot key's rows out over its pieces, and others over ``least``.
 
     It hashes the row and its partition, which parts even identical rows. It depends on no
@@ -154,7 +155,7 @@ def split_hot_rows(
 
 
 def repeat_hot_rows(
-    df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str, least: int = 1
+    df: DataFrame, keys: Keys, hot: HotKeys, salt: str, least: int = 1
 ) -> DataFrame:
     """Repeat a hot key's rows under every ``salt`` that ``split_hot_rows`` can give it."""
     return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(keys, hot, least) - 1)))
@@ -175,14 +176,14 @@ def _salted_join(
         if how in ("inner", "semi"):
             left = left.where(column(key).isNotNull())
 
-    salts = []
+    salts, hashed = [], _hashing_alike(left, right, keys)
     if left_hot:
-        left = split_hot_rows(left, keys, left_hot, _LEFT_SALT)
-        right = repeat_hot_rows(right, keys, left_hot, _LEFT_SALT)
+        left = split_hot_rows(left, hashed, left_hot, _LEFT_SALT)
+        right = repeat_hot_rows(right, hashed, left_hot, _LEFT_SALT)
         salts.append(_LEFT_SALT)
     if right_hot:
-        right = split_hot_rows(right, keys, right_hot, _RIGHT_SALT)
-        left = repeat_hot_rows(left, keys, right_hot, _RIGHT_SALT)
+        right = split_hot_rows(right, hashed, right_hot, _RIGHT_SALT)
+        left = repeat_hot_rows(left, hashed, right_hot, _RIGHT_SALT)
         salts.append(_RIGHT_SALT)
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
@@ -191,13 +192,25 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal keys of different types hash differently, so such joins are left to Spark."""
-    left_types, right_types = ({n.lower(): kind for n, kind in df.dtypes} for df in (left, right))
-    return all(left_types.get(key.lower()) == right_types.get(key.lower()) for key in keys)
+def _hashing_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Keys | None:
+    """The keys in a form that has one hash wherever they are equal.
+
+    Integers and decimals of different types are widened. Other mixed types have no such form,
+    because the session's settings decide when they are equal, and are left to Spark.
+    """
+    fields, hashed = [*left.schema, *right.schema], []
+    for key in keys:
+        kinds = {field.dataType for field in fields if field.name.lower() == key.lower()}
+        if len({kind.simpleString() for kind in kinds}) <= 1:
+            hashed.append(key)
+        elif all(isinstance(kind, (IntegralType, DecimalType)) for kind in kinds):
+            hashed.append(column(key).try_cast("decimal(38,0)"))
+        else:
+            return None
+    return hashed
 
 
-def _pieces(keys: Sequence[str], hot: HotKeys, least: int) -> Column:
+def _pieces(keys: Keys, hot: HotKeys, least: int) -> Column:
     """Into how many pieces a row's key is split: ``least`` unless it is hot."""
     hashes_by_pieces = defaultdict(list)
     for hashed, pieces in hot.items():

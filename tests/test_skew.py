@@ -60,6 +60,14 @@ def test_keys_of_different_types_still_match(spark, as_if_large):
     assert spread_join(left, frame(spark, "k BIGINT", [(1,)] * 2), ["k"]).count() == 100
 
 
+@pytest.mark.parametrize("kind", ["int", "decimal(9,2)"])
+def test_a_hot_key_of_another_number_type_is_spread(spark, as_if_large, kind):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast(kind)
+    records = spark.range(40_000, numPartitions=8).select(key.alias("k"), F.col("id").alias("n"))
+    joined = lookup_join(records, spark.range(40_000).toDF("k"), ["k"])
+    assert joined.count() == 40_000 and largest_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_hot_key_does_not_land_in_one_task(spark, as_if_large, hot_side):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
