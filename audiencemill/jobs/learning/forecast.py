@@ -1,7 +1,7 @@
 """Forecasting what each client will pay in, from what clients like them did half a year earlier.
 
-The model is a Poisson regression of a half year's money on the history before it. Histories are
-rounded to a grid, so Spark reduces any number of clients to a bounded table of cells to fit.
+One Poisson regression of a half year's money on the history before it serves all clients. Similar
+histories share a cell of a grid, so Spark reduces any number of clients to a bounded table to fit.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencemill.functions.times import timestamp_literal
+from audiencemill.functions.times import days, timestamp_literal
 from audiencemill.operators.ordered import number_rows
 from audiencemill.sources.tables import read_datasets
 from audiencemill.sources.workspace import materialize
@@ -22,10 +22,9 @@ log = logging.getLogger(__name__)
 
 # The model learns at the first time what happened until the second, and forecasts from there.
 LEARN_AT, CUT_OFF, HORIZON = datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2025, 1, 1)
-# An account with more records is a pool, not a person. It is forecast by its own last period.
-MOST_RECORDS = 500
 
-_GRID = ("tenure", "records", "recency", "typical_amount")
+_INPUTS = ("tenure", "records", "recency", "typical_amount", "last_period")
+_GRID_STEP = 0.5
 _NEWTON_STEPS = 50
 
 
@@ -33,6 +32,7 @@ def histories(clients: DataFrame, financials: DataFrame, times: tuple[datetime,
     """Per ``id``: its history as known at each of the first two times, and the money after each."""
     paid_at, amount = F.col("added_at"), F.col("amount")
     borders = [timestamp_literal(time) for time in times]
+    period = days((times[1] - times[0]).days)
     people = clients.dropna(subset="id").groupBy("id")
     people = people.agg(F.min("signed_up_at").alias("signed_up_at"))
 
@@ -41,6 +41,7 @@ def histories(clients: DataFrame, financials: DataFrame, times: tuple[datetime,
             F.count_if(paid_at < at).alias("records"),
             F.max(F.when(paid_at < at, paid_at)).alias("last_paid_at"),
             F.avg(F.when(paid_at < at, amount)).alias("typical_amount"),
+            F.sum(F.when((paid_at >= at - period) & (paid_at < at), amount)).alias("last_period"),
             F.sum(F.when((paid_at >= at) & (paid_at < until), amount)).alias("outcome"),
         )
 
@@ -49,15 +50,12 @@ def histories(clients: DataFrame, financials: DataFrame, times: tuple[datetime,
 
     def history(name: str, at: Column) -> Column:
         known, since = F.col(name), F.coalesce(F.col(name)["last_paid_at"], "signed_up_at")
-        records = F.coalesce(known["records"], F.lit(0))
         return F.when(
             F.col("signed_up_at") < at,
             F.struct(
-                _on_grid(F.datediff(at, "signed_up_at") + 7).alias("tenure"),
-                _on_grid(records).alias("records"),
-                _on_grid(F.datediff(at, since) + 7).alias("recency"),
-                _on_grid(F.coalesce(known["typical_amount"], F.lit(0))).alias("typical_amount"),
-                (records > MOST_RECORDS).alias("is_pool"),
+                _log(F.datediff(at, "signed_up_at") + 7).alias("tenure"),
+                _log(F.datediff(at, since) + 7).alias("recency"),
+                *[_log(known[n]).alias(n) for n in ("records", "typical_amount", "last_period")],
                 F.coalesce(known["outcome"], F.lit(0)).cast("decimal(24,2)").alias("outcome"),
             ),
         ).alias(name)
@@ -68,17 +66,19 @@ def histories(clients: DataFrame, financials: DataFrame, times: tuple[datetime,
 
 def forecast_values(people: DataFrame) -> DataFrame:
     """``id``, ``forecast`` and ``actual`` for every row of ``histories``."""
-    cells = people.select("earlier.*").where(~F.col("is_pool")).groupBy(*_GRID)
-    cells = cells.agg(F.count("*").alias("clients"), F.sum("outcome").cast("double").alias("money"))
-    cells = cells.select(F.array(*_terms()), "clients", "money").orderBy(*_GRID).collect()
-    weights = _fit_poisson(*map(np.array, zip(*cells))) if cells else None
-
-    now = people.select("id", F.col("earlier.outcome").alias("last_period"), "now.*")
-    own_past = F.coalesce(F.col("last_period").cast("double"), F.lit(0.0))
-    modelled = own_past
+    grid = [F.round(F.col(name) / _GRID_STEP).alias(f"{name}_step") for name in _INPUTS]
+    # Decimals add up alike in any order, so the same rows always give the same model.
+    means = [F.avg(term.cast("decimal(12,8)")).cast("double") for term in _terms()]
+    learned = people.select("earlier.*").dropna(subset="outcome")
+    cells = learned.groupBy(*grid).agg(F.array(*means), F.count("*"), F.sum("outcome"))
+    cells = sorted(cell[len(grid) :] for cell in cells.collect())
+    weights = _fit_poisson(*[np.array(part, float) for part in zip(*cells)]) if cells else None
+
+    # With nothing to learn from, every client is expected to repeat their last period.
+    forecast = F.expm1("last_period")
     if weights is not None:
-        modelled = F.exp(sum(term * weight for term, weight in zip(_terms(), weights.tolist())))
-    forecast = F.when(F.col("is_pool"), own_past).otherwise(modelled)
+        forecast = F.exp(sum(term * weight for term, weight in zip(_terms(), weights.tolist())))
+    now = people.select("id", "now.*")
     return now.select("id", forecast.alias("forecast"), F.col("outcome").alias("actual"))
 
 
@@ -96,17 +96,18 @@ def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
     return report.first().asDict()
 
 
-def _on_grid(value: Column) -> Column:
-    """The logarithm of one more than the value, in steps of a quarter."""
-    return F.round(F.log1p(value.cast("double")) * 4) / 4
+def _log(value: Column) -> Column:
+    """The logarithm of one more than the value; 0 for null."""
+    return F.log1p(F.coalesce(value.cast("double"), F.lit(0.0)))
 
 
 def _terms() -> list[Column]:
-    tenure, records, recency, amount = map(F.col, _GRID)
-    has_paid = (records > 0).cast("double")
+    tenure, records, recency, amount, last_period = map(F.col, _INPUTS)
+    has_paid = [(money > 0).cast("double") for money in (amount, last_period)]
     # A typical amount says more the more records stand behind it.
     trust = 1 - F.exp(-records)
-    return [F.lit(1.0), tenure, records, recency, has_paid, trust, amount, amount * trust]
+    history = [tenure, records, recency, amount, last_period]
+    return [F.lit(1.0), *history, *has_paid, trust, amount * trust]
 
 
 def _fit_poisson(terms: np.ndarray, clients: np.ndarray, money: np.ndarray) -> np.ndarray | None:

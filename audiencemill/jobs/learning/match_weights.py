@@ -15,17 +15,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_LEVELS = {"different": -2.0, "unknown": 0.0, "one_edit": 1.5, "equal": 2.0}
-# Each field's levels with their starting log odds. A shared value is held by a "pair" of ids,
-# by a "few" or by "many", and says less the more ids have it.
+# Each field's levels with their starting log odds, weakest first. A rare value is held by a "few"
+# ids or by just the "pair". Of the values that many ids hold, only the strongest kind counts.
 STARTING_WEIGHTS = {
     "first_name": _NAME_LEVELS,
     "last_name": _NAME_LEVELS,
-    "mailbox": {"many": 3.0, "few": 4.5, "pair": 5.0},
-    "similar_mailbox": {"many": 1.0, "few": 3.0, "pair": 3.5},
-    "card": {"many": 1.0, "few": 3.5, "pair": 4.0},
-    "wallet": {"many": 0.0, "few": 1.5, "pair": 2.5},
+    "mailbox": {"few": 4.5, "pair": 5.0},
+    "similar_mailbox": {"few": 3.0, "pair": 3.5},
+    "card": {"few": 3.5, "pair": 4.0},
+    "wallet": {"few": 1.5, "pair": 2.5},
+    "crowded": {"wallet": 0.0, "card": 1.0, "similar_mailbox": 1.0, "mailbox": 3.0},
 }
 FIELDS = tuple(STARTING_WEIGHTS)
+NAMES, RARE_VALUES = FIELDS[:2], FIELDS[2:-1]
 _STARTING_BIAS = -5.5
 _TERMS = [(field, level) for field in FIELDS for level in STARTING_WEIGHTS[field]]
 # How far, as a variance, a weight is expected to lie from its start.
@@ -41,16 +43,26 @@ class MatchModel:
     weights: dict[tuple[str, str], float]
 
     def probability(self) -> Column:
-        """The probability of a match, for rows that have a column of levels for each field."""
+        """The probability of a match, for rows that have a column of levels for each field.
+
+        Without a rare value in common it is zero, unless one name agrees and neither differs.
+        """
         terms = [
             F.when(F.col(field) == level, weight).otherwise(0.0)
             for (field, level), weight in self.weights.items()
         ]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
+        names = F.array(*NAMES)
+        agree = F.arrays_overlap(names, F.lit(["one_edit", "equal"]))
+        are_alike = agree & ~F.array_contains(names, "different")
+        is_possible = F.coalesce(*RARE_VALUES).isNotNull() | are_alike
+        return F.when(is_possible, 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))).otherwise(0.0)
 
 
 def fit(patterns: Iterable[Mapping]) -> MatchModel:
-    """The likeliest model for patterns of levels, each with its ``pairs`` and ``matches``."""
+    """The likeliest model for patterns of levels, each with its ``pairs`` and ``matches``.
+
+    Weights are then raised where needed, so that closer agreement never speaks against a match.
+    """
     patterns = list(patterns)
     start = np.array([_STARTING_BIAS, *(STARTING_WEIGHTS[field][level] for field, level in _TERMS)])
     design = np.array(
@@ -65,4 +77,8 @@ def fit(patterns: Iterable[Mapping]) -> MatchModel:
         curvature = design.T * (pairs * chance * (1 - chance)) @ design
         step = np.linalg.solve(curvature + np.eye(len(start)) / _SPREAD, slope)
         weights = weights + step / max(1, np.abs(step).max())
-    return MatchModel(float(weights[0]), dict(zip(_TERMS, weights[1:].tolist())))
+
+    rising, floors = {}, {field: -np.inf if field in NAMES else 0.0 for field in FIELDS}
+    for (field, level), weight in zip(_TERMS, weights[1:].tolist()):
+        rising[field, level] = floors[field] = max(weight, floors[field])
+    return MatchModel(float(weights[0]), rising)

@@ -1,34 +1,31 @@
 """Finding the client ids that are one person, and merging their records.
 
 Two ids are compared if they directly share a mailbox, a card or a wallet, or have mailboxes one
-typo apart. All their names are then compared, with one typo allowed. A value that many ids share,
-such as an exchange's wallet, speaks only for holders whose full names are at most one typo apart.
-Those are connected through the first holder of each name, however many they are. So the pairs
-grow with the ids and not with their square.
+typo apart. All their names are then compared, with one typo allowed in each. A crowded value, such
+as an exchange's wallet, speaks only for holders whose names are alike. Those are found per name
+field and connected through the first holder of each name, however many they are. So the persons
+are the same as if every pair were scored, but the pairs grow with the ids and not their square.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.cards import card_digits
-from audiencemill.functions.text import (
-    FILLER_MAILBOX,
-    FILLER_WALLET,
-    is_well_formed_email,
-    mailbox,
-    non_empty,
-)
+from audiencemill.functions.text import FILLER_MAILBOX, FILLER_WALLET, is_well_formed_email, mailbox
+from audiencemill.functions.times import timestamp_literal
 from audiencemill.jobs.identity.links import mailboxes_one_typo_apart
 from audiencemill.jobs.learning import match_weights
-from audiencemill.jobs.learning.match_weights import FIELDS
+from audiencemill.jobs.learning.match_weights import FIELDS, NAMES, RARE_VALUES, STARTING_WEIGHTS
 from audiencemill.operators.graphs import groups_of
 from audiencemill.operators.similarity import one_edit_pairs
 from audiencemill.operators.skew import lookup_join, spread_join
+from audiencemill.session import run_together
 from audiencemill.sources.files import exists
 from audiencemill.sources.tables import read_datasets, read_table, table_path
 from audiencemill.sources.workspace import materialize
@@ -36,12 +33,14 @@ from audiencemill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 MATCH_THRESHOLD = 0.5
-# A value with more holders than this is too common to speak for ids with different names.
+# Reviews from this time on only measure the model.
+HELD_OUT_FROM = datetime(2024, 7, 1)
+# A value with more holders than this is crowded.
 FEW_HOLDERS = 8
 
-_NAMES = FIELDS[:2]
-_SHARED_VALUES = FIELDS[2:]
-_NO_REVIEWS = "SELECT 0L AS id_a, 0L AS id_b, true AS same_person LIMIT 0"
+_NO_NAME = ""
+_CROWDED_KINDS = list(STARTING_WEIGHTS["crowded"])
+_REVIEWS = "id_a BIGINT, id_b BIGINT, same_person BOOLEAN, reviewed_at TIMESTAMP_NTZ"
 
 
 def name_key(name: str) -> Column:
@@ -51,30 +50,54 @@ def name_key(name: str) -> Column:
 
 
 def compared_pairs(clients: DataFrame, financials: DataFrame) -> DataFrame:
-    """The pairs ``a < b`` worth comparing, with the level at which they agree on each field."""
+    """The pairs ``a < b`` worth comparing, with the level at which they agree on each field.
+
+    Ids with several names have a row for each way in which two of those agree.
+    """
     known = clients.dropna(subset="id")
-    names = known.select("id", *[name_key(name).alias(name) for name in _NAMES]).distinct()
-    names = materialize(names, "names")
-    pairs = materialize(_candidates(_shared_values(known, financials), names), "candidates")
+    names, members = run_together(
+        clients.sparkSession, partial(_names, known), partial(_shared_values, known, financials)
+    )
+    is_rare = F.col("block.holders") <= FEW_HOLDERS
+    crowds = members.where(~is_rare)
+    pairs = _with_crowded(_candidates(members.where(is_rare), crowds, names), crowds)
 
-    sides = [names.toDF(side, *[f"{name}_{side}" for name in _NAMES]) for side in "ab"]
+    sides = [names.toDF(side, *[f"{name}_{side}" for name in NAMES]) for side in "ab"]
     named = spread_join(spread_join(pairs, sides[0], ["a"]), sides[1], ["b"], left_like=pairs)
     levels = []
-    for name in _NAMES:
-        edits = F.levenshtein(f"{name}_a", f"{name}_b", 1)
-        closest = F.min(F.when(edits < 0, 2).otherwise(edits))
-        level = F.when(closest == 0, "equal").when(closest == 1, "one_edit")
-        levels.append(level.when(closest == 2, "different").otherwise("unknown").alias(name))
-    return named.groupBy(*pairs.columns).agg(*levels)
+    for name in NAMES:
+        both = f"{name}_a", f"{name}_b"
+        edits = F.levenshtein(*both, 1)
+        level = F.when(F.least(*both) == _NO_NAME, "unknown").when(edits == 0, "equal")
+        levels.append(level.when(edits == 1, "one_edit").otherwise("different").alias(name))
+    return named.select(*pairs.columns, *levels).distinct()
+
 
+def review_verdicts(reviews: DataFrame, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+    """Each reviewed pair ``a < b`` with its verdict ``same_person``, and if it is ``held_out``.
 
-def review_verdicts(reviews: DataFrame) -> DataFrame:
-    """Each reviewed pair ``a < b`` with its majority verdict; a quarter are ``held_out``."""
+    A pair with earlier reviews has their majority verdict, and its later ones do not count. Any
+    other pair is held out, and has a verdict if its reviews agree.
+    """
     pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
+    vote = F.col("same_person").cast("int")
+    is_early = F.col("reviewed_at") < timestamp_literal(held_out_from)
+    held_out = F.count_if(is_early) == 0
+    share = F.when(held_out, F.avg(vote)).otherwise(F.avg(F.when(is_early, vote)))
     votes = reviews.where(F.col("id_a") != F.col("id_b")).distinct().groupBy(*pair)
-    votes = votes.agg(F.avg(F.col("same_person").cast("int")).alias("share")).where("share != 0.5")
-    same_person, held_out = F.col("share") > 0.5, F.xxhash64("a", "b") % 4 == 0
-    return votes.select("a", "b", same_person.alias("same_person"), held_out.alias("held_out"))
+    votes = votes.agg(share.alias("share"), held_out.alias("held_out"))
+    decided = votes.where("share IN (0, 1) OR NOT held_out AND share != 0.5")
+    return decided.select("a", "b", (F.col("share") > 0.5).alias("same_person"), "held_out")
+
+
+def fit_model(pairs: DataFrame, verdicts: DataFrame) -> match_weights.MatchModel:
+    """Learn from the ``compared_pairs`` whose verdict is not held out, by their closest names."""
+    reviewed = pairs.join(verdicts.where(~F.col("held_out")), ["a", "b"])
+    closest = F.max(F.struct(match_weights.fit([]).probability(), *FIELDS)).alias("levels")
+    reviewed = reviewed.groupBy("a", "b", "same_person").agg(closest)
+    patterns = reviewed.select("same_person", "levels.*").groupBy(*FIELDS)
+    patterns = patterns.agg(F.count("*").alias("pairs"), F.count_if("same_person").alias("matches"))
+    return match_weights.fit(sorted(patterns.collect(), key=repr))
 
 
 def find_persons(
@@ -88,10 +111,7 @@ def find_persons(
     The model learns from the ``verdicts`` that are not held out, and works without any.
     """
     pairs = materialize(compared_pairs(clients, financials), "compared_pairs")
-    reviewed = pairs.join(verdicts.where(~F.col("held_out")), ["a", "b"]).groupBy(*FIELDS)
-    patterns = reviewed.agg(F.count("*").alias("pairs"), F.count_if("same_person").alias("matches"))
-    model = match_weights.fit(patterns.orderBy(*FIELDS).collect())
-    links = pairs.where(model.probability() >= threshold).select("a", "b")
+    links = pairs.where(fit_model(pairs, verdicts).probability() >= threshold).select("a", "b")
     ids = clients.select("id").dropna().distinct()
     return groups_of(ids, links).toDF("id", "person_id", "id_count")
 
@@ -111,36 +131,36 @@ def held_out_quality(persons: DataFrame, verdicts: DataFrame) -> dict[str, float
 
 
 def merge_records(clients: DataFrame, persons: DataFrame) -> DataFrame:
-    """Give every id its person's one record: each field's newest usable value.
+    """Give every id its person's one record, in which each field is one of their values unchanged.
 
-    The rows in which ``id`` equals ``person_id`` are one per person.
+    That is the newest usable value, or else the newest that is not empty. The rows in which
+    ``id`` equals ``person_id`` are one per person.
     """
-    usable = {
-        "first_name": F.when(name_key("first_name").isNotNull(), F.trim("first_name")),
-        "last_name": F.when(name_key("last_name").isNotNull(), F.trim("last_name")),
-        "email": F.when(
-            is_well_formed_email(mailbox("email")) & (mailbox("email") != FILLER_MAILBOX),
-            mailbox("email"),
-        ),
-        "country": non_empty(F.trim("country")),
+    is_usable = {
+        **{name: name_key(name).isNotNull() for name in NAMES},
+        "email": is_well_formed_email(mailbox("email")) & (mailbox("email") != FILLER_MAILBOX),
+        "country": F.trim("country") != "",
     }
-    rows = clients.select("id", "signed_up_at", *[v.alias(name) for name, v in usable.items()])
-    newest = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("signed_up_at", name)))[name].alias(name)
-        for name in usable
+    best = [
+        F.max(F.when(F.col(name) != "", F.struct(usable, "signed_up_at", name)))[name].alias(name)
+        for name, usable in is_usable.items()
     ]
-    merged = (
-        lookup_join(rows, persons, ["id"])
-        .groupBy("person_id")
-        .agg(*newest, F.min("signed_up_at").alias("first_signed_up_at"))
-    )
-    return lookup_join(persons, merged, ["person_id"], "left").select(
-        *persons.columns, *usable, "first_signed_up_at"
-    )
+    rows = lookup_join(clients.select("id", "signed_up_at", *is_usable), persons, ["id"])
+    merged = lookup_join(persons, rows.groupBy("person_id").agg(*best), ["person_id"], "left")
+    return merged.select(*persons.columns, *is_usable)
+
+
+def _names(clients: DataFrame) -> DataFrame:
+    """Each id's pairs of names. A row that lacks a name borrows one from the id's other rows."""
+    rows = clients.select("id", *[name_key(name).alias(name) for name in NAMES]).distinct()
+    spares = rows.groupBy("id").agg(*[F.max(name).alias(f"other_{name}") for name in NAMES])
+    filled = [F.coalesce(name, f"other_{name}", F.lit(_NO_NAME)).alias(name) for name in NAMES]
+    joined = lookup_join(rows, spares, ["id"], like=clients)
+    return materialize(joined.select("id", *filled).distinct(), "names")
 
 
 def _shared_values(clients: DataFrame, financials: DataFrame) -> DataFrame:
-    """Each client ``id`` with the ``value`` of each ``field`` that has several ``holders``."""
+    """Each ``id`` with each ``block`` it is in: a field's value, if that has several holders."""
     mailboxes = clients.select("id", mailbox("email").alias("mailbox")).distinct()
     mailboxes = materialize(mailboxes.where(F.col("mailbox") != FILLER_MAILBOX), "mailboxes")
     both = F.array("mailbox_a", "mailbox_b")
@@ -160,44 +180,73 @@ def _shared_values(clients: DataFrame, financials: DataFrame) -> DataFrame:
     ]
     held = materialize(reduce(DataFrame.union, tagged).dropna().distinct(), "holdings")
     shared = held.groupBy("field", "value").agg(F.count("*").alias("holders")).where("holders > 1")
-    return lookup_join(held, materialize(shared, "shared_values"), ["field", "value"])
+    members = lookup_join(held, materialize(shared, "shared_values"), ["field", "value"])
+    block = F.struct("field", "value", "holders").alias("block")
+    return materialize(members.select(block, "id"), "blocks")
 
 
-def _candidates(shared: DataFrame, names: DataFrame) -> DataFrame:
+def _candidates(rare: DataFrame, crowds: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs within each block, with the level of the rarest value of each field they share."""
-    block = F.struct("field", "value", "holders").alias("block")
-    members = materialize(shared.select(block, "id"), "blocks")
-    is_rare = F.col("block.holders") <= FEW_HOLDERS
-    few = members.where(is_rare).groupBy("block").agg(F.collect_list("id").alias("ids"))
+    few = rare.groupBy("block").agg(F.collect_list("id").alias("ids"))
     among_few = few.withColumn("a", F.explode("ids")).withColumn("b", F.explode("ids")).drop("ids")
-    pairs = among_few.union(_namesakes(members.where(~is_rare), names))
+    pairs = among_few.union(_namesakes(crowds, names))
 
     levels = []
-    for field in _SHARED_VALUES:
+    for field in RARE_VALUES:
         holders = F.min(F.when(F.col("block.field") == field, F.col("block.holders")))
-        level = F.when(holders == 2, "pair").when(holders <= FEW_HOLDERS, "few")
-        levels.append(level.when(holders.isNotNull(), "many").alias(field))
-    return pairs.where("a < b").groupBy("a", "b").agg(*levels)
+        levels.append(F.when(holders == 2, "pair").when(holders <= FEW_HOLDERS, "few").alias(field))
+    return materialize(pairs.where("a < b").groupBy("a", "b").agg(*levels), "candidates")
 
 
 def _namesakes(members: DataFrame, names: DataFrame) -> DataFrame:
-    """Per ``block``, pairs that connect all ids whose full names are equal or one edit apart."""
-    full_name = F.concat_ws(" ", *[F.coalesce(name, F.lit("")) for name in _NAMES]).alias("name")
-    named = spread_join(members, names, ["id"], left_like=names).select("block", full_name, "id")
-    named = materialize(named, "named_members")
-    firsts = materialize(named.groupBy("block", "name").agg(F.min("id").alias("first")), "firsts")
-    equal = lookup_join(named, firsts, ["block", "name"]).select("block", "first", "id")
-
-    close = one_edit_pairs(firsts, "name", "block")
+    """Per ``block``, pairs that connect all ids of which one name agrees and neither differs.
+
+    Two such full names meet halfway: one with a variant of its last name, and the other with a
+    variant of its first. A name's variants are itself, those one edit away, and no name at all.
+    """
+    full_name = ["block", *NAMES]
+    named = materialize(spread_join(members, names, ["id"], left_like=names), "named_members")
+    firsts = materialize(named.groupBy(*full_name).agg(F.min("id").alias("first")), "firsts")
+    equal = lookup_join(named, firsts, full_name).select("block", "first", "id")
+
+    spelt = firsts.unpivot("block", list(NAMES), "part", "name").where(F.col("name") != _NO_NAME)
+    close = one_edit_pairs(spelt.withColumn("among", F.struct("block", "part")), "name", "among")
+    close = materialize(close.select("among.*", "text_a", "text_b"), "close_names")
+
+    def varied(part: str, side: str) -> DataFrame:
+        one_way = close.where(F.col("part") == part).drop("part").toDF("block", part, "variant")
+        both_ways = one_way.union(one_way.select("block", "variant", part))
+        edited = spread_join(firsts, both_ways, ["block", part])
+        plain = firsts.withColumn("variant", F.explode(F.array(part, F.lit(_NO_NAME))))
+        variants = edited.unionByName(plain).withColumn(part, F.col("variant"))
+        has_name = F.greatest(*NAMES) != _NO_NAME
+        return variants.where(has_name).select(*full_name, F.col("first").alias(side))
+
+    alike = varied("last_name", "a").join(varied("first_name", "b"), full_name)
+    return equal.union(alike.select("block", F.least("a", "b"), F.greatest("a", "b")))
+
+
+def _with_crowded(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add the strongest kind of ``crowded`` value that each pair shares.
+
+    The id with fewer such values looks them up for the other, which may be a pooled account.
+    """
+    counts, counted = crowds.groupBy("id").count(), pairs
     for side in "ab":
-        close = close.join(firsts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
-    return equal.union(close.select("block", F.least("a", "b"), F.greatest("a", "b")))
+        counted = lookup_join(counted, counts.toDF(side, f"values_{side}"), [side], like=pairs)
+    a_asks = F.col("values_a") <= F.col("values_b")
+    ids = F.when(a_asks, F.array("a", "b")).otherwise(F.array("b", "a"))
+    asking = counted.select("a", "b", ids[0].alias("id"), ids[1].alias("other"))
+    shared = asking.join(crowds, "id").join(crowds.toDF("block", "other"), ["block", "other"])
+    strength = F.array_position(F.lit(_CROWDED_KINDS), F.col("block.field"))
+    strongest = shared.groupBy("a", "b").agg(F.max_by("block.field", strength).alias("crowded"))
+    return materialize(pairs.join(strongest, ["a", "b"], "left"), "pairs")
 
 
 def client_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which client ids are the same person, and merge their records into one."""
     clients, financials = read_datasets(spark, data_dir)
-    reviews = spark.sql(_NO_REVIEWS)
+    reviews = spark.createDataFrame([], _REVIEWS).limit(0)
     if exists(spark, table_path(data_dir, "match_reviews")):
         reviews = read_table(spark, data_dir, "match_reviews")
     verdicts = review_verdicts(reviews)
