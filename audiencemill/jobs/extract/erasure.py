@@ -64,11 +64,12 @@ class WorkingCopies:
             removed = {}
             removed["extract"], removed["financials"] = run_together(
                 self.spark,
-                partial(_erase_ids, self.extract, ids.toDF("client_identifier")),
-                partial(_erase_ids, self.financials, ids),
+                partial(erase_keys, self.extract, ids.toDF("client_identifier")),
+                partial(erase_keys, self.financials, ids),
             )
             mark = partial(_mark_clients, ids=ids, mailboxes=requested)
-            removed["clients"] = _erase_marked(self.clients, mark)
+            no_id = self.spark.range(1).select(F.lit(None))
+            removed["clients"] = _erase_marked(self.clients, mark, ids.union(no_id))
         finally:
             ids.unpersist()
         log.info("Rows erased: %s", removed)
@@ -89,16 +90,17 @@ def _mark_clients(clients: DataFrame, ids: DataFrame, mailboxes: DataFrame) -> D
     return by_id.unionByName(_mark(nameless, mailboxes.distinct()).drop("mailbox"))
 
 
-def _erase_ids(table: KeyedTable, ids: DataFrame) -> int:
-    return _erase_marked(table, partial(_mark, keys=ids), table.partitions_of(ids))
+def erase_keys(table: KeyedTable, ids: DataFrame) -> int:
+    """Remove the rows of the distinct keys ``ids``, leaving no readable copy, and count them."""
+    return _erase_marked(table, partial(_mark, keys=ids), ids)
 
 
 def _erase_marked(
-    table: KeyedTable, mark: Callable[[DataFrame], DataFrame], within: set[int] | None = None
+    table: KeyedTable, mark: Callable[[DataFrame], DataFrame], keys: DataFrame
 ) -> int:
-    """Rewrite just the partitions in which ``mark`` flags a row, and count those rows."""
+    """Rewrite just the partitions in which ``mark`` flags rows of the ``keys``, and count those."""
     counted = Observation()
-    if affected := table.partitions_of(mark(table.read(within)).where(_ERASED)):
+    if affected := table.partitions_of(mark(table.rows_for(keys)).where(_ERASED)):
         marked = mark(table.read(affected)).observe(counted, F.count(_ERASED).alias("rows"))
         table.replace(marked.where(F.col(_ERASED).isNull()).drop(_ERASED), affected)
     table.blank_old_copies()

@@ -27,7 +27,7 @@ _CHANGE_COLUMNS = ("id", "changed_at", "change_id", "change_type", "email", "cou
 class CurrentExtract:
     """A stored extract, the financial rows behind it, and each id's latest merged change.
 
-    All three are partitioned by id, and a batch reads only the partitions of its ids. The
+    All three are partitioned by id, and a batch reads only the pages that hold its ids. The
     stored changes include deletes. That is what keeps a late change from overriding a newer
     one, or from bringing back a deleted client.
     """
@@ -56,7 +56,7 @@ class CurrentExtract:
         if self.changes.exists():
             version = F.struct("changed_at", "change_id")
             # The semi join lets a small batch pick its ids from the scan, with no shuffle.
-            stored = self.changes.read(self.changes.partitions_of(updates))
+            stored = self.changes.rows_for(updates)
             stored = stored.join(updates.select("id").distinct(), "id", "semi")
             merged = stored.select("id", version.alias("merged"))
             # An equal change wins again, which completes a merge that was stopped halfway.
@@ -67,7 +67,7 @@ class CurrentExtract:
             )
         winners = self.changes.merge(winners)
 
-        financials = self.financials.read(self.financials.partitions_of(winners))
+        financials = self.financials.rows_for(winners)
         rows = build_extract(client_rows_after(winners), financials, self.spec)
         cleared = winners.select(F.col("id").alias("client_identifier"), F.lit(True).alias(REMOVED))
         self.extract.merge(

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from audiencemill.operators.columns import column, require_columns
 
@@ -42,3 +43,14 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFra
     if order_by:
         df = df.orderBy(*[column(name).asc_nulls_last() for name in order_by])
     return df.limit(n)
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Whether a column is one of thousands of numbers, in a form by which Parquet skips pages.
+
+    Of a list longer than ``spark.sql.parquet.pushdown.inFilterThreshold``, only the least and the
+    greatest value are used for that. So the numbers go into short lists of neighbours.
+    """
+    ordered = [f"{number}L" for number in sorted(numbers)]
+    lists = [ordered[start : start + 256] for start in range(0, len(ordered), 256)]
+    return F.expr(" OR ".join(f"`{name}` IN ({','.join(one)})" for one in lists) or "false")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Up to this length Parquet checks each value of an IN list against its page statistics.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

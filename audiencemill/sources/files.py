@@ -42,6 +42,15 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(location))
 
 
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern names, fetched all at once."""
+    fs, location = locate(spark, pattern)
+    found = _hadoop(spark, "FileUtil").stat2Paths(fs.globStatus(location))
+    if not found:
+        return []
+    return spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
+
+
 def entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, fetched one by one."""
     fs, location = locate(spark, folder)

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import count
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from audiencemill.operators.filters import is_among
 from audiencemill.operators.skew import lookup_join
-from audiencemill.sources.files import Bookmark, entries, exists, locate
+from audiencemill.sources.files import Bookmark, locate, paths_like
 from audiencemill.sources.outputs import claim_output, clear_with_spark
 
 REMOVED = "_removed"
-MOST_PARTITIONS = 1024
+PARTITION_BYTES = 128 << 20
+# The keys of a batch that are pushed into the scan. A larger batch reads its whole partitions.
+MOST_PUSHED_KEYS = 10_000
 
 _VERSION = "_version"
 _NEWEST = "_newest_version"
 _PLACE = ("key_hash", "slot")
+# What files are sorted by: a key's partition, followed by this many bits of its hash.
+_POSITION, _HASH_BITS = "_position", 40
+_PAGE_ROWS = 2000
+_BLANKS_PER_TASK = 100
+_MOST_FIRST_PARTITIONS = 1024
 # Deltas are folded into their base once they are this large beside it.
 _FOLD_AT_SHARE = 0.25
 
@@ -40,21 +51,30 @@ class _Contents:
 class KeyedTable:
     """Partitions by a hash of the key, each with a base folder and a few delta folders.
 
-    Reading, merging and compacting touch only the partitions of the keys at hand, so their
-    cost follows the batch and not the table. Every write goes to folders that are not in use
-    and takes effect when the bookmark is saved, so a stop at any moment leaves the table as it
-    was. Folders are reused in turn, which bounds the space taken. A new table gets as many
-    partitions as a shuffle, up to ``MOST_PARTITIONS``. There must be one writer at a time, and
-    a DataFrame from ``read`` is good until the next write.
+    Reading, merging and compacting touch only the partitions of the keys at hand. A new table has
+    as many as a shuffle, and is split further whenever they reach twice ``partition_bytes``. So
+    the cost of a batch follows its keys and not the table. Files are sorted, which lets Parquet's
+    own statistics skip the pages of other keys.
+
+    Every write goes to folders that are not in use and takes effect when the bookmark is saved,
+    so a stop at any moment leaves the table as it was. Folders are reused in turn, which bounds
+    the space taken. There must be one writer at a time, and a DataFrame from ``read`` is good
+    until the next write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_deltas: int = 8,
+        partition_bytes: int = PARTITION_BYTES,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_deltas = max_deltas
+        self.partition_bytes = partition_bytes
         self._rows = f"{path}/rows"
         self._bookmark = Bookmark(spark, path)
 
@@ -83,14 +103,24 @@ class KeyedTable:
         rows = self._newest(contents, {number: contents.slots[number] for number in chosen})
         return self._live(contents, rows)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys, and perhaps others, for a join to pick from."""
+        contents = self._contents()
+        wanted = keys.select(self._position(contents)).distinct().limit(MOST_PUSHED_KEYS + 1)
+        positions = [position for (position,) in wanted.collect()]
+        if len(positions) > MOST_PUSHED_KEYS:
+            return self.read(self.partitions_of(keys))
+        numbers = {position >> _HASH_BITS for position in positions}
+        # Files from before the sorting have no positions.
+        chosen = is_among(_POSITION, positions) | F.col(_POSITION).isNull()
+        rows = self._newest(contents, {n: contents.slots[n] for n in numbers}, chosen)
+        return self._live(contents, rows)
+
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make ``rows`` the whole table, or the given partitions. They may stem from the table."""
         contents = self._contents(rows.schema)
-        chosen = range(len(contents.slots)) if partitions is None else partitions
-        written = self._write(contents, self._versioned(contents, rows))
-        for number in chosen:
-            contents.slots[number] = [written[number]] if number in written else []
-        self._bookmark.save(asdict(contents))
+        self._replace(contents, rows, partitions)
+        self._split_if_large(contents)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys, and return them as stored.
@@ -104,31 +134,46 @@ class KeyedTable:
             contents.slots[number].append(slot)
         contents.batch = contents.batch if batch is None else batch
         self._bookmark.save(asdict(contents))
-        self._compact(contents)
+        if not self._split_if_large(contents):
+            self._compact(contents)
         return self._live(contents, self._scan(contents, written.items()))
 
     def blank_old_copies(self) -> None:
         """Write over every folder that is no longer in use and still holds rows."""
         contents = self._contents()
-        names = list(entries(self.spark, self._rows)) if exists(self.spark, self._rows) else []
-        for name in names:
-            if name.startswith(".spark-staging-"):
-                clear_with_spark(self.spark, f"{self._rows}/{name}")
-        numbers = [_number_in(name) for name in names if name.startswith(_PLACE[0])]
-        unused = [
-            (number, slot)
-            for number in numbers
-            for slot in map(_number_in, entries(self.spark, self._folder(number)))
-            if slot not in contents.slots[number]
-        ]
+        for leftover in paths_like(self.spark, f"{self._rows}/.spark-staging-*"):
+            clear_with_spark(self.spark, leftover)
+        folders = paths_like(self.spark, self._folder("*", "*"))
+        places = [tuple(map(_number_in, folder.split("/")[-2:])) for folder in folders]
+        unused = [(number, slot) for number, slot in places if slot not in _used(contents, number)]
         if not unused:
             return
         old = self._scan(contents, unused).where(F.col(_VERSION).isNotNull())
         if filled := old.select(*_PLACE).distinct().collect():
-            places = self.spark.range(1).select(F.explode(F.lit(list(map(list, filled)))))
+            places = self.spark.range(1).select(F.explode(_literal(filled, "array<array<int>>")))
             blanks = places.select(*[F.col("col")[n].alias(_PLACE[n]) for n in (0, 1)])
+            blanks = blanks.repartition(math.ceil(len(filled) / _BLANKS_PER_TASK), *_PLACE)
             self._overwrite(old.limit(0).unionByName(blanks, allowMissingColumns=True))
 
+    def _replace(
+        self, contents: _Contents, rows: DataFrame, partitions: Collection[int] | None = None
+    ) -> None:
+        written = self._write(contents, self._versioned(contents, rows))
+        for number in range(len(contents.slots)) if partitions is None else partitions:
+            contents.slots[number] = [written[number]] if number in written else []
+        self._bookmark.save(asdict(contents))
+
+    def _split_if_large(self, contents: _Contents) -> bool:
+        """Hashing makes partitions alike, so the median of five is the size without hot keys."""
+        first = enumerate(contents.slots[:5])
+        usual = median_low(sum(self._bytes_in(n, slot) for slot in slots) for n, slots in first)
+        if (parts := usual // self.partition_bytes) < 2:
+            return False
+        rows = self.read()
+        contents.slots += [[] for _ in range(len(contents.slots) * (parts - 1))]
+        self._replace(contents, rows)
+        return True
+
     def _compact(self, contents: _Contents) -> None:
         """Where deltas are many, join them into one; where they are large, fold in the base too."""
         chosen = {}
@@ -148,13 +193,16 @@ class KeyedTable:
             contents.slots[number] = kept + ([written[number]] if number in written else [])
         self._bookmark.save(asdict(contents))
 
-    def _newest(self, contents: _Contents, slots: Mapping[int, list[int]]) -> DataFrame:
-        """Of the rows in the given folders, those of each key's last write."""
-        rows = self._scan(contents, [(number, slot) for number in slots for slot in slots[number]])
-        later = [(number, slot) for number in slots for slot in slots[number][1:]]
+    def _newest(
+        self, contents: _Contents, slots: Mapping[int, list[int]], chosen: Column | str = "true"
+    ) -> DataFrame:
+        """Of the ``chosen`` rows in the given folders, those of each key's last write."""
+        rows = self._scan(contents, [(n, slot) for n in slots for slot in slots[n]]).where(chosen)
+        later = [(n, slot) for n in slots for slot in slots[n][1:]]
         if not later:
             return rows
-        newest = self._scan(contents, later).groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
+        newest = self._scan(contents, later).where(chosen).groupBy(*self.keys)
+        newest = newest.agg(F.max(_VERSION).alias(_NEWEST))
         is_newest = F.col(_NEWEST).isNull() | (F.col(_VERSION) == F.col(_NEWEST))
         return lookup_join(rows, newest, self.keys, "left").where(is_newest).select(*rows.columns)
 
@@ -173,20 +221,24 @@ class KeyedTable:
         """Write each partition's rows to its first free folder, and say which that was."""
         free = [next(slot for slot in count() if slot not in used) for used in contents.slots]
         number, slot = _PLACE
-        placed = rows.withColumn(number, self._partition(contents))
-        placed = placed.withColumn(slot, F.lit(free)[F.col(number)]).hint("rebalance", number)
+        placed = rows.withColumn(_POSITION, self._position(contents))
+        placed = placed.withColumn(number, self._partition(contents)).hint("rebalance", number)
+        placed = placed.withColumn(slot, _literal(free, "array<int>")[F.col(number)])
         touched = Observation()
         if not self.exists():
             claim_output(self.spark, self._rows)
-        self._overwrite(placed.observe(touched, F.collect_set(number).alias("numbers")))
+        placed = placed.observe(touched, F.collect_set(number).alias("numbers"))
+        self._overwrite(placed.sortWithinPartitions(*_PLACE, _POSITION))
         return {number: free[number] for number in touched.get["numbers"]}
 
     def _overwrite(self, placed: DataFrame) -> None:
         writer = placed.write.partitionBy(*_PLACE).option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.parquet(self._rows, mode="overwrite")
 
     def _scan(self, contents: _Contents, places: Iterable[Place]) -> DataFrame:
         schema = StructType.fromJson(contents.schema).add(REMOVED, "boolean").add(_VERSION, "long")
+        schema.add(_POSITION, "long")
         for name in _PLACE:
             schema.add(name, "integer")
         if folders := [self._folder(*place) for place in places]:
@@ -195,11 +247,15 @@ class KeyedTable:
         return self.spark.range(0).select(*columns).limit(0)
 
     def _partition(self, contents: _Contents) -> Column:
+        return F.shiftright(self._position(contents), _HASH_BITS).cast("int")
+
+    def _position(self, contents: _Contents) -> Column:
         schema = StructType.fromJson(contents.schema)
-        keys = [F.col(key).cast(schema[key].dataType) for key in self.keys]
-        return F.pmod(F.xxhash64(*keys), F.lit(len(contents.slots))).cast("int")
+        hashed = F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in self.keys])
+        partition = F.pmod(hashed, F.lit(len(contents.slots)))
+        return F.shiftleft(partition, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
-    def _folder(self, *place: int) -> str:
+    def _folder(self, *place: int | str) -> str:
         return "/".join([self._rows, *(f"{name}={value}" for name, value in zip(_PLACE, place))])
 
     def _bytes_in(self, *place: int) -> int:
@@ -211,9 +267,20 @@ class KeyedTable:
             return _Contents(**note)
         if schema_if_new is None:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MOST_PARTITIONS)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(partitions, _MOST_FIRST_PARTITIONS)
         return _Contents(schema_if_new.jsonValue(), [[] for _ in range(partitions)])
 
 
 def _number_in(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])
+
+
+def _used(contents: _Contents, number: int) -> list[int]:
+    """A stopped split leaves folders of partitions that the table does not have."""
+    return contents.slots[number] if number < len(contents.slots) else []
+
+
+def _literal(values: list, data_type: str) -> Column:
+    """A long list as one constant; ``lit`` would take a call for each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -42,7 +42,7 @@ class AudienceMoves:
     A per-key state function would take all of a busy id's changes into one task. Here a
     change is compared with the running maximum of those that arrived before it, which
     tells both whether it is stale and which state it meets. The table starts with the
-    clients that are inside, and a batch reads only the partitions of its ids.
+    clients that are inside, and a batch reads only the pages that hold its ids.
     """
 
     def __init__(self, clients: DataFrame, countries: Sequence[str], output: str) -> None:
@@ -85,7 +85,7 @@ class AudienceMoves:
         changes = batch.select("id", "received_at", *EFFECT_ORDER, inside.alias("inside"))
 
         # Known states have no received_at, so they stand before the batch's changes.
-        known = self.states.read(self.states.partitions_of(changes))
+        known = self.states.rows_for(changes)
         touched = known.join(changes.select("id").distinct(), "id", "semi")
         timeline = changes.unionByName(touched, allowMissingColumns=True)
         newest = {"newest": running_max(F.struct(*EFFECT_ORDER, "inside"))}

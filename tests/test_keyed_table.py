@@ -1,11 +1,14 @@
 """Tables that change by key, and the jobs that keep them, touch only what they must."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from audiencemill.jobs.extract.erasure import WorkingCopies
+from audiencemill.jobs.extract.erasure import WorkingCopies, erase_keys
 from audiencemill.jobs.extract.upsert import CurrentExtract
+from audiencemill.sources import keyed_table
 from audiencemill.sources.files import Bookmark
 from audiencemill.sources.keyed_table import REMOVED, KeyedTable
 from audiencemill.sources.tables import read_datasets, read_table
@@ -112,3 +115,41 @@ def test_a_stream_batch_reads_only_its_own_partitions(spark, data_dir, tmp_path,
     moves.take_batch(read_table(spark, data_dir, "client_updates"), 0)
     assert len(partitions_read) == 1
     assert bag(moves.read()) == bag([(1, 7, NOON, "leave")])
+
+
+def test_thousands_of_keys_leave_most_rows_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_PAGE_ROWS", 100)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(2_000_000))
+    keys = spark.range(0, 2_000_000, 667)
+    rows = table.rows_for(keys)
+    assert bag(rows) == bag(keys) and keys.count() > 2500
+
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.2 * 2_000_000
+    monkeypatch.setattr(keyed_table, "MOST_PUSHED_KEYS", 100)
+    assert bag(table.rows_for(keys).join(keys, "id")) == bag(keys)
+
+
+def test_partitions_grow_with_the_table_so_an_erasure_spares_most_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition_bytes=2000)
+    table.replace(spark.range(400_000))
+    before = files_in(tmp_path) & {Path(urlparse(one).path) for one in table.read().inputFiles()}
+    assert len(before) > 2000
+
+    assert erase_keys(table, spark.range(0, 400_000, 400)) == 1000
+    assert len(before & files_in(tmp_path)) > 0.55 * len(before)
+    everything = spark.read.parquet(str(tmp_path / "rows"))
+    assert tuple(everything.selectExpr("count(id)", "min(id % 400)").first()) == (399_000, 1)
+
+
+def test_merges_go_on_across_a_split_and_a_stop_during_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition_bytes=10_000)
+    table.replace(spark.range(100))
+    with stopping_at(Bookmark, "save", 2):
+        table.merge(spark.range(50, 20_000))
+    table.blank_old_copies()
+    assert bag(table.merge(spark.range(19_990, 20_010))) == bag(zip(range(19_990, 20_010)))
+    assert len(table.partitions_of(spark.range(1000))) > 8
+    assert bag(table.read()) == bag(zip(range(20_010)))
+    assert bag(table.rows_for(spark.range(3))) == bag(zip(range(3)))
