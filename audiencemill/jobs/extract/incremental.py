@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.times import timestamp_literal
+from audiencemill.operators.columns import keep_columns
+from audiencemill.operators.skew import lookup_join, with_known_size
 from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.sources.files import Bookmark
@@ -32,32 +34,33 @@ def top_up(
     """Append the new pairs in a run per cut-off, and return how many runs that took.
 
     Both inputs are tables that grow by files. A run sees the rows dated before its cut-off,
-    by ``signed_up_at`` and ``added_at``; None sees all. It notes the files that were there,
-    and rows in other files are new to the next run whatever their date, so no late row is
+    by ``signed_up_at`` and ``added_at``; None sees all. A ledger table lists the files that were
+    there, and rows in other files are new to the next run whatever their date, so no late row is
     lost. Cut-offs that were reached before are skipped, but new files always get a run.
 
     Each run writes its own folder and then saves the bookmark, so a stopped one is written over.
     """
     bookmark = Bookmark(clients.sparkSession, output)
-    last = bookmark.load() or {"run_no": 0, "cut_off": None, "files": [{}, {}]}
-    first_run_no = last["run_no"]
-    files = [_files_of(rows, seen) for rows, seen in zip((clients, financials), last["files"])]
+    last = bookmark.load() or {"run_no": 0, "cut_off": None, "ledger": None}
+    first_run_no, ledger = last["run_no"], f"_files/from_run_{last['run_no'] + 1}"
+    new_files = _note_files((clients, financials), output, ledger, last["ledger"])
 
     for position, wanted in enumerate(cut_offs, 1):
         since = datetime.fromisoformat(last["cut_off"]) if last["run_no"] else datetime.min
         cut_off = max(wanted or datetime.max, since)
-        if cut_off == since and (files == last["files"] or position < len(cut_offs)):
+        if cut_off == since and (new_files is None or position < len(cut_offs)):
             log.info("The extract already covers the cut-off %s", wanted)
             continue
-        old_clients, new_clients = _split(clients, "signed_up_at", last["files"][0], since, cut_off)
-        _, new_records = _split(financials, "added_at", last["files"][1], since, cut_off)
+        old_clients, new_clients = _split(clients, "signed_up_at", new_files, since, cut_off)
+        _, new_records = _split(financials, "added_at", new_files, since, cut_off)
         pairs = build_extract(new_clients, financials.where(_before("added_at", cut_off)), spec)
         if last["run_no"]:
             pairs = pairs.unionByName(build_extract(old_clients, new_records, spec))
 
-        last = {"run_no": last["run_no"] + 1, "cut_off": cut_off.isoformat(), "files": files}
+        last = {"run_no": last["run_no"] + 1, "cut_off": cut_off.isoformat(), "ledger": ledger}
         publish_table(pairs, f"{output}/run_no={last['run_no']}")
         bookmark.save(last)
+        new_files = None
     return last["run_no"] - first_run_no
 
 
@@ -70,29 +73,42 @@ def read_topped_up(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.option("basePath", output).parquet(*runs)
 
 
-def _files_of(rows: DataFrame, seen: Mapping[str, int]) -> dict[str, int]:
-    """The size of each file behind ``rows``. The files ``seen`` before must be unchanged."""
-    files = dict(rows.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
-    for path, size in seen.items():
-        if files.get(path) != size:
-            raise ValueError(f"{path} was changed or removed; build the extract in a new output")
-    return files
+def _note_files(
+    inputs: tuple[DataFrame, DataFrame], output: str, ledger: str, earlier_ledger: str | None
+) -> DataFrame | None:
+    """Store the inputs' files as ``ledger``, and return those added since the earlier one, if any.
+
+    The files of the earlier ledger must be unchanged.
+    """
+    clients, financials = (df.select("_metadata.file_path", "_metadata.file_size") for df in inputs)
+    files = publish_table(clients.union(financials).distinct(), f"{output}/{ledger}")
+    if earlier_ledger is None:
+        return None
+    seen = files.sparkSession.read.schema(files.schema).parquet(f"{output}/{earlier_ledger}")
+    if lost := seen.join(files, files.columns, "anti").first():
+        raise ValueError(f"{lost[0]} was changed or removed; build the extract in a new output")
+    added = with_known_size(files.join(seen, files.columns, "anti"), "new_files")
+    return None if added.isEmpty() else added.toDF("_file", "_new_file_size")
 
 
 def _split(
-    rows: DataFrame, date: str, seen: Mapping[str, int], since: datetime, cut_off: datetime
+    rows: DataFrame, date: str, new_files: DataFrame | None, since: datetime, cut_off: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that the last run saw, and those that only this run sees."""
-    in_seen_file = F.col("_metadata.file_path").isin(list(seen))
-    is_new = ~in_seen_file | ~_before(date, since)
-    if since != datetime.max:
-        is_new |= F.col(date).isNull()
-    old = rows.where(in_seen_file & _before(date, since))
-    return old, rows.where(is_new & _before(date, cut_off))
+    names, was_seen = rows.columns, _before(date, since)
+    if new_files is not None:
+        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        rows = lookup_join(rows, new_files, ["_file"], "left")
+        was_seen &= F.col("_new_file_size").isNull()
+    new = rows.where(~was_seen & _before(date, cut_off))
+    return keep_columns(rows.where(was_seen), names), keep_columns(new, names)
 
 
 def _before(date: str, cut_off: datetime) -> Column:
-    return F.lit(True) if cut_off == datetime.max else F.col(date) < timestamp_literal(cut_off)
+    """Never null: an undated row is seen only by a run without a cut-off."""
+    if cut_off in (datetime.min, datetime.max):
+        return F.lit(cut_off == datetime.max)
+    return F.col(date).isNotNull() & (F.col(date) < timestamp_literal(cut_off))
 
 
 def client_extract_incremental(
