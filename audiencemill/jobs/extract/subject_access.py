@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import FILLER_MAILBOX, mailbox
 from audiencemill.operators.skew import lookup_join, spread_join
-from audiencemill.sources.outputs import replace_output
+from audiencemill.sources.json_documents import SECTION, read_document_rows, write_documents
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import materialize, output_folder, scratch_scope
 
-# A pooled account's rows fit in no task's memory, and in no reader's either.
-ROWS_PER_RECORD = 500_000
-
-_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_COUNTED = {
+    "client_rows": "clients",
+    "change_count": "changes",
+    "mail_count": "mails",
+    "financial_rows": "financials",
+}
 
 
-def gather_documents(
+def export_documents(
     opt_outs: DataFrame,
     clients: DataFrame,
     updates: DataFrame,
     mails: DataFrame,
     financials: DataFrame,
-    rows_per_record: int = ROWS_PER_RECORD,
-) -> DataFrame:
-    """A nested record for each ``mailbox`` in ``opt_outs``, with its rows from all five tables.
+    output: str,
+) -> None:
+    """Write one JSON record for each ``mailbox`` in ``opt_outs``, with its rows from all tables.
 
     A mailbox's ids are those that a client row or a change gives it. Its rows are those with the
     mailbox or one of these ids, without card numbers; a change or mail that came twice counts
-    once. Only a mailbox with more than ``rows_per_record`` rows is continued in further records,
-    numbered by ``part``.
+    once. A record is streamed to its file, so a pooled account's needs no more memory than any.
     """
     requests = _with_mailbox(opt_outs).where(F.col("mailbox") != FILLER_MAILBOX)
     asking = materialize(requests.select("mailbox").distinct(), "asking")
@@ -52,24 +50,20 @@ def gather_documents(
         held[name] = found if name == "clients" else found.distinct()
     records = spread_join(financials.drop("cc_n"), owners, ["id"])
     held["financials"] = records.withColumnRenamed("owner", "mailbox")
-    return _nested(held, owners, rows_per_record)
+
+    ids = asking.join(owners.withColumnRenamed("owner", "mailbox"), "mailbox", "left")
+    heads = ids.groupBy("mailbox").agg(F.sort_array(F.collect_list("id")).alias("client_ids"))
+    write_documents(materialize(heads, "heads"), held, "mailbox", output)
 
 
-def summarize_documents(documents: DataFrame) -> DataFrame:
-    """Per mailbox: its ids, its rows in each table, and the money it paid in."""
-    amounts = F.filter("financials.amount", lambda amount: amount.isNotNull())
-    money = "decimal(24,2)"
-    total = F.aggregate(amounts, F.lit(0).cast(money), lambda sum_, one: (sum_ + one).cast(money))
-    counted = {
-        "client_rows": "clients",
-        "change_count": "changes",
-        "mail_count": "mails",
-        "financial_rows": "financials",
-    }
-    return documents.groupBy("mailbox").agg(
-        F.sort_array(F.flatten(F.collect_list("client_ids"))).alias("client_ids"),
-        *[F.sum(F.size(rows)).alias(name) for name, rows in counted.items()],
-        F.sum(F.when(F.size(amounts) > 0, total)).cast(money).alias("total_amount"),
+def summarize_documents(spark: SparkSession, output: str) -> DataFrame:
+    """Per written mailbox: its ids, its rows in each table, and the money it paid in."""
+    fields = "mailbox STRING, client_ids ARRAY<BIGINT>, amount DECIMAL(24,2)"
+    rows = read_document_rows(spark, output, fields)
+    return rows.groupBy("mailbox").agg(
+        F.max("client_ids").alias("client_ids"),
+        *[F.count_if(F.col(SECTION) == section).alias(name) for name, section in _COUNTED.items()],
+        F.sum("amount").cast("decimal(24,2)").alias("total_amount"),
     )
 
 
@@ -77,25 +71,8 @@ def _with_mailbox(rows: DataFrame) -> DataFrame:
     return rows.withColumn("mailbox", mailbox("email"))
 
 
-def _nested(held: Mapping[str, DataFrame], owners: DataFrame, rows_per_record: int) -> DataFrame:
-    tagged = [owners.select(F.col("owner").alias("mailbox"), F.col("id").alias("client_ids"))]
-    for name, rows in held.items():
-        tagged.append(rows.select("mailbox", F.struct(*rows.drop("mailbox").columns).alias(name)))
-    rows = materialize(reduce(lambda a, b: a.unionByName(b, True), tagged), "held_rows")
-
-    sizes = rows.groupBy("mailbox").agg(F.ceil(F.count("*") / rows_per_record).alias("parts"))
-    long = materialize(sizes.where("parts > 1"), "long_documents")
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    part = F.coalesce(F.pmod(scatter, F.col("parts")), F.lit(0)).alias("part")
-    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in rows.columns[1:]]
-    return lookup_join(rows, long, ["mailbox"], "left").groupBy("mailbox", part).agg(*lists)
-
-
 def subject_access_export(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    rows_per_record: int = ROWS_PER_RECORD,
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a JSON document of all that is held on each person who opted out, and sum it up."""
     output = output_folder(spark, "subject_access_export", output)
@@ -104,7 +81,5 @@ def subject_access_export(
     updates = read_table(spark, data_dir, "client_updates")
     mails = read_table(spark, data_dir, "campaign_mails")
     with scratch_scope(spark):
-        documents = gather_documents(opt_outs, clients, updates, mails, financials, rows_per_record)
-        replace_output(spark, output, documents.write.format("json").options(**_TIME_FORMAT))
-    written = spark.read.schema(documents.schema).options(**_TIME_FORMAT).json(output)
-    return summarize_documents(written)
+        export_documents(opt_outs, clients, updates, mails, financials, output)
+    return summarize_documents(spark, output)

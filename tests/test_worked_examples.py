@@ -190,12 +190,11 @@ def test_lift_is_the_difference_of_the_mean_changes(run):
     assert found == bag([(1, 2, 3, 0.5 + 1 / 3, error), (2, 0, 0, None, None)])
 
 
-@pytest.mark.parametrize("rows_per_record, records", [(100, {2}), (3, range(3, 7))])
-def test_a_person_gets_all_their_rows_and_no_card_number(run, tmp_path, rows_per_record, records):
+def test_a_person_gets_all_their_rows_and_no_card_number(run, tmp_path):
     ann, unknown = "ann@x.example", "no@x.example"
     found = run(
         "subject_access_export",
-        {"output": str(tmp_path / "out"), "rows_per_record": rows_per_record},
+        {"output": str(tmp_path / "out")},
         opt_outs=[(box, "bounce", None) for box in (f" {ann.upper()}", ann, unknown, "", None)],
         client_records=[client(1, email=ann), client(1, email="old@x"), client(None, email=ann)],
         client_updates=[change(1, 2, day(1), email=ann)] * 2,
@@ -211,5 +210,5 @@ def test_a_person_gets_all_their_rows_and_no_card_number(run, tmp_path, rows_per
     )
     assert found == bag([(ann, [1, 2], 3, 1, 3, 2, 10), (unknown, [], 0, 0, 0, 0, None)])
     lines = [line for path in files_in(tmp_path / "out") for line in path.read_text().splitlines()]
-    assert len(lines) in records and not any("9999" in line for line in lines)
+    assert len(lines) == 2 and not any("9999" in line for line in lines)
     assert sum(len(json.loads(line)["opt_outs"]) for line in lines) == 3
