@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from audiencemill.jobs.audience import cohorts, mailing, per_client, sizing
+from audiencemill.jobs.audience import cohorts, mailing, per_client, release, sizing
 from audiencemill.jobs.campaign import lift, outcomes, pressure
 from audiencemill.jobs.changes import delta, history, merged_accounts
 from audiencemill.jobs.estimates import distributions, extract_size, reach
@@ -28,7 +28,7 @@ from audiencemill.jobs.extract import (
 from audiencemill.jobs.identity import links
 from audiencemill.jobs.intake import branches, csv_tables, delivery_audit, quality_gate
 from audiencemill.jobs.learning import forecast, imputation, matching, responses, segments
-from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings
+from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings, unusual
 from audiencemill.streaming import client_changes, csv_extract, funding
 
 Job = Callable[..., DataFrame]
@@ -75,6 +75,7 @@ _ALL: tuple[Job, ...] = (
     payment_fields.wallet_address_check,
     payment_fields.card_number_leaks,
     profile.column_profile,
+    unusual.unusual_payments,
     mailing.mailing_list,
     mailing.mail_batches,
     mailing.control_group_sample,
@@ -84,6 +85,7 @@ _ALL: tuple[Job, ...] = (
     sizing.top_email_domains,
     sizing.request_overlap,
     cohorts.signup_cohorts,
+    release.anonymous_release,
     delta.extract_delta,
     history.client_history,
     history.country_at_funding,

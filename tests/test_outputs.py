@@ -1,20 +1,25 @@
 """What jobs write and report besides the rows they return."""
 
 import csv
+import json
 import logging
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from audiencemill.jobs.audience.mailing import numbered_mailboxes, write_batches
+from audiencemill.jobs.audience.release import anonymous_release
 from audiencemill.jobs.extract.from_tables import publish_extract
+from audiencemill.jobs.extract.subject_access import subject_access_export
 from audiencemill.jobs.extract.validated import run_validated_extract
 from audiencemill.jobs.extract.variants import client_extract_aliases, pseudonymised_extract
 from audiencemill.jobs.intake.branches import take_in
 from audiencemill.plans.spec import ExtractSpec, standard_spec
+from audiencemill.sources.json_documents import read_document_rows, write_documents
 from audiencemill.sources.workspace import materialize, scratch_scope, shared_folder
-from tests.support import bag, frame
+from tests.support import bag, files_in, frame, settings, write_tables
 
 
 def archive(spark, *lines):
@@ -111,3 +116,50 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def json_records(folder):
+    lines = [line for path in files_in(folder) for line in path.read_bytes().splitlines()]
+    return list(map(json.loads, lines))
+
+
+def test_each_asking_mailbox_is_one_json_record_without_card_numbers(spark, awkward_dir, tmp_path):
+    summary = subject_access_export(spark, awkward_dir, str(tmp_path)).drop("total_amount")
+    records, sections = json_records(tmp_path), ("clients", "changes", "mails", "financials")
+    assert bag(summary) == bag(
+        (one["mailbox"], one["client_ids"], *map(len, map(one.get, sections))) for one in records
+    )
+    assert all(one["opt_outs"] for one in records) and "cc_n" not in json.dumps(records)
+    assert spark.read.json(str(tmp_path), mode="FAILFAST").count() == len(records) > 0
+
+
+def test_a_pooled_account_is_one_record_that_many_tasks_can_read(spark, tmp_path):
+    sizes = {"none": 0, "small": 3, "pool\t\n": 500_001}
+    heads = frame(spark, "who STRING, size INT", sizes.items())
+    rows = heads.selectExpr("who", "posexplode(array_repeat(0, size))").drop("col")
+    small = {"spark.sql.files.maxRecordsPerFile": "9", "spark.sql.files.maxPartitionBytes": "4m"}
+    with settings(spark, small):
+        write_documents(heads, {"rows": rows, "empty": rows.limit(0)}, "who", str(tmp_path))
+        read_back = read_document_rows(spark, str(tmp_path), "who STRING, pos INT")
+        assert read_back.rdd.getNumPartitions() > 4
+        assert dict(read_back.groupBy("who").agg({"pos": "count"}).collect()) == sizes
+    found = [(one["who"], len(one["rows"]), len(one["empty"])) for one in json_records(tmp_path)]
+    assert bag(found) == bag((who, size, 0) for who, size in sizes.items())
+
+
+def test_groups_are_released_at_the_finest_level_that_hides_each_client(spark, tmp_path):
+    traits = [("A", "x", 2023, 1)] * 10 + [("A", "x", 2023, 2 + n % 2) for n in range(10)]
+    traits += [("A", "y", 2023 + n % 2, 1) for n in range(10)]
+    traits += [("", card, 2023, 1) for card in ("x", None) * 5]
+    traits += [(country, "x", 2023, 1) for country in (None, "B", "C") * 3]
+    clients = [(n, *[None] * 3, c, datetime(*month, 1)) for n, (c, _, *month) in enumerate(traits)]
+    records = [(n, None, card, None, 1) for n, (_, card, *_) in enumerate(traits)]
+    tables = {"client_records": clients * 2, "financial_records": records * 2}
+    anonymous_release(spark, write_tables(tmp_path / "data", tables), str(tmp_path / "out"))
+    written = [path.read_text().splitlines()[1:] for path in files_in(tmp_path / "out")]
+    assert sorted(sum(written, [])) == [
+        "1,A,x,2023-01,10,20.00",
+        "2,A,x,2023,10,20.00",
+        "3,A,y,,10,20.00",
+        '4,"",,,10,20.00',
+    ]
