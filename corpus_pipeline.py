@@ -24,29 +24,44 @@ from audiencemill.sources.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages the corpus is labelled with.
+
+    Long texts are judged whole. One that ties between two languages is not clear, and goes.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ in white space at most."""
+    """Keep the first of the documents whose texts differ in white space at most.
+
+    Long texts are compared whole, and among equal ones the least id stays.
+    """
     with corpus_settings(spark):
         return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by three quarters of their shingles."""
+    """Keep the first of each group of documents linked by three quarters of their shingles.
+
+    Long texts are compared whole, exactly three quarters link, and the least id stays.
+    """
     with corpus_settings(spark):
         return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources meet their weights."""
+    """Repeat or leave out documents until the sources meet their weights.
+
+    Long texts stay whole. A hash of the id chooses among a source's documents, whatever their size.
+    """
     return training_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every row, repeats included, in training sequences."""
+    """Place the words of every row, repeats included, in training sequences.
+
+    A text longer than the longest sequence is cut, and pieces of equal length go by id.
+    """
     return pack_sequences(docs)
 
 
