@@ -1,43 +1,48 @@
 """Exact top-k search by inner product with the threshold algorithm (Fagin, Lotem and Naor).
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. For a shard
-and a block, one task sorts every dimension and reads these lists from their promising ends. A
-query stops once its k-th score beats the best that an unseen vector could have. The shards'
-winners are then merged, k rows per shard and query.
+The vectors are shuffled once, into shards as large as a task can hold. A task sorts every
+dimension of its shard once, and the queries stream past it in batches. Each query reads only the
+lists of its own non-zero dimensions, from their promising ends, and stops once its k-th score beats
+the best that an unseen vector could have. The shards' winners are then merged.
 
-How early the search stops depends on the data: soon where a few dimensions carry the score, and
+How early a query stops depends on the data: soon where a few dimensions carry the score, and
 hardly before the end on dense vectors of many equal dimensions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from audiencemill.llm.frames import one_row_per_id
-from audiencemill.llm.text_arrays import ranges
+from audiencemill.llm.frames import one_row_per_id, one_task_each, shuffle_partitions
+from audiencemill.llm.text_arrays import ranges, run_bounds
 from audiencemill.operators.columns import column
 from audiencemill.sources.workspace import materialize_measured
 
-# The components that a task holds on either side, at about 40 bytes of working memory each.
-COMPONENTS_PER_SHARD = 1 << 18
-# With squared lengths below this, every inner product fits in 64 bits.
-_MOST_SQUARED_LENGTH = 9.2e18
-_SCORES_PER_STEP = 1 << 20
-_NO_SCORE = np.iinfo(np.int64).min
+# The components that a task holds, at about 40 bytes of working memory each.
+COMPONENTS_PER_SHARD = 1 << 23
+# A smaller table is still spread over tasks, but only while each gets this many vectors.
+_LEAST_VECTORS_PER_SHARD = 8192
+_LONG = np.iinfo(np.int64)
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null where it is not finite or fits no integer."""
+    """``floor(scale * x)`` for each component, as a double; null where it is not finite."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        floored = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return floored.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, whole)
 
@@ -52,136 +57,135 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables hold an id and an array of integers. Ties go to the smaller id, and a query never
-    finds the vector with its own id. Shorter vectors count as padded with zeros. A row takes no
-    part if its id, its vector or a component is null, or if it is so long that scores could
-    overflow. Of rows that share an id, the greatest vector counts. Other columns are ignored,
-    and an empty side gives no rows.
+    Both tables hold an id and an array of whole numbers, as integers or doubles of any size.
+    Scores are exact, and the search fails only if one that it has to return exceeds 64 bits.
+    Ties go to the smaller id, and a query never finds the vector with its own id. Shorter vectors
+    count as padded with zeros. A row takes no part if its id or its vector is null, or if a
+    component is null or not finite. Of rows that share an id, the greatest vector counts. Other
+    columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, query_count, query_width = _usable(queries, id_column, vector_column)
-    vectors, vector_count, vector_width = _usable(vectors, id_column, vector_column)
+    queries, _, query_width = _usable(queries, id_column, vector_column)
+    vectors, count, vector_width = _usable(vectors, id_column, vector_column)
     width = max(query_width, vector_width, 1)
-    blocks, shards = (
-        max(1, math.ceil(count * width / components_per_shard))
-        for count in (query_count, vector_count)
+    spread = min(shuffle_partitions(vectors.sparkSession), count // _LEAST_VECTORS_PER_SHARD)
+    shards = max(1, spread, math.ceil(count * width / components_per_shard))
+
+    own_shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    held = vectors.select("*", own_shard.alias("shard"), F.lit(False).alias("is_query"))
+    rows = held.union(queries.select("*", every_shard, F.lit(True)))
+    rows = one_task_each(rows, "shard", shards).sortWithinPartitions("shard", "is_query")
+    winners = rows.mapInArrow(
+        partial(_search_shards, width=width, k=k),
+        "query_id BIGINT, vec_id BIGINT, overflow BIGINT, score BIGINT",
     )
 
-    def in_cells(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("id")
-        query_ids, ids = asked["id"].to_numpy(), held["id"].to_numpy()
-        scores, found, _ = threshold_search(
-            _matrix(asked, width), query_ids, _matrix(held, width), ids, k
-        )
-        query, place = np.nonzero(scores != _NO_SCORE)
-        return pa.table(
-            [query_ids[query], found[query, place], scores[query, place]],
-            ["query_id", "vec_id", "score"],
-        )
-
-    winners = (
-        in_cells(queries, "block", blocks, "shard", shards)
-        .groupBy("block", "shard")
-        .cogroup(in_cells(vectors, "shard", shards, "block", blocks).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = winners.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    )
-    return ranked.where(F.col("rank") <= k)
-
-
-def threshold_search(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The best ``k`` scores and ids of each query, and how many scores had to be computed.
-
-    The queries share their sorted accesses: a positive component reads its dimension's list from
-    the top, and a negative one from the bottom.
-    """
-    count = len(vectors)
-    best_scores = np.full((len(queries), k), _NO_SCORE)
-    best_ids = np.zeros((len(queries), k), np.int64)
-    lists = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, lists, axis=0).astype(float)
-    seen = np.zeros(count, bool)
-    active = np.arange(len(queries))
-    depth = computed = 0
-
-    while len(active) and not seen.all():
-        asked = queries[active]
-        deeper = min(count, depth + 1 + depth // 2)
-        from_top = lists[count - deeper : count - depth, (asked > 0).any(axis=0)]
-        from_bottom = lists[depth:deeper, (asked <= 0).any(axis=0)]
-        met = np.union1d(from_top, from_bottom)
-        met = met[~seen[met]]
-        seen[met], depth = True, deeper
-
-        step = max(1, _SCORES_PER_STEP // len(active))
-        for start in range(0, len(met), step):
-            rows = met[start : start + step]
-            scores = _inner_products(asked, vectors[rows])
-            scores[query_ids[active, None] == ids[rows]] = _NO_SCORE
-            best_scores[active], best_ids[active] = _best(
-                best_scores[active], best_ids[active], scores, ids[rows]
-            )
-            computed += scores.size
-
-        terms = asked * np.where(asked > 0, values[count - depth], values[depth - 1])
-        bound = terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)
-        # An unseen vector that only equals the k-th score could still win by its id.
-        kth = best_scores[active, -1]
-        active = active[(kth == _NO_SCORE) | (kth <= bound)]
-    return best_scores, best_ids, computed
-
-
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products, in floating point where that holds every partial sum."""
-    largest = float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1]
-    if largest < 2**53:
-        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T
-
-
-def _best(
-    scores: np.ndarray, ids: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Merge new scores into each row's best, highest first and ties to the smaller id."""
-    rows, k = scores.shape
-    floor = scores[:, -1]
-    if new_scores.shape[1] > k:
-        floor = np.maximum(floor, np.partition(new_scores, -k, axis=1)[:, -k])
-    row, place = np.nonzero(new_scores >= floor[:, None])
-    all_rows = np.concatenate([np.repeat(np.arange(rows), k), row])
-    all_scores = np.concatenate([scores.ravel(), new_scores[row, place]])
-    all_ids = np.concatenate([ids.ravel(), new_ids[place]])
-    order = np.lexsort((all_ids, ~all_scores, all_rows))
-    top = order[np.searchsorted(all_rows[order], np.arange(rows))[:, None] + np.arange(k)]
-    return all_scores[top], all_ids[top]
+    order = F.desc("overflow"), F.desc("score"), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    complaint = F.format_string("The score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    best = winners.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+class SortedLists:
+    """One shard's vectors with each dimension in order, and how many scores were ``computed``."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self._ids, self._vectors = ids, vectors
+        self._floats = vectors.astype(float, copy=False)
+        self._largest = np.maximum(self._floats.max(axis=1), -self._floats.min(axis=1))
+        self._lists = np.stack([np.argsort(values).astype(np.int32) for values in vectors.T])
+        self.computed = 0
+
+    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """The ``k`` best pairs of negated score and id."""
+        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+        dimensions, seen = np.concatenate([up, down]), self._ids == query_id
+        if not len(dimensions):
+            return [(0, vec_id) for vec_id in np.sort(self._ids[~seen])[:k].tolist()]
+
+        best, depth = [], 0
+        while not seen.all():
+            step = slice(depth, depth := 2 * depth + k)
+            read = np.concatenate([self._lists[:, ::-1][up, step], self._lists[down, step]])
+            unseen = ~seen
+            seen[read] = True
+            best = sorted(best + self._best_of(np.flatnonzero(seen & unseen), query, k))[:k]
+
+            terms = query[dimensions] * self._floats[read[:, -1], dimensions]
+            bound = float(terms.sum() + 1e-12 * np.abs(terms).sum())
+            # An unseen vector that only equals the k-th score could still win by its id.
+            if len(best) == k and -best[-1][0] > bound:
+                break
+        return best
+
+    def _best_of(self, rows: np.ndarray, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """Scores in floating point where that holds every partial sum, and else in integers."""
+        self.computed += len(rows)
+        weights = query.astype(float)
+        is_outsize = self._largest[rows] * np.abs(weights).sum() >= 2**52
+        plain = rows[~is_outsize]
+        negated = -(self._floats.take(plain, axis=0) @ weights).astype(np.int64)
+        if len(plain) > k:
+            may_win = negated <= np.partition(negated, k - 1)[k - 1]
+            plain, negated = plain[may_win], negated[may_win]
+        first = np.lexsort((self._ids[plain], negated))[:k]
+        return list(zip(negated[first].tolist(), self._ids[plain[first]].tolist())) + [
+            (-sum(map(mul, map(int, query), map(int, self._vectors[row]))), int(self._ids[row]))
+            for row in rows[is_outsize]
+        ]
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], width: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """The winners of each shard, from rows in which its vectors come before the queries."""
+
+    def sides(batch: pa.RecordBatch) -> np.ndarray:
+        return 2 * batch["shard"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
+
+    runs = (batch[a:b] for batch in batches for a, b in pairwise(run_bounds(sides(batch))))
+    lists = held_shard = None
+    for (shard, is_query), own in groupby(runs, lambda run: divmod(int(sides(run)[0]), 2)):
+        if not is_query:
+            lists, held_shard = SortedLists(*_as_arrays(pa.Table.from_batches(own), width)), shard
+        elif shard == held_shard:
+            yield from (_winners(lists, *_as_arrays(batch, width), k) for batch in own)
+
+
+def _winners(lists: SortedLists, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
+    """A score beyond 64 bits may yet lose to other shards, so it is only marked by its sign."""
+    rows = []
+    for query_id, query in zip(ids.tolist(), queries):
+        for negated, vec_id in lists.search(query_id, query, k):
+            overflow = (-negated > _LONG.max) - (-negated < _LONG.min)
+            rows.append((query_id, vec_id, overflow, 0 if overflow else -negated))
+    columns = np.array(rows, np.int64).reshape(-1, 4).T
+    return pa.record_batch(list(columns), ["query_id", "vec_id", "overflow", "score"])
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int, int]:
     """The rows that take part as a stored table, their number, and their greatest width."""
-    rows = rows.select(
-        column(id_column).cast("bigint").alias("id"),
-        column(vector_column).cast("array<bigint>").alias("vector"),
-    )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = one_row_per_id(rows, "id", "vector").where(squared_length < _MOST_SQUARED_LENGTH)
+    vector = column(vector_column)
+    is_integer = isinstance(rows.select(vector).schema[0].dataType.elementType, IntegralType)
+    vector = vector.cast("array<bigint>" if is_integer else "array<double>")
+    rows = rows.select(column(id_column).cast("bigint").alias("id"), vector.alias("vector"))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    rows = one_row_per_id(rows, "id", "vector").where(is_finite)
     stored, measured = materialize_measured(
         rows, "vectors", rows=F.count("*"), width=F.max(F.size("vector"))
     )
     return stored, measured["rows"], measured["width"] or 0
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros(len(rows) * width, np.int64)
+def _as_arrays(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    components = pc.list_flatten(rows["vector"]).to_numpy()
+    if (components % 1).any():
+        raise ValueError("The components must be whole numbers; see quantized")
+    matrix = np.zeros(len(rows) * width, components.dtype)
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix[ranges(np.arange(len(rows)) * width, lengths)] = pc.list_flatten(rows["vector"])
-    return matrix.reshape(-1, width)
+    matrix[ranges(np.arange(len(rows)) * width, lengths)] = components
+    return rows["id"].to_numpy(), matrix.reshape(-1, width)

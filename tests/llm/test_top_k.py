@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from audiencemill.llm import queries
-from audiencemill.llm.top_k import quantized, threshold_search, top_k_search
+from audiencemill.llm import queries, top_k
+from audiencemill.llm.top_k import SortedLists, quantized, top_k_search
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import bag, frame
 
@@ -40,9 +41,50 @@ def test_ties_zeros_and_large_scores_over_many_shards(spark, largest):
 def test_the_search_stops_early_where_the_bound_allows():
     draw = np.random.default_rng(1)
     vectors, asked = draw.integers(-1000, 1000, (20_000, 3)), draw.integers(-9, 9, (4, 3))
-    scores, _, computed = threshold_search(asked, np.full(4, -1), vectors, np.arange(20_000), 5)
-    assert (scores == -np.sort(-asked @ vectors.T, axis=1)[:, :5]).all()
-    assert computed < 0.6 * 4 * 20_000
+    lists = SortedLists(np.arange(20_000), vectors)
+    for query in asked:
+        best = [negated for negated, _ in lists.search(-1, query, 5)]
+        assert best == sorted(-vectors @ query)[:5]
+    assert lists.computed < 0.25 * 4 * 20_000
+
+
+def test_a_shard_is_sorted_once_and_batches_prune_as_their_queries_alone(monkeypatch):
+    draw, made = np.random.default_rng(2), []
+    vectors = draw.integers(1, 256, (4000, 64)) * (draw.random((4000, 64)) < 0.06)
+    ids, asked = np.arange(4000), np.arange(0, 4000, 50)
+    rows = pa.table(
+        {
+            "id": [*ids, *asked],
+            "vector": [*vectors, *vectors[asked]],
+            "shard": [0] * 4080,
+            "is_query": [False] * 4000 + [True] * 80,
+        }
+    )
+
+    def noting(*arrays):
+        made.append(SortedLists(*arrays))
+        return made[-1]
+
+    monkeypatch.setattr(top_k, "SortedLists", noting)
+    assert sum(map(len, top_k._search_shards(rows.to_batches(33), 64, 5))) == 80 * 5
+    alone = SortedLists(ids, vectors)
+    for query_id in asked:
+        alone.search(query_id, vectors[query_id], 5)
+    assert [lists.computed for lists in made] == [alone.computed]
+    assert alone.computed < 0.25 * 80 * 4000
+
+
+def test_vectors_of_any_finite_size_take_part(spark):
+    rows = [(0, [1, 1, 0]), (1, [2e7, 0, 0]), (2, [1e7, 0, 1e30]), (3, [1e30, -1e30, 0])]
+    rows += [(4, [1e9, 1, 0]), (5, [-1e30, 0, 0]), (6, [-0.5, 0, 0])]
+    vectors = frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", rows)
+    vectors = vectors.withColumn("embedding", quantized(F.col("embedding"), 256))
+    held = [(vec_id, [int(256 * x) for x in vector]) for vec_id, vector in rows]
+
+    found = top_k_search(vectors.where("vec_id = 0"), vectors, 5, components_per_shard=6)
+    assert bag(found) == bag(brute_force(held[:1], held, 5))
+    with pytest.raises(Exception, match="0 and 5 exceeds 64 bits"):
+        top_k_search(vectors.where("vec_id = 0"), vectors, 6).collect()
 
 
 def test_unusable_vectors_take_no_part(spark):
@@ -55,8 +97,6 @@ def test_unusable_vectors_take_no_part(spark):
         (4, [1.0, None]),
         (5, [float("nan"), 1.0]),
         (6, [float("inf"), 1.0]),
-        (7, [1e30, 1.0]),
-        (8, [1e9, 1.0]),
     ]
     vectors = frame(spark, "vec_id BIGINT, embedding ARRAY<FLOAT>", rows)
     vectors = vectors.withColumn("embedding", quantized(F.col("embedding"), 256))
