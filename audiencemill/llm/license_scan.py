@@ -3,31 +3,46 @@
 A licence is usually a small part of a text, so passages are compared and not whole texts. Any
 stretch of words can be a passage, whatever stands beside it. A Dice coefficient of t needs a share
 of t / (2 - t) of a template's bigrams, which rules out most templates for a text at once. For the
-others, a window grows from each shared bigram until it holds too many that the template lacks. The
-templates travel with the tasks, and nothing is shuffled.
+others, a window grows from each run of shared bigrams until it holds too many that the template
+lacks. The templates travel with the tasks, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import heapq
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from audiencemill.llm.frames import text_of, with_fields
-from audiencemill.llm.license_templates import TEMPLATES, Template
+from audiencemill.llm.license_templates import (
+    CATEGORIES,
+    NO_LICENSE,
+    RESTRICTED,
+    RESTRICTING_WORDS,
+    TEMPLATES,
+    Template,
+)
 from audiencemill.llm.text_arrays import Texts, Words, byte_table, mix, per_text, ranges, run_bounds
 
 MIN_DICE = 0.85
 _SCREEN = np.uint64((1 << 20) - 1)
 _IS_SEPARATOR = ~byte_table([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
-# Typographic spaces, dashes and quotes, each with ASCII of the same length in UTF-8.
-_SAME_LENGTH_SPELLINGS = {r"\x{A0}": "  ", r"[\x{2000}-\x{206F}]": "   ", "(?i)licence": "license"}
+# Typographic spaces, dashes and quotes and other spellings, each with ASCII of the same length.
+_SAME_LENGTH_SPELLINGS = {
+    r"\x{A0}": "  ",
+    r"[\x{2000}-\x{206F}]": "   ",
+    "(?i)licence": "license",
+    r"(?i)(non?|share)([- ]{1,3})(commercial|derivatives|derivs|alike)": r"\1\3\2",
+}
 
 _MATCH = pa.struct(
     {
@@ -47,21 +62,31 @@ def scan_licenses(
     min_dice: float = MIN_DICE,
     text_column: str = "text",
 ) -> DataFrame:
-    """Add a text's ``matches``, and the ``license``, ``category`` and ``dice`` of the best.
+    """Add a text's ``matches``, and the ``license``, ``category`` and ``dice`` that govern it.
 
     Case, punctuation, line breaks and the spelling of "licence" do not matter. Each licence is
-    listed once, with its closest passage from byte ``start`` up to ``end``; the closest licence
-    comes first, and ties go to the earlier passage and then the earlier template. A null or empty
-    text, or one without a licence, has no matches and nulls for the best. Whole texts are read,
-    each row by itself. Columns with the result's names are replaced, and no rows give no rows.
+    listed once, with its closest passage from byte ``start`` up to ``end``; the closest comes
+    first, and then the earlier. Where templates fit a passage equally well, the stricter category
+    wins, then the longer passage, then the earlier template. A passage that adds NonCommercial or
+    NoDerivatives to a wording is restricted. The strictest licence governs the text, but "All
+    rights reserved" does so only if no licence is granted.
+
+    A null or empty text, or one without a licence, has no matches and nulls for the rest. Texts of
+    any length are read whole, each row by itself. Columns with the result's names are replaced,
+    and no rows give no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     scanner = LicenseScanner(templates, min_dice)
     matches = per_text(scanner.scan, _MATCHES, text_of(text_column))
     scanned = with_fields(docs, F.struct(matches.alias("matches")))
-    best = F.get("matches", 0)
-    return scanned.withColumns({name: best[name] for name in ("license", "category", "dice")})
+
+    def precedence(match: Column, place: Column) -> Column:
+        strictness = F.array_position(F.lit(list(CATEGORIES)), match["category"])
+        return F.struct(match["license"] == NO_LICENSE, strictness, place, match.alias("match"))
+
+    governing = F.array_min(F.transform("matches", precedence))["match"]
+    return scanned.withColumns({name: governing[name] for name in ("license", "category", "dice")})
 
 
 class LicenseScanner:
@@ -82,6 +107,12 @@ class LicenseScanner:
         self._known, self._holders = known[order], np.repeat(np.arange(len(sets)), sizes)[order]
         self._may_know = np.zeros(int(_SCREEN) + 1, bool)
         self._may_know[self._known & _SCREEN] = True
+        restricting = _bigrams(pa.array([RESTRICTING_WORDS]))[1].hashes
+        wordings = np.split(words.hashes, words.bounds[1:-1])
+        self._added_limits = [np.setdiff1d(restricting, wording) for wording in wordings]
+        # A category of the caller's own counts as the strictest.
+        ranks = {category: rank for rank, category in enumerate(CATEGORIES, 1)}
+        self._strictness = [ranks.get(one.category, 0) for one in templates]
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of its matches."""
@@ -94,6 +125,8 @@ class LicenseScanner:
             best: dict[str, tuple] = {}
             for dice, first, last, number in sorted(passages, key=lambda one: (-one[0], one[1])):
                 name, category, _ = self._templates[number]
+                if np.isin(self._added_limits[number], words.hashes[own][first : last + 2]).any():
+                    category = RESTRICTED
                 best.setdefault(name, (name, category, dice, starts[first], ends[last + 1]))
             found[text] = list(best.values())
         return pa.array(found, pa.list_(_MATCH))
@@ -122,50 +155,60 @@ class LicenseScanner:
             yield owner, own.tolist(), numbers[start:end].tolist()
 
     def _passages(self, bigrams: list[int], hits: list[int], numbers: list[int]) -> Iterator[tuple]:
-        """One text's matching passages. Where they overlap, the closer and then the longer counts.
+        """One text's matching passages, best first. Each word belongs to one of them at most.
 
-        A passage also takes in the matched bigrams that are repeated right before or after it.
-        They leave its Dice coefficient as it is, and a licence may well begin or end with them.
+        A window that overlaps a better one is searched again in what is left of it. But a notice
+        that is quoted inside a far longer licence text does not cut that text in two.
         """
-        windows = [window for number in numbers for window in self._windows(bigrams, hits, number)]
-        windows.sort(key=lambda one: (-one[0], one[1] - one[2], one[1], one[3]))
+        queue: list[tuple] = []
+
+        def offer(number: int, low: int, high: int) -> None:
+            within = hits[bisect_left(hits, low) : bisect_left(hits, high)]
+            for dice, first, last in self._windows(bigrams, within, number):
+                rank = (-dice, self._strictness[number], first - last)
+                heapq.heappush(queue, (*rank, first, number, last, dice))
+
+        for number in numbers:
+            offer(number, 0, len(bigrams))
         taken = bytearray(len(bigrams) + 1)
-        for dice, first, last, number in windows:
-            if taken.find(1, first, last + 2) >= 0:
-                continue
-            matched = self._sets[number].intersection(bigrams[first : last + 1])
-            while first > 0 and bigrams[first - 1] in matched and not taken[first - 1]:
-                first -= 1
-            while last + 1 < len(bigrams) and bigrams[last + 1] in matched and not taken[last + 2]:
-                last += 1
-            taken[first : last + 2] = [1] * (last + 2 - first)
-            yield dice, first, last, number
+        while queue:
+            *_, first, number, last, dice = heapq.heappop(queue)
+            own = taken[first : last + 2]
+            if own[0] or own[-1] or 2 * own.count(1) >= len(own):
+                for free in re.finditer(b"\0{2,}", own):
+                    offer(number, first + free.start(), first + free.end() - 1)
+            else:
+                taken[first : last + 2] = b"\1" * len(own)
+                yield dice, first, last, number
 
     def _windows(self, bigrams: list[int], hits: list[int], number: int) -> Iterator[tuple]:
-        """Each window close to a template: its Dice, its first and last bigram, and the template.
+        """From each run of a template's bigrams, the closest window: its Dice and its two ends.
 
-        A window is left out if an end of it is foreign to the template or repeated inside it, for
-        it is at least as close without that end. So the work is linear even in repetitive texts.
+        No window loses by taking in a neighbour that the template has, so none need start inside
+        a run. One whose first run is all repeated later is as close without that run, and stops
+        growing there. So the work is linear even in repetitive texts.
         """
         template = self._sets[number]
         size = len(template)
-        starts = [place for place in hits if bigrams[place] in template]
-        for first in starts[: len(starts) - self._least_shared[number] + 1]:
-            seen, shared = set(), 0
-            for last in range(first, len(bigrams)):
+        places = [place for place in hits if bigrams[place] in template]
+        starts = places[: max(len(places) - self._least_shared[number] + 1, 0)]
+        for previous, first in zip([-2, *places], starts):
+            if first == previous + 1:
+                continue
+            seen, only_in_first_run, shared, best = set(), set(), 0, (0.0, first)
+            for last in range(first, places[-1] + 1):
                 bigram = bigrams[last]
-                if bigram in seen:
-                    if bigram == bigrams[first]:
-                        break
-                    continue
+                shared += bigram in template and bigram not in seen
                 seen.add(bigram)
-                if bigram in template:
-                    shared += 1
-                    dice = 2 * shared / (len(seen) + size)
-                    if dice >= self._min_dice:
-                        yield dice, first, last, number
-                elif 2 * size / (2 * size + len(seen) - shared) < self._min_dice:
+                foreign = len(seen) - shared
+                (only_in_first_run.discard if foreign else only_in_first_run.add)(bigram)
+                if not only_in_first_run or 2 * size / (2 * size + foreign) < self._min_dice:
                     break
+                dice = 2 * shared / (len(seen) + size)
+                if dice > best[0] or (bigram in template and (dice, last - 1) == best):
+                    best = (dice, last)
+            if best[0] >= self._min_dice:
+                yield best[0], first, best[1]
 
 
 def _bigrams(texts: pa.Array) -> tuple[Texts, Words, np.ndarray]:

@@ -1,7 +1,12 @@
-"""The wordings that the licence scan knows: short notices and the standard texts."""
+"""The wordings that the licence scan knows: tags, notices, file headers and the standard texts.
+
+The long texts lie in ``licenses/``, as their stewards publish them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -13,38 +18,53 @@ class Template(NamedTuple):
     text: str
 
 
-PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
+CATEGORIES = RESTRICTED, COPYLEFT, PERMISSIVE = "restricted", "copyleft", "permissive"
+# The phrase that grants nothing. It also stands above many licences, and then yields to them.
+NO_LICENSE = "LicenseRef-All-Rights-Reserved"
+# Words that make any notice a restricted one.
+RESTRICTING_WORDS = "NonCommercial NC NoDerivatives NoDerivs ND"
 
 # Each licence's category, and the names under which notices refer to it.
 _NAMES = {
     ("MIT", PERMISSIVE): ["the MIT License"],
+    ("MIT-0", PERMISSIVE): ["the MIT No Attribution License"],
     ("ISC", PERMISSIVE): ["the ISC License"],
-    ("Apache-2.0", PERMISSIVE): ["the Apache License, Version 2.0"],
+    ("Zlib", PERMISSIVE): ["the zlib License"],
+    ("Unlicense", PERMISSIVE): [],
+    ("BSL-1.0", PERMISSIVE): ["the Boost Software License, Version 1.0"],
+    ("Apache-2.0", PERMISSIVE): ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    ("Apache-1.1", PERMISSIVE): ["the Apache License, Version 1.1"],
     ("BSD-2-Clause", PERMISSIVE): ["the BSD 2-Clause License"],
     ("BSD-3-Clause", PERMISSIVE): ["the BSD 3-Clause License"],
+    ("BSD-4-Clause", PERMISSIVE): ["the BSD 4-Clause License"],
     ("CC0-1.0", PERMISSIVE): ["CC0 1.0", "Creative Commons CC0 1.0 Universal"],
-    ("CC-BY-4.0", PERMISSIVE): [
-        "CC BY 4.0",
-        "a Creative Commons Attribution 4.0 International License",
-    ],
-    ("CC-BY-SA-4.0", COPYLEFT): [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
     ("MPL-2.0", COPYLEFT): ["the Mozilla Public License, version 2.0"],
-    ("GPL-2.0", COPYLEFT): ["the GNU General Public License, version 2"],
-    ("GPL-3.0", COPYLEFT): ["the GNU General Public License, version 3"],
-    ("LGPL-3.0", COPYLEFT): ["the GNU Lesser General Public License, version 3"],
-    ("AGPL-3.0", COPYLEFT): ["the GNU Affero General Public License, version 3"],
-    ("CC-BY-NC-4.0", RESTRICTED): [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    ("CC-BY-ND-4.0", RESTRICTED): [
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
+    ("MPL-1.1", COPYLEFT): ["the Mozilla Public License, version 1.1"],
+    ("EPL-2.0", COPYLEFT): ["the Eclipse Public License, version 2.0"],
+    ("EPL-1.0", COPYLEFT): ["the Eclipse Public License, version 1.0"],
+    ("ODbL-1.0", COPYLEFT): ["the Open Database License"],
+}
+# The GNU licences: each one's title and versions.
+_GNU = {
+    "GPL": ("GNU General Public License", ["3", "2", "1"]),
+    "LGPL": ("GNU Lesser General Public License", ["3", "2.1"]),
+    "AGPL": ("GNU Affero General Public License", ["3"]),
+    "GFDL": ("GNU Free Documentation License", ["1.3", "1.2"]),
+}
+_GNU_VERSIONS = [
+    *((f"{short}-{float(n)}", title, n) for short, (title, ns) in _GNU.items() for n in ns),
+    *(("LGPL-2.0", f"GNU {word} General Public License", "2") for word in ("Library", "Lesser")),
+]
+# The Creative Commons licences: each one's category and title, and the versions with their scope.
+_CREATIVE_COMMONS = {
+    "BY": (PERMISSIVE, "Attribution"),
+    "BY-SA": (COPYLEFT, "Attribution-ShareAlike"),
+    "BY-NC": (RESTRICTED, "Attribution-NonCommercial"),
+    "BY-ND": (RESTRICTED, "Attribution-NoDerivatives"),
+    "BY-NC-SA": (RESTRICTED, "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": (RESTRICTED, "Attribution-NonCommercial-NoDerivatives"),
 }
+_SCOPES = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
 # The published texts and file headers of these licences, without their copyright lines.
@@ -65,27 +85,88 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either
-version {} of the License, or (at your option) any later version. This program is distributed in the
-hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details."""
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the {title} as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version."""
+_GNU_WARNING = """ This {work} is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the {title} for more details."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+_UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the
+organization."""
+
+
+def _licenses() -> Iterator[tuple[str, str, list[str]]]:
+    """Every licence with its category and names."""
+    yield from ((*key, names) for key, names in _NAMES.items())
+    for license_id, title, version in _GNU_VERSIONS:
+        yield license_id, COPYLEFT, [f"the {title}, version {version}"]
+    for short, (category, title) in _CREATIVE_COMMONS.items():
+        for version, scope in _SCOPES.items():
+            titled = title if version == "4.0" else title.replace("Derivatives", "Derivs")
+            long = f"a Creative Commons {titled} {version} {scope} License"
+            yield f"CC-{short}-{version}", category, [f"CC {short} {version}", long]
+        if category == RESTRICTED:
+            yield f"CC-{short}", category, [f"CC {short}", f"a Creative Commons {title} License"]
+
+
+def _standard_texts() -> Iterator[tuple[str, str]]:
+    for path in sorted((files(__package__) / "licenses").iterdir(), key=lambda path: path.name):
+        yield path.name.removesuffix(".txt"), path.read_text(encoding="utf-8").strip()
+    for license_id, title, version in _GNU_VERSIONS:
+        for work in ("program", "library") if "Public" in title else ():
+            for wording in (_GNU_GRANT, _GNU_GRANT + _GNU_WARNING):
+                yield license_id, wording.format(work=work, title=title, version=version)
+    yield "BSD-2-Clause", _BSD.format("")
+    yield "BSD-4-Clause", _BSD.format(f"3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}")
+    yield "Unlicense", _UNLICENSE_OPENING
+    yield "BSD-3-Clause", _BSD.format(f"3. {_BSD_ENDORSEMENT}")
+    yield "ISC", _ISC
+    yield "MIT", _MIT
+    yield "Apache-2.0", _APACHE_HEADER
+    yield "MPL-2.0", _MPL_HEADER
+
+
+def _templates() -> Iterator[Template]:
+    categories = {}
+    for license_id, category, names in _licenses():
+        categories[license_id] = category
+        for name in names:
+            yield from (Template(license_id, category, f"{start} {name}") for start in _OPENINGS)
+    for license_id, category in categories.items():
+        yield Template(license_id, category, f"SPDX-License-Identifier: {license_id}")
+    yield Template(NO_LICENSE, RESTRICTED, "All rights reserved")
+    for license_id, text in _standard_texts():
+        yield Template(license_id, categories[license_id], text)
+
 
-TEMPLATES = (
-    *(
-        Template(license_id, category, f"{opening} {name}")
-        for (license_id, category), names in _NAMES.items()
-        for name in names
-        for opening in _OPENINGS
-    ),
-    Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved"),
-    Template("MIT", PERMISSIVE, _MIT),
-    Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
-    Template("GPL-2.0", COPYLEFT, _GPL_HEADER.format(2)),
-    Template("GPL-3.0", COPYLEFT, _GPL_HEADER.format(3)),
-    Template("MPL-2.0", COPYLEFT, _MPL_HEADER),
-)
+TEMPLATES = tuple(_templates())

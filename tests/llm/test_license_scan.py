@@ -3,12 +3,13 @@
 import random
 import re
 from itertools import combinations, pairwise
+from operator import itemgetter
 
 import pytest
 
 from audiencemill.llm import queries
 from audiencemill.llm.license_scan import scan_licenses
-from audiencemill.llm.license_templates import TEMPLATES
+from audiencemill.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 NOTICES = {
@@ -28,11 +29,26 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[a-z0-9]+", text.lower())))
 
 
+BIGRAM_SETS = [bigrams(template.text) for template in TEMPLATES]
+
+
 def closest_of_all_windows(text):
-    words, sets = re.findall(r"[a-z0-9]+", text.lower()), [bigrams(one.text) for one in TEMPLATES]
+    """The best Dice coefficient, and for each window that has it, its strictest template."""
+    words = re.findall(r"[a-z0-9]+", text.lower())
     ends = combinations(range(len(words)), 2)
     windows = {frozenset(pairwise(words[first : last + 1])) for first, last in ends}
-    return max(2 * len(own & other) / (len(own) + len(other)) for own in windows for other in sets)
+    near = [pair for pair in zip(BIGRAM_SETS, TEMPLATES) if pair[0] & bigrams(text)]
+    near.sort(key=lambda pair: CATEGORIES.index(pair[1].category))
+    closest = [
+        max(((2 * len(own & one) / (len(own) + len(one)), t) for one, t in near), key=itemgetter(0))
+        for own in (windows if near else [])
+    ]
+    best = max((dice for dice, _ in closest), default=0)
+    return best, {template.license for dice, template in closest if dice == best}
+
+
+def longest_wording(license_id):
+    return max((one.text for one in TEMPLATES if one.license == license_id), key=len)
 
 
 def test_every_template_is_found_in_a_long_text_with_its_span(spark):
@@ -41,7 +57,7 @@ def test_every_template_is_found_in_a_long_text_with_its_span(spark):
     for template, row in zip(TEMPLATES, scan(spark, texts)):
         (match,) = row.matches
         assert (row.license, row.category, row.dice) == (template.license, template.category, 1.0)
-        assert row.text.encode()[match.start : match.end].decode() == template.text.rstrip("./")
+        assert row.text.encode()[match.start : match.end].decode() == template.text.rstrip("./>!")
 
 
 @pytest.mark.parametrize("min_dice", [0.6, 0.85])
@@ -53,10 +69,10 @@ def test_pruning_by_size_loses_no_match(spark, min_dice):
             words[draw.randrange(4, len(words) - 4)] = "changed"
         texts.append(" ".join(words))
     for text, row in zip(texts, scan(spark, texts, min_dice=min_dice)):
-        own, sets = bigrams(text), [bigrams(template.text) for template in TEMPLATES]
-        best = max(2 * len(own & other) / (len(own) + len(other)) for other in sets)
+        own = bigrams(text)
+        best = max(2 * len(own & other) / (len(own) + len(other)) for other in BIGRAM_SETS)
         if best >= min_dice:
-            assert row.dice >= best - 1e-9
+            assert row.matches[0].dice >= best - 1e-9
 
 
 def test_notices_among_words_of_other_templates(spark):
@@ -77,7 +93,7 @@ def test_notices_among_words_of_other_templates(spark):
 
 
 def test_a_long_insertion_does_not_split_a_licence_text(spark):
-    whole = max((one.text for one in TEMPLATES), key=len)
+    whole = longest_wording("MIT")
     # The inserted words are made up for the test.
     text = whole.replace("THE SOFTWARE IS", f"{prose(random.Random(3), 20)} THE SOFTWARE IS")
     ((match,),) = [row.matches for row in scan(spark, [text])]
@@ -102,8 +118,62 @@ def test_the_closest_of_all_windows_is_found(spark, min_dice):
             words.insert(draw.randrange(len(words)), draw.choice(["changed", *words]))
         texts.append(" ".join(words))
     for text, row in zip(texts, scan(spark, texts, min_dice=min_dice)):
-        best = closest_of_all_windows(text)
-        assert row.dice == (best if best >= min_dice else None), text
+        best, names = closest_of_all_windows(text)
+        assert [match.dice for match in row.matches[:1]] == [best] * (best >= min_dice), text
+        assert all(match.license in names for match in row.matches[:1]), text
+
+
+def test_licences_that_resemble_each_other_get_their_own_names(spark):
+    header = """This {} is free software; you can redistribute it and/or modify it under the terms
+    of the GNU {} General Public License as published by the Free Software Foundation; either
+    version {} of the License, or (at your option) any later version."""
+    bsd = longest_wording("BSD-3-Clause").replace("copyright holder", "University")
+    bsd = re.sub(r"COPYRIGHT\sHOLDERS?", "REGENTS", bsd)
+    expected = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.": ("CC-BY-NC-SA-4.0", "restricted"),
+        "Licensed under CC BY-NC-SA 4.0.": ("CC-BY-NC-SA-4.0", "restricted"),
+        f"Copyright (c) The Regents. All rights reserved. {bsd}": ("BSD-3-Clause", "permissive"),
+        header.format("program", "Affero", "3"): ("AGPL-3.0", "copyleft"),
+        header.format("library", "Lesser", "2.1"): ("LGPL-2.1", "copyleft"),
+        header.format("file", "", "2"): ("GPL-2.0", "copyleft"),
+        "Licensed under the GNU Lesser General Public License, "
+        "version 2.1.": ("LGPL-2.1", "copyleft"),
+        "SPDX-License-Identifier: MIT": ("MIT", "permissive"),
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ("GPL-2.0", "copyleft"),
+        longest_wording("CC0-1.0"): ("CC0-1.0", "permissive"),
+        longest_wording("LGPL-2.1"): ("LGPL-2.1", "copyleft"),
+        longest_wording("LGPL-3.0"): ("LGPL-3.0", "copyleft"),
+        longest_wording("LGPL-2.1").partition("END OF TERMS")[0]: ("LGPL-2.1", "copyleft"),
+    }
+    assert [(row.license, row.category) for row in scan(spark, expected)] == [*expected.values()]
+
+
+def test_a_non_commercial_notice_is_always_restricted(spark):
+    notice = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+    words = (notice + "International License").split()
+    texts = [" ".join([*words[:n], "NonCommercial", *words[n:]]) for n in range(5, len(words) - 2)]
+    texts += [
+        notice.replace("-ShareAlike", " Non-Commercial Share-Alike") + "International License",
+        "Licensed under CC BY-NC.",
+        "Licensed under a Creative Commons Attribution-Noncommercial-NoDerivs 3.0 Unported License",
+        "Released under the MIT License. The pictures are licensed under CC BY-NC-ND 2.0.",
+    ]
+    assert [row.category for row in scan(spark, texts)] == ["restricted"] * len(texts)
+
+
+def test_ties_go_to_the_stricter_category_and_then_the_earlier_template(spark):
+    # The licences are made up for the test.
+    kinds = {"open": "permissive", "closed": "restricted", "locked": "restricted"}
+    templates = [Template(name, kinds[name], f"one two three four five {name}") for name in kinds]
+    (row,) = scan(spark, ["one two three four five"], templates=templates)
+    assert [match.license for match in row.matches] == ["closed"]
+
+
+def test_a_quoted_notice_does_not_hide_the_edited_text_around_it(spark):
+    text = longest_wording("MIT").replace("THE SOFTWARE IS", "All rights reserved. THE SOFTWARE IS")
+    (row,) = scan(spark, [text])
+    assert (row.license, len(row.matches)) == ("MIT", 2)
 
 
 def test_spelling_and_neighbouring_notices(spark):
