@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencemill.llm.bloom import MOST_BLOCKS, blocks_for, bloom_filter, possible_hits
-from audiencemill.llm.frames import spare_name, with_fields
+from audiencemill.llm.frames import counted, spare_name, with_fields
 from audiencemill.operators.columns import column
 from audiencemill.operators.skew import is_small, lookup_join
 from audiencemill.sources.workspace import materialize, materialize_measured
@@ -72,8 +72,9 @@ def judge_urls(
     that of a ``url`` in ``blocklist``, and otherwise allowed.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Rules without a
-    host or a known verdict are ignored, and a null path is empty. Repeated rows are judged alike,
-    columns with the result's names are replaced, and no rows give no rows.
+    host or a known verdict are ignored, and a null path is empty. URLs of any length are read
+    whole. Repeated rows are judged alike, columns with the result's names are replaced, and no
+    rows give no rows.
     """
     listed, measured = materialize_measured(
         _listed_keys(rules, blocklist),
@@ -96,7 +97,7 @@ def judge_urls(
 
     key, choice = spare_name(pages, "_url"), spare_name(pages, "_choice")
     decided = hits.groupBy(F.col("url").alias(key)).agg(F.max("choice").alias(choice))
-    judged = lookup_join(pages.withColumn(key, url), materialize(decided, "hits"), [key], "left")
+    judged = _with_decisions(pages.withColumn(key, url), decided, key, most_blocks)
     verdict = F.struct(
         host_of(F.col(key)).alias("host"),
         path_of(F.col(key)).alias("path"),
@@ -106,6 +107,17 @@ def judge_urls(
     return with_fields(judged, verdict).drop(key, choice)
 
 
+def _with_decisions(pages: DataFrame, decided: DataFrame, key: str, most_blocks: int) -> DataFrame:
+    """A left join in which, if it has to shuffle, the pages without a hit stay where they are."""
+    decided, count = counted(decided, "hits")
+    if is_small(decided):
+        return lookup_join(pages, decided, [key], "left")
+    blocks = blocks_for(count, most_blocks)
+    bloom = materialize(bloom_filter(decided, blocks, key), "hit_filter")
+    possible, missed = (possible_hits(pages, bloom, blocks, key, how) for how in ("semi", "anti"))
+    return lookup_join(possible, decided, [key], "left", like=pages).unionByName(missed, True)
+
+
 def _rule_key(host: Column, path: Column) -> Column:
     """No host, path or canonical URL holds ``#``, so different entries have different keys."""
     return F.concat(host, F.lit("#"), path)

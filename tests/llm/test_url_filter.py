@@ -1,5 +1,8 @@
 """URL rules and block lists. All addresses here are made up."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from audiencemill.llm import queries
@@ -31,6 +34,56 @@ def urls(spark, values):
     return frame(spark, "url STRING", zip(values))
 
 
+def judged_by_hand(url, rules, listed):
+    """A plain loop over the rules and the list, for URLs without users, ports or parameters."""
+
+    def parts(address):
+        return re.match(r"([^/#]*)([^#]*)", address.partition("://")[2]).groups()
+
+    def page(address):
+        host, path = parts(address)
+        return host.lower().removeprefix("www.") + path.rstrip("/")
+
+    host, path = parts(url)[0].lower(), parts(url)[1]
+    fitting = [
+        (len(own_host + own_path), len(own_host), verdict, own_host + own_path)
+        for verdict, own_host, own_path in rules
+        if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
+    ]
+    by_list = "block" if any(page(url) == page(other) for other in listed) else "allow"
+    *_, verdict, rule = max(fitting, default=(by_list, None))
+    return url, host, path, rule, verdict
+
+
+def test_random_urls_are_judged_as_a_plain_loop_would(spark, either_size):
+    draw = random.Random(1)
+
+    def host(least):
+        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(least, 3)))
+
+    def path(least):
+        return "".join(draw.choices(["/x", "/y", "/"], k=draw.randint(least, 3)))
+
+    def url():
+        start = draw.choice(["http://", "https://www.", "ftp://"])
+        return start + draw.choice([str, str.upper])(host(1)) + path(0) + draw.choice(["", "#top"])
+
+    rules = [(draw.choice(["allow", "block"]), host(2), path(1)) for _ in range(30)]
+    pages, listed = [url() for _ in range(1500)], [url() for _ in range(100)]
+    expected = [judged_by_hand(page, rules, listed) for page in pages]
+    assert len({(rule is None, verdict) for *_, rule, verdict in expected}) == 4
+    judged = judge_urls(urls(spark, pages), rule_table(spark, rules), urls(spark, listed))
+    assert bag(judged) == bag(expected)
+
+
+def test_rules_of_equal_length_go_to_the_longer_host_and_then_to_block(spark):
+    rules = [("allow", "a.example", "/"), ("block", "example", "/xy")]
+    rules += [("allow", "b.example", "/"), ("block", "B.example", "/")]
+    pages = urls(spark, ["http://a.example/xy", "http://b.example/"])
+    judged = judge_urls(pages, rule_table(spark, rules)).select("rule", "verdict")
+    assert bag(judged) == bag([("a.example/", "allow"), ("b.example/", "block")])
+
+
 def test_the_sample_matches_sql(spark, sample_dir):
     assert_matches_sql(spark, queries.url_verdicts, sample_dir)
 
