@@ -61,8 +61,8 @@ def exact_duplicates(
     Texts are equal if they are identical once each run of white space is one space, and the
     smallest id among equal texts stays. A null text is the empty text. Rows without an id take
     no part, and of rows that share an id only the one with the greatest text does. Other columns
-    are ignored, and no rows give no rows. The result is exact for any ``digest`` of chunks,
-    however weak.
+    are ignored, and no rows give no rows. Texts of any length are compared whole, and the result
+    is exact for any ``digest`` of chunks, however weak.
     """
     docs = docs.select(column(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     return result_only(

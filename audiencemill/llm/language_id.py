@@ -65,7 +65,11 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, text_column: str = "text", label_column: str = "lang"
 ) -> LanguageModel:
-    """Count the n-grams of every labelled text. Rows without a label or a letter teach nothing."""
+    """Count the n-grams of every whole labelled text.
+
+    Rows without a label or a letter teach nothing, and repeated rows count each time. No rows give
+    a model without languages.
+    """
     labelled = docs.select(
         text_of(text_column).alias("text"), column(label_column).cast("string").alias("lang")
     ).dropna(subset="lang")

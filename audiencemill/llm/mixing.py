@@ -71,7 +71,7 @@ class Mix:
     Documents stay whole, so a source misses its target by at most half a document. A null source
     is a source of its own. A null or empty text has no tokens, and is taken by its rank like any
     other. Every row counts; rows with the same id, or with none, have one rank and go together.
-    No rows give no rows.
+    A text of any length counts in full. No rows give no rows.
     """
 
     def __init__(

@@ -104,7 +104,8 @@ def fit_quality(
 
     ``metadata`` names further columns of ``docs`` to use; numbers count by their magnitude. Rows
     without an id or a label, and labels without a document, teach nothing. Several labels of one
-    id count as their mean. With nothing to learn from, every score is 0.5. Reruns agree.
+    id count as their mean, and of documents that share an id one is learned from, always the same.
+    With nothing to learn from, every score is 0.5. Reruns agree.
     """
     key = column(id_column).alias("id")
     label = column(label_column).cast("double").alias("label")

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from audiencemill.llm.frames import text_of, with_fields
 from audiencemill.llm.text_arrays import Texts, byte_table, per_text, run_sums
@@ -49,6 +48,9 @@ class BytePairCounter:
     """
 
     def __init__(self, path: str) -> None:
+        # An optional dependency, which no other operator should need.
+        from tokenizers import Tokenizer
+
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(spec)
         model = spec["model"]

@@ -1,6 +1,7 @@
 """Language identification, judged on texts that it did not learn from."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from audiencemill.llm.language_id import (
     keep_identified,
 )
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,43 @@ def test_stopping_early_gives_the_same_as_trying_every_size(monkeypatch):
     assert scores == pytest.approx(all_scores)
 
 
+def best_of_all_subsets(log_likelihoods):
+    """Plain expectation maximisation for every set of languages, and the best one's proportions."""
+    spans, languages = log_likelihoods.shape
+    likelihoods, fits = np.exp(log_likelihoods), []
+    for size in range(1, languages + 1):
+        for subset in combinations(range(languages), size):
+            shares = np.isin(range(languages), subset) / size
+            for _ in range(100):
+                shares = (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+            penalty = (size - 1) * (12 + np.log(spans) / 2)
+            fits.append((np.log(likelihoods @ shares).sum() - penalty, shares.tolist()))
+    return max(fits)[1]
+
+
+def test_the_chosen_set_is_the_best_of_all_subsets():
+    draw = np.random.default_rng(6)
+    spoken = [draw.choice(5, draw.integers(1, 60), p=draw.dirichlet([0.5] * 5)) for _ in range(40)]
+    texts = [draw.normal(0, 2, (len(one), 5)) + 12 * np.eye(5)[one] for one in spoken]
+    shares, _ = infer_mixtures(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert len(set((shares > 0).sum(axis=1))) >= 4
+    assert shares == pytest.approx(np.array(list(map(best_of_all_subsets, texts))), abs=0.01)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = fit_languages(frame(spark, DOCUMENTS, [(1, "same", "b"), (2, "same", "a")]))
+    (row,) = identify(spark, twins, ["same"])
+    assert (row.lang_pred, row.score) == ("a", 0.5)
+
+
+def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    relabelled = docs.withColumn("lang", F.when(queries.held_out(), "xx").otherwise(docs.lang))
+    relabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    before, after = (queries.document_languages(spark, one) for one in (sample_dir, str(tmp_path)))
+    assert bag(before) == bag(after)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     draw = random.Random(3)
     (row,) = identify(spark, model, [prose(draw, 20_000, "de") + prose(draw, 150_000, "es")])

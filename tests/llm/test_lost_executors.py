@@ -3,10 +3,17 @@
 import pytest
 
 from audiencemill.llm import queries
+from audiencemill.llm.conversation_repair import ConversationRepair
+from audiencemill.sources.tables import read_table
 from tests.support import bag
 from tests.test_lost_executors import losing_shuffle_files
 
 
+def repaired_in_segments(spark, data_dir):
+    repair = ConversationRepair(read_table(spark, data_dir, "conversations"), segment_bytes=2000)
+    return repair.report().join(repair.digests(), "conv_id")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -15,6 +22,9 @@ from tests.test_lost_executors import losing_shuffle_files
         queries.source_mix,
         queries.packed_sequences,
         queries.nearest_vectors,
+        queries.minhash_groups,
+        queries.phrase_collocations,
+        repaired_in_segments,
     ],
 )
 def test_lost_shuffle_files_change_no_row(spark, sample_dir, as_if_large, query):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from audiencemill.llm import queries
-from audiencemill.llm.packing import CAPACITIES, best_fit, pack_sequences
+from audiencemill.llm.packing import CAPACITIES, best_fit, pack_sequences, training_cost
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import bag, frame
 
@@ -74,6 +74,25 @@ def test_the_sample_has_next_to_no_padding(spark, sample_dir):
     assert assert_sound(queries.packed_sequences(spark, sample_dir).collect(), lengths) > 0.99
 
 
+def test_the_query_fills_its_sequences_as_a_search_through_all_bins_would(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    longest, bins = max(CAPACITIES), []
+    sizes = [len(words_of(doc.text)) for doc in docs]
+    lengths = [min(size - start, longest) for size in sizes for start in range(0, size, longest)]
+    for length in sorted(lengths, reverse=True):
+        if not any(room >= length for room, _ in bins):
+            roomy = [size for size in CAPACITIES if size >= length]
+            bins.append((min(roomy, key=lambda size: training_cost(size) / size), 0))
+        # Of equally tight bins, the one that was filled last is taken.
+        tightest = max((-room, n) for n, (room, _) in enumerate(bins) if room >= length)[1]
+        room, used = bins.pop(tightest)
+        bins.append((room - length, used + length))
+
+    packed = queries.packed_sequences(spark, sample_dir).dropna(subset="sequence_id")
+    found = packed.groupBy("sequence_id", "capacity").sum("length").drop("sequence_id")
+    assert bag(found) == bag((min(c for c in CAPACITIES if c >= used), used) for _, used in bins)
+
+
 def test_odd_rows_are_all_accounted_for(spark):
     docs = documents(spark, ODD_TEXTS)
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))

@@ -48,6 +48,23 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark):
     assert sum(p.length for p in pieces) == sum(len(words_of(doc.text)) for doc in docs.collect())
 
 
+def test_very_long_texts_pass_the_language_filter_and_odd_ones_the_later_stages(spark):
+    long = prose(random.Random(2), 30_000)
+    rows = [*corpus()[:9], (20, long, None), (21, long + " end", None)]
+    docs = corpus_pipeline.filter_languages(spark, frame(spark, DOCUMENTS, rows), "unused")
+    assert docs.count() == len(rows)
+
+    docs, ids = docs.union(frame(spark, DOCUMENTS, enumerate(ODD_TEXTS, 30))), {}
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, "unused"), name)
+        ids[name] = Counter(row.doc_id for row in docs.collect())
+    assert ids["exact_dedup"] == Counter([*range(9), 20, 21, 30, *range(32, 38)])
+    assert ids["near_dedup"] == ids["exact_dedup"] - Counter([21])
+    assert ids["mixing"] <= ids["near_dedup"] + ids["near_dedup"]
+    pieces = corpus_pipeline.pack(spark, docs, "unused").collect()
+    assert sum(p.length for p in pieces) == sum(len(words_of(doc.text)) for doc in docs.collect())
+
+
 def test_without_language_labels_only_texts_without_a_letter_go(spark):
     docs = documents(spark, [*ODD_TEXTS, "漢字", "😀"])
     kept = corpus_pipeline.filter_languages(spark, docs, "unused")

@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from audiencemill.llm import queries
+from audiencemill.llm import quality, queries
 from audiencemill.llm.quality import (
     Features,
     QualityModel,
@@ -49,6 +50,24 @@ def test_held_out_documents_of_the_sample(spark, sample_dir):
     assert len(recall.collect()) == 2 and all(share > 0.95 for _, share in recall.collect())
 
 
+def test_the_query_scores_all_pairs_and_no_held_out_label_changes_that(spark, sample_dir, tmp_path):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    model = fit_quality(docs, labels.where(~queries.held_out()), ["n_chars"])
+    expected = {}
+    for row in docs.select("doc_id", *quality._inputs(docs, "text", ["n_chars"])).collect():
+        own = quality.features_of(pa.array([row.text]), pa.array([row.meta]))
+        terms = model.parameters[own.indices].astype(float) * own.values[:, None]
+        all_pairs = np.triu(terms[:, 1:] @ terms[:, 1:].T, 1).sum()
+        expected[row.doc_id] = 1 / (1 + np.exp(-model.bias - terms[:, 0].sum() - all_pairs))
+
+    flipped = F.when(queries.held_out(), 1 - labels.quality).otherwise(labels.quality)
+    labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scores = queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(scores.collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_words_and_metadata_are_learned_from_a_bounded_sample(spark):
     draw, rows, labels = random.Random(3), [], []
     for n in range(1200):

@@ -2,6 +2,8 @@
 
 import json
 import os
+import subprocess
+import sys
 from functools import cache
 
 import pyarrow as pa
@@ -72,3 +74,8 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(tmp_path):
     (tmp_path / "tokenizer.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
         BytePairCounter(str(tmp_path / "tokenizer.json"))
+
+
+def test_the_other_operators_import_without_the_tokenizer_library(request):
+    code = "import sys; sys.modules['tokenizers'] = None; import audiencemill.llm.queries"
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=request.config.rootpath)
