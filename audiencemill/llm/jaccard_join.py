@@ -1,33 +1,31 @@
 """An exact Jaccard self-join on word shingles, filtered under several global orders.
 
 If two sets are similar enough, their prefixes overlap under every order of the shingles (Rong
-et al., 2013). The first order, rarest shingle first, proposes candidates through an equi-join.
-A candidate is verified only if its prefixes also overlap under all the other orders.
+et al., 2013). The first order, rarest passage first, proposes pairs of ids through an equi-join.
+These are joined to their short prefixes under all the other orders. Only the pairs that overlap
+under every one of them fetch their shingles to be verified.
 
 The operators treat odd rows alike. Words are runs without ASCII white space, with A to Z in
 lower case. A text with fewer words than a shingle is one shingle; a null or blank text has none
-and links to nothing. Rows without an id take no part, and of rows that share an id only the one
-with the greatest text does. Other columns are ignored, and no rows give no rows.
+and links to nothing. Texts of any length are read whole, and a pair exactly at the threshold links.
+Rows without an id take no part, and of rows that share an id only the one with the greatest text
+does. Other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencemill.llm.frames import counted, one_row_per_id, result_only, rows_without, text_of
+from audiencemill.llm.frames import one_row_per_id, result_only, rows_without
+from audiencemill.llm.link_groups import components_of, ids_and_texts, set_classes
 from audiencemill.llm.shingles import linkable_sets, set_profiles
-from audiencemill.operators.columns import column
-from audiencemill.operators.graphs import connected_components
 from audiencemill.operators.skew import lookup_join, spread_join
-from audiencemill.sources.workspace import materialize, materialize_measured
+from audiencemill.sources.workspace import materialize
 
 WIDTH = 5
 PERCENT = 75
 ORDERS = 3
-_EDGES_PER_TASK = 500_000
 
 
 def near_duplicates(
@@ -43,19 +41,15 @@ def near_duplicates(
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``percent``; links are followed through any number of steps. Families of near copies
     are not compared pair by pair. Each document first tries the most typical holders of its
-    prefix shingles, and then only candidates that are not yet connected are verified.
+    prefix passages, and then only candidates that are not yet connected are verified.
     """
 
     def build() -> DataFrame:
         join = _SelfJoin(docs, id_column, text_column, width, percent, orders)
-        links = materialize(join.verified(join.anchor_candidates()), "anchor_links")
-        groups = _groups(links)
-        more, found = counted(join.verified(join.candidates_across(groups)), "other_links")
-        if found:
-            groups = _groups(links.unionByName(more))
-        placed = lookup_join(join.classes, groups.toDF("class_id", "group"), ["class_id"], "left")
-        return placed.select(
-            "doc_id", "n_shingles", F.coalesce("group", "class_id").alias("component_id")
+        return components_of(
+            join.classes,
+            join.verified(join.anchor_candidates()),
+            lambda groups: join.verified(join.candidates_across(groups)),
         )
 
     return result_only(docs.sparkSession, "near_duplicates", build)
@@ -108,59 +102,47 @@ class _SelfJoin:
         if width < 1 or orders < 1 or not 0 < percent <= 100:
             raise ValueError("width and orders must be positive, and percent from 1 to 100")
         self._percent, self._orders = percent, orders
-        docs = docs.select(
-            column(id_column).cast("bigint").alias("doc_id"), text_of(text).alias("text")
-        )
-        docs = one_row_per_id(docs, "doc_id", "text")
-        profiles, measured = materialize_measured(
-            set_profiles(docs, width), "profiles", total=F.sum("size")
-        )
-        profiles = materialize(_with_classes(profiles), "classes")
-        self.classes = profiles.select("doc_id", F.col("size").alias("n_shingles"), "class_id")
-
-        sets = linkable_sets(docs, profiles, measured["total"] or 0, width, percent, orders)
+        docs = ids_and_texts(docs, id_column, text)
+        profiles = materialize(set_profiles(docs, width), "profiles")
+        self.classes = set_classes(profiles)
+        sets = linkable_sets(docs, profiles, self.classes, width, percent, orders)
         self._sets = materialize(sets, "sets")
 
-        # From a posting's shingle on, its set has ``rest`` shingles left to overlap with.
-        postings = self._sets.select(
-            "doc_id",
-            "size",
-            "centrality",
-            F.size("shingles").alias("shared"),
-            F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"),
-        ).withColumn("rest", F.col("shared") - F.col("place"))
-        # The smaller set of a similar pair has their first common shingle early in its prefix.
+        # From a posting's passage on, its set has ``rest`` shingles left to overlap with.
+        first = F.arrays_zip(F.col("prefixes")[0].alias("passage"), F.col("rests")[0].alias("rest"))
+        postings = self._sets.select("doc_id", "size", "centrality", F.inline(first))
+        # The smaller set of a similar pair has their first common passage early in its prefix.
         early = self._enough(F.col("rest"), 2 * F.col("size"))
-        self._postings = postings.withColumn("early", early).drop("shared", "place")
+        self._postings = postings.withColumn("early", early)
 
     def anchor_candidates(self) -> DataFrame:
-        """Each set with the most central holder of each of its prefix shingles."""
+        """Each set with the most central holder of each of its prefix passages."""
         holder = F.struct("centrality", "doc_id", "size", "rest")
-        anchors = self._postings.groupBy("shingle").agg(
+        anchors = self._postings.groupBy("passage").agg(
             F.max(holder).alias("other"), F.count("*").alias("holders")
         )
-        anchors = anchors.where("holders > 1").select("shingle", "other")
-        paired = lookup_join(self._postings, materialize(anchors, "anchors"), ["shingle"])
+        anchors = anchors.where("holders > 1").select("passage", "other")
+        paired = lookup_join(self._postings, materialize(anchors, "anchors"), ["passage"])
         return self._promising(paired.where("doc_id != other.doc_id"))
 
     def candidates_across(self, groups: DataFrame) -> DataFrame:
         """All candidates whose sets lie in different groups.
 
-        Among the holders of a shingle, those of the largest group are never paired with each
+        Among the holders of a passage, those of the largest group are never paired with each
         other. So the work follows the pairs that remain, and not the size of that group.
         """
-        grouped = self._postings.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        grouped = self._postings.join(groups, "doc_id", "left")
         grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
-        cells = grouped.groupBy("shingle", "group").agg(
+        cells = grouped.groupBy("passage", "group").agg(
             F.count("*").alias("holders"), F.max("early").alias("early")
         )
-        contested = cells.groupBy("shingle").agg(
+        contested = cells.groupBy("passage").agg(
             F.max(F.struct("holders", "group"))["group"].alias("largest"),
             ((F.count("*") > 1) & F.max("early")).alias("contested"),
         )
         contested = materialize(contested.where("contested").drop("contested"), "contested")
         open_postings = materialize(
-            lookup_join(grouped, contested, ["shingle"], like=self._postings), "open_postings"
+            lookup_join(grouped, contested, ["passage"], like=self._postings), "open_postings"
         )
         paired = self._paired(open_postings.where("group != largest"), open_postings)
         return self._promising(paired.where("group != other.group"))
@@ -169,36 +151,47 @@ class _SelfJoin:
         paired = self._paired(self._postings, self._postings)
         return self._promising(paired.where("doc_id < other.doc_id"))
 
+    def filtered(self, candidates: DataFrame, orders: int) -> DataFrame:
+        """The candidates ``(a, b)`` whose prefixes overlap under all of the first ``orders``."""
+        pairs = self._with_sets(candidates, "size", "prefixes", "rests")
+        sizes = F.col("set_a.size") + F.col("set_b.size")
+
+        def prefix(own: Column, order: int) -> Column:
+            """Cut to the passages that leave enough shingles for this very pair."""
+            long_enough = F.filter(own["rests"][order], lambda rest: self._enough(rest, sizes))
+            return F.slice(own["prefixes"][order], 1, F.size(long_enough))
+
+        for order in range(1, orders):
+            both = (prefix(F.col(side), order) for side in ("set_a", "set_b"))
+            pairs = pairs.where(F.arrays_overlap(*both))
+        return pairs.select("a", "b")
+
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates ``(a, b)`` that pass the other orders' filters and are similar."""
-        candidates = pairs = materialize(candidates, "candidates")
-        for side in ("a", "b"):
-            further = F.slice("prefixes", 2, self._orders - 1).alias("prefixes")
-            one_set = F.struct("size", "shingles", further).alias(f"set_{side}")
-            sets = self._sets.select(F.col("doc_id").alias(side), one_set)
-            pairs = lookup_join(pairs, sets, [side], like=candidates)
-
-        a, b = F.col("set_a"), F.col("set_b")
-        overlaps = [
-            F.arrays_overlap(a["prefixes"][order], b["prefixes"][order])
-            for order in range(self._orders - 1)
-        ]
-        passed = reduce(Column.__and__, overlaps, F.lit(True))
-        common = F.when(passed, F.size(F.array_intersect(a["shingles"], b["shingles"])))
-        sizes = a["size"] + b["size"]
+        """The candidates that pass every order's filter and are similar, with their ``jaccard``."""
+        pairs = self._with_sets(self.filtered(candidates, self._orders), "size", "shingles")
+        common = F.size(F.array_intersect("set_a.shingles", "set_b.shingles"))
+        sizes = F.col("set_a.size") + F.col("set_b.size")
         return pairs.where(self._enough(common, sizes)).select(
             "a", "b", (common / (sizes - common)).alias("jaccard")
         )
 
+    def _with_sets(self, pairs: DataFrame, *fields: str) -> DataFrame:
+        """Add just the given fields of both sets, as ``set_a`` and ``set_b``."""
+        pairs = joined = materialize(pairs, "pairs")
+        for side in "ab":
+            sets = self._sets.select("doc_id", F.struct(*fields)).toDF(side, f"set_{side}")
+            joined = lookup_join(joined, sets, [side], like=pairs)
+        return joined
+
     def _paired(self, probing: DataFrame, held: DataFrame) -> DataFrame:
-        """Postings of one shingle of which at least one is early; the second is ``other``."""
+        """Postings of one passage of which at least one is early; the second is ``other``."""
         sides = F.when(F.col("early"), F.array(F.lit(True), F.lit(False)))
         probing = probing.withColumn("side", F.explode(sides.otherwise(F.array(F.lit(True)))))
-        held = held.select("shingle", F.col("early").alias("side"), F.struct("*").alias("other"))
-        return spread_join(probing, held, ["shingle", "side"])
+        held = held.select("passage", F.col("early").alias("side"), F.struct("*").alias("other"))
+        return spread_join(probing, held, ["passage", "side"])
 
     def _promising(self, paired: DataFrame) -> DataFrame:
-        """The distinct pairs that have enough shingles left after the one they meet in."""
+        """The distinct pairs that have enough shingles left from the passage they meet in."""
         left = F.least("rest", "other.rest")
         ids = ("doc_id", "other.doc_id")
         return (
@@ -210,20 +203,3 @@ class _SelfJoin:
     def _enough(self, common: Column, sizes: Column) -> Column:
         """Whether two sets, whose sizes add up to ``sizes``, link with ``common`` shingles."""
         return common.cast("bigint") * (100 + self._percent) >= sizes * self._percent
-
-
-def _with_classes(profiles: DataFrame) -> DataFrame:
-    """Add ``class_id``, the least id with the same set; an empty set is alone in its class."""
-    classes = profiles.where("size > 0").groupBy("set_key")
-    classes = classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("members"))
-    repeated = materialize(classes.where("members > 1").drop("members"), "repeated_sets")
-    joined = lookup_join(profiles, repeated, ["set_key"], "left").drop("set_key")
-    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    """``id`` and ``group``, the least id connected to it, for the ids that have links."""
-    components = connected_components(links.select("a", "b"), _EDGES_PER_TASK)
-    least = materialize(components.groupBy("component").agg(F.min("id").alias("group")), "least")
-    named = lookup_join(components, least, ["component"])
-    return materialize(named.select("id", "group"), "groups")

@@ -4,6 +4,10 @@ A shingle is a 64-bit hash of some consecutive words. Nearly all shingles occur
 only and can link nothing. Finding them takes one shuffle of every shingle, which travels in
 packed blocks at about ten bytes each. Only documents with enough shared shingles to reach the
 threshold go on to the join.
+
+Shingles that the same documents hold form a passage. Its number is the count of these holders
+followed by a 40-bit fingerprint of them, so rarer passages have smaller numbers. Every order keeps
+a passage together, and a prefix is a few passages however many shingles they have.
 """
 
 from __future__ import annotations
@@ -14,20 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from audiencemill.llm.frames import shuffle_partitions
+from audiencemill.llm.frames import one_task_each, shuffle_partitions
 from audiencemill.llm.text_arrays import (
     Texts,
     Words,
     bounds_of,
     mix,
     owners_of,
+    packed,
     ranges,
     run_bounds,
     run_sums,
     sliced,
+    unpacked,
 )
 from audiencemill.operators.skew import is_small
 from audiencemill.sources.workspace import materialize_measured
@@ -40,8 +46,9 @@ _COMMON_FROM_DOCS_IN_SLICE = 4
 _PACKING_SLICE_BYTES = 4 << 20
 # From this share of all shingles on, sending the copies' costs more than shuffling the texts.
 _COPIES_WORTH_A_SHUFFLE = 0.25
+_FINGERPRINT_BITS = 40
 
-_BLOCKS = "bucket BIGINT, owners BINARY, shingles BINARY"
+_BLOCKS = "bucket INT, owners BINARY, shingles BINARY"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,6 +56,7 @@ _SETS = pa.schema(
         "centrality": pa.float64(),
         "shingles": pa.list_(pa.int64()),
         "prefixes": pa.list_(pa.list_(pa.int64())),
+        "rests": pa.list_(pa.list_(pa.int64())),
     }
 )
 
@@ -85,163 +93,191 @@ def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 
 def set_profiles(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, the set's ``size`` and 128-bit ``set_key``, and a ``scatter`` of the id."""
+    """``doc_id``, the set's ``size`` and its 128-bit ``set_key``.
+
+    The first row of every slice also lists the shingles that are ``repeated`` there, with their
+    ``holders`` and ``fingerprints``. That spares a pass over the texts to find the common ones.
+    """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
-            keys = set_keys(shingles, bounds)
             ids = batch["doc_id"].to_numpy()
+            repeated, counts = np.unique(shingles, return_counts=True)
+            table = _ShingleTable(repeated[counts >= _COMMON_FROM_DOCS_IN_SLICE])
+            often = table.places_of(shingles) >= 0
+            _, *tally = _tally(shingles[often], ids[owners_of(bounds)[often]])
+            in_first_row = np.append(0, np.full(len(ids), len(tally[0])))
+            lists = [pa.ListArray.from_arrays(in_first_row, values) for values in tally]
             yield pa.record_batch(
-                {"doc_id": ids, "size": np.diff(bounds), "set_key": keys, "scatter": _scatter(ids)}
+                [ids, np.diff(bounds), set_keys(shingles, bounds), *lists],
+                ["doc_id", "size", "set_key", "repeated", "holders", "fingerprints"],
             )
 
-    return docs.mapInArrow(profile, "doc_id BIGINT, size BIGINT, set_key BINARY, scatter BIGINT")
+    return docs.mapInArrow(
+        profile,
+        "doc_id BIGINT, size BIGINT, set_key BINARY, "
+        "repeated ARRAY<BIGINT>, holders ARRAY<BIGINT>, fingerprints ARRAY<BIGINT>",
+    )
 
 
 def linkable_sets(
-    docs: DataFrame, profiles: DataFrame, total: int, width: int, percent: int, orders: int
+    docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int, percent: int, orders: int
 ) -> DataFrame:
-    """The first of each class of ``profiles``, if it shares at least ``percent`` of its shingles.
+    """The first document of each class, if it shares at least ``percent`` of its shingles.
 
-    ``total`` is the sum of all set sizes. Each row has ``doc_id``, ``size``, the shared
-    ``shingles``, its ``prefixes`` under each of ``orders`` global orders, and a ``centrality``
-    that is highest for the most typical member of a family of near copies.
+    Each row has ``doc_id``, ``size``, the shared ``shingles``, and a ``centrality`` that is
+    highest for the most typical member of a family of near copies. For each of ``orders`` global
+    orders it has the passages of its prefix in ``prefixes``, and in ``rests`` how many shingles
+    are left from each of them on.
     """
-    senders, sent = _senders(docs, profiles, total)
+    senders, sent = _senders(docs, classes)
     buckets = max(math.ceil(sent / SHINGLES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    common = _common_shingles(docs, width)
+    common, common_passages = _common_shingles(profiles)
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return one_task_each(blocks, "bucket", buckets).groupBy("bucket")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _PACKING_SLICE_BYTES):
             shingles, bounds = shingle_sets(batch["text"], width)
             owners = batch["doc_id"].to_numpy()[owners_of(bounds)]
             bucket = shingles % buckets
-            # A common shingle would flood its bucket. Its count is known, so any bucket will do.
-            salted = common.counts_of(shingles) > 0
+            # A common shingle would flood its bucket. Its passage is known, so any bucket will do.
+            salted = common.places_of(shingles) >= 0
             bucket[salted] = _scatter(owners[salted]) % buckets
-            yield _packed(bucket, owners=owners, shingles=shingles)
+            yield _blocks(bucket, owners=owners, shingles=shingles)
 
     def count(blocks: pa.Table) -> pa.Table:
-        owners, shingles = _unpacked(blocks, "owners", "shingles")
-        _, index, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        known = common.counts_of(shingles)
-        holders = np.where(known > 0, known, counts[index])
-        shared = holders > 1
-        owners, shingles, holders = owners[shared], shingles[shared], holders[shared]
+        owners, shingles = unpacked(blocks["owners"]), unpacked(blocks["shingles"])
+        order, _, holders, fingerprints = _tally(shingles, owners)
+        owners, shingles = owners[order], shingles[order]
+        passages = np.repeat(_passage(holders, fingerprints), holders)
+        places = common.places_of(shingles)
+        passages[places >= 0] = common_passages[places[places >= 0]]
+        shared = passages >> _FINGERPRINT_BITS > 1
+        owners, shingles, passages = owners[shared], shingles[shared], passages[shared]
         bucket = _scatter(owners) % buckets
-        return pa.table(_packed(bucket, owners=owners, shingles=shingles, holders=holders))
+        return pa.table(_blocks(bucket, owners=owners, shingles=shingles, passages=passages))
+
+    def deal_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, sizes = (values.to_numpy() for values in batch.columns)
+            yield _blocks(_scatter(owners) % buckets, owners=owners, sizes=sizes)
 
     def assemble(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
         return _ordered_sets(blocks, sizes, percent, orders)
 
-    shared = senders.mapInArrow(deal, _BLOCKS).groupBy("bucket")
-    shared = shared.applyInArrow(count, f"{_BLOCKS}, holders BINARY")
-    wanted = profiles.where("doc_id = class_id AND size > 0")
-    wanted = wanted.select((F.col("scatter") % buckets).alias("bucket"), "doc_id", "size")
+    shared = by_bucket(senders.mapInArrow(deal, _BLOCKS))
+    shared = shared.applyInArrow(count, f"{_BLOCKS}, passages BINARY")
+    wanted = classes.where("doc_id = class_id AND n_shingles > 0").select("doc_id", "n_shingles")
+    wanted = wanted.mapInArrow(deal_sizes, "bucket INT, owners BINARY, sizes BINARY")
     return (
-        shared.groupBy("bucket")
-        .cogroup(wanted.groupBy("bucket"))
+        by_bucket(shared)
+        .cogroup(by_bucket(wanted))
         .applyInArrow(
             assemble,
             "doc_id BIGINT, size BIGINT, centrality DOUBLE, shingles ARRAY<BIGINT>, "
-            "prefixes ARRAY<ARRAY<BIGINT>>",
+            "prefixes ARRAY<ARRAY<BIGINT>>, rests ARRAY<ARRAY<BIGINT>>",
         )
     )
 
 
-def _senders(docs: DataFrame, profiles: DataFrame, total: int) -> tuple[DataFrame, int]:
+def _senders(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
     """The documents that send their shingles to be counted, and how many shingles those are.
 
     A further copy of a set adds no link, and only makes that set's shingles look shared. Copies
     stay out if their ids can be broadcast, or if they are worth a shuffle of the texts.
     """
-    copies = profiles.where("doc_id != class_id").select("doc_id", "size")
-    copies, measured = materialize_measured(copies, "copies", shingles=F.sum("size"))
+    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    copies = classes.where("doc_id != class_id").select("doc_id", "n_shingles")
+    copies, measured = materialize_measured(copies, "copies", shingles=F.sum("n_shingles"))
     ids, spared = copies.select("doc_id"), measured["shingles"] or 0
     if spared and (is_small(ids) or spared >= _COPIES_WORTH_A_SHUFFLE * total):
         return docs.join(ids, "doc_id", "anti"), total - spared
     return docs, total
 
 
-class _CommonShingles:
-    """A bounded table of the shingles that many documents hold, with a count for each."""
+class _ShingleTable:
+    """Some shingles in ascending order, with a screen that turns most others away at once."""
 
-    _SCREEN = (1 << 22) - 1
+    def __init__(self, shingles: np.ndarray) -> None:
+        self._shingles = shingles
+        self._may_hold = np.zeros(1 << (8 * len(shingles)).bit_length(), bool)
+        self._may_hold[shingles & len(self._may_hold) - 1] = True
 
-    def __init__(self, shingles: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(shingles)
-        self._shingles, self._counts = shingles[order], counts[order]
-        self._may_hold = np.zeros(self._SCREEN + 1, bool)
-        self._may_hold[shingles & self._SCREEN] = True
-
-    def counts_of(self, shingles: np.ndarray) -> np.ndarray:
-        """Each shingle's count, or 0 if it is not in the table."""
-        counts = np.zeros(len(shingles), np.int64)
-        maybe = np.flatnonzero(self._may_hold.take(shingles & self._SCREEN))
+    def places_of(self, shingles: np.ndarray) -> np.ndarray:
+        """Each shingle's place in the table, or -1."""
+        places = np.full(len(shingles), -1)
+        maybe = np.flatnonzero(self._may_hold.take(shingles & len(self._may_hold) - 1))
         slots = np.searchsorted(self._shingles, shingles[maybe]) % max(len(self._shingles), 1)
-        counts[maybe] = np.where(self._shingles[slots] == shingles[maybe], self._counts[slots], 0)
-        return counts
+        places[maybe] = np.where(self._shingles[slots] == shingles[maybe], slots, -1)
+        return places
 
 
-def _common_shingles(docs: DataFrame, width: int) -> _CommonShingles:
-    """The shingles that repeat most within slices. They steer the work and decide no link."""
+def _common_shingles(profiles: DataFrame) -> tuple[_ShingleTable, np.ndarray]:
+    """The shingles that repeat most within slices, and their passages as far as those tell.
+
+    They steer the work and decide no link.
+    """
+    tallies = profiles.select(F.inline(F.arrays_zip("repeated", "holders", "fingerprints")))
+    totals = tallies.groupBy("repeated")
+    totals = totals.agg(F.sum("holders").alias("holders"), F.bit_xor("fingerprints"))
+    top = totals.orderBy(F.desc("holders"), "repeated").limit(MOST_COMMON_SHINGLES).toArrow()
+    shingles, holders, fingerprints = (one.to_numpy() for one in top.sort_by("repeated").columns)
+    return _ShingleTable(shingles), _passage(holders, fingerprints)
+
+
+def _tally(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The order that sorts the shingles, and each distinct one with its holders and fingerprint."""
+    order = np.argsort(shingles)
+    bounds = run_bounds(shingles[order])
+    fingerprints = np.bitwise_xor.reduceat(_scatter(owners[order]), bounds[:-1])
+    return order, shingles[order[bounds[:-1]]], np.diff(bounds), fingerprints
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            shingles, counts = np.unique(shingle_sets(batch["text"], width)[0], return_counts=True)
-            often = counts >= _COMMON_FROM_DOCS_IN_SLICE
-            yield pa.record_batch({"shingle": shingles[often], "holders": counts[often]})
 
-    counts = docs.mapInArrow(repeated, "shingle BIGINT, holders BIGINT").groupBy("shingle")
-    counts = counts.agg(F.sum("holders").alias("holders"))
-    top = counts.orderBy(F.desc("holders"), "shingle").limit(MOST_COMMON_SHINGLES).toArrow()
-    return _CommonShingles(top["shingle"].to_numpy(), top["holders"].to_numpy())
+def _passage(holders: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    rarity = np.minimum(holders, (1 << 63 - _FINGERPRINT_BITS) - 1)
+    return rarity << _FINGERPRINT_BITS | fingerprints % (1 << _FINGERPRINT_BITS)
 
 
-def _ordered_sets(blocks: pa.Table, profiles: pa.Table, percent: int, orders: int) -> pa.Table:
-    owners, shingles, holders = _unpacked(blocks, "owners", "shingles", "holders")
+def _ordered_sets(blocks: pa.Table, wanted: pa.Table, percent: int, orders: int) -> pa.Table:
+    owners, shingles, passages = map(unpacked, blocks.drop_columns("bucket").columns)
     by_owner = np.argsort(owners)
-    ids, sizes = profiles["doc_id"].to_numpy(), profiles["size"].to_numpy()
+    ids, sizes = unpacked(wanted["owners"]), unpacked(wanted["sizes"])
     starts, ends = (np.searchsorted(owners[by_owner], ids, side) for side in ("left", "right"))
-    # Unshared shingles come first in every order, and use up that much of each prefix.
-    prefix_sizes = (ends - starts) - (sizes * percent + 99) // 100 + 1
+    # Unshared shingles come first in every order. A prefix ends where too few are left to link.
+    needed = (sizes * percent + 99) // 100
 
     rows = {name: [] for name in _SETS.names}
-    for doc in np.flatnonzero(prefix_sizes > 0):
+    for doc in np.flatnonzero(ends - starts >= needed):
         own = by_owner[starts[doc] : ends[doc]]
-        ranked = [_in_order(shingles[own], holders[own], order) for order in range(orders)]
-        rows["doc_id"].append(ids[doc])
-        rows["size"].append(sizes[doc])
-        rows["centrality"].append(np.log(np.sort(holders[own])).sum() / sizes[doc])
-        rows["shingles"].append(ranked[0])
-        rows["prefixes"].append([one[: prefix_sizes[doc]] for one in ranked])
+        distinct, lengths = np.unique(passages[own], return_counts=True)
+        prefixes, rests = zip(*[_prefix(distinct, lengths, needed[doc], n) for n in range(orders)])
+        centrality = (np.log(distinct >> _FINGERPRINT_BITS) * lengths).sum() / sizes[doc]
+        row = (ids[doc], sizes[doc], centrality, shingles[own], prefixes, rests)
+        for values, value in zip(rows.values(), row):
+            values.append(value)
     return pa.table(rows, _SETS)
 
 
-def _in_order(shingles: np.ndarray, holders: np.ndarray, order: int) -> np.ndarray:
+def _prefix(passages: np.ndarray, lengths: np.ndarray, needed: int, order: int) -> tuple:
     """Order 0 puts the rarest first. Later ones round rarity ever more and shuffle the ties."""
-    rarity = holders if order == 0 else np.frexp(holders)[1] >> order
-    return shingles[np.lexsort((mix(shingles + order), rarity))]
+    if order:
+        rarity = np.frexp(passages >> _FINGERPRINT_BITS)[1] >> order
+        ranking = np.lexsort((mix(passages + order), rarity))
+        passages, lengths = passages[ranking], lengths[ranking]
+    rests = np.cumsum(lengths[::-1])[::-1]
+    return passages[rests >= needed], rests[rests >= needed]
 
 
 def _scatter(ids: np.ndarray) -> np.ndarray:
     return (mix(ids) >> np.uint64(1)).view(np.int64)
 
 
-def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with that bucket's 64-bit values of each column as bytes."""
+def _blocks(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with that bucket's values of each column packed."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bounds = run_bounds(bucket[order])
-    offsets = pa.py_buffer((bounds * 8).astype(np.int32))
-    blobs = {
-        name: pa.Array.from_buffers(
-            pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values[order])]
-        )
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **blobs})
-
-
-def _unpacked(blocks: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(blocks[name].to_pylist()), np.int64) for name in names]
+    runs = {name: packed(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **runs})

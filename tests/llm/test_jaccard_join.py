@@ -118,6 +118,26 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 10_000
 
 
+def test_on_boilerplate_each_order_filters_before_shingles_are_fetched(spark, monkeypatch):
+    draw = random.Random(4)
+    paragraphs = [prose(draw, 40) for _ in range(20)]
+    texts = [" ".join(draw.sample(paragraphs, 6)) for _ in range(600)]
+    join = jaccard_join._SelfJoin(documents(spark, texts), "doc_id", "text", 5, 75, 3)
+    left = [join.filtered(join.all_candidates(), orders).count() for orders in (1, 2, 3)]
+    assert left[0] > 1.5 * left[1] > 1.5 * 1.5 * left[2]
+
+    fetched, with_sets = {}, join._with_sets
+
+    def noting(pairs, *fields):
+        fetched["shingles" in fields] = pairs.count()
+        return with_sets(pairs, *fields)
+
+    monkeypatch.setattr(join, "_with_sets", noting)
+    links = join.verified(join.all_candidates()).select("a", "b")
+    assert fetched == {False: left[0], True: left[2]}
+    assert bag(links) == bag(all_links([shingles(text, 5) for text in texts], 75)) != {}
+
+
 def test_copies_alone_bring_no_set_into_the_join(spark, either_size):
     draw = random.Random(3)
     base, copied = prose(draw, 100), [prose(draw, 100) for _ in range(20)]
