@@ -46,11 +46,10 @@ def components_of(
     ``first_links`` connect most of each family of near copies. ``links_across`` is given the
     ``group`` of each ``doc_id`` that they reach, and has to look only between different groups.
     """
-    links = materialize(first_links.select("a", "b"), "first_links")
-    groups = _groups(links)
+    groups = _groups(first_links.select("a", "b"))
     more, found = counted(links_across(groups).select("a", "b"), "other_links")
     if found:
-        groups = _groups(links.union(more))
+        groups = _groups(more.union(groups))
     placed = lookup_join(classes, groups.toDF("class_id", "group"), ["class_id"], "left")
     return placed.select(
         "doc_id", "n_shingles", F.coalesce("group", "class_id").alias("component_id")
@@ -59,6 +58,6 @@ def components_of(
 
 def _groups(links: DataFrame) -> DataFrame:
     components = connected_components(links, _EDGES_PER_TASK)
-    least = materialize(components.groupBy("component").agg(F.min("id").alias("group")), "least")
+    least = components.groupBy("component").agg(F.min("id").alias("group"))
     named = lookup_join(components, least, ["component"])
     return materialize(named.select(F.col("id").alias("doc_id"), "group"), "groups")
