@@ -12,7 +12,7 @@ from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, standard_spec
 from audiencemill.sources.csv_files import rewrite_csv, write_csv
 from audiencemill.sources.files import exists
-from audiencemill.sources.outputs import complete_folder
+from audiencemill.sources.outputs import finish_switch
 from audiencemill.sources.tables import read_datasets, read_table
 from audiencemill.sources.workspace import output_folder
 
@@ -40,7 +40,8 @@ def client_extract_scrubbed(
     """
     output = output_folder(spark, "client_extract_scrubbed", output)
     extract = build_extract(*read_datasets(spark, data_dir), standard_spec(countries))
-    if not exists(spark, f"{complete_folder(spark, output)}/_SUCCESS"):
+    finish_switch(spark, output)
+    if not exists(spark, f"{output}/_SUCCESS"):
         write_csv(extract, output, overwrite=True)
     opt_outs = read_table(spark, data_dir, "opt_outs")
     return rewrite_csv(

@@ -66,8 +66,15 @@ def entries_like(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return [status.getPath().getName() for status in found]
 
 
+def first_entry_like(spark: SparkSession, folder: str, glob: str) -> str | None:
+    """One name directly inside a folder that fits ``glob``. The others cost no call each."""
+    fs, location = locate(spark, folder)
+    found = fs.listStatus(location, _hadoop(spark, "GlobFilter")(glob))
+    return found[0].getPath().getName() if found else None
+
+
 def rename_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder the name ``target`` in one step. This fails if that holds anything."""
+    """Give a folder or file the name ``target``. This fails if that is a folder with entries."""
     source, target = (locate(spark, qualified(spark, path))[1] for path in (source, target))
     option = _hadoop(spark, "Options$Rename")
     onto_empty_folder = spark.sparkContext._gateway.new_array(option, 1)
@@ -77,6 +84,17 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source, target, onto_empty_folder)
 
 
+def move_entries(spark: SparkSession, source: str, target: str, last: str = "") -> None:
+    """Move what ``source`` holds to the same places in ``target``, ending with the file ``last``.
+
+    A folder that the target lacks moves as a whole. A file takes the place of its earlier copy.
+    """
+    for name in sorted(entries(spark, source), key=lambda name: name == last):
+        old, new = f"{source}/{name}", f"{target}/{name}"
+        move = move_entries if is_folder(spark, new) else rename_folder
+        move(spark, old, new)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, location = locate(spark, path)
     stream = fs.create(location, True)

@@ -10,8 +10,11 @@ folder is replaced only if it bears this library's mark and holds nothing but Sp
 
 Until the seal the earlier output is complete, and from then on the new one is, wherever the job
 stops. A rerun writes over an unsealed folder, and finishes the switch of a sealed one. No step
-takes a call per file. There must be one writer at a time. Like Spark's default committer, the last
-step relies on a file system that renames a folder all at once.
+takes a call per file. There must be one writer at a time.
+
+An object store renames a folder file by file, so a stop in step 4 can leave new files in both
+folders. Spark names all files of one write by one id, which the seal repeats, and that tells them
+from earlier output. Readers refuse such a half, and a rerun moves the rest and empties nothing.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from audiencemill.sources.files import (
     entries,
     entries_like,
     exists,
+    first_entry_like,
     is_folder,
+    move_entries,
     qualified,
+    read_text,
     rename_folder,
     write_text,
 )
@@ -37,10 +43,15 @@ _PARTITION = re.compile(r"[^=]+=.*")
 _OWN_ENTRY = re.compile(
     rf"\.?(_SUCCESS|{OWNER_MARK})(\.crc)?|_temporary|\.(spark-staging|incoming)-.*"
 )
+_PART_FILE = re.compile(r"part-[0-9]+-([0-9a-f-]{36}).*")
 # A glob for all names that start with neither "part-" nor ".part-".
 _NO_PART_FILE = "{[^.p]*,.[^p]*,{,.}{p,pa,par,part,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}}"
 
 
+class SplitOutputError(FileNotFoundError):
+    """A stopped rename left the output in two folders. Its writer's next run joins them."""
+
+
 def replace_output(spark: SparkSession, path: str, writer: DataFrameWriter) -> None:
     """Put at ``path`` what ``writer`` saves, which may be computed from the earlier output."""
     finish_switch(spark, path)
@@ -50,25 +61,28 @@ def replace_output(spark: SparkSession, path: str, writer: DataFrameWriter) -> N
     incoming = _incoming(spark, path)
     _check_entries(spark, incoming)
     writer.save(incoming, mode="overwrite", partitionOverwriteMode="static")
-    _mark(spark, incoming)
-    finish_switch(spark, path)
+    _mark(spark, incoming, _write_id(spark, incoming))
+    _switch(spark, incoming, path)
 
 
 def finish_switch(spark: SparkSession, path: str) -> bool:
     """Put a sealed new output in its place, if one is waiting. Only the writer may call this."""
-    waiting = complete_folder(spark, path)
-    if waiting == path:
+    incoming = _incoming(spark, path)
+    if _is_split(spark, incoming, path):
+        move_entries(spark, incoming, path, last=OWNER_MARK)
+    elif _is_marked(spark, incoming):
+        _switch(spark, incoming, path)
+    else:
         return False
-    _check_entries(spark, path)
-    clear_with_spark(spark, path)
-    rename_folder(spark, waiting, path)
     return True
 
 
 def complete_folder(spark: SparkSession, path: str) -> str:
     """Where to read the output of ``path``: there, or beside it while a switch is unfinished."""
     incoming = _incoming(spark, path)
-    return incoming if exists(spark, f"{incoming}/{OWNER_MARK}") else path
+    if _is_split(spark, incoming, path):
+        raise SplitOutputError(f"Some files of {path} are still in {incoming}; run its job again")
+    return incoming if _is_marked(spark, incoming) else path
 
 
 def claim_output(spark: SparkSession, path: str) -> bool:
@@ -82,7 +96,7 @@ def claim_output(spark: SparkSession, path: str) -> bool:
         return False
     parent, _, name = path.rstrip("/").rpartition("/")
     owners = [path, parent] if _PARTITION.fullmatch(name) else [path]
-    if not any(exists(spark, f"{folder}/{OWNER_MARK}") for folder in owners):
+    if not any(_is_marked(spark, folder) for folder in owners):
         raise FileExistsError(f"Refusing to replace {path}: it is not this library's output")
     return True
 
@@ -100,8 +114,42 @@ def _incoming(spark: SparkSession, path: str) -> str:
     return f"{parent}/.incoming-{name}"
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    write_text(spark, f"{path}/{OWNER_MARK}", "")
+def _switch(spark: SparkSession, incoming: str, path: str) -> None:
+    _check_entries(spark, path)
+    clear_with_spark(spark, path)
+    rename_folder(spark, incoming, path)
+
+
+def _mark(spark: SparkSession, path: str, write_id: str = "") -> None:
+    write_text(spark, f"{path}/{OWNER_MARK}", write_id)
+
+
+def _is_marked(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{OWNER_MARK}")
+
+
+def _write_id(spark: SparkSession, folder: str) -> str:
+    """The id in the names of a folder's data files; empty if it has none."""
+    if part := _PART_FILE.fullmatch(first_entry_like(spark, folder, "part-[0-9]*") or ""):
+        return part[1]
+    partitions = (name for name in entries(spark, folder) if _PARTITION.fullmatch(name))
+    inner = (f"{folder}/{name}" for name in partitions if not _OWN_ENTRY.fullmatch(name))
+    ids = (_write_id(spark, path) for path in inner if is_folder(spark, path))
+    return next(filter(None, ids), "")
+
+
+def _is_split(spark: SparkSession, incoming: str, path: str) -> bool:
+    """Whether a rename has brought some of the incoming data to ``path``, and has not ended."""
+    if not (is_folder(spark, incoming) and is_folder(spark, path)):
+        return False
+    arrived, waiting = _write_id(spark, path), _write_id(spark, incoming)
+    if _is_marked(spark, incoming):
+        return bool(arrived) and arrived in (waiting, read_text(spark, f"{incoming}/{OWNER_MARK}"))
+    if not _is_marked(spark, path) or not (seal := read_text(spark, f"{path}/{OWNER_MARK}")):
+        return False
+    if waiting:
+        return waiting == seal
+    return exists(spark, f"{incoming}/_SUCCESS") and not exists(spark, f"{path}/_SUCCESS")
 
 
 def _check_entries(spark: SparkSession, folder: str) -> None:

@@ -1,11 +1,13 @@
 """Only this library's own output is ever replaced, and only by a complete one."""
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from audiencemill.jobs.extract.scrub import client_extract_scrubbed
-from audiencemill.sources import outputs
+from audiencemill.sources import files, outputs
 from audiencemill.sources.csv_files import publish_csv, read_written_csv, write_csv
 from audiencemill.sources.tables import publish_table, read_published_table, rewrite_table
 from tests.support import bag, deliver, files_in, stopping_at, write_tables
@@ -92,6 +94,57 @@ def test_a_table_computed_from_itself_outlives_a_half_cleared_folder(spark, tmp_
     assert bag(rewritten) == bag(zip(range(5, 15)))
 
 
+def stop_while_copying(folder, write, moved, copied=()):
+    """Leave ``folder`` as a store does that renames file by file: some moved, some only copied."""
+    with stopping_at(outputs, "rename_folder"):
+        write()
+    incoming = folder.with_name(f".incoming-{folder.name}")
+    for patterns, transfer in ((moved, shutil.move), (copied, shutil.copy)):
+        for file in [file for pattern in patterns for file in incoming.rglob(pattern)]:
+            target = folder / file.relative_to(incoming)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            transfer(file, target)
+
+
+@pytest.mark.parametrize(
+    "moved, copied",
+    [
+        (["*part-00000*"], ["*part-00001*"]),
+        (["*_audiencemill*"], []),
+        (["*_audiencemill*", "*_SUCCESS*", "*part-00000*"], []),
+        (["*part-*"], []),
+        (["*part-*", "*_audiencemill*"], []),
+    ],
+)
+def test_a_rename_that_stops_halfway_loses_no_row(spark, tmp_path, moved, copied):
+    folder, path = tmp_path / "out", str(tmp_path / "out")
+    publish_table(spark.range(100, 103, numPartitions=1), path)
+    rows = spark.range(9, numPartitions=3)
+    stop_while_copying(folder, lambda: publish_table(rows, path), moved, copied)
+
+    with pytest.raises(outputs.SplitOutputError):
+        read_published_table(spark, path)
+    assert bag(rewrite_table(spark, path, lambda own: own.where("id < 8"))) == bag(zip(range(8)))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+
+
+@pytest.mark.parametrize("call", [1, 3])
+def test_joining_the_halves_of_a_partitioned_output_may_stop_too(spark, tmp_path, call):
+    folder, path = tmp_path / "out", str(tmp_path / "out")
+    rows = spark.range(12, numPartitions=2).withColumn("part", F.col("id") % 2)
+
+    def write():
+        write_csv(rows, path, overwrite=True, partition_by=["part"])
+
+    write()
+    stop_while_copying(folder, write, ["part=0/*part-00000*"])
+    with stopping_at(files, "rename_folder", call):
+        outputs.finish_switch(spark, path)
+    assert outputs.finish_switch(spark, path) and not outputs.finish_switch(spark, path)
+    assert bag(read_written_csv(spark, path, rows.schema)) == bag(rows)
+    assert (folder / "_SUCCESS").exists()
+
+
 def test_a_file_that_arrives_during_a_stopped_switch_is_spared(spark, tmp_path):
     path = str(tmp_path / "out")
     publish_table(spark.range(3), path)
