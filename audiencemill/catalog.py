@@ -29,7 +29,7 @@ from audiencemill.jobs.identity import links
 from audiencemill.jobs.intake import branches, csv_tables, delivery_audit, quality_gate
 from audiencemill.jobs.learning import forecast, imputation, matching, responses, segments
 from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings, unusual
-from audiencemill.streaming import client_changes, csv_extract, funding
+from audiencemill.streaming import client_changes, csv_extract, csv_types, funding
 
 Job = Callable[..., DataFrame]
 
@@ -111,6 +111,7 @@ _ALL: tuple[Job, ...] = (
     client_changes.stream_client_state,
     client_changes.stream_audience_moves,
     csv_extract.stream_csv_extract,
+    csv_types.stream_csv_types,
     funding.stream_daily_funding,
     funding.stream_new_wallets,
     funding.stream_signup_funding,

@@ -108,7 +108,7 @@ def read_csv_expecting(spark: SparkSession, path: str, expected: Mapping[str, st
 
 def infer_types(text: DataFrame, ladder: Sequence[str] = INFERRED_TYPES) -> dict[str, str]:
     """For each text column, the first type of ``ladder`` that holds all its values."""
-    columns = _fits_of_fields(text).groupBy("place").agg(F.bit_and("fits").alias("fits"))
+    columns = fits_of_fields(text).groupBy("place").agg(F.bit_and("fits").alias("fits"))
     with naming_odd_headers():
         found = dict(columns.select("place", narrowest_form(F.col("fits"), ladder)).collect())
     return {name: found.get(place, "string") for place, name in enumerate(text.columns)}
@@ -120,7 +120,7 @@ def type_census(text: DataFrame, ladder: Sequence[str] = ALL_TYPES) -> DataFrame
     A few stray values make a whole column text, and this shows how few. Nulls fit every type and
     have a null ``value_type``. It takes one pass, and shuffles a few counts per column and task.
     """
-    kinds, fits = _fits_of_fields(text).groupBy("place", "fits").count(), F.col("fits")
+    kinds, fits = fits_of_fields(text).groupBy("place", "fits").count(), F.col("fits")
     all_fit = F.bit_and(fits).over(Window.partitionBy("place"))
     named = kinds.select(
         (F.col("place") + 1).alias("column_no"),
@@ -202,7 +202,7 @@ def rewrite_csv(
     return publish_csv(change(read_written_csv(spark, path, schema)), path)
 
 
-def _fits_of_fields(text: DataFrame) -> DataFrame:
+def fits_of_fields(text: DataFrame) -> DataFrame:
     """A row per field, so that the generated code stays small however wide the files are."""
     fields = text.select(F.posexplode(F.array(*map(column, text.columns))).alias("place", "field"))
     return fields.select("place", fitting_types(F.col("field")).alias("fits"))

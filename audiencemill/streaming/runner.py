@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from audiencemill.operators.columns import require_columns
+from audiencemill.operators.columns import column, require_columns
 from audiencemill.sources.csv_files import READ_OPTIONS, text_schema, with_types
 from audiencemill.sources.deliveries import PIECE_COLUMNS, holds_pieces
 from audiencemill.sources.files import is_folder, matches_any
@@ -74,7 +74,8 @@ def watch_csv_folder(
         # The name comes URI-encoded, where unlike in a form a plus sign is no space.
         source_file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     require_columns(lines, columns, folder)
-    return with_types(lines.select(*(columns or header), source_file.alias("source_file")), types)
+    kept = map(column, columns or header)
+    return with_types(lines.select(*kept, source_file.alias("source_file")), types)
 
 
 def append_to_table(rows: DataFrame, output: str, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
