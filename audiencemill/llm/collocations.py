@@ -5,28 +5,34 @@ frequent phrase is frequent in some shard, so the union of the shards' phrases m
 second pass counts all these candidates in every shard, which gives their exact totals.
 
 Shards of whole documents would get ever smaller shares as the corpus grows, until the local support
-is one and every phrase a candidate. So the data is first split into buckets by leading words, and
-each bucket into a few shards. The share, and with it the support, is then alike at every size. A
-bucket that a very common beginning makes too large is dealt again by one more word.
+is one and every phrase a candidate. So the texts form only a few parts, and each part is split into
+buckets by leading words. The share, and with it the support, is then alike at every size. A bucket
+that a very common beginning makes too large is dealt again by one more word.
+
+The windows are shuffled once and never stored. A window's shard depends only on the text it stands
+in, so a task that is run again after a lost executor sends it to the same place.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from audiencemill.llm.frames import one_task_each, result_only, shuffle_partitions, text_of
 from audiencemill.llm.phrase_windows import BLOCKS, Chooser, Windows, among, at_least, count_phrases
-from audiencemill.llm.text_arrays import run_bounds, sliced
+from audiencemill.llm.text_arrays import sliced
 from audiencemill.operators.columns import column
 from audiencemill.operators.ordered import number_rows
 from audiencemill.operators.skew import lookup_join
-from audiencemill.sources.workspace import materialize, materialize_measured
+from audiencemill.sources.workspace import materialize
 
 # The windows that a task mines at once, at about ten times as much working memory.
 SHARD_BYTES = 8 << 20
@@ -34,13 +40,26 @@ SHARDS_PER_BUCKET = 4
 UNKNOWN_LANGUAGE = "und"
 
 _CROWDED_FROM_BUCKETS = 2
-_DEALING_BYTES = 4 << 20
+# Crowded buckets are found in a sample, and tasks are told the largest. This only spreads the work.
+_SAMPLED_BYTES_PER_BUCKET = 1 << 20
+_MOST_CROWDED = 1 << 19
+_DEALING_BYTES = 2 << 20
+_GATHERED_BYTES = 32 << 20
+# No phrase is empty, so the count of all words travels under this name.
+_ALL_WORDS = ""
 _FOUND = pa.schema(
     {"bucket": pa.int32(), "lang": pa.string(), "phrase": pa.string(), "count": pa.int64()}
 )
 _FOUND_TYPE = "bucket INT, lang STRING, phrase STRING, count BIGINT"
 
 
+class _Deal(NamedTuple):
+    """New ``buckets``, which take the windows of the deal before's ``crowded`` ones."""
+
+    buckets: range
+    crowded: Sequence[int] = ()
+
+
 def mine_collocations(
     docs: DataFrame,
     min_count: int,
@@ -91,7 +110,9 @@ def frequent_phrases(
         raise ValueError("min_count must be positive, and longest at least 2")
     lang = F.when(column(lang_column).isNull(), UNKNOWN_LANGUAGE).otherwise(text_of(lang_column))
     docs = docs.select(lang.alias("lang"), text_of(text_column).alias("text"))
-    blocks, buckets = _bucketed_windows(docs, longest, shard_bytes * SHARDS_PER_BUCKET)
+    part_bytes = dict(docs.groupBy(_part()).agg(F.sum(F.octet_length("text"))).collect())
+    text_bytes = sum(part_bytes.values())
+    blocks, buckets = _bucketed_windows(docs, text_bytes, longest, shard_bytes * SHARDS_PER_BUCKET)
 
     def by_shard(rows: DataFrame) -> GroupedData:
         return one_task_each(rows, "shard", buckets * SHARDS_PER_BUCKET).groupBy("shard")
@@ -101,71 +122,111 @@ def frequent_phrases(
         shards = F.explode(F.sequence(first, first + SHARDS_PER_BUCKET - 1))
         return by_shard(rows.withColumn("shard", shards).drop("bucket"))
 
-    def mine(shard: pa.Table, bucket: pa.Table) -> pa.Table:
-        occurrences = pc.sum(shard["occurrences"], min_count=0).as_py()
-        support = -(-min_count * occurrences // bucket["total"][0].as_py())
+    def mine(shard: pa.Table) -> pa.Table:
+        own_bytes = part_bytes[shard["shard"][0].as_py() % SHARDS_PER_BUCKET]
+        support = -(-min_count * own_bytes // text_bytes)
         return _found(shard, lambda _: at_least(support))
 
     def count(shard: pa.Table, listed: pa.Table) -> pa.Table:
         phrases, langs = listed["phrase"], listed["lang"]
-        return _found(shard, lambda own: among(phrases.filter(pc.equal(langs, own))))
+        found = _found(shard, lambda own: among(phrases.filter(pc.equal(langs, own))))
+        return pa.concat_tables([found, _word_totals(shard)])
 
     # Both passes are one query, so that they read the same shuffle of the blocks.
     shards = by_shard(blocks)
-    sizes = blocks.groupBy("bucket").agg(F.sum("occurrences").alias("total"))
-    local = shards.cogroup(to_all_shards(sizes)).applyInArrow(mine, _FOUND_TYPE)
-    candidates = local.drop("count").distinct()
+    candidates = shards.applyInArrow(mine, _FOUND_TYPE).drop("count").distinct()
     counts = shards.cogroup(to_all_shards(candidates)).applyInArrow(count, _FOUND_TYPE)
     counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    totals = blocks.where("shortest = 1").groupBy("lang").agg(F.sum("occurrences").alias("n"))
-    frequent = materialize(counts.where(F.col("count") >= min_count), "frequent_phrases")
-    return frequent, materialize(totals, "word_totals")
+    is_total = F.col("phrase") == _ALL_WORDS
+    counts = materialize(counts.where(is_total | (F.col("count") >= min_count)), "frequent_phrases")
+    totals = counts.where(is_total).select("lang", F.col("count").alias("n"))
+    return counts.where(~is_total), materialize(totals, "word_totals")
 
 
-def _bucketed_windows(docs: DataFrame, longest: int, bucket_bytes: int) -> tuple[DataFrame, int]:
-    """The stored blocks of all windows, each with its ``shard``, and the number of buckets."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = math.ceil(shuffle_partitions(docs.sparkSession) / SHARDS_PER_BUCKET)
-    buckets = range(max(least, math.ceil(text_bytes * (longest - 1) / bucket_bytes)))
-    blocks = _stored(docs.mapInArrow(_dealing_texts(longest, buckets), BLOCKS))
+def _part() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(SHARDS_PER_BUCKET)).cast("int").alias("part")
+
 
+def _bucketed_windows(
+    docs: DataFrame, text_bytes: int, longest: int, bucket_bytes: int
+) -> tuple[DataFrame, int]:
+    """The blocks of all windows, each with its ``shard``, and the number of buckets."""
+    least = math.ceil(shuffle_partitions(docs.sparkSession) / SHARDS_PER_BUCKET)
+    needed = math.ceil(text_bytes * (longest - 1) / bucket_bytes)
+    deals = [_Deal(range(max(least, needed)))]
+    if needed > 1:
+        deals = _with_further_deals(docs, longest, bucket_bytes, deals)
+    return _dealt(docs, longest, deals), deals[-1].buckets.stop
+
+
+def _with_further_deals(
+    docs: DataFrame, longest: int, bucket_bytes: int, deals: list[_Deal]
+) -> list[_Deal]:
+    """Rehearse on a sample, and add a deal for as long as the last leaves crowded buckets."""
+    fraction = min(1.0, _SAMPLED_BYTES_PER_BUCKET / bucket_bytes)
+    sample = materialize(docs.sample(fraction, seed=0), "rehearsal")
     for _ in range(longest - 1):
-        sizes = blocks.groupBy("bucket").agg(F.sum("size").alias("size"))
+        sizes = _dealt(sample, longest, deals).groupBy("bucket")
+        sizes = sizes.agg((F.sum("size") / fraction).alias("size"))
         crowded = sizes.where(F.col("size") > _CROWDED_FROM_BUCKETS * bucket_bytes)
-        crowded, measured = materialize_measured(crowded, "crowded_buckets", size=F.sum("size"))
-        if not measured["size"]:
+        crowded = crowded.orderBy(F.desc("size"), "bucket").limit(_MOST_CROWDED).collect()
+        if not crowded:
             break
-        buckets = range(buckets.stop, buckets.stop + math.ceil(measured["size"] / bucket_bytes))
-        again = blocks.join(crowded, "bucket", "semi").mapInArrow(_dealing_blocks(buckets), BLOCKS)
-        blocks = blocks.join(crowded, "bucket", "anti").unionByName(_stored(again))
-    return blocks, buckets.stop
+        numbers, own_sizes = zip(*crowded)
+        first, more = deals[-1].buckets.stop, math.ceil(sum(own_sizes) / bucket_bytes)
+        deals = [*deals, _Deal(range(first, first + more), np.array(numbers, np.int32))]
+    return deals
 
 
-def _dealing_texts(longest: int, buckets: range) -> Callable:
+def _dealt(docs: DataFrame, longest: int, deals: Sequence[_Deal]) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _DEALING_BYTES):
-            for (lang,), docs in _groups(pa.table(batch), "lang"):
-                texts = docs["text"].combine_chunks()
-                yield from Windows.of_texts(texts, longest).dealt(lang, 1, buckets)
-
-    return deal
+        for (lang, part), texts in _gathered(batches):
+            for blocks in _blocks(Windows.of_texts(texts, longest), lang, 1, deals):
+                shards = blocks["bucket"].to_numpy() * SHARDS_PER_BUCKET + part
+                yield blocks.append_column("shard", pa.array(shards, pa.int32()))
 
+    return docs.select("lang", "text", _part()).mapInArrow(deal, f"{BLOCKS}, shard INT")
 
-def _dealing_blocks(buckets: range) -> Callable:
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = run_bounds(batch["size"].to_numpy().cumsum() // _DEALING_BYTES)
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                for key, blocks in _groups(pa.table(batch[start:end]), "lang", "shortest"):
-                    yield from Windows.of_blocks(blocks).dealt(*key, buckets)
 
-    return deal
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    """Each language's and part's texts, some megabytes at a time, in bounded memory.
 
-
-def _stored(blocks: DataFrame) -> DataFrame:
-    part = F.pmod(F.xxhash64(F.spark_partition_id(), "lines"), F.lit(SHARDS_PER_BUCKET))
-    shard = F.col("bucket") * SHARDS_PER_BUCKET + part.cast("int")
-    return materialize(blocks.withColumn("shard", shard), "windows")
+    Every deal makes a block per bucket. The more texts it has, the more repeats are counted before
+    the shuffle, and the better the blocks compress.
+    """
+    held, sizes = defaultdict(list), Counter()
+    for batch in sliced(batches, _DEALING_BYTES):
+        for key, own in _groups(pa.table(batch), "lang", "part"):
+            held[key] += own["text"].chunks
+            sizes[key] += own["text"].nbytes
+        for key, size in sizes.most_common():
+            if size < _DEALING_BYTES and sizes.total() < _GATHERED_BYTES:
+                break
+            del sizes[key]
+            yield key, pa.concat_arrays(held.pop(key))
+    for key, texts in held.items():
+        yield key, pa.concat_arrays(texts)
+
+
+def _blocks(
+    windows: Windows, lang: str, shortest: int, deals: Sequence[_Deal]
+) -> Iterator[pa.RecordBatch]:
+    """The blocks of the first deal. Those of crowded buckets go on through the later deals."""
+    deal, *later = deals
+    for blocks in windows.dealt(lang, shortest, deal.buckets):
+        if later and (goes_on := np.isin(blocks["bucket"].to_numpy(), later[0].crowded)).any():
+            for (words,), crowded in _groups(pa.table(blocks.filter(goes_on)), "shortest"):
+                yield from _blocks(Windows.of_blocks(crowded), lang, words, later)
+            blocks = blocks.filter(~goes_on)
+        yield blocks
+
+
+def _word_totals(shard: pa.Table) -> pa.Table:
+    words = shard.drop_columns(["lines", "counts"]).filter(pc.equal(shard["shortest"], 1))
+    totals = words.group_by(["bucket", "lang"], use_threads=False)
+    totals = totals.aggregate([("occurrences", "sum")])
+    names = pa.repeat(_ALL_WORDS, len(totals))
+    return pa.table([totals["bucket"], totals["lang"], names, totals["occurrences_sum"]], _FOUND)
 
 
 def _found(shard: pa.Table, chooser_for: Callable[[str], Chooser]) -> pa.Table:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def test_a_very_common_beginning_is_spread_over_buckets(spark):
     draw = random.Random(2)
     rows = [("en", f"one of the {prose(draw, 1)} {draw.choice('ab')}") for _ in range(3000)]
     docs = frame(spark, TEXTS, rows).repartition(3)
-    blocks, _ = collocations._bucketed_windows(docs, 5, 20_000)
+    blocks, _ = collocations._bucketed_windows(docs, sum(len(text) for _, text in rows), 5, 20_000)
     assert blocks.agg(F.max("shortest")).first()[0] >= 4
     assert blocks.groupBy("bucket").sum("size").agg(F.max("sum(size)")).first()[0] <= 40_000
 
@@ -90,6 +91,50 @@ def test_both_passes_read_one_shuffle_of_the_windows(spark):
         frequent_phrases(frame(spark, TEXTS, corpus()[:50]), 2)
     (mining,) = [plan for plan in plans if "FlatMapCoGroupsInArrow" in plan]
     assert re.search(r"ReusedExchange .*\n.*lines#", mining)
+    assert [plan for plan in plans if "lines#" in plan] == [mining]
+
+
+def test_shards_do_not_depend_on_the_order_or_the_partitions_of_rows(spark):
+    docs = frame(spark, TEXTS, [("en", text) for _, text in corpus()[:400]])
+    deals = [collocations._Deal(range(3)), collocations._Deal(range(3, 7), [1])]
+
+    def occurrences(rows):
+        return bag(collocations._dealt(rows, 5, deals).groupBy("shard").sum("occurrences"))
+
+    assert occurrences(docs.repartition(7)) == occurrences(docs.orderBy(F.desc("text")))
+
+
+def test_phrases_at_the_support_are_found_however_they_are_spread(spark):
+    counts = {f"first{number} second{number}": 20 - number % 2 for number in range(60)}
+    rows = [("en", f"{phrase}. {n}") for phrase, count in counts.items() for n in range(count)]
+    # One long text gives its part most of the support, and leaves the others little.
+    for filler in ([], [("de", "x." * 30_000)]):
+        found, _ = frequent_phrases(frame(spark, TEXTS, rows + filler), 20)
+        expected = [("en", phrase, 20) for phrase, count in counts.items() if count == 20]
+        assert bag(found.where("phrase LIKE '% %'")) == bag(expected)
+
+
+def test_gathering_loses_no_text_and_holds_a_bounded_amount(monkeypatch):
+    monkeypatch.setattr(collocations, "_DEALING_BYTES", 1000)
+    monkeypatch.setattr(collocations, "_GATHERED_BYTES", 4000)
+    rows = [(f"l{n % 11}" if n % 3 else "en", n % 4, f"{n:050}") for n in range(2000)]
+    table, found = pa.table(list(zip(*rows)), ["lang", "part", "text"]), []
+
+    def batches():
+        for number, batch in enumerate(table.to_batches(10)):
+            assert (10 * number - len(found)) * 50 < 4000
+            yield batch
+
+    for key, texts in collocations._gathered(batches()):
+        found += [(*key, text) for text in texts.to_pylist()]
+    assert bag(found) == bag(rows)
+
+
+def test_a_sample_that_sees_nothing_changes_no_count(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "_SAMPLED_BYTES_PER_BUCKET", 1e-9)
+    rows = corpus()[:100]
+    found = mine_collocations(frame(spark, TEXTS, rows), 6, shard_bytes=2000)
+    assert bag(found) == bag(brute_force(rows, 6))
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark):
