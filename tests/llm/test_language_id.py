@@ -1,6 +1,8 @@
 """Language identification, judged on texts that it did not learn from."""
 
 import random
+import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -108,6 +110,45 @@ def test_the_chosen_set_is_the_best_of_all_subsets():
     assert shares == pytest.approx(np.array(list(map(best_of_all_subsets, texts))), abs=0.01)
 
 
+def features_by_span(text):
+    """The hashes of all runs of one to four bytes, one place at a time."""
+    letters = re.sub(rb"[^a-z\x80-\xff]", b" ", b" " + text.lower().encode())
+    padded = letters + b" " * 40
+    for start in range(0, len(letters) + 3, 32):
+        places = [at for at in range(start, start + 32) if padded[at : at + 2] != b"  "]
+        runs = [padded[at : at + size] for at in places for size in range(1, 5)]
+        grams = [int.from_bytes(run, "little") for run in runs]
+        yield [feature for gram in grams if (feature := gram * 0x9E3779B1 % 2**32 >> 15)]
+
+
+def test_the_query_equals_learning_and_predicting_in_plain_loops(spark, tmp_path):
+    draw, langs = random.Random(7), ["de", "en", "es"]
+    texts = [(prose(draw, draw.randint(1, 120), lang), lang) for lang in langs * 15]
+    for main, other in combinations(langs, 2):
+        texts.append((f"{prose(draw, 140, main)} {prose(draw, 60, other)}", None))
+    rows = [(n, *row) for n, row in enumerate([*texts, texts[0], (None, "en"), ("12 !", "de")])]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_languages(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    held_out, counts = [zlib.crc32(b"%d" % n) % 4 == 2 for n, _, _ in rows], np.zeros((2**17, 3))
+    for n, text, lang in rows:
+        for features in features_by_span(text) if text and lang and not held_out[n] else ():
+            np.add.at(counts[:, langs.index(lang)], features, 1)
+    rates = counts / counts.sum(axis=0)
+    log_probs = np.log(rates + 0.01 * (rates.mean(axis=1, keepdims=True) + 2**-17)) / 4
+
+    for (n, text, _), row in zip(rows, found, strict=True):
+        lang, score = "und", 0
+        if any(map(str.isalpha, text or "")):
+            spans = np.array([log_probs[one].sum(axis=0) for one in features_by_span(text)])
+            shares = np.array(best_of_all_subsets(spans - spans.max(axis=1, keepdims=True)))
+            odds = np.exp(spans.sum(axis=0) - spans.sum(axis=0).max())
+            lang = langs[shares.argmax()]
+            score = shares.max() if np.count_nonzero(shares) > 1 else 1 / odds.sum()
+        assert (row.doc_id, row.held_out, row.lang_pred) == (n, held_out[n], lang)
+        assert row.score == pytest.approx(score, abs=0.001)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(frame(spark, DOCUMENTS, [(1, "same", "b"), (2, "same", "a")]))
     (row,) = identify(spark, twins, ["same"])
