@@ -124,12 +124,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    least: int = 1,
 ) -> DataFrame:
     """Join rows that may have hot keys to a table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; for the last two the lookup is
     reduced to its distinct keys. ``like`` is a table in which the same keys are hot as in
-    ``rows``, for rows that are costly to compute twice or come from a stream.
+    ``rows``, for rows that are costly to compute twice or come from a stream. Every key is split
+    into ``least`` pieces or more, for rows whose hot keys cannot be known beforehand.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Cannot spread a join of type {how!r}")
@@ -138,7 +140,7 @@ def lookup_join(
     if is_small(lookup, _BROADCAST_MARGIN) or not (hashed := _hashing_alike(rows, lookup, keys)):
         return rows.join(lookup, list(keys), how)
     hot = hot_keys(rows if like is None else like, hashed)
-    return _salted_join(rows, lookup, keys, how, hot, {})
+    return _salted_join(rows, lookup, keys, how, hot, {}, least)
 
 
 def split_hot_rows(df: DataFrame, keys: Keys, hot: HotKeys, salt: str, least: int = 1) -> DataFrame:
@@ -168,6 +170,7 @@ def _salted_join(
     how: str,
     left_hot: HotKeys,
     right_hot: HotKeys,
+    left_least: int = 1,
 ) -> DataFrame:
     """Split each side's hot keys into pieces, and repeat the other side's rows for each."""
     # Salting hides the key from the optimizer, which would drop null keys at the scan.
@@ -177,9 +180,9 @@ def _salted_join(
             left = left.where(column(key).isNotNull())
 
     salts, hashed = [], _hashing_alike(left, right, keys)
-    if left_hot:
-        left = split_hot_rows(left, hashed, left_hot, _LEFT_SALT)
-        right = repeat_hot_rows(right, hashed, left_hot, _LEFT_SALT)
+    if left_hot or left_least > 1:
+        left = split_hot_rows(left, hashed, left_hot, _LEFT_SALT, left_least)
+        right = repeat_hot_rows(right, hashed, left_hot, _LEFT_SALT, left_least)
         salts.append(_LEFT_SALT)
     if right_hot:
         right = split_hot_rows(right, hashed, right_hot, _RIGHT_SALT)

@@ -38,30 +38,44 @@ SALTS_PER_ID = 8
 
 
 def daily_totals(
-    records: DataFrame, clients: DataFrame, countries: Sequence[str], backlog: DataFrame
+    records: DataFrame,
+    clients: DataFrame,
+    countries: Sequence[str],
+    backlog: DataFrame,
+    salts: int = 1,
 ) -> DataFrame:
-    """Records and money per day and country. ``backlog`` shows which ids are hot."""
+    """Records and money per day and country.
+
+    Every id is spread over ``salts`` tasks, and those that are hot in ``backlog`` over more.
+    """
     homes = where_in(clients, "country", countries).select("id", "country").distinct()
     dated = records.where(F.col("added_at").isNotNull()).select(
         "id", F.to_date("added_at").alias("added_on"), "amount"
     )
     return (
-        lookup_join(dated, with_known_size(homes, "homes"), ["id"], like=backlog)
+        lookup_join(dated, with_known_size(homes, "homes"), ["id"], like=backlog, least=salts)
         .groupBy("added_on", "country")
         .agg(F.count("*").alias("record_count"), F.sum("amount").alias("total_amount"))
     )
 
 
 def first_sightings(
-    records: DataFrame, clients: DataFrame, countries: Sequence[str], backlog: DataFrame
+    records: DataFrame,
+    clients: DataFrame,
+    countries: Sequence[str],
+    backlog: DataFrame,
+    salts: int = 1,
 ) -> DataFrame:
-    """Each pair of a chosen client and a wallet, once. ``backlog`` shows which are hot."""
+    """Each pair of a chosen client and a wallet, once.
+
+    Every id is spread over ``salts`` tasks, and those that are hot in ``backlog`` over more.
+    """
     pairs = records.where(F.col("btc_a") != "").select("id", "btc_a")
-    if hot_keys(backlog, ["id", "btc_a"]):
+    if salts > 1 or hot_keys(backlog, ["id", "btc_a"]):
         # Unlike an aggregate, streaming deduplication combines nothing before its shuffle.
         pairs = drop_copies_in_batch(pairs)
     ids = with_known_size(chosen_ids(clients, countries), "chosen_ids")
-    chosen = lookup_join(pairs, ids, ["id"], like=backlog)
+    chosen = lookup_join(pairs, ids, ["id"], like=backlog, least=salts)
     return chosen.dropDuplicates().toDF("client_identifier", "bitcoin_address")
 
 
@@ -106,6 +120,11 @@ def _salts_at_first_start(backlog: DataFrame, output: str) -> tuple[HotKeys, int
     return dict(chosen["hot_ids"]), chosen.get("salts", 1)
 
 
+def _salts_for(pace: Pace) -> int:
+    """A run that only catches up knows its hot ids from the backlog; a lasting one cannot."""
+    return SALTS_PER_ID if pace.interval else 1
+
+
 def _week(moment: Column | str) -> Column:
     return F.floor(F.unix_date(F.to_date(moment)) / 7)
 
@@ -120,7 +139,7 @@ def stream_daily_funding(
     """Keep daily counts and sums of the campaign countries' financial records current."""
     clients, backlog = read_datasets(spark, data_dir)
     records = watch_table(spark, table_path(data_dir, "financial_records"), pace)
-    totals = daily_totals(records, clients, countries, backlog)
+    totals = daily_totals(records, clients, countries, backlog, _salts_for(pace))
     output = output_folder(spark, "stream_daily_funding", output)
     return merge_into_table(totals, ["added_on", "country"], output, pace)
 
@@ -135,7 +154,7 @@ def stream_new_wallets(
     """Announce each wallet of a client in the campaign countries once, when it first shows up."""
     clients, backlog = read_datasets(spark, data_dir)
     records = watch_table(spark, table_path(data_dir, "financial_records"), pace)
-    wallets = first_sightings(records, clients, countries, backlog)
+    wallets = first_sightings(records, clients, countries, backlog, _salts_for(pace))
     return append_to_table(wallets, output_folder(spark, "stream_new_wallets", output), pace)
 
 

@@ -94,6 +94,15 @@ def test_identical_rows_are_spread_too(spark, as_if_large):
     assert largest_share(spread_join(copies.hint("merge"), spark.range(9).toDF("k"), ["k"])) < 0.5
 
 
+def test_a_hot_key_that_no_search_could_find_is_spread(spark, as_if_large):
+    key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    records = spark.range(40_000, numPartitions=8).select(key.alias("k"), F.col("id").alias("n"))
+    lookup, earlier = spark.range(40_000).toDF("k"), records.limit(0)
+    assert largest_share(lookup_join(records, lookup, ["k"], like=earlier)) > 0.75
+    joined = lookup_join(records, lookup, ["k"], like=earlier, least=8)
+    assert joined.count() == 40_000 and largest_share(joined) < 0.4
+
+
 def test_small_inputs_are_not_searched_for_hot_keys(spark):
     failing = spark.range(10).select(F.raise_error("was read").cast("int").alias("k"))
     assert hot_keys(failing, ["k"]) == {}

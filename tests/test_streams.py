@@ -14,11 +14,20 @@ from audiencemill.plans.spec import standard_spec
 from audiencemill.sources import workspace
 from audiencemill.sources.deliveries import CLIENT_HEADER
 from audiencemill.sources.keyed_table import KeyedTable
+from audiencemill.streaming import runner
 from audiencemill.streaming.client_changes import stream_audience_moves
 from audiencemill.streaming.csv_extract import run_csv_stream
 from audiencemill.streaming.runner import STATE_SETTINGS, Pace
 from tests import awkward_data
-from tests.support import assert_matches_sql, bag, deliver, files_in, settings, stopping_at
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    counting_actions,
+    deliver,
+    files_in,
+    settings,
+    stopping_at,
+)
 
 STREAMED_TABLES = {
     "stream_client_state": ["client_updates"],
@@ -184,3 +193,24 @@ def test_an_id_that_turns_hot_later_is_spread_in_the_csv_stream(spark, tmp_path,
             (inbox / f"{file}.csv").write_text(FINANCIAL_HEADER + "".join(lines))
         pairs = run_csv_stream(spark, str(clients), str(inbox), standard_spec(["France"]), output)
     assert pairs.count() == 4000 and tasks_with_rows(output) >= 4
+
+
+@pytest.mark.parametrize("name", ["stream_daily_funding", "stream_new_wallets"])
+def test_a_lasting_stream_salts_ids_that_turn_hot_after_its_start(
+    spark, tmp_path, as_if_large, monkeypatch, name
+):
+    data_dir, output, day = str(tmp_path / "data"), str(tmp_path / "out"), datetime(2024, 1, 1)
+    deliver(data_dir, "client_records", [(1, None, None, "e", "Netherlands", day, None)])
+    deliver(data_dir, "financial_records", [(1, "w0", "t", None, None, day)])
+    JOBS[name](spark, data_dir, output)
+    run, rush = runner._run, [(1, f"w{n % 50}", "t", None, Decimal(n), day) for n in range(500)]
+
+    def until_the_rush_is_taken(session, writer, folder, _):
+        deliver(data_dir, "financial_records", rush)
+        run(session, writer, folder, runner.UNTIL_CAUGHT_UP)
+
+    monkeypatch.setattr(runner, "_run", until_the_rush_is_taken)
+    with counting_actions(spark) as plans:
+        result = JOBS[name](spark, data_dir, output, Pace("1 minute"))
+    assert any("_left_salt" in plan for plan in plans)
+    assert_matches_sql(result, JOBS[name], data_dir)
