@@ -113,6 +113,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json_if_whole(spark: SparkSession, path: str) -> dict | None:
+    """None for a missing or torn file. Other failures are raised, or they would undo progress."""
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(read_text(spark, path))
+    except ValueError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
+
+
 def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output folder that is one of the inputs, holds one or lies inside one."""
 
@@ -149,20 +163,7 @@ class Bookmark:
     def _newest(self) -> tuple[int, dict | None]:
         newest = (-1, None)
         for path in self._files:
-            saved = self._read_if_whole(path)
+            saved = read_json_if_whole(self._spark, path)
             if saved and saved["serial"] > newest[0]:
                 newest = (saved["serial"], saved["note"])
         return newest
-
-    def _read_if_whole(self, path: str) -> dict | None:
-        """Any failure but a torn file is raised, or a passing fault would undo progress."""
-        if not exists(self._spark, path):
-            return None
-        try:
-            return json.loads(read_text(self._spark, path))
-        except ValueError:
-            return None
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
-                return None
-            raise
