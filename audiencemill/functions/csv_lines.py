@@ -6,13 +6,15 @@ is what these jobs have to report.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from audiencemill.functions.text import as_column, fully_matches
 
 # An RFC 4180 field. Possessive repeats keep matching linear and off the stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_FIELD = r'"(?:[^"]++|"")*+"|[^"{separator}\r\n]*+'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -27,12 +29,13 @@ def header_names(line: Column | str) -> Column:
     )
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: Column | str, separator: str = ",") -> Column:
     """The line's unquoted fields, or null if its quoting breaks RFC 4180."""
-    line = as_column(line)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(fully_matches(line, r'[^"\r\n]*+'), F.split(line, ",")).when(
-        fully_matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"), F.transform(fields, _unquote)
+    line, cut = as_column(line), re.escape(separator)
+    field = _FIELD.format(separator=cut)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){cut}"), 1)
+    return F.when(fully_matches(line, r'[^"\r\n]*+'), F.split(line, cut)).when(
+        fully_matches(line, f"(?:{field})(?:{cut}(?:{field}))*+"), F.transform(fields, _unquote)
     )
 
 
