@@ -13,6 +13,7 @@ from audiencemill.jobs.campaign import lift, outcomes, pressure
 from audiencemill.jobs.changes import delta, history, merged_accounts
 from audiencemill.jobs.estimates import distributions, extract_size, reach
 from audiencemill.jobs.extract import (
+    editions,
     erasure,
     from_csv,
     from_tables,
@@ -26,7 +27,13 @@ from audiencemill.jobs.extract import (
     variants,
 )
 from audiencemill.jobs.identity import links
-from audiencemill.jobs.intake import branches, csv_tables, delivery_audit, quality_gate
+from audiencemill.jobs.intake import (
+    branches,
+    csv_tables,
+    delivery_audit,
+    mixed_layouts,
+    quality_gate,
+)
 from audiencemill.jobs.learning import forecast, imputation, matching, responses, segments
 from audiencemill.jobs.quality import keys, losses, payment_fields, profile, spellings, unusual
 from audiencemill.streaming import client_changes, csv_extract, csv_types, funding
@@ -58,9 +65,13 @@ _ALL: tuple[Job, ...] = (
     variants.client_extract_aliases,
     variants.pseudonymised_extract,
     subject_access.subject_access_export,
+    editions.client_table_edition,
+    editions.payment_summary_edition,
     branches.branch_intake,
     branches.csv_header_drift,
     branches.csv_column_types,
+    mixed_layouts.csv_scan_mixed_layouts,
+    mixed_layouts.csv_layout_report,
     csv_tables.csv_load_table,
     csv_tables.csv_scan_inferred,
     csv_tables.csv_type_census,

@@ -1,4 +1,4 @@
-"""The command line: ``python -m audiencemill extract | watch | normalise | run | jobs``."""
+"""The command line, ``python -m audiencemill <command>``."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from pathlib import Path
 
 from audiencemill.catalog import JOBS, purpose, stores_output, takes
 from audiencemill.jobs.extract.from_csv import run_extract
+from audiencemill.jobs.intake.mixed_layouts import combine_files
 from audiencemill.jobs.intake.normalise import normalise_csv
 from audiencemill.plans.spec import ExtractSpec, standard_spec
 from audiencemill.session import open_session
+from audiencemill.sources.csv_editions import current_edition
 from audiencemill.sources.files import check_apart, entries, is_folder
 from audiencemill.sources.tables import publish_table
 from audiencemill.streaming.csv_extract import run_csv_stream
@@ -29,6 +31,7 @@ _LOG_FILES_KEPT = 5
 _JOB_OPTIONS = {
     "countries": "--countries",
     "cut_offs": "--cut_offs",
+    "label": "--label",
     "predicate": "--predicate",
     "pace": "--every",
     "secret": "--secret_file",
@@ -78,6 +81,17 @@ def _normalise(options: argparse.Namespace) -> None:
     )
 
 
+def _combine(options: argparse.Namespace) -> None:
+    spark = open_session(options.master)
+    combine_files(spark, options.source, options.output, dict(options.alias), options.label)
+
+
+def _verify(options: argparse.Namespace) -> None:
+    edition = current_edition(open_session(options.master), options.editions)
+    edition.verify()
+    log.info("%s is intact", edition.folder)
+
+
 def _watch(options: argparse.Namespace) -> None:
     run_csv_stream(
         open_session(options.master),
@@ -142,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     to_csv = argparse.ArgumentParser(add_help=False)
     to_csv.add_argument("--output", required=True, help="folder; earlier output is replaced")
     to_csv.add_argument("--single_file", action="store_true", help="write one part file")
+    labelled = argparse.ArgumentParser(add_help=False)
+    labelled.add_argument("--label", help="name of an edition, which a rerun does not write again")
     commands = parser.add_subparsers(required=True)
 
     extract = commands.add_parser("extract", parents=[from_csv, to_csv], help="build the extract")
@@ -161,12 +177,33 @@ def _parser() -> argparse.ArgumentParser:
     normalise.add_argument("--multi_line", action="store_true", help="fields may hold line breaks")
     normalise.set_defaults(command=_normalise)
 
+    combine = commands.add_parser(
+        "combine", parents=[common, labelled], help="join CSV files of differing layouts by name"
+    )
+    combine.add_argument("--source", required=True, help="CSV file, folder or glob")
+    combine.add_argument("--output", required=True, help="folder for the rows and rejected lines")
+    combine.add_argument(
+        "--alias",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OTHER", "NAME"),
+        help="read the column OTHER as NAME; may be given several times",
+    )
+    combine.set_defaults(command=_combine)
+
+    verify = commands.add_parser("verify", parents=[common], help="check the current CSV edition")
+    verify.add_argument("editions", help="folder that holds the editions")
+    verify.set_defaults(command=_verify)
+
     watch = commands.add_parser("watch", parents=[from_csv, paced], help="extract new CSV files")
     watch.add_argument("--financials_folder", required=True, help="where the CSV files arrive")
     watch.add_argument("--output", required=True, help="folder for the table and its progress")
     watch.set_defaults(command=_watch)
 
-    run = commands.add_parser("run", parents=[common, paced], help="run a job on stored tables")
+    run = commands.add_parser(
+        "run", parents=[common, paced, labelled], help="run a job on stored tables"
+    )
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="folder for the result and the job's own progress")
