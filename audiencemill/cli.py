@@ -67,6 +67,7 @@ def _extract(options: argparse.Namespace) -> None:
         _spec(options),
         options.single_file,
         staged=options.staged,
+        as_edition=options.as_edition,
     )
 
 
@@ -167,6 +168,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="store the parsed inputs first, so that ids with many rows on both sides are split",
     )
+    extract.add_argument(
+        "--as_edition",
+        action="store_true",
+        help="keep earlier output, and release the extract as the next checked edition",
+    )
     extract.set_defaults(command=_extract)
 
     normalise = commands.add_parser(

@@ -1,7 +1,8 @@
-"""Values of any storable type as the text of one CSV field, and back without loss.
+"""Typed values as the text of one CSV field, and back without loss.
 
 Spark's CSV writer refuses lists, records and maps; here they become JSON. Bytes are hexadecimal,
 times are ISO 8601 with microseconds, and instants are in UTC, whatever the session's time zone.
+Types without a spelling here, such as variants and intervals of months, are refused.
 """
 
 from __future__ import annotations

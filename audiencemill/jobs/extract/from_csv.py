@@ -18,6 +18,7 @@ from audiencemill.operators.filters import is_in, preview
 from audiencemill.plans.extract import STAGES, build_extract, check_fit, chosen_clients, pair_up
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.session import run_together
+from audiencemill.sources.csv_editions import publish_edition
 from audiencemill.sources.csv_files import naming_odd_headers, publish_csv, read_csv
 from audiencemill.sources.deliveries import restored_folder
 from audiencemill.sources.files import check_apart
@@ -46,6 +47,7 @@ def run_extract(
     single_file: bool = False,
     preview_rows: int = 20,
     staged: bool = False,
+    as_edition: bool = False,
 ) -> ExtractRun:
     """Write the countries' clients with their payment details as CSV, replacing earlier output.
 
@@ -55,7 +57,8 @@ def run_extract(
     those counts exact and lets ids that are hot on both sides be salted.
 
     The preview reads the written files. It goes to standard error, not to the log, which
-    must not keep personal data. A stopped run leaves the earlier output as it was.
+    must not keep personal data. A stopped run leaves the earlier output as it was. ``as_edition``
+    keeps that output, and releases the extract as the next checked edition beside it.
     """
     spec = (spec or standard_spec()).selecting(countries)
     check_apart(spark, output, [clients_path, financials_path])
@@ -69,8 +72,13 @@ def run_extract(
     written = Observation()
     with scratch_scope(spark), naming_odd_headers():
         extract, input_counts = (_from_stored if staged else _in_passing)(clients, financials, spec)
+        # The count comes after the last shuffle, which Spark drops with all below it if empty.
+        extract = extract.repartition(1) if single_file else extract
         extract = extract.observe(written, F.count("*").alias("joined"))
-        rows = publish_csv(extract, output, single_file)
+        if as_edition:
+            rows = publish_edition(extract, output).rows()
+        else:
+            rows = publish_csv(extract, output)
         counts = {**input_counts(), **written.get}
 
     for stage in STAGES:

@@ -28,7 +28,8 @@ def combine_files(
 ) -> Edition:
     """Publish CSV files of differing layouts in one layout, as an edition in ``<output>/rows``.
 
-    The lines that do not fit their header are released first, in ``<output>/rejected``.
+    The lines that do not fit their header are released first, in ``<output>/rejected``. A rerun
+    with the same ``label`` writes only what is missing, so the source must not change in between.
     """
     check_apart(spark, output, [source])
     with scratch_scope(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from audiencemill.catalog import JOBS
 from audiencemill.cli import main
+from audiencemill.sources.csv_editions import current_edition
 from tests.support import assert_matches_sql, bag
 
 # The people and card numbers are made up for the test.
@@ -47,6 +48,16 @@ def written(tmp_path):
     return [header, *sorted(lines)]
 
 
+def test_each_extract_can_be_an_edition_beside_the_earlier_ones(spark, extract, tmp_path):
+    output = tmp_path / "out"
+    for country, lines in [("UK", ["3,cy@x.example,UK,wallet-3,debit"]), ("Atlantis", [])]:
+        assert extract("--as_edition", "--countries", country) == 0
+        (part,) = max(output.iterdir()).glob("*.csv")
+        assert part.read_text().splitlines() == [HEADER, *lines]
+        assert current_edition(spark, str(output)).manifest["totals"]["row_count"] == len(lines)
+    assert len(list(output.glob("edition-*/*.csv"))) == 2
+
+
 def test_the_extract_is_written_counted_and_previewed(extract, tmp_path, capsys):
     log_file = tmp_path / "logs" / "run.log"
     assert extract("--countries", "Netherlands", "United Kingdom", "--log_file", str(log_file)) == 0
@@ -162,3 +173,8 @@ def test_an_export_is_normalised(spark, tmp_path):
     paths = ["--source", str(source), "--output", str(output)]
     assert main(["normalise", *paths, "--separator", ";", "--single_file"]) == 0
     assert written(tmp_path) == ["n,share,at", "7,0.05,2024-01-01T00:00:00.000000Z"]
+
+
+def test_a_country_without_clients_gives_a_single_file_with_the_header(extract, tmp_path, capsys):
+    assert extract("--countries", "Atlantis") == 0
+    assert written(tmp_path) == [HEADER] and "joined: 0" in capsys.readouterr().err

@@ -44,6 +44,8 @@ def losing_shuffle_files(spark):
         "mail_batches",
         "country_at_funding",
         "linked_clients",
+        "payment_summary_edition",
+        "csv_scan_mixed_layouts",
         "stream_daily_funding",
     ],
 )
