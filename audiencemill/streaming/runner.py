@@ -94,7 +94,9 @@ def merge_into_table(
     that is replayed after a stop changes nothing.
     """
     table = KeyedTable(rows.sparkSession, f"{output}/table", keys)
-    table.create_if_absent(rows.drop(REMOVED).schema)
+    # Spark does not rebalance the batches of a stream with state. In a table that is partitioned
+    # unlike that state, every task would write a file to every partition.
+    table.create_if_absent(rows.drop(REMOVED).schema, like_shuffle=True)
     for_each_batch(rows, lambda batch, _: table.merge(batch), output, pace, "update")
     return table.read()
 

@@ -13,9 +13,10 @@ from audiencemill.jobs.intake.csv_tables import load_financial_files
 from audiencemill.plans.spec import standard_spec
 from audiencemill.sources import workspace
 from audiencemill.sources.deliveries import CLIENT_HEADER
+from audiencemill.sources.files import Bookmark
 from audiencemill.sources.keyed_table import KeyedTable
 from audiencemill.streaming import runner
-from audiencemill.streaming.client_changes import stream_audience_moves
+from audiencemill.streaming.client_changes import stream_audience_moves, stream_client_state
 from audiencemill.streaming.csv_extract import run_csv_stream
 from audiencemill.streaming.runner import STATE_SETTINGS, Pace
 from tests import awkward_data
@@ -92,6 +93,39 @@ def test_movements_survive_a_stop_before_their_states_are_stored(spark, tmp_path
     assert len(list(Path(output, "table").glob("batch=*"))) == 3
 
 
+def client_changes(ids, day, kind="update"):
+    moment = datetime(2024, 1, day)
+    return [(1000 * day + n, n, kind, f"e{day}", None, None, moment, moment) for n in ids]
+
+
+def test_a_batch_of_client_changes_makes_one_file_per_partition(spark, tmp_path):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    deliver(data_dir, "client_updates", client_changes(range(500), day=1))
+    assert_matches_sql(stream_client_state(spark, data_dir, output), stream_client_state, data_dir)
+    folders = [path.parent for path in files_in(Path(output, "table"))]
+    assert len(folders) == len(set(folders)) == 8
+
+
+@pytest.mark.parametrize("names_its_layout", [True, False])
+def test_client_state_takes_odd_changes_in_either_layout(spark, tmp_path, names_its_layout):
+    data_dir, output, day = str(tmp_path / "data"), str(tmp_path / "out"), datetime(2024, 1, 1)
+    deliver(data_dir, "client_updates", [])
+    assert stream_client_state(spark, data_dir, output).count() == 0
+    if not names_its_layout:
+        bookmark = Bookmark(spark, f"{output}/table")
+        bookmark.save({k: v for k, v in bookmark.load().items() if k != "like_shuffle"})
+
+    no_id = (1, None, "update", None, None, None, day, day)
+    first = [no_id, *client_changes(range(40), day=2) * 2]
+    late = client_changes(range(40), day=1) + client_changes(range(10), day=3, kind="delete")
+    for rows in (first, late):
+        deliver(data_dir, "client_updates", rows)
+        stored = stream_client_state(spark, data_dir, output)
+        assert_matches_sql(stored, stream_client_state, data_dir)
+    table = KeyedTable(spark, f"{output}/table", ["id"])
+    assert bag(table.rows_for(spark.range(8, 12)).select("id")) == bag([(10,), (11,)])
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, awkward_dir):
     JOBS["stream_new_wallets"](spark, awkward_dir)
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
