@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +16,15 @@ from audiencemill.plans.extract import build_extract
 from audiencemill.plans.spec import CAMPAIGN_COUNTRIES, ExtractSpec, standard_spec
 from audiencemill.sources.files import Bookmark
 from audiencemill.sources.tables import publish_table, read_datasets
-from audiencemill.sources.workspace import output_folder
+from audiencemill.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # The last run has no cut-off: it takes all that is left, rows without a date included.
 CUT_OFFS = (datetime(2024, 1, 1), datetime(2024, 7, 1), None)
 
+_RUN, _CLIENT_RUN, _RECORD_RUN = "_run", "_client_run", "_record_run"
+
 
 def top_up(
     clients: DataFrame,
@@ -38,30 +40,33 @@ def top_up(
     there, and rows in other files are new to the next run whatever their date, so no late row is
     lost. Cut-offs that were reached before are skipped, but new files always get a run.
 
-    Each run writes its own folder and then saves the bookmark, so a stopped one is written over.
+    The runs of one call share their join. Each writes its own folder and then saves the bookmark,
+    so a stopped one is written over.
     """
     bookmark = Bookmark(clients.sparkSession, output)
     last = bookmark.load() or {"run_no": 0, "cut_off": None, "ledger": None}
-    first_run_no, ledger = last["run_no"], f"_files/from_run_{last['run_no'] + 1}"
+    ledger = f"_files/from_run_{last['run_no'] + 1}"
     new_files = _note_files((clients, financials), output, ledger, last["ledger"])
-
-    for position, wanted in enumerate(cut_offs, 1):
-        since = datetime.fromisoformat(last["cut_off"]) if last["run_no"] else datetime.min
-        cut_off = max(wanted or datetime.max, since)
-        if cut_off == since and (new_files is None or position < len(cut_offs)):
-            log.info("The extract already covers the cut-off %s", wanted)
-            continue
-        old_clients, new_clients = _split(clients, "signed_up_at", new_files, since, cut_off)
-        _, new_records = _split(financials, "added_at", new_files, since, cut_off)
-        pairs = build_extract(new_clients, financials.where(_before("added_at", cut_off)), spec)
-        if last["run_no"]:
-            pairs = pairs.unionByName(build_extract(old_clients, new_records, spec))
-
-        last = {"run_no": last["run_no"] + 1, "cut_off": cut_off.isoformat(), "ledger": ledger}
-        publish_table(pairs, f"{output}/run_no={last['run_no']}")
-        bookmark.save(last)
-        new_files = None
-    return last["run_no"] - first_run_no
+    since = datetime.fromisoformat(last["cut_off"]) if last["run_no"] else datetime.min
+    runs = dict(enumerate(_due(cut_offs, since, new_files is not None), last["run_no"] + 1))
+    if not runs:
+        return 0
+
+    until = max(runs.values())
+    old_clients, new_clients = _split(clients, "signed_up_at", new_files, since, until)
+    _, new_records = _split(financials, "added_at", new_files, since, until)
+    pairs = _pairs_by_run(new_clients, financials.where(_before("added_at", until)), spec, runs)
+    if last["run_no"]:
+        pairs = pairs.unionByName(_pairs_by_run(old_clients, new_records, spec, runs))
+
+    with scratch_scope(clients.sparkSession):
+        if len(runs) > 1:
+            pairs = materialize(pairs, "new_pairs")
+        for run_no, cut_off in runs.items():
+            appended = pairs.where(F.col(_RUN) == run_no).drop(_RUN)
+            publish_table(appended, f"{output}/run_no={run_no}")
+            bookmark.save({"run_no": run_no, "cut_off": cut_off.isoformat(), "ledger": ledger})
+    return len(runs)
 
 
 def read_topped_up(spark: SparkSession, output: str) -> DataFrame:
@@ -73,6 +78,39 @@ def read_topped_up(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.option("basePath", output).parquet(*runs)
 
 
+def _due(
+    cut_offs: Sequence[datetime | None], since: datetime, has_new_files: bool
+) -> list[datetime]:
+    """The rising cut-offs that get a run. If only files are new, the last one is run again."""
+    due = []
+    for wanted in cut_offs:
+        cut_off = wanted or datetime.max
+        if cut_off > (due[-1] if due else since):
+            due.append(cut_off)
+        else:
+            log.info("The extract already covers the cut-off %s", wanted)
+    return [since] if cut_offs and has_new_files and not due else due
+
+
+def _pairs_by_run(
+    clients: DataFrame, financials: DataFrame, spec: ExtractSpec, runs: Mapping[int, datetime]
+) -> DataFrame:
+    """The extract of rows that the last run sees, with the first run that sees a pair's two."""
+    *earlier, last = runs
+
+    def first_run(date: str) -> Column:
+        return F.coalesce(*[F.when(_before(date, runs[n]), n) for n in earlier], F.lit(last))
+
+    pairs = build_extract(
+        clients.withColumn(_CLIENT_RUN, first_run("signed_up_at")),
+        financials.withColumn(_RECORD_RUN, first_run("added_at")),
+        spec.also_keeping([_CLIENT_RUN], [_RECORD_RUN]),
+    )
+    return pairs.withColumn(_RUN, F.greatest(_CLIENT_RUN, _RECORD_RUN)).drop(
+        _CLIENT_RUN, _RECORD_RUN
+    )
+
+
 def _note_files(
     inputs: tuple[DataFrame, DataFrame], output: str, ledger: str, earlier_ledger: str | None
 ) -> DataFrame | None:
@@ -94,7 +132,7 @@ def _note_files(
 def _split(
     rows: DataFrame, date: str, new_files: DataFrame | None, since: datetime, cut_off: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that the last run saw, and those that only this run sees."""
+    """The rows that the last run saw, and the others that are seen by ``cut_off``."""
     names, was_seen = rows.columns, _before(date, since)
     if new_files is not None:
         rows = rows.withColumn("_file", F.col("_metadata.file_path"))

@@ -13,6 +13,7 @@ from audiencemill.operators.filters import where_in
 from audiencemill.operators.skew import (
     HotKeys,
     hot_keys,
+    key_hash,
     lookup_join,
     repeat_hot_rows,
     split_hot_rows,
@@ -85,6 +86,7 @@ def early_funding(
     countries: Sequence[str],
     hot: HotKeys,
     salts: int = SALTS_PER_ID,
+    first_live_week: int | None = None,
 ) -> DataFrame:
     """Pairs of a sign-up and a financial record from its first week.
 
@@ -92,6 +94,9 @@ def early_funding(
     touches. So any busy id's records spread over many tasks, and a sign-up looks at two
     weeks of them at most. Live records all share a week, so every id also gets ``salts``
     salts, and the ``hot`` ids more.
+
+    Each salt is one more copy of a sign-up in the state. So before ``first_live_week``, where
+    the busy ids are known, only the ``hot`` ids get salts. Late rows of those weeks still pair.
     """
     spec = standard_spec(countries)
     clients = chosen_clients(sign_ups, spec.also_keeping(clients=["signed_up_at"]))
@@ -101,23 +106,42 @@ def early_funding(
     weeks = F.explode(F.sequence(_week("signed_up_at"), _week(welcome_ends)))
     waiting = clients.dropna(subset=["id", "signed_up_at"]).withColumn("week", weeks)
     arriving = financials.dropna(subset=["id", "added_at"]).withColumn("week", _week("added_at"))
-    pairs = (
-        repeat_hot_rows(waiting, ["id"], hot, "salt", salts)
-        .join(split_hot_rows(arriving, ["id"], hot, "salt", salts), ["id", "week", "salt"])
-        .where(F.col("added_at").between(F.col("signed_up_at"), welcome_ends))
+    waiting = repeat_hot_rows(waiting, ["id"], hot, "salt", salts)
+    arriving = split_hot_rows(arriving, ["id"], hot, "salt", salts)
+    if first_live_week is not None:
+        is_salted = (F.col("week") >= first_live_week) | key_hash(["id"]).isin(list(hot))
+        waiting = waiting.where(is_salted | (F.col("salt") == 0))
+        arriving = arriving.withColumn("salt", F.when(is_salted, F.col("salt")).otherwise(0))
+    pairs = waiting.join(arriving, ["id", "week", "salt"]).where(
+        F.col("added_at").between(F.col("signed_up_at"), welcome_ends)
     )
     return with_output_names(
         pairs.select("id", "email", "country", "btc_a", "cc_t", "signed_up_at", "added_at"), spec
     )
 
 
-def _salts_at_first_start(backlog: DataFrame, output: str) -> tuple[HotKeys, int]:
+def _salts_at_first_start(backlog: DataFrame, output: str) -> tuple[HotKeys, int, int | None]:
     """Salts are part of the stored state, so the first run's choice holds for all later ones."""
     bookmark = Bookmark(backlog.sparkSession, output)
     if bookmark.load() is None:
-        bookmark.save({"hot_ids": list(hot_keys(backlog, ["id"]).items()), "salts": SALTS_PER_ID})
+        bookmark.save(
+            {
+                "hot_ids": list(hot_keys(backlog, ["id"]).items()),
+                "salts": SALTS_PER_ID,
+                "first_live_week": _first_live_week(backlog),
+            }
+        )
     chosen = bookmark.load()
-    return dict(chosen["hot_ids"]), chosen.get("salts", 1)
+    return dict(chosen["hot_ids"]), chosen.get("salts", 1), chosen.get("first_live_week")
+
+
+def _first_live_week(backlog: DataFrame) -> int | None:
+    """The week before the newest record's, as its stragglers may be on their way. None if empty.
+
+    A record that is misdated into the future must not make the weeks to come look past.
+    """
+    dated = backlog.where(F.col("added_at") <= F.localtimestamp())
+    return dated.agg(_week(F.max("added_at")) - 1).first()[0]
 
 
 def _salts_for(pace: Pace) -> int:

@@ -17,7 +17,15 @@ from audiencemill.sources.outputs import claim_output
 from audiencemill.sources.tables import read_datasets, read_table
 from tests import awkward_data
 from tests.brute_force import mailbox
-from tests.support import assert_matches_sql, bag, deliver, files_in, read_rows, stopping_at
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    counting_actions,
+    deliver,
+    files_in,
+    read_rows,
+    stopping_at,
+)
 
 STORING = [name for name, job in JOBS.items() if stores_output(job) and equivalent_sql(job)]
 
@@ -71,6 +79,37 @@ def test_a_finished_top_up_is_skipped(spark, awkward_dir, tmp_path):
     assert [top_up(cut_off) for cut_off in runs] == [1, 0, 0, 1, 0]
 
 
+def test_the_runs_of_a_top_up_read_the_financial_details_once(spark, awkward_dir, tmp_path):
+    job = incremental.client_extract_incremental
+    with counting_actions(spark) as plans:
+        stored = job(spark, awkward_dir, str(tmp_path))
+    assert sum("btc_a" in plan for plan in plans) == 1
+    assert_matches_sql(stored, job, awkward_dir)
+
+
+def test_late_and_odd_rows_go_to_the_first_run_that_sees_them(spark, tmp_path):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    old, border = datetime(2023, 1, 1), incremental.CUT_OFFS[0]
+
+    def deliver_both(clients, records):
+        sign_ups = [(n, None, None, None, "Netherlands", day, None) for n, day in clients]
+        payments = [(n, wallet, None, None, None, day) for n, wallet, day in records]
+        deliver(data_dir, "client_records", sign_ups)
+        deliver(data_dir, "financial_records", payments)
+
+    deliver_both(
+        [(1, old), (1, old), (2, None), (None, old)],
+        [(1, "old", old), (1, "border", border), (2, "undated client", old), (3, "early", old)],
+    )
+    incremental.client_extract_incremental(spark, data_dir, output, [border])
+    deliver_both([(3, old)], [(1, "late", old), (3, "undated", None), (None, "no id", old)])
+    stored = incremental.client_extract_incremental(spark, data_dir, output)
+    assert bag(stored.select("bitcoin_address", "run_no")) == bag(
+        [("old", 1), ("border", 2), ("late", 2)] * 2
+        + [("early", 2), ("undated client", 3), ("undated", 3)]
+    )
+
+
 def test_late_and_undated_rows_are_topped_up_whenever_they_come(spark, tmp_path, either_size):
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
     tables, job = awkward_data.tables(seed=4), incremental.client_extract_incremental

@@ -1,7 +1,7 @@
 """Streams fed in several deliveries, with stops and replayed batches in between."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -212,6 +212,49 @@ def test_an_id_that_turns_hot_later_is_spread_in_the_sign_up_stream(spark, tmp_p
     assert tasks_with_rows(output) >= 4
 
 
+def sign_up(client_id, moment):
+    return (client_id, None, None, "e", "Netherlands", moment, None)
+
+
+def payments(client_id, moment, count=1):
+    return [(client_id, f"w{n}", "t", None, None, moment) for n in range(count)]
+
+
+def sign_ups_in_state(spark, output):
+    return spark.read.format("statestore").option("joinSide", "left").load(f"{output}/checkpoint")
+
+
+def test_past_sign_ups_are_kept_once_a_week_and_still_meet_late_rows(spark, tmp_path):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    job, past, newest = JOBS["stream_signup_funding"], datetime(2023, 1, 1), datetime(2024, 1, 1)
+    odd_sign_ups = [sign_up(None, past), sign_up(3, None)]
+    deliver(data_dir, "client_records", [sign_up(1, past), sign_up(1, past), *odd_sign_ups])
+    deliver(data_dir, "financial_records", payments(2, past) + payments(None, newest))
+    assert job(spark, data_dir, output).count() == 0
+    assert sign_ups_in_state(spark, output).count() == 2 * 2
+
+    # Sign-ups and records of every day, on both sides of the first week with salts.
+    days = [newest - timedelta(days=n) for n in range(28)]
+    deliver(data_dir, "client_records", [sign_up(2, past), *(sign_up(4, day) for day in days)])
+    late = payments(1, past + timedelta(days=7), 20) + payments(3, past) + payments(1, None)
+    deliver(data_dir, "financial_records", late + [payments(4, day)[0] for day in days])
+    assert_matches_sql(job(spark, data_dir, output), job, data_dir)
+
+
+@pytest.mark.parametrize("hot", ["in the past", "from now on"])
+def test_a_backlog_leaves_hot_ids_spread_in_the_sign_up_stream(spark, tmp_path, as_if_large, hot):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    job, past, newest = JOBS["stream_signup_funding"], datetime(2023, 1, 1), datetime(2024, 1, 1)
+    day = past if hot == "in the past" else newest
+    deliver(data_dir, "client_records", [sign_up(1, day)])
+    deliver(data_dir, "financial_records", payments(2, newest) + payments(3, datetime(9999, 1, 1)))
+    if hot == "from now on":
+        job(spark, data_dir, output)
+    deliver(data_dir, "financial_records", payments(1, day, 500))
+    assert job(spark, data_dir, output).count() == 500
+    assert tasks_with_rows(output) >= 4
+
+
 def test_an_id_that_turns_hot_later_is_spread_in_the_csv_stream(spark, tmp_path, as_if_large):
     clients, inbox, output = tmp_path / "clients.csv", tmp_path / "inbox", str(tmp_path / "out")
     clients.write_text("id,email,country\n1,e,France\n")
